@@ -23,8 +23,8 @@ SELECT *, column_count * object_count AS total_columns FROM objects_per_width
 def scalar_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row its age in whole seconds at the time of the table's newest row."""
     rows = read_table(spark, data_dir, "timed_rows")
-    age = F.timestamp_diff("SECOND", "created_date", rows.agg(F.max("created_date")).scalar())
-    return rows.select("row_id", "created_date", age.alias("age_seconds"))
+    age = rows.agg(F.max("created_date")).scalar() - F.col("created_date")
+    return rows.select("row_id", "created_date", age.cast("bigint").alias("age_seconds"))
 
 
 SCALAR_SUBQUERY_SQL = """

@@ -9,10 +9,10 @@ from tabledoc.sources.files import literal_path
 
 CSV_NULL = "\\N"
 
-# Spark's defaults trim values, turn CRLF into LF and read empty text as null.
+# Spark's defaults trim values, turn CRLF into LF, read empty text as null and drop NUL characters near a quote.
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "nullValue": CSV_NULL, "lineSep": "\n"}
 _CSV_WRITE = {**_CSV, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_READ = {**_CSV, "multiLine": True, "mode": "FAILFAST"}
+_CSV_READ = {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 _JSON_READ = {"lineSep": "\n", "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 # Spark's default formats keep only milliseconds.

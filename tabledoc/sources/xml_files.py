@@ -29,11 +29,13 @@ def write_xml(
     def under_root(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"line": [DECLARATION, f"<{root}>"]})
         for batch in batches:
-            yield pa.record_batch({"line": batch.column(0).cast(pa.string())})
+            yield pa.record_batch({"line": batch.column(0).drop_null().cast(pa.string())})
         yield pa.record_batch({"line": [f"</{root}>"]})
 
     if root:
-        lines = lines.mapInArrow(under_root, "line string")
+        # The first task always writes a file, but without a row it would skip ``under_root`` and leave that empty.
+        placeholder = rows.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS line")
+        lines = placeholder.union(lines).mapInArrow(under_root, "line string")
     lines.write.options(maxRecordsPerFile=0, lineSep="\n").text(path)
 
 

@@ -25,18 +25,24 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# By default Spark ignores a file whose modification time is a week behind the newest.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(spark: SparkSession, path: str, schema: str | StructType, pace: Pace = CATCH_UP) -> DataFrame:
-    """A stream of the Parquet files in a folder, or of one file, under a declared schema."""
+    """A stream of the Parquet files in a folder, or of one file, under a declared schema.
+
+    Spark reads a whole batch again for each file in it whose path holds a pattern character such as ``[``. A folder
+    with such a path is therefore read one file per batch, and the names of arriving files must not hold any.
+    """
     pattern = files.literal_path(path)
+    files_per_batch = pace.files_per_batch if pattern == path else 1
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": pace.bytes_per_batch}
     if files.is_file(spark, path):
         # A stream's path must be a folder or a pattern, so a single file is named by a pattern.
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder}/{{{name}}}"
-    limit = ("maxFilesPerTrigger", pace.files_per_batch)
-    if pace.files_per_batch is None:
-        limit = ("maxBytesPerTrigger", pace.bytes_per_batch)
-    return spark.readStream.schema(schema).option(*limit).parquet(pattern)
+    return spark.readStream.schema(schema).options(**limit, maxFileAge=_ANY_AGE).parquet(pattern)
 
 
 def run_stream(
