@@ -1,12 +1,13 @@
 """Run the ready-made jobs from the command line: ``python -m tabledoc --help``."""
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import pkgutil
-import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
@@ -39,24 +40,36 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
-    result = job(start_session(master), **options)
-    if output:
-        result.write.parquet(output)
+    job = options["job"]
+    parameters = list(inspect.signature(job).parameters.values())[1:]
+    result = job(start_session(options["master"]), *(_chosen(options, each.name, each.default) for each in parameters))
+    if options["output"]:
+        result.write.parquet(options["output"])
     else:
         result.show(truncate=60)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
-    kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    if kind is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: Any) -> None:
+    """Add an option for a simple parameter, or one for each simple field of a dataclass."""
+    flag = "--" + name.replace("_", "-")
+    kind, *_ = get_args(annotation) or [annotation]
+    if dataclasses.is_dataclass(default):
+        for field in dataclasses.fields(default):
+            _add_option(command, field.name, field.type, getattr(default, field.name))
+    elif kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif kind in _CONVERTERS:
-        command.add_argument(flag, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s")
+        command.add_argument(flag, type=_CONVERTERS[kind], default=default, help="default: %(default)s")
+
+
+def _chosen(options: dict, name: str, default: Any) -> Any:
+    if not dataclasses.is_dataclass(default):
+        return options.get(name, default)
+    given = {field.name: options[field.name] for field in dataclasses.fields(default) if field.name in options}
+    return dataclasses.replace(default, **given)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tabledoc.functions.columns import ColumnOrName
-from tabledoc.functions.shapes import Field, Shape, build_columns, document_reader, list_array, struct_array
+from tabledoc.functions.shapes import Field, Shape, build_columns, document_reader, list_array, struct_array, text_list
 
 # How parsed values are held: an object is a tuple of (key, value) pairs and a number is its text as bytes.
 KINDS = {tuple: "object", list: "array", str: "string", bytes: "number", bool: "boolean", type(None): "null"}
@@ -96,7 +96,7 @@ def count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: per batch of documents, the values at each path and the documents that have one."""
     for batch in batches:
         occurrences, documents = Counter(), Counter()
-        for document in _parse(batch.column(0).to_pylist()):
+        for document in _parse(text_list(batch.column(0))):
             if document is not MISSING:
                 found = _paths_and_kinds(document)
                 occurrences.update(found)

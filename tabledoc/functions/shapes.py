@@ -52,6 +52,11 @@ def build_columns(nodes: list, shape: Shape, descend: Descend) -> dict[str, pa.A
     return columns
 
 
+def text_list(texts: pa.Array) -> list[str | None]:
+    """The same as ``to_pylist``, several times faster."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def struct_array(columns: Mapping[str, pa.Array]) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -67,6 +72,6 @@ def document_reader(documents: ColumnOrName, read: Callable[[list], Mapping[str,
     @F.arrow_udf(from_arrow_type(struct_array(read([])).type))
     def read_documents(texts: pa.Array) -> pa.Array:
         starts = range(0, max(len(texts), 1), DOCUMENTS_AT_ONCE)
-        return pa.concat_arrays([struct_array(read(texts.slice(i, DOCUMENTS_AT_ONCE).to_pylist())) for i in starts])
+        return pa.concat_arrays([struct_array(read(text_list(texts.slice(i, DOCUMENTS_AT_ONCE)))) for i in starts])
 
     return read_documents(as_column(documents))

@@ -53,8 +53,6 @@ def parse_iso_second(text: ColumnOrName, *, rounded: bool = True) -> Column:
 
 def iso_text(time: ColumnOrName) -> Column:
     """``YYYY-MM-DDThh:mm:ss``, followed by the milliseconds (cut, not rounded) unless they are zero."""
-    time = as_column(time)
-    to_the_second = F.replace(F.substring_index(time.cast("string"), ".", 1), F.lit(" "), F.lit("T"))
-    milliseconds = (F.extract(F.lit("SECOND"), time) * 1000).cast("int") % 1000
-    fraction = F.concat(F.lit("."), F.lpad(milliseconds.cast("string"), 3, "0"))
-    return F.concat(to_the_second, F.when(milliseconds > 0, fraction).otherwise(""))
+    text = F.replace(as_column(time).cast("string"), F.lit(" "), F.lit("T"))
+    point = F.instr(text, ".")
+    return F.when(point > 0, F.replace(F.rpad(text, point + 3, "0"), F.lit(".000"))).otherwise(text)

@@ -9,6 +9,7 @@ A path is a series of element names or ``*``, such as ``/product/specs/*``, and
 """
 
 import re
+import secrets
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from xml.etree import ElementTree
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tabledoc.functions.columns import ColumnOrName
-from tabledoc.functions.shapes import Field, Shape, build_columns, document_reader, list_array, struct_array
+from tabledoc.functions.shapes import Field, Shape, build_columns, document_reader, list_array, struct_array, text_list
+from tabledoc.functions.text import WHITE_SPACE
 
 ERROR = "xml_error"
 PATH_COUNTS_SCHEMA = "xml_path string, per_row bigint, row_count bigint"
@@ -25,15 +27,19 @@ PATH_COUNTS_SCHEMA = "xml_path string, per_row bigint, row_count bigint"
 # A DOCTYPE can follow only white space, comments and processing instructions.
 _DOCTYPE = re.compile(r"\ufeff?(?>\s+|<!--.*?-->|<\?.*?\?>)*+<!DOCTYPE", re.DOTALL)
 _UNKNOWN_VERSION = re.compile(r"""\ufeff?<\?xml\s+version\s*=\s*["'](?!1\.[0-9]+["'])""")
+_OTHER_MARKUP = re.compile(r"<[!?]")
 _NAME = r"[^\W\d][\w.-]*"
 _PATH = rf"\.|/?(?:(?:{_NAME}|\*)/)*(?:@?{_NAME}|\*)"
 
+# An element above the document's root, as the only match so far; or no match and the reason.
+_Parsed = tuple[Sequence[ElementTree.Element], str | None]
+
 
 def read_xml(documents: ColumnOrName, shape: Shape) -> Column:
     """A struct with one field for each entry of the shape, and ``xml_error``: why the text was refused, if it was."""
 
     def read(texts: list) -> dict[str, pa.Array]:
-        parsed = [_parse(text) for text in texts]
+        parsed = list(_parse_all(texts))
         columns = build_columns([top for top, _ in parsed], shape, _descend)
         return {**columns, ERROR: pa.array([error for _, error in parsed], pa.string())}
 
@@ -74,8 +80,8 @@ def count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: per batch, how many documents hold each element or attribute path ``per_row`` times."""
     for batch in batches:
         documents = Counter()
-        for text in batch.column(0).to_pylist():
-            for top in _parse(text)[0]:
+        for matches, _ in _parse_all(text_list(batch.column(0))):
+            for top in matches:
                 documents.update(Counter(_all_paths(top)).items())
         yield pa.record_batch(
             {
@@ -92,8 +98,33 @@ def _steps(path: str) -> tuple[str, ...]:
     return () if path == "." else tuple(path.lstrip("/").split("/"))
 
 
-def _parse(text: str | None) -> tuple[Sequence[ElementTree.Element], str | None]:
-    """A nameless element above the document's root, as the only match so far; or no match and the reason."""
+def _parse_all(texts: Iterable[str | None]) -> Iterator[_Parsed]:
+    """``_parse`` of each text.
+
+    Starting a parser costs as much as parsing a small document. So texts of nothing but elements and character data
+    share one, each inside a tag that no document can guess. Whatever doesn't come out as one element is parsed alone.
+    """
+    tag, parser = f"_{secrets.token_urlsafe(9)}", None
+    for text in texts:
+        if text and not _OTHER_MARKUP.search(text):
+            if parser is None:
+                builder = ElementTree.TreeBuilder()
+                holder, parser = builder.start("", {}), ElementTree.XMLParser(target=builder)
+                parser.feed("<documents>")
+            try:
+                parser.feed(f"<{tag}>{text.strip(WHITE_SPACE)}</{tag}>")
+            except ElementTree.ParseError:
+                parser = None
+            else:
+                (top,) = holder[0]
+                del holder[0][0]
+                if len(top) == 1 and top.text is None and top[0].tail is None:
+                    yield (top,), None
+                    continue
+        yield _parse(text)
+
+
+def _parse(text: str | None) -> _Parsed:
     if text is None:
         return (), None
     if "<!DOCTYPE" in text and _DOCTYPE.match(text):

@@ -1,7 +1,7 @@
 """Render columns as compact XML text, using only Spark's string functions."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -16,7 +16,7 @@ from tabledoc.functions.columns import ColumnOrName, as_column
 from tabledoc.functions.temporal import iso_text
 
 # Characters that XML 1.0 forbids even when escaped, and what stands in for them.
-FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff"
+FORBIDDEN = "".join(chr(code) for code in (*range(0x20), 0xFFFE, 0xFFFF) if chr(code) not in "\t\n\r")
 REPLACEMENT = "\ufffd"
 
 # What must be escaped for a parser to give the value back unchanged.
@@ -71,7 +71,7 @@ def xml_text(rows: DataFrame, layout: Layout, tag: str | None = None) -> Column:
 
 def legal_characters(text: ColumnOrName) -> Column:
     """The text with each character that XML forbids replaced by U+FFFD."""
-    return F.regexp_replace(as_column(text), f"[{FORBIDDEN}]", REPLACEMENT)
+    return F.regexp_replace(as_column(text), _any_of(FORBIDDEN), REPLACEMENT)
 
 
 def escape(text: ColumnOrName, *, in_attribute: bool = False) -> Column:
@@ -80,7 +80,12 @@ def escape(text: ColumnOrName, *, in_attribute: bool = False) -> Column:
     escaped = legal_characters(text)
     for character, entity in escapes.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return F.when(text.rlike(f"[{''.join(escapes)}{FORBIDDEN}]"), escaped).otherwise(text)
+    return F.when(text.rlike(_any_of([*escapes, *FORBIDDEN])), escaped).otherwise(text)
+
+
+def _any_of(characters: Iterable[str]) -> str:
+    """A character class. Java looks single characters up in a table, but tests ranges one after another."""
+    return "[" + "".join(rf"\x{{{ord(character):X}}}" for character in characters) + "]"
 
 
 def _value_text(value: Column, data_type: T.DataType, *, in_attribute: bool) -> Column:

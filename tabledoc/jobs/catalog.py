@@ -7,7 +7,7 @@ from tabledoc.functions.text import fill_template
 from tabledoc.operators.hierarchy import find_roots
 from tabledoc.operators.joins import lookup_join, nest_children
 from tabledoc.operators.products import pair_all, prefixed, preview_product
-from tabledoc.sources.inputs import literal_rows, read_table
+from tabledoc.sources.inputs import leading_files, literal_rows, read_table, read_tables
 from tabledoc.tables.stored import Database
 
 # The class of each object type.
@@ -25,15 +25,22 @@ OBJECT_CLASSES = {
 NO_PARENT = 0
 
 
-def objects_with_schemas(spark: SparkSession, folder: str) -> DataFrame:
+def with_schema_names(objects: DataFrame, schemas: DataFrame) -> DataFrame:
     """The objects of listed schemas, with ``schema_name``."""
-    objects, schemas = read_table(spark, folder, "catalog_objects"), read_table(spark, folder, "catalog_schemas")
     return lookup_join(objects, schemas, ["schema_id"], spread_by="object_id").select(*objects.columns, "schema_name")
 
 
+def with_owner_names(columns: DataFrame, objects: DataFrame, schemas: DataFrame) -> DataFrame:
+    """The columns of listed objects in listed schemas, with ``object_name`` and ``schema_name``."""
+    owners = objects.select("object_id", "object_name", "schema_id")
+    owned = lookup_join(columns, owners, ["object_id"], spread_by="column_no")
+    return lookup_join(owned, schemas, ["schema_id"], spread_by=F.struct("object_id", "column_no"), costly_rows=True)
+
+
 def catalog_object_report(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Store a list of all objects in id order, each with its schema and its unquoted qualified name."""
-    report = objects_with_schemas(spark, data_dir).withColumn("full_name", fill_template("{schema_name}.{object_name}"))
+    objects = with_schema_names(*read_tables(spark, data_dir, "catalog_objects", "catalog_schemas"))
+    report = objects.withColumn("full_name", fill_template("{schema_name}.{object_name}"))
     return Database(spark, database_dir).save("object_report", report.orderBy("object_id"))
 
 
@@ -66,11 +73,9 @@ GROUP BY ALL
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every column under the qualified name of its schema and object."""
-    columns = read_table(spark, data_dir, "catalog_columns")
-    owners = objects_with_schemas(spark, data_dir).select("object_id", "schema_name", "object_name")
-    full_name = fill_template("{schema_name}.{object_name}.{column_name}").alias("full_name")
-    joined = lookup_join(columns, owners, ["object_id"], spread_by="column_no")
-    return joined.select("object_id", "column_no", full_name, "type_name")
+    columns = with_owner_names(*read_tables(spark, data_dir, "catalog_columns", "catalog_objects", "catalog_schemas"))
+    full_name = fill_template("{schema_name}.{object_name}.{column_name}")
+    return columns.select("object_id", "column_no", full_name.alias("full_name"), "type_name")
 
 
 JOIN_INNER_SQL = """
@@ -113,7 +118,7 @@ FROM catalog_objects o, catalog_schemas s
 
 def join_cross_bounded(spark: SparkSession, data_dir: str, limit: int = 1_000) -> DataFrame:
     """Preview ``limit`` different triples of objects, out of a product far too large to produce."""
-    objects = read_table(spark, data_dir, "catalog_objects").select("object_id", "object_name")
+    objects = leading_files(read_table(spark, data_dir, "catalog_objects"), limit).select("object_id", "object_name")
     return preview_product({"o1_": objects, "o2_": objects, "o3_": objects}, limit)
 
 

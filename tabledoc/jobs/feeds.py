@@ -52,8 +52,9 @@ def screen_feed(feed: DataFrame) -> DataFrame:
     return constraints.with_reject_reason(with_salary(feed), feed_rules(feed))
 
 
+_SALARY = sql_parts.cents("trim(salary_text, ' ')", 12)
 SCREENED_FEED = f"""
-SELECT DISTINCT *, {sql_parts.cents("trim(salary_text, ' ')", 12)} AS salary,
+SELECT DISTINCT *, {_SALARY} AS salary,
        coalesce(employee_id IS NOT NULL AND salary IS NOT NULL AND length(full_name) <= 100
                 AND length(email) <= 255 AND length(department) <= 50, false) AS is_valid
 FROM employee_feed
@@ -74,7 +75,7 @@ def constraint_check(spark: SparkSession, data_dir: str, database_dir: str | Non
     return report
 
 
-_SALARY = sql_parts.cents("trim(salary_text, ' ')", 12)
+_REPEATED_IDS = "SELECT employee_id FROM employee_feed GROUP BY employee_id HAVING count(*) > 1"
 _VIOLATIONS = {
     ("not_null", "employee_id"): "employee_id IS NULL",
     ("not_null", "full_name"): "full_name IS NULL",
@@ -85,7 +86,7 @@ _VIOLATIONS = {
     ("max_length", "email"): "length(email) > 255",
     ("max_length", "department"): "length(department) > 50",
     ("number", "salary_text"): f"salary_text IS NOT NULL AND {_SALARY} IS NULL",
-    ("key_repeated", "employee_id"): "employee_id IN (SELECT employee_id FROM employee_feed GROUP BY 1 HAVING count() > 1)",
+    ("key_repeated", "employee_id"): f"employee_id IN ({_REPEATED_IDS})",
     ("key_stored", "employee_id"): "employee_id IN (SELECT employee_id FROM employees)",
 }
 CONSTRAINT_CHECK_SQL = f"""

@@ -9,7 +9,7 @@ from tabledoc.functions.temporal import parse_iso_second
 from tabledoc.jobs import sql_parts
 from tabledoc.jobs.sql_parts import json_array, json_at, json_scalar, json_string
 from tabledoc.operators.documents import shred_json, unnest
-from tabledoc.operators.joins import lookup_join
+from tabledoc.operators.matching import count_matches
 from tabledoc.operators.sizing import spread
 from tabledoc.sources.inputs import read_table
 from tabledoc.tables.staging import temporary_table
@@ -152,26 +152,17 @@ def role_grants(exports: DataFrame, user_shape: Shape | None = None) -> DataFram
 def role_counts_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit access: match active users to employees by e-mail, and count each role's holders per department.
 
-    Also counts the exports that show the role. Both sides are reduced before they meet: employees to a head count
-    per address and department, and grants to one per address, role and export.
+    Addresses are compared in lower case and without outer spaces. Also counts the exports that show the role.
     """
     address = F.expr("lower(trim(email)) AS address")
-    employees = read_table(spark, data_dir, "employees")
-    staff = employees.groupBy(address, "department").agg(F.count("*").alias("head_count"))
+    staff = read_table(spark, data_dir, "employees").select(address, "department")
     grants = (
         role_grants(spread(read_table(spark, data_dir, "user_documents")), {"email": string("$.email")})
         .where("is_active = 'true' AND email IS NOT NULL")
         .select(address, "role_name", "document_id")
-        .distinct()
-    )
-    matched = lookup_join(grants, staff, ["address"], spread_by="document_id", costly_rows=True)
-    group, holders, exports = ["department", "role_name"], ["address", "head_count"], ["document_id"]
-    return (
-        matched.groupingSets([[*group, *holders], [*group, *exports]], *group, *holders, *exports)
-        .count()
-        .groupBy(*group)
-        .agg(F.sum("head_count").alias("employee_count"), F.count("document_id").alias("document_count"))
     )
+    counts = count_matches(staff, grants, on="address", group="department", label="role_name", item="document_id")
+    return counts.withColumnsRenamed({"member_count": "employee_count", "item_count": "document_count"})
 
 
 ROLE_COUNTS_BY_DEPARTMENT_SQL = f"""

@@ -17,7 +17,7 @@ from tabledoc.tables.versions import new_export
 def row_number_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all records from 1 without gaps by their time, nulls first, and then by id."""
     records = read_table(spark, data_dir, "wide_records").select("row_id", "column4")
-    return number_rows(records, "row_no", ["column4", "row_id"]).rows
+    return number_rows(records, "row_no", ["column4", "row_id"])
 
 
 ROW_NUMBER_GLOBAL_SQL = """
@@ -46,7 +46,7 @@ def order_by_export(spark: SparkSession, data_dir: str, database_dir: str | None
     records = read_table(spark, data_dir, "wide_records")
     with new_export(spark, Database(spark, database_dir).path_of("sorted_records")) as folder:
         in_total_order(records, ["column2", F.desc("column3"), "row_id"]).write.parquet(folder)
-    written = read_numbered(spark, folder, records.schema, "sort_pos").rows
+    written = read_numbered(spark, folder, records.schema, "sort_pos")
     return written.select("row_id", "sort_pos", "column2", "column3")
 
 
@@ -92,7 +92,7 @@ FROM wide_records WHERE column2 IS NOT NULL QUALIFY place <= 3
 def sort_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all employees in descending dictionary order of their names, ignoring case, and then by id."""
     names = read_table(spark, data_dir, "employees").select("employee_id", "full_name")
-    return number_rows(names, "sort_pos", [F.collate("full_name", CASE_INSENSITIVE).desc(), "employee_id"]).rows
+    return number_rows(names, "sort_pos", [F.collate("full_name", CASE_INSENSITIVE).desc(), "employee_id"])
 
 
 def collate_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabledoc.jobs import sql_parts
-from tabledoc.jobs.catalog import objects_with_schemas
+from tabledoc.jobs.catalog import with_owner_names
 from tabledoc.jobs.declarations import WIDE_RECORDS
-from tabledoc.operators.joins import lookup_join
 from tabledoc.plans import comparison, deployment
 from tabledoc.plans.comparison import ATTRIBUTES, COMPARE_EVERYTHING, DEFINITION, CompareOptions
 from tabledoc.plans.data_loss import loss_rules
 from tabledoc.plans.deployment import DeploySettings
 from tabledoc.plans.migration import SchemaChange, migrate, record_outcomes
 from tabledoc.sources import files
-from tabledoc.sources.inputs import read_table
+from tabledoc.sources.inputs import read_table, read_tables
 from tabledoc.tables.constraints import count_violations, with_verdict
 from tabledoc.tables.spec import ColumnSpec, TableSpec
 from tabledoc.tables.stored import Database
@@ -212,7 +211,6 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column definitions of the target's user tables."""
-    objects = objects_with_schemas(spark, data_dir).where("object_type = 'U'")
-    tables = objects.selectExpr("object_id", "schema_name", "object_name AS table_name")
-    columns = read_table(spark, data_dir, "catalog_columns")
-    return lookup_join(columns, tables, ["object_id"], spread_by="column_no").select(*DEFINITION)
+    columns, objects, schemas = read_tables(spark, data_dir, "catalog_columns", "catalog_objects", "catalog_schemas")
+    owned = with_owner_names(columns, objects.where("object_type = 'U'"), schemas)
+    return owned.withColumnRenamed("object_name", "table_name").select(*DEFINITION)

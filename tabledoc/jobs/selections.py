@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabledoc.functions.text import text_kind
 from tabledoc.operators.ranking import any_rows
-from tabledoc.sources.inputs import read_table
+from tabledoc.sources.inputs import leading_files, read_table
 from tabledoc.tables.stored import Database
 
 
@@ -96,7 +96,7 @@ FILTER_EMPTY_SQL = "SELECT * FROM catalog_objects WHERE 1 = 0"
 
 def limit_rows(spark: SparkSession, data_dir: str, count: int = 500) -> DataFrame:
     """Preview any ``count`` rows of the employee table."""
-    return any_rows(read_table(spark, data_dir, "employees"), count)
+    return any_rows(leading_files(read_table(spark, data_dir, "employees"), count), count)
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,7 +228,7 @@ def xml_publish_report(
     with new_export(spark, Database(spark, database_dir).path_of("enterprise_report")) as folder:
         numbered, _ = run_together(
             spark,
-            lambda: number_rows(pieces, "piece_no", PIECE_ORDER).rows,
+            lambda: number_rows(pieces, "piece_no", PIECE_ORDER),
             lambda: write_xml(pieces, "xml_text", folder, order=PIECE_ORDER),
         )
     return numbered.select("piece_no", "xml_text")

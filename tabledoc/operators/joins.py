@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabledoc.functions.columns import as_column
+from tabledoc.functions.columns import ColumnOrName, as_column
 from tabledoc.operators.sizing import fits_broadcast, shuffle_partitions
 from tabledoc.sources.scratch import materialize
 
-# The lowest share of the rows that ``freqItems`` can look for.
-SMALLEST_SHARE = 1e-4
+# Busy keys are cut into slices smaller than a shuffle partition, so that a few landing together do no harm.
+SLICES_PER_PARTITION = 4
 
 
 def lookup_join(
@@ -18,35 +18,37 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     *,
-    spread_by: str,
+    spread_by: ColumnOrName,
     how: str = "inner",
     costly_rows: bool = False,
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key, although one key may hold much of ``rows``.
 
-    A lookup under the broadcast threshold is joined without moving ``rows``. For a larger one, the keys that
-    would overfill a shuffle partition are found with a bounded sketch. Their rows are salted by a hash of
-    ``spread_by``, a column that varies within a key, and their lookup rows are copied to every salt. Adaptive
-    execution can't be relied on for this: it doesn't split a join whose input comes straight from an aggregation.
+    If either side is under the broadcast threshold, this is a plain join. Otherwise the rows of each key that
+    would overfill a task are salted by a hash of ``spread_by``, which must vary within a key, and that key's
+    lookup rows are copied to every salt. Adaptive execution can't be relied on for this: it doesn't split a join
+    whose input comes straight from an aggregation.
 
-    The sketch reads ``rows`` a second time; with ``costly_rows`` they are stored first instead of computed twice.
+    Finding those keys reads ``rows`` a second time; ``costly_rows`` are stored first instead of computed twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, list(on), how)
     if costly_rows:
         rows = materialize(rows)
+    busy_keys = _busy_keys(rows, on)
+    if busy_keys is None:
+        return rows.join(lookup, list(on), how)
 
-    salts = shuffle_partitions(rows)
-    key_hash = F.xxhash64(*(as_column(name).cast("string") for name in on))
-    share = max(1 / (2 * salts), SMALLEST_SHARE)
-    busy_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], share).first()[0]
-    is_busy = key_hash.isin(busy_hashes)
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        same_key = [as_column(name).eqNullSafe(F.col(busy)) for name, busy in zip(on, busy_keys.columns)]
+        return side.join(F.broadcast(busy_keys), same_key, "left").withColumn("_salt", salt).drop(*busy_keys.columns)
 
-    salt = F.when(is_busy, F.pmod(F.hash(as_column(spread_by)), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
-    return rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
+    salt_count = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.hash(as_column(spread_by)), salt_count)
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    return salted(rows, one_salt).join(salted(lookup, every_salt), [*on, "_salt"], how).drop("_salt")
 
 
 def nest_children(parents: DataFrame, children: DataFrame, on: Sequence[str], name: str) -> DataFrame:
@@ -58,3 +60,17 @@ def nest_children(parents: DataFrame, children: DataFrame, on: Sequence[str], na
     child = F.struct(*(as_column(column) for column in children.columns if column not in on))
     families = children.groupBy(*map(as_column, on)).agg(F.sort_array(F.collect_list(child)).alias(name))
     return parents.join(families, list(on), "left").withColumn(name, F.coalesce(as_column(name), F.array()))
+
+
+def _busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The keys with more than one slice's share of the rows, each with its number of ``_salts``; None without any.
+
+    There can't be more such keys than slices, so they are safe to fetch and broadcast.
+    """
+    key = [f"_key{index}" for index in range(len(on))]
+    per_key = rows.select(*map(as_column, on)).toDF(*key).groupBy(*key).count()
+    share = F.col("count") / per_key.agg(F.sum("count")).scalar()
+    slices = F.least(F.ceil(share * (SLICES_PER_PARTITION * shuffle_partitions(rows))), "count")
+    busy = per_key.select(*key, slices.cast("int").alias("_salts")).where("_salts > 1")
+    fetched = busy.toArrow()
+    return rows.sparkSession.createDataFrame(fetched, busy.schema) if fetched.num_rows else None

@@ -4,17 +4,20 @@ Columns are modelled in groups. The values of a group's leading column are divid
 holds each stratum's share of the rows and, within it, the quantiles and null share of the group's numbers. That
 keeps skew, nulls and the dependence inside a group without assuming any form of distribution. Its size is fixed by
 the constants below, whatever the size of the table.
+
+Numbers are integers or decimals of up to 18 digits, and are modelled as whole units of their last digit.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType
 
-from tabledoc.functions.columns import as_column
+from tabledoc.functions.columns import as_column, quoted
 from tabledoc.functions.draws import Draws
 from tabledoc.operators.generate import DEFAULT_SEED, series
 
@@ -28,14 +31,14 @@ SLOTS = 32_768
 
 @dataclass(frozen=True)
 class ColumnGroup:
-    """A leading column of any type, and the numeric columns that depend on it."""
+    """A leading column of any type, and the numbers that depend on it."""
 
     leader: str
     followers: tuple[str, ...] = ()
 
     def numbers(self, schema: StructType) -> list[str]:
         """The columns that are drawn from quantiles."""
-        is_number = isinstance(schema[self.leader].dataType, NumericType)
+        is_number = isinstance(schema[self.leader].dataType, (IntegralType, DecimalType))
         return [self.leader, *self.followers] if is_number else list(self.followers)
 
 
@@ -45,16 +48,17 @@ def learn(rows: DataFrame, groups: Sequence[ColumnGroup]) -> DataFrame:
     Of a leader that is no number, the most frequent values are kept, and the share of all rarer ones is dealt
     evenly to those, which adds at most 1 in 2,000 to each.
     """
-    numeric_leaders = [group.leader for group in groups if group.leader in group.numbers(rows.schema)]
+    numbers = {name: rows.schema[name] for group in groups for name in group.numbers(rows.schema)}
+    in_units = rows.withColumns({name: _to_units(field) for name, field in numbers.items()})
+    leaders = [group.leader for group in groups if group.leader in numbers]
     cuts = [step / NUMBER_STRATA for step in range(1, NUMBER_STRATA)]
-    row_count, *bounds = rows.agg(F.count("*"), *(_quantiles(name, cuts) for name in numeric_leaders)).first()
-    bounds_of = dict(zip(numeric_leaders, bounds))
+    row_count, *bounds = in_units.agg(F.count("*"), *(_quantiles(name, cuts) for name in leaders)).first()
+    ranges = {name: _range_number(name, found or []) for name, found in zip(leaders, bounds)}
 
     def strata(group: ColumnGroup) -> DataFrame:
-        stratum = as_column(group.leader)
-        if group.leader in bounds_of:
-            stratum = _range_number(stratum, bounds_of[group.leader] or [])
-        return _strata(rows, group, stratum.cast("string"), row_count)
+        stratum = ranges.get(group.leader, as_column(group.leader))
+        described = _describe_strata(in_units, stratum, group.numbers(rows.schema))
+        return _with_slots(described, row_count).select(F.lit(group.leader).alias("leader"), "*")
 
     return reduce(DataFrame.union, map(strata, groups))
 
@@ -65,76 +69,74 @@ def generate(
     """``size`` rows, numbered in ``id``, with the groups' columns in the types that ``schema`` gives them."""
     rows, draws, columns = series(model.sparkSession, size), Draws(F.col("id"), seed), {}
     for index, group in enumerate(groups):
-        slot, stratum, numbers = (f"_{part}{index}" for part in ("slot", "stratum", "numbers"))
-        strata = model.where(F.col("leader") == group.leader).where("slot_count > 0")
-        slots = strata.selectExpr(
-            f"explode(sequence(first_slot, first_slot + slot_count - 1)) AS {slot}",
-            f"struct(first_slot, stratum) AS {stratum}",
-        )
-        rows = rows.withColumn(slot, draws.below(f"{group.leader}/stratum", SLOTS)).join(F.broadcast(slots), slot)
-        columns[group.leader] = F.col(f"{stratum}.stratum").cast(schema[group.leader].dataType)
+        slot, first_slot, stratum, numbers = (f"_{part}{index}" for part in ("slot", "first", "stratum", "numbers"))
+        strata = model.where(F.col("leader") == group.leader).where("first_slot < end_slot")
+        slots = strata.selectExpr("explode(sequence(first_slot, end_slot - 1))", "first_slot", "stratum")
+        rows = rows.withColumn(slot, draws.below(f"{group.leader}/stratum", SLOTS))
+        rows = rows.join(F.broadcast(slots.toDF(slot, first_slot, stratum)), slot)
+        columns[group.leader] = F.col(stratum).cast(schema[group.leader].dataType)
         if group.numbers(schema):
-            spreads = strata.selectExpr(f"first_slot AS {slot}_first", f"numbers AS {numbers}")
-            rows = rows.join(F.broadcast(spreads), F.expr(f"{stratum}.first_slot = {slot}_first"))
+            rows = rows.join(F.broadcast(strata.select("first_slot", "numbers").toDF(first_slot, numbers)), first_slot)
         for position, name in enumerate(group.numbers(schema)):
             columns[name] = _draw_number(F.col(numbers)[position], schema[name], draws)
     return rows.select("id", *(columns[name].alias(name) for name in schema.names if name in columns))
 
 
+def _scale(field: StructField) -> int:
+    return field.dataType.scale if isinstance(field.dataType, DecimalType) else 0
+
+
+def _to_units(field: StructField) -> Column:
+    return (as_column(field.name) * 10 ** _scale(field)).cast("bigint")
+
+
 def _quantiles(name: str, shares: Sequence[float]) -> Column:
-    listed = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
-    return F.percentile_approx(as_column(name).cast("double"), listed, QUANTILE_ACCURACY)
+    return F.percentile_approx(as_column(name), F.expr(f"array({', '.join(map(str, shares))})"), QUANTILE_ACCURACY)
 
 
-def _range_number(value: Column, bounds: Sequence[float]) -> Column:
-    """Which of the ranges between the bounds a number is in. A bound is a range of its own, as ties gather there."""
-    number, value = F.when(value.isNull(), None), value.cast("double")
-    for index, bound in enumerate(sorted(set(bounds))):
-        number = number.when(value < bound, 2 * index).when(value == bound, 2 * index + 1)
-    return number.otherwise(2 * len(bounds))
+def _range_number(name: str, bounds: Sequence[int]) -> Column:
+    """Which range between the bounds a number is in. A bound is a range of its own, as ties gather there."""
+    value = quoted(name)
+    ranges = [f"WHEN {value} <= {bound} THEN {2 * n} + int({value} = {bound})" for n, bound in enumerate(bounds)]
+    return F.expr(f"CASE {' '.join(ranges)} WHEN {value} IS NOT NULL THEN {2 * len(bounds)} END")
 
 
-def _strata(rows: DataFrame, group: ColumnGroup, stratum: Column, row_count: int) -> DataFrame:
+def _describe_strata(rows: DataFrame, stratum: Column, numbers: Sequence[str]) -> DataFrame:
+    middles = [(step + 0.5) / (QUANTILE_STEPS + 1) for step in range(QUANTILE_STEPS + 1)]
+
     def describe(name: str) -> Column:
+        # The sketch works in floating point, so the exact extremes are kept to hold its quantiles in range.
         value = as_column(name)
-        return F.struct(
-            (F.count(value) / F.count("*")).alias("filled_share"),
-            F.min(value).cast("string").alias("lowest"),
-            F.max(value).cast("string").alias("highest"),
-            _quantiles(name, [(step + 0.5) / (QUANTILE_STEPS + 1) for step in range(QUANTILE_STEPS + 1)]).alias("steps"),
-        )
-
-    described = F.array(*map(describe, group.numbers(rows.schema))).cast(
-        "array<struct<filled_share: double, lowest: string, highest: string, steps: array<double>>>"
+        return F.struct(F.count(value) / F.count("*"), F.min(value), F.max(value), _quantiles(name, middles))
+
+    layout = "array<struct<filled_share: double, lowest: bigint, highest: bigint, steps: array<bigint>>>"
+    return (
+        rows.groupBy(stratum.alias("stratum"))
+        .agg(F.count("*").alias("size"), F.array(*map(describe, numbers)).cast(layout).alias("numbers"))
+        .withColumn("stratum", F.col("stratum").cast("string"))
     )
-    counted = rows.groupBy(stratum.alias("stratum")).agg(F.count("*").alias("size"), described.alias("numbers"))
-    order = [F.desc("size"), F.xxhash64("stratum"), F.col("stratum")]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_kept = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    dealt = (row_count - F.sum("size").over(all_kept)) / F.count("*").over(all_kept)
-    rows_so_far = F.sum("size").over(so_far) + F.count("*").over(so_far) * dealt
+
+
+def _with_slots(strata: DataFrame, row_count: int) -> DataFrame:
+    """The largest strata, each with the slots from ``first_slot`` up to ``end_slot``."""
+    order = [F.desc("size"), F.xxhash64("stratum")]
+    in_order = Window.orderBy(*order)
+    all_kept = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dealt_to_each = (row_count - F.sum("size").over(all_kept)) / F.count("*").over(all_kept)
+    rows_so_far = F.sum("size").over(in_order) + F.count("*").over(in_order) * dealt_to_each
     return (
-        counted.orderBy(*order)
+        strata.orderBy(*order)
         .limit(MOST_CATEGORIES)
         .withColumn("end_slot", F.round(rows_so_far * (SLOTS / max(row_count, 1))).cast("bigint"))
-        .withColumn("first_slot", F.lag("end_slot", 1, 0).over(Window.orderBy(*order)))
-        .select(
-            F.lit(group.leader).alias("leader"),
-            "stratum",
-            "first_slot",
-            F.expr("end_slot - first_slot AS slot_count"),
-            "numbers",
-        )
+        .withColumn("first_slot", F.lag("end_slot", 1, 0).over(in_order))
     )
 
 
 def _draw_number(described: Column, field: StructField, draws: Draws) -> Column:
-    """A point between two neighbouring quantiles, kept inside the exact range of the stratum."""
+    """A point between two neighbouring quantiles of the row's stratum, or null as often as the stratum has one."""
     step = draws.below(f"{field.name}/step", QUANTILE_STEPS).cast("int")
-    low, high = F.get(described["steps"], step), F.get(described["steps"], step + 1)
-    value = low + (high - low) * draws.fraction(f"{field.name}/within")
-    if isinstance(field.dataType, IntegralType):
-        value = F.rint(value)
-    lowest, highest = (described[end].cast(field.dataType) for end in ("lowest", "highest"))
-    value = F.least(F.greatest(value.try_cast(field.dataType), lowest), highest)
-    return F.when(draws.fraction(f"{field.name}/filled") < described["filled_share"], value)
+    low, high = (F.get(described["steps"], index).cast("double") for index in (step, step + 1))
+    point = F.rint(low + (high - low) * draws.fraction(f"{field.name}/within")).try_cast("bigint")
+    units = F.least(F.greatest(point, described["lowest"]), described["highest"])
+    value = units * F.lit(Decimal(1).scaleb(-_scale(field))) if _scale(field) else units
+    return F.when(draws.fraction(f"{field.name}/filled") < described["filled_share"], value.cast(field.dataType))

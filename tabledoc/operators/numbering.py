@@ -8,7 +8,6 @@ the numbers stay the same when an executor is lost.
 import re
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +21,7 @@ from tabledoc.sources.scratch import new_scratch_path
 # How Spark names a data file: the number of the task, then a counter of that task's files.
 _FILE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
-
-class Numbered(NamedTuple):
-    rows: DataFrame
-    row_count: int
+MOST_BROADCAST_OFFSETS = 1_000_000
 
 
 def in_total_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -36,20 +32,27 @@ def in_total_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*map(as_column, order), "_origin").drop("_origin")
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[ColumnOrName] = ()) -> Numbered:
-    """Add a column that numbers the rows 1..n. Without an ``order`` any numbering will do and nothing is shuffled."""
-    path = new_scratch_path(rows.sparkSession, "numbered")
+def number_rows(rows: DataFrame, name: str, order: Sequence[ColumnOrName] = (), path: str | None = None) -> DataFrame:
+    """Add a column that numbers the rows 1..n. Without an ``order`` any numbering will do and nothing is shuffled.
+
+    The result is read from a new folder: ``path``, or else one in the shared scratch folder.
+    """
+    path = path or new_scratch_path(rows.sparkSession, "numbered")
     (in_total_order(rows, order) if order else rows).write.parquet(path)
     return read_numbered(rows.sparkSession, path, rows.schema, name)
 
 
-def read_numbered(spark: SparkSession, path: str, schema: StructType, name: str) -> Numbered:
+def read_numbered(spark: SparkSession, path: str, schema: StructType, name: str) -> DataFrame:
     """Read the Parquet folder of one Spark write, adding each row's place in it from 1."""
     rows = spark.read.schema(schema).parquet(literal_path(path))
+    if len(rows.inputFiles()) <= 1:
+        return rows.withColumn(name, F.expr("_metadata.row_index + 1"))
+
     placed = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
     sizes = dict(placed.groupBy("_file").count().collect())
     file_names = sorted(sizes, key=lambda file_name: tuple(map(int, _FILE_NAME.match(file_name).groups())))
     starts = accumulate(map(sizes.get, file_names), initial=1)
     offsets = literal_rows(spark, zip(file_names, starts), "_file string, _start bigint")
-    numbered = placed.join(offsets, "_file").withColumn(name, F.expr("_start + _index"))
-    return Numbered(numbered.drop("_file", "_index", "_start"), sum(sizes.values()))
+    if len(file_names) <= MOST_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
+    return placed.join(offsets, "_file").withColumn(name, F.expr("_start + _index")).drop("_file", "_index", "_start")

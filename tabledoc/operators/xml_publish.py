@@ -28,7 +28,7 @@ def top_members_xml(
 
 def xml_pages(rows: DataFrame, order: Sequence[ColumnOrName], fragment: Column, page_size: int) -> DataFrame:
     """The rows' fragments in order, joined a page at a time: ``page_no``, ``row_count`` and ``xml_data``."""
-    numbered = number_rows(rows, "_position", order).rows
+    numbered = number_rows(rows, "_position", order)
     return numbered.groupBy(F.expr(f"(_position - 1) div {page_size:d} + 1 AS page_no")).agg(
         F.count("*").cast("int").alias("row_count"), joined_in_order("_position", fragment).alias("xml_data")
     )

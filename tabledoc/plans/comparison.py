@@ -45,6 +45,11 @@ class CompareOptions:
 COMPARE_EVERYTHING = CompareOptions()
 
 
+def lower_names(definitions: DataFrame) -> DataFrame:
+    """Definitions with the names in lower case, which is how they are matched."""
+    return definitions.withColumns({name: F.lower(name) for name in COLUMN if name in definitions.columns})
+
+
 def pair_columns(source: DataFrame, target: DataFrame, options: CompareOptions = COMPARE_EVERYTHING) -> DataFrame:
     """One row per column of either side, by lower-cased names, with its ``source`` and ``target`` definitions.
 
@@ -54,21 +59,22 @@ def pair_columns(source: DataFrame, target: DataFrame, options: CompareOptions =
     """
 
     def side(definitions: DataFrame, is_source: bool) -> DataFrame:
-        names = (f"lower({name}) AS {name}" for name in COLUMN)
         definition = f"struct(object_id, {', '.join(ATTRIBUTES)}) AS definition"
-        return definitions.selectExpr(*names, definition, f"{is_source} AS is_source")
+        return lower_names(definitions).selectExpr(*COLUMN, definition, f"{is_source} AS is_source")
 
     both = side(source, True).union(side(target, False))
     if options.excluded_tables:
         excluded = literal_rows(source.sparkSession, options.excluded_tables, "schema_name string, table_name string")
-        both = both.join(excluded.select(*(F.lower(name).alias(name) for name in TABLE)), TABLE, "left_anti")
+        both = both.join(lower_names(excluded), TABLE, "left_anti")
     unequal = ", ".join(f"if(source.{name} <=> target.{name}, NULL, '{name}')" for name in options.attributes)
+    # This aggregation sorts by its keys, which is much faster if the first is a hash than if it is the schema.
     return (
-        both.groupBy(*COLUMN)
+        both.groupBy(F.xxhash64(*COLUMN).alias("name_hash"), *COLUMN)
         .agg(
             F.expr("min(definition) FILTER (WHERE is_source) AS source"),
             F.expr("min(definition) FILTER (WHERE NOT is_source) AS target"),
         )
+        .drop("name_hash")
         .selectExpr(
             "*", f"if(source IS NULL OR target IS NULL, NULL, nullif(concat_ws(',', {unequal}), '')) AS differences"
         )

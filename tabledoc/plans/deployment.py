@@ -6,6 +6,7 @@ rows need a step of their own.
 """
 
 import json
+import re
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tabledoc.functions.text import CASE_INSENSITIVE, CASE_SENSITIVE
 from tabledoc.operators.joins import lookup_join
-from tabledoc.plans.comparison import DEFINITION, TABLE, CompareOptions, change_plan, pair_columns
+from tabledoc.operators.ranking import first_per_group
+from tabledoc.plans.comparison import ATTRIBUTES, COLUMN, DEFINITION, TABLE, CompareOptions, change_plan, lower_names
 from tabledoc.plans.migration import SchemaChange, fingerprint, migrate
 from tabledoc.session import run_together
 from tabledoc.sources import files
@@ -38,6 +40,8 @@ SPARK_TYPES = {
     "datetime2": "timestamp_ntz",
 }
 
+_STORED_NAME = re.compile(r"\[((?:[^]]|]])*)]\.\[((?:[^]]|]])*)]")
+
 
 class DeploymentError(RuntimeError):
     """A deployment can't go on; the target's catalog is as it was."""
@@ -103,13 +107,7 @@ def deploy(source: DataFrame, target: Database, settings: DeploySettings) -> Dat
     refusals = _change_stored_tables(plan, source, target, settings, f"deployment {number}")
     log = target.save(LOG, _outcomes(plan, refusals, settings))
 
-    done = log.where("outcome IN ('created', 'rebuilt', 'dropped')").select(*TABLE).toDF("_schema", "_table")
-
-    def definitions(rows: DataFrame, how: str) -> DataFrame:
-        keyed = rows.selectExpr(*DEFINITION, "lower(schema_name) AS _schema", "lower(table_name) AS _table")
-        return lookup_join(keyed, done, done.columns, spread_by="column_name", how=how).select(*DEFINITION)
-
-    part = catalog.write_part(definitions(catalog.read(), "left_anti").union(definitions(source, "left_semi")))
+    part = catalog.write_part(_deployed_catalog(source, catalog.read(), log))
     if settings.verify:
         remaining = change_plan(source, catalog.read_parts([part]), settings.compare)
         if not remaining.join(log.where("outcome IN ('kept', 'blocked')"), TABLE, "left_anti").isEmpty():
@@ -123,15 +121,19 @@ def _current_plan(
 ) -> tuple[DataFrame, int]:
     """The unfinished plan if it was made from these very inputs, or else a new one; and its number."""
     saved = target.open(PLAN)
-    inputs = Batch(f"catalog {catalog.version}, source {fingerprint(source.select(*DEFINITION))}, {settings.compare}")
-    unfinished = saved.exists and not catalog.has_taken(Batch("deployment", saved.version))
-    if unfinished and saved.has_taken(inputs._replace(number=saved.version)):
-        return saved.read(), saved.version
-    if unfinished and settings.block_on_drift:
+    inputs = {
+        "catalog_version": catalog.version,
+        "source_fingerprint": list(fingerprint(source.select(*DEFINITION))),
+        "options": json.dumps(asdict(settings.compare)),
+    }
+    is_unfinished = saved.exists and not catalog.has_taken(Batch("deployment", saved.version))
+    has_drifted = is_unfinished and saved.notes != inputs
+    if has_drifted and settings.block_on_drift:
         raise DeploymentError("drift: the source or the target has changed since the unfinished deployment was planned")
-    plan = change_plan(source, catalog.read(), settings.compare).drop("blocked")
-    spec = TableSpec.like(plan)
-    saved.publish([saved.write_part(plan, spec)], spec=spec, batch=inputs._replace(number=saved.version + 1))
+    if has_drifted or not is_unfinished:
+        plan = change_plan(source, catalog.read(), settings.compare).drop("blocked")
+        spec = TableSpec.like(plan)
+        saved.publish([saved.write_part(plan, spec)], spec=spec, notes=inputs)
     return saved.read(), saved.version
 
 
@@ -139,24 +141,40 @@ def _change_stored_tables(
     plan: DataFrame, source: DataFrame, target: Database, settings: DeploySettings, change_name: str
 ) -> DataFrame:
     """Rebuild or drop the planned tables that are stored; return the reason for each that is refused."""
-    spark = target.spark
-    steps = []
-    if names := [(name,) for name in target.table_names() if name.startswith("[")]:
-        name = F.expr("concat('[', replace(schema_name, ']', ']]'), '].[', replace(table_name, ']', ']]'), ']')")
-        stored = plan.withColumn("name", name).join(literal_rows(spark, names, "name string"), "name")
-        wanted = pair_columns(source, source.limit(0)).join(stored, TABLE, "left_semi")
-        columns = wanted.groupBy(*TABLE).agg(F.collect_list(F.struct("column_name", "source.*")).alias("definitions"))
-        steps = stored.join(columns, TABLE, "left").collect()
 
     def change(step: Row) -> str | None:
-        table = target.open(step.name)
+        table = target.open(stored_name(step.schema_name, step.table_name))
         if step.plan_action == "drop":
             return _drop(table, settings)
         return _rebuild(table, declared_columns(step.definitions), settings, change_name)
 
-    reasons = run_together(spark, *(partial(change, step) for step in steps))
+    steps = _steps_for_stored_tables(plan, source, target)
+    reasons = run_together(target.spark, *(partial(change, step) for step in steps))
     refused = [(step.schema_name, step.table_name, reason) for step, reason in zip(steps, reasons) if reason]
-    return literal_rows(spark, refused, "schema_name string, table_name string, reason string")
+    return literal_rows(target.spark, refused, "schema_name string, table_name string, reason string")
+
+
+def _steps_for_stored_tables(plan: DataFrame, source: DataFrame, target: Database) -> list[Row]:
+    """The plan's row, with the source's ``definitions``, for each table that has a folder in the target."""
+    matches = filter(None, map(_STORED_NAME.fullmatch, target.table_names()))
+    names = [[name.replace("]]", "]") for name in match.groups()] for match in matches]
+    if not names:
+        return []
+    stored = plan.join(literal_rows(target.spark, names, "schema_name string, table_name string"), TABLE)
+    columns = first_per_group(lower_names(source).join(stored, TABLE, "left_semi"), COLUMN, ["object_id", "column_no"])
+    tables = columns.groupBy(*TABLE).agg(F.collect_list(F.struct("column_name", *ATTRIBUTES)).alias("definitions"))
+    return stored.join(tables, TABLE, "left").collect()
+
+
+def _deployed_catalog(source: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """The source's definitions of the tables that were changed, and the catalog's of all others."""
+    changed = log.where("outcome NOT IN ('kept', 'blocked')").select(*TABLE).toDF("_schema", "_table")
+
+    def definitions(rows: DataFrame, how: str) -> DataFrame:
+        keyed = rows.selectExpr(*DEFINITION, "lower(schema_name) AS _schema", "lower(table_name) AS _table")
+        return lookup_join(keyed, changed, changed.columns, spread_by="column_name", how=how).select(*DEFINITION)
+
+    return definitions(source, "left_semi").union(definitions(catalog, "left_anti"))
 
 
 def _drop(table: StoredTable, settings: DeploySettings) -> str | None:

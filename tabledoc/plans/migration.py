@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,13 +79,11 @@ def migrate(
     if losses and not allow_data_loss:
         return Outcome(change.name, False, f"data loss: {constraints.describe_counts(losses)}")
 
-    parts = table.parts
+    parts, expected = table.parts, None
     if parts and (losses or any(filled.values()) or _changes_storage(current, target)):
         rows = _migrated_rows(table.read_parts(parts), current, target, fill_required)
         part, expected = run_together(table.spark, lambda: table.write_part(rows, target), lambda: fingerprint(rows))
         parts = [part]
-    else:
-        expected = None
     if problem := _verify(table.read_parts(parts, target), current, target, expected):
         return Outcome(change.name, False, problem)
     table.publish(parts, spec=target, batch=batch)
@@ -100,9 +97,10 @@ def record_outcomes(database: Database, outcomes: Sequence[Outcome], log_name: s
     database.table(log_name, LOG_SPEC).append(rows, check=False)
 
 
-def fingerprint(rows: DataFrame) -> tuple[int, Decimal | None]:
+def fingerprint(rows: DataFrame) -> tuple[int, int]:
     """The row count and a sum of row hashes: the same for the same rows in any order and partitioning."""
-    return tuple(rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28,0)))").first())
+    row_count, hashes = rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28,0)))").first()
+    return row_count, int(hashes or 0)
 
 
 def _changes_storage(current: TableSpec, target: TableSpec) -> bool:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def leading_files(scan: DataFrame, row_count: int) -> DataFrame:
+    """A file scan narrowed to the first files that hold so many rows, ahead of a ``limit`` for a preview.
+
+    A limit inside a query would otherwise start a task for every file of the table.
+    """
+    path = F.col("_metadata.file_path")
+    return scan.where(path.isin({needed for (needed,) in scan.select(path).take(row_count)}))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows held in the plan itself, so Spark knows their size and starts no Python worker to read them."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabledoc.functions.columns import ColumnOrName, as_column
 from tabledoc.operators.numbering import number_rows
 from tabledoc.operators.ranking import first_per_group
+from tabledoc.session import run_together
 from tabledoc.sources import files
 from tabledoc.sources.scratch import temporary_folder
 from tabledoc.tables.constraints import REASON, require_valid
@@ -56,14 +57,14 @@ def append_with_identity(
     """Append keyless rows, giving them the table's next identity values without gaps, in ``order`` if given."""
     if table.has_taken(batch):
         return
-    identity = table.spec.identity
-    last = _last_identity(table)
-    numbered, row_count = number_rows(rows, identity.column, order)
-    keyed = numbered.withColumn(identity.column, as_column(identity.column) * identity.step + last)
-    if check:
-        require_valid(keyed, table.spec, table.read())
-    parts = [*table.parts, table.write_part(keyed)]
-    table.publish(parts, batch=batch, last_identity=last + row_count * identity.step)
+    identity, last = table.spec.identity, _last_identity(table)
+    with temporary_folder(table.spark, "numbered") as folder:
+        numbered = number_rows(rows, identity.column, order, folder)
+        keyed = numbered.withColumn(identity.column, as_column(identity.column) * identity.step + last)
+        if check:
+            require_valid(keyed, table.spec, table.read())
+        part, row_count = run_together(table.spark, lambda: table.write_part(keyed), numbered.count)
+    table.publish([*table.parts, part], batch=batch, notes={"last_identity": last + row_count * identity.step})
 
 
 def merge_latest(
@@ -137,7 +138,7 @@ def load_screened(
 
 def _last_identity(table: StoredTable) -> int:
     """The value that the next one follows: the furthest stored key, or one step before the first."""
-    identity, last = table.spec.identity, table.last_identity
+    identity, last = table.spec.identity, table.notes.get("last_identity")
     if last is None and table.parts:
         furthest = F.max if identity.step > 0 else F.min
         (last,) = table.read().agg(furthest(as_column(identity.column))).first()

@@ -7,6 +7,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabledoc.functions.columns import quoted
 from tabledoc.session import run_together
 from tabledoc.sources import files
 from tabledoc.sources.scratch import new_scratch_path
@@ -49,9 +50,9 @@ class StoredTable:
         return list(self._record.get("parts", []))
 
     @property
-    def last_identity(self) -> int | None:
-        """The identity value handed out last, if the latest change recorded it."""
-        return self._record.get("last_identity")
+    def notes(self) -> dict:
+        """What the latest change recorded about the contents. The next change discards it, so it is never stale."""
+        return self._record.get("notes", {})
 
     def has_taken(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self._record.get("batches", {}).get(batch.writer, -1)
@@ -81,6 +82,10 @@ class StoredTable:
             require_valid(rows, self.spec)
         self.publish([self.write_part(rows)], batch=batch)
 
+    def compact(self) -> None:
+        """Rewrite the many small parts that frequent appends leave as one part of evenly sized files."""
+        self.publish([self.write_part(self.read().hint("rebalance"))], notes=self.notes)
+
     def truncate(self) -> None:
         self.publish([])
 
@@ -109,12 +114,12 @@ class StoredTable:
         *,
         spec: TableSpec | None = None,
         batch: Batch | None = None,
-        last_identity: int | None = None,
+        notes: Mapping | None = None,
     ) -> None:
         """Make the table consist of exactly these parts, under a new declaration if one is given."""
         batches = self._record.get("batches", {}) | ({batch.writer: batch.number} if batch else {})
         declared = (spec or self.spec).to_dict()
-        self._publish({"spec": declared, "parts": list(parts), "batches": batches, "last_identity": last_identity})
+        self._publish({"spec": declared, "parts": list(parts), "batches": batches, "notes": dict(notes or {})})
 
     def _publish(self, record: dict) -> None:
         publish_record(self.spark, self.path, self.version + 1, record)
@@ -165,3 +170,8 @@ class Database:
     def table_names(self) -> list[str]:
         names = map(unquote, files.list_names(self.spark, self.path))
         return [name for name in names if self.open(name).exists]
+
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to ``spark.sql`` under its name."""
+        for name in self.table_names():
+            self.open(name).read().createOrReplaceTempView(quoted(name))

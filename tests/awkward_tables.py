@@ -36,7 +36,7 @@ TEXTS = [
 ]
 
 _SALARIES = ["70000.00", "69999.99", "100000.00", "100000.00", "0.00", "-1250.00", "9999999999.99", "-0.01", "0.05"]
-_DEPARTMENTS = ["Engineering", "Engineering", "engineering", "Engineering ", "", "Café", "Caf" + DECOMPOSED_E, 'R&"D"\n']
+_DEPARTMENTS = [*["Engineering"] * 2, "engineering", "Engineering ", "", "Café", "Caf" + DECOMPOSED_E, 'R&"D"\n']
 
 EMPLOYEES = [
     (employee_id, name, f" User{employee_id % 4}@Example.Test", department, Decimal(salary))
@@ -45,7 +45,8 @@ EMPLOYEES = [
     )
 ] + [(50, "n" * 101, "solo@example.test", "Solo", Decimal("1.00"))]
 
-_SALARY_TEXTS = [" 12.345 ", "+1", "-0.005", "9999999999.994", "9999999999.995", "1e3", ".5", "5.", "1\n", "\t1", "", None]
+_SALARY_TEXTS = [" 12.345 ", "+1", "-0.005", "9999999999.994"]
+_SALARY_TEXTS += ["9999999999.995", "1e3", ".5", "5.", "1\n", "\t1", "", None]
 
 EMPLOYEE_FEED = [
     *((n, 1, NOON, 100 + n, "Typed", "t@example.test", "Sales", text) for n, text in enumerate(_SALARY_TEXTS)),
@@ -179,13 +180,14 @@ def _export(users: str, timestamp: str = '"2025-01-01T00:00:00Z"') -> str:
 
 _EXPORTS = [
     _export(
-        '[{"id": 7, "name": "Ann", "email": "user1@example.test ", "active": true, "roles": ["a", "a", 5, null, ["b"]]},'
+        '[{"id": 7, "name": "Ann", "email": "user1@example.test ", "active": true,'
+        ' "roles": ["a", "a", 5, null, ["b"]]},'
         ' 3, null, "{\\"id\\": 1}", [{"id": 2}], {"id": "7", "name": null, "active": "true", "roles": ["A", ""]}]'
     ),
     _export('[{"id": 7, "name": "Tied", "email": "USER1@example.test", "active": true, "roles": ["a"]}]'),
     _export('[{"id": 7, "name": "Undated", "active": 1, "roles": "[\\"a\\"]"}, {"id": 7.0}]', '"soon"'),
     _export('[{"id": 8, "id": 9, "active": "True", "roles": {"a": 1}}, {"id": null}]', '"2024-03-10T02:30:00.5"'),
-    _export('[{"id": 8, "name": "Next", "email": 5, "active": false, "roles": ["b"]}]', '"2024-03-10T02:30:00.4999999Z"'),
+    _export('[{"id": 8, "name": "N", "email": 5, "active": false, "roles": ["b"]}]', '"2024-03-10T02:30:00.4999999Z"'),
     _export('[{"email": "user2@example.test", "active": true, "roles": ["a", true]}]', '"2025-12-31T23:59:59.9Z"'),
     _export("[]", '"2025-02-29T00:00:00"'),
     _export('{"id": 1}', '"2025-01-01T24:00:00"'),

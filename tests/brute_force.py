@@ -70,9 +70,10 @@ def json_paths(value, path="$"):
 
 
 def price(text):
-    if text is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text) or abs(Decimal(text)) >= Decimal("99999999.995"):
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text):
         return None
-    return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0
+    fits = abs(Decimal(text)) < Decimal("99999999.995")
+    return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0 if fits else None
 
 
 def load_xml(text):

@@ -12,6 +12,12 @@ def test_a_job_runs_with_its_options(spark, awkward_dir, tmp_path, capsys):
     assert capsys.readouterr().out.count("Dummy") == 1
 
 
+def test_fields_of_grouped_settings_are_options_too(spark, awkward_dir, capsys):
+    cli.main(["schema_diff", awkward_dir, "--ignore-collation"])
+    shown = capsys.readouterr().out
+    assert "max_length" in shown and "collation_name" not in shown
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -56,7 +56,8 @@ def contents(target) -> dict:
     return {name: tuples(table.read()) for name, table in tables.items() if table.exists}
 
 
-CAREFUL_OUTCOMES = {"widened": "rebuilt", "narrowed": "blocked", "obsolete": "blocked", "unused": "dropped", "fresh": "created"}
+BLOCKED = {"narrowed": "blocked", "obsolete": "blocked"}
+CAREFUL_OUTCOMES = {**BLOCKED, "widened": "rebuilt", "unused": "dropped", "fresh": "created"}
 CAREFUL_CONTENTS = {"Widened": [(1, None)], "Narrowed": [("abcdef",)], "Obsolete": [(1,)]}
 
 
@@ -77,7 +78,7 @@ def test_a_deployment_resumes_after_a_stop_at_any_step(spark, tmp_path):
         with pytest.raises(InterruptedError), stopping_after(steps):
             outcomes(spark, target)
         was_complete = target.open(CATALOG).version > 1
-        assert outcomes(spark, target) == ({"narrowed": "blocked", "obsolete": "blocked"} if was_complete else CAREFUL_OUTCOMES)
+        assert outcomes(spark, target) == (BLOCKED if was_complete else CAREFUL_OUTCOMES)
         assert contents(target) == CAREFUL_CONTENTS
         if was_complete:
             break

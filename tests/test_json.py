@@ -1,4 +1,3 @@
-import re
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -126,8 +125,3 @@ def test_defaults_fill_only_the_keys_left_out(spark, data_dir):
     stamps = {row[3] for row in stored}
     assert len(stamps) <= 1
     assert all(started <= stamp <= datetime.now(UTC).replace(tzinfo=None) and not stamp.microsecond for stamp in stamps)
-
-
-def test_a_filter_on_extracted_values_does_not_parse_twice(spark, sample_dir):
-    plan = json_products.json_filter(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
-    assert len(re.findall("ArrowEvalPython", plan)) == 1

@@ -49,7 +49,8 @@ def test_identity_keys_continue_after_a_key_given_by_hand_and_a_refused_load_use
 
 def test_a_short_table_is_reloaded_once(spark, database):
     employees = generate.employees(spark, 20)
-    table = database.table_from("staff", load_jobs.LOADED_EMPLOYEES, employees.limit(19).selectExpr("*", "0 AS load_run"))
+    one_short = employees.limit(19).selectExpr("*", "0 AS load_run")
+    table = database.table_from("staff", load_jobs.LOADED_EMPLOYEES, one_short)
     assert [load_jobs.repair_employee_table(table, employees, run_no) for run_no in (1, 2)] == [True, False]
     assert bag(table.read()) == bag(employees.selectExpr("*", "1"))
 

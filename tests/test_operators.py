@@ -12,10 +12,11 @@ from tabledoc.jobs import catalog, ordering, selections
 from tabledoc.operators.gaps import key_gaps
 from tabledoc.operators.hierarchy import find_roots
 from tabledoc.operators.joins import lookup_join
+from tabledoc.operators.matching import count_matches
 from tabledoc.operators.numbering import in_total_order, number_rows
 from tabledoc.operators.products import pair_all, preview_product, self_product_sizes
 from tabledoc.operators.sizing import spread
-from tabledoc.sources.inputs import literal_rows
+from tabledoc.sources.inputs import leading_files, literal_rows, read_table
 from tabledoc.tables.versions import current_export
 from tests.awkward_tables import DECOMPOSED_E
 from tests.helpers import AS_IF_LARGE, bag, input_rows, session_settings, tuples, write_table
@@ -37,8 +38,9 @@ def ids_in_file_order(folder, name: str) -> list:
     return [value for path in paths for value in pq.read_table(path)[name].to_pylist()]
 
 
-def write_employees(folder, names, departments):
-    write_table(folder, "employees", [(n, *pair[:1], "", pair[1], Decimal(0)) for n, pair in enumerate(zip(names, departments))])
+def write_employees(folder, texts):
+    """Employees that have each text as both name and department."""
+    write_table(folder, "employees", [(n, text, "", text, Decimal(0)) for n, text in enumerate(texts)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -48,6 +50,12 @@ def test_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     assert bag(lookup_join(rows, lookup, ["key"], spread_by="id", how=how)) == bag(rows.join(lookup, "key", how))
 
 
+def test_lookup_join_matches_busy_keys_under_their_collation(spark, as_if_large):
+    rows = spark.range(100).selectExpr("id", "collate(if(id % 2 = 0, 'key', 'Key'), 'UNICODE_CI') AS key")
+    lookup = spark.range(1).selectExpr("collate(concat('KEY', repeat('x', int(id))), 'UNICODE_CI') AS key")
+    assert lookup_join(rows, lookup, ["key"], spread_by="id").count() == 100
+
+
 def test_lookup_join_spreads_a_dominant_key(spark, as_if_large):
     rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
     totals = rows.groupBy("key").count()
@@ -55,6 +63,23 @@ def test_lookup_join_spreads_a_dominant_key(spark, as_if_large):
     assert largest_task_share(lookup_join(rows, totals, ["key"], spread_by="id")) < 0.25
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_counts_across_widely_shared_keys_equal_those_of_all_pairs(spark, settings):
+    members = spark.range(900).selectExpr(
+        "id",
+        "CASE WHEN id % 3 = 0 AND id < 700 THEN -1 WHEN id % 7 = 0 THEN -2 ELSE id % 400 END AS key",
+        "id div 9 AS team",
+    )
+    facts = spark.range(2_000).selectExpr(
+        "if(id % 10 < 3, -1 - id % 2, id % 450) AS key",
+        "if(id < 9, 9, hash(id) % 3) AS role",
+        "hash(id, 1) % 150 AS page",
+    )
+    expected = members.join(facts, "key").groupBy("team", "role").agg(F.count_distinct("id"), F.count_distinct("page"))
+    with session_settings(spark, settings):
+        assert bag(count_matches(members, facts, on="key", group="team", label="role", item="page")) == bag(expected)
+
+
 def test_sorting_spreads_a_flood_of_equal_rows(spark, as_if_large):
     rows = spark.range(30_000, numPartitions=16).selectExpr("if(id % 2 = 0, 7, id) AS key")
     assert largest_task_share(in_total_order(rows, ["key"])) < 0.25
@@ -64,9 +89,9 @@ def test_sorting_spreads_a_flood_of_equal_rows(spark, as_if_large):
 def test_numbers_have_no_gaps_across_files(spark, as_if_large, order):
     rows = spark.range(5_000, numPartitions=5).selectExpr("hash(id) % 50 AS key")
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "300"}):
-        numbered, row_count = number_rows(rows, "n", order)
+        numbered = number_rows(rows, "n", order)
     result = sorted(tuples(numbered.select("n", "key")))
-    assert row_count == 5_000 and [n for n, _ in result] == list(range(1, 5_001))
+    assert [n for n, _ in result] == list(range(1, 5_001))
     keys = [key for (key,) in tuples(rows)]
     assert [key for _, key in result] == (sorted(keys) if order else keys)
 
@@ -98,21 +123,22 @@ def test_dictionary_order_ignores_case_but_not_accents_or_spaces(spark, tmp_path
         [""],
     ]
     names = [name for equals in reversed(descending) for name in equals]
-    write_employees(tmp_path, names, names)
+    write_employees(tmp_path, names)
     result = sorted(tuples(ordering.sort_case_insensitive(spark, tmp_path).select("sort_pos", "full_name")))
     assert result == list(enumerate((name for equals in descending for name in equals), 1))
 
 
 def test_spellings_match_by_collation(spark, as_if_large, tmp_path):
     departments = ["Café", "Café", "Caf" + DECOMPOSED_E, "CAFÉ", "Cafe", "Café ", ""]
-    write_employees(tmp_path, departments, departments)
+    write_employees(tmp_path, departments)
     expected = [(2, 3, 4), (1, 3, 4), (1, 1, 4), (1, 1, 1), (1, 1, 1), (1, 1, 1)]
     assert bag(ordering.collate_column(spark, tmp_path)) == bag((d, *n) for d, n in zip(departments[1:], expected))
 
 
 def test_key_gaps_of_scattered_keys(spark):
     draw = random.Random(1)
-    keys = sorted({draw.randrange(-(2**bits), 2**bits) for bits in range(4, 62) for _ in range(30)} | {2**63 - 1, -(2**63)})
+    scattered = {draw.randrange(-(2**bits), 2**bits) for bits in range(4, 62) for _ in range(30)}
+    keys = [-(2**63), *sorted(scattered), 2**63 - 1]
     expected = [(low + 1, high - 1, high - low - 1) for low, high in pairwise(keys) if high - low > 1]
     assert bag(key_gaps(literal_rows(spark, [(key,) for key in keys], "key bigint"), "key")) == bag(expected)
 
@@ -160,6 +186,13 @@ def test_previews_hold_stored_rows(spark, data_dir):
     assert len({row[1:] for row in some} & employees) == len(some)
 
 
+def test_a_preview_opens_only_the_files_it_needs(spark, tmp_path):
+    for first in range(0, 60, 10):
+        write_table(tmp_path, "employees", [(first + n, "", "", "", Decimal(0)) for n in range(10)])
+    assert leading_files(read_table(spark, tmp_path, "employees"), 15).count() == 20
+    assert selections.limit_rows(spark, tmp_path, 15).count() == 15
+
+
 def test_product_sizes_are_exact_up_to_38_digits(spark):
     assert tuples(self_product_sizes(spark.range(99), [1, 19, 20])) == [(1, 99), (19, 99**19), (20, None)]
 

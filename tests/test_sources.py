@@ -49,7 +49,7 @@ def test_numbers_flags_and_times_survive_a_round_trip(spark, awkward_dir, tmp_pa
 
 
 def test_folder_names_are_neither_patterns_nor_decoded(spark, tmp_path, caplog):
-    names = ["a b", "a%20b", "[k]", "k", "`[k]`", "*", "{a,b}", "?", "(50%)", "back\\slash", "x=1", "_private", "no rows"]
+    names = ["a b", "a%20b", "[k]", "k", "`[k]`", "*", "{a,b}", "?", "(50%)", "back\\slash", "x=1", "_own", "no rows"]
     rows = literal_rows(spark, enumerate(names[:-1]), "id int, name string")
     write_folders(rows, F.col("name"), names, str(tmp_path))
 

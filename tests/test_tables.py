@@ -82,6 +82,16 @@ def test_a_named_batch_is_taken_once(spark, database):
     assert database.open("numbers").read().count() == 3
 
 
+def test_compacting_keeps_the_rows_and_the_batches_taken(spark, database):
+    table = database.table("small parts", TableSpec.like(spark.range(1)))
+    for number in range(3):
+        table.append(spark.range(2), batch=Batch("stream", number))
+    table.compact()
+    database.create_views()
+    assert len(table.read().inputFiles()) == 1 and table.has_taken(Batch("stream", 2))
+    assert tuples(spark.sql("SELECT count(*), sum(id) FROM `small parts`")) == [(6, 3)]
+
+
 def test_a_writer_with_an_outdated_view_fails(spark, database):
     first, second = database.table("people", PEOPLE), database.table("people", PEOPLE)
     first.append(people(spark, ("1", "Ann")))

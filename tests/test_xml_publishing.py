@@ -85,7 +85,8 @@ def test_pages_are_full_and_consecutive(spark):
 
 def test_report_files_form_the_document_in_name_order(spark, awkward_dir, database):
     with session_settings(spark, AS_IF_LARGE):
-        pieces = sorted(tuples(xml_publishing.xml_publish_report(spark, awkward_dir, database.path, datetime(2030, 5, 6))))
+        report = xml_publishing.xml_publish_report(spark, awkward_dir, database.path, datetime(2030, 5, 6))
+        pieces = sorted(tuples(report))
     texts = file_texts(current_export(spark, database.path_of("enterprise_report")))
     assert len(texts) > 1
     assert "".join(texts).replace("\n", "") == "".join(text for _, text in pieces)

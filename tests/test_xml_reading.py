@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -30,9 +31,10 @@ def shred(spark, documents, **shape):
 def test_values_agree_with_the_jvm_xpath_on_well_formed_documents(spark, sample_dir):
     paths = {"brand": "/product/brand", "box": "/product/specs/box", "unit": "/product/specs/*/@unit"}
     shape = {name: xml_fields.value(path) for name, path in paths.items()}
-    rows = tuples(shred_xml(read_table(spark, sample_dir, "products_xml"), "xml_data", shape).where("xml_error IS NULL"))
-    accepted = literal_rows(spark, [row[2:3] for row in rows], "xml_data string")
-    by_xpath = [F.when(F.xpath_boolean("xml_data", F.lit(p)), F.xpath_string("xml_data", F.lit(p))) for p in paths.values()]
+    shredded = shred_xml(read_table(spark, sample_dir, "products_xml"), "xml_data", shape)
+    rows = tuples(shredded.where("xml_error IS NULL"))
+    accepted = literal_rows(spark, [row[2:3] for row in rows], "doc string")
+    by_xpath = [F.when(F.xpath_boolean("doc", p), F.xpath_string("doc", p)) for p in map(F.lit, paths.values())]
     assert bag(accepted.select(*by_xpath)) == bag(row[3:6] for row in rows)
 
 
@@ -49,6 +51,15 @@ def test_refusals_say_why(spark):
     ]
 
 
+def test_a_broken_document_never_affects_its_neighbours(spark):
+    draw = random.Random(4)
+    tags = ["<a>", "</a>", "<a/>", "<a>x</a>", '<a b="', "<a xmlns:v='u'>", "<v:a/>"]
+    pieces = [*tags, "&#32;", "&", " ", "\n", "<!--", "-->"]
+    documents = ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(5_000)]
+    expected = [(slow.value(document, "/a"), bool(document)) for document in map(slow.load_xml, documents)]
+    assert tuples(shred(spark, documents, a=xml_fields.value("/a")).selectExpr("a", "xml_error IS NULL")) == expected
+
+
 def test_very_deep_documents(spark):
     deep = "<a>x" * 20_000 + "</a>" * 20_000
     assert tuples(shred(spark, [deep], text=xml_fields.value("/a/a"))) == [("x" * 19_999, None)]
@@ -70,8 +81,9 @@ def test_typed_values(spark, data_dir):
 
 
 def test_products_with_memory(spark, data_dir):
+    tags = ("ram", "storage", "processor")
     expected = [
-        (key, name, brand(doc), *(slow.value(doc, f"/product/specs/{tag}", 50) for tag in ("ram", "storage", "processor")))
+        (key, name, brand(doc), *(slow.value(doc, f"/product/specs/{tag}", 50) for tag in tags))
         for key, name, _, doc in products(data_dir)
         if slow.matches(doc, "/product/specs/ram")
     ]
