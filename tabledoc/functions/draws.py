@@ -42,4 +42,4 @@ class Draws:
 
 def new_guid() -> Column:
     """A fresh upper-case id for every row, every call and every run."""
-    return F.translate(F.uuid(), "abcdef", "ABCDEF")
+    return F.upper(F.uuid())

@@ -9,7 +9,7 @@ from tabledoc.jobs.declarations import EMPLOYEES
 from tabledoc.operators.joins import lookup_join
 from tabledoc.operators.ranking import first_per_group
 from tabledoc.session import run_together
-from tabledoc.sources.inputs import read_table
+from tabledoc.sources.inputs import SCHEMAS, read_files, read_table, table_path
 from tabledoc.tables import constraints, loads
 from tabledoc.tables.constraints import REASON, Rule
 from tabledoc.tables.spec import ColumnSpec, TableSpec
@@ -95,15 +95,22 @@ FROM {sql_parts.tallies("employee_feed", "feed_id", _VIOLATIONS)}
 """
 
 
-def employee_feed_load(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+def employee_feed_load(
+    spark: SparkSession,
+    data_dir: str,
+    database_dir: str | None = None,
+    feed_dir: str | None = None,
+    feed_format: str = "parquet",
+) -> DataFrame:
     """Append the first valid feed row of each new employee, and quarantine every other row with a reason.
 
-    A row counts as rejected if the table doesn't name its ``feed_id``, so a rerun after a stop at any point finds
-    the same rows.
+    The delivered files are those of ``employee_feed``, or the Parquet, CSV or JSON files in ``feed_dir``. A row
+    counts as rejected if the table doesn't name its ``feed_id``, so a rerun after a stop finds the same rows.
     """
     database = Database(spark, database_dir)
     table = database.table_from("inserted_employees", INSERTED_EMPLOYEES, read_table(spark, data_dir, "employees"))
-    screened = screen_feed(read_table(spark, data_dir, "employee_feed"))
+    feed_dir = feed_dir or table_path(data_dir, "employee_feed")
+    screened = screen_feed(read_files(spark, feed_dir, SCHEMAS["employee_feed"], feed_format))
 
     firsts = first_per_group(loads.accepted(screened), ["employee_id"], ["feed_id"])
     table.append(firsts.join(table.read(), "employee_id", "left_anti"), check=False)
@@ -172,8 +179,8 @@ def batch_commit_log(spark: SparkSession, data_dir: str, database_dir: str | Non
 
     with temporary_table(_not_yet_in(log, _judge_batches(screened))) as verdicts:
         clean = _not_yet_in(history, verdicts.rows.where("error_count = 0").select("batch_id"))
-        valid = loads.accepted(screened).distinct()
-        history.append(lookup_join(valid, clean, ["batch_id"], spread_by="feed_id"), check=False)
+        committed = lookup_join(screened, clean, ["batch_id"], spread_by=F.struct("feed_id", F.spark_partition_id()))
+        history.append(HISTORY.conform(committed).distinct(), check=False)
         stored = history.read().groupBy("batch_id").agg(F.count("*").alias("stored_rows"))
         log.append(verdicts.rows.join(stored, "batch_id", "left").fillna({"stored_rows": 0}), check=False)
     return log.read()

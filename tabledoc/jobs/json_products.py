@@ -44,6 +44,26 @@ def json_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return shred_json(_products(spark, data_dir), "json_data", shape).select("product_id", *shape)
 
 
+def json_shred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the shipping details at several depths of each document into columns beside its raw text."""
+    shape = {
+        "weight_kg": scalar("$.specs.weightKg"),
+        "box_width": scalar("$.specs.box.w"),
+        "box_height": scalar("$.specs.box.h"),
+        "box_unit": scalar("$.specs.box.unit"),
+    }
+    return shred_json(_products(spark, data_dir), "json_data", shape)
+
+
+JSON_SHRED_SQL = f"""
+SELECT * EXCLUDE document, {json_scalar("document", "specs", "weightKg")} AS weight_kg,
+       {json_scalar("document", "specs", "box", "w")} AS box_width,
+       {json_scalar("document", "specs", "box", "h")} AS box_height,
+       {json_scalar("document", "specs", "box", "unit")} AS box_unit
+FROM {PARSED_PRODUCTS}
+"""
+
+
 def json_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products whose specifications name a memory size, with their storage and processor."""
     # The key is either written out or hidden in escapes; documents with neither need not be parsed.

@@ -1,11 +1,13 @@
 """Text, number and time functions applied to whole tables. None of these jobs shuffles."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabledoc.functions.draws import new_guid
 from tabledoc.functions.numeric import format_amount, hash_bucket, nonzero
-from tabledoc.functions.temporal import utc_now
+from tabledoc.functions.temporal import clock_time, iso_text, parse_iso_second, utc_now
 from tabledoc.functions.text import choose, fill_template, leading_tabs, limited_text, replicate, split_lines
 from tabledoc.jobs import sql_parts
 from tabledoc.sources.inputs import read_table
@@ -30,6 +32,15 @@ FROM wide_records
 """
 
 
+def fn_string_plus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join each feed row's name and address into a mailbox, which is null unless both are there."""
+    mailbox = fill_template("{full_name} <{email}>")
+    return read_table(spark, data_dir, "employee_feed").select("feed_id", mailbox.alias("mailbox"))
+
+
+FN_STRING_PLUS_SQL = "SELECT feed_id, full_name || ' <' || email || '>' AS mailbox FROM employee_feed"
+
+
 def fn_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make long values by repeating text a per-row and a fixed number of times."""
     letters = replicate(F.lit("X"), F.col("column8") % 50)
@@ -47,6 +58,24 @@ FROM wide_records
 """
 
 
+def fn_char(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each text's tabs, line feeds and carriage returns by their codes, to see what an export must quote."""
+    codes = {"tabs": 9, "line_feeds": 10, "carriage_returns": 13}
+    counts = [
+        f"octet_length(text_content) - octet_length(replace(text_content, char({code}))) AS {name}"
+        for name, code in codes.items()
+    ]
+    return read_table(spark, data_dir, "text_entries").selectExpr("entry_id", *counts)
+
+
+FN_CHAR_SQL = """
+SELECT entry_id, CAST(len(regexp_extract_all(text_content, chr(9))) AS INT) AS tabs,
+       CAST(len(regexp_extract_all(text_content, chr(10))) AS INT) AS line_feeds,
+       CAST(len(regexp_extract_all(text_content, chr(13))) AS INT) AS carriage_returns
+FROM text_entries
+"""
+
+
 def fn_text_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each feed row as a tab-separated line, a CRLF block and an indented card; null if a value is."""
     templates = {
@@ -73,6 +102,19 @@ FROM employee_feed
 """
 
 
+def join_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expand each title into one row per word, for a word index; a record without words gives no row."""
+    words = F.posexplode(F.array_remove(F.split("column7", " "), "")).alias("position", "word")
+    expanded = read_table(spark, data_dir, "wide_records").select("row_id", words)
+    return expanded.selectExpr("row_id", "position + 1 AS word_no", "word")
+
+
+JOIN_LATERAL_SQL = """
+SELECT row_id, CAST(generate_subscripts(words, 1) AS INT) AS word_no, unnest(words) AS word
+FROM (SELECT row_id, regexp_extract_all(column7, '[^ ]+') AS words FROM wide_records)
+"""
+
+
 def join_lateral_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand multi-line texts into one row per line, with its number and its indentation in tabs."""
     entries = read_table(spark, data_dir, "text_entries")
@@ -172,6 +214,26 @@ FROM wide_records
 """
 
 
+def fn_convert_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert each record's time to ISO 8601 text, and that text to a time in whole seconds."""
+    texts = read_table(spark, data_dir, "wide_records").select("row_id", iso_text("column4").alias("time_text"))
+    return texts.withColumn("whole_second", parse_iso_second("time_text"))
+
+
+FN_CONVERT_DATETIME_SQL = """
+SELECT row_id, strftime(column4, '%Y-%m-%dT%H:%M:%S.%g').replace('.000', '') AS time_text,
+       date_trunc('second', column4 + INTERVAL 500 MILLISECONDS) AS whole_second
+FROM wide_records
+"""
+
+
+def fn_current_time(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Show how many calendar days ago each object was last changed, as of now in UTC unless ``as_of`` is given."""
+    checked_at = clock_time(as_of) if as_of else utc_now()
+    objects = read_table(spark, data_dir, "catalog_objects").withColumn("checked_at", checked_at)
+    return objects.selectExpr("object_id", "checked_at", "datediff(checked_at, modify_date) AS days_unchanged")
+
+
 def fn_dateadd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift times by a per-row number of days backwards and of seconds forwards; negative numbers go the other way."""
     return read_table(spark, data_dir, "wide_records").selectExpr(
@@ -187,6 +249,38 @@ FROM wide_records
 """
 
 
+def fn_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place each salary on a scale of whole thousands: its step, toward zero, and its distance from that step."""
+    return read_table(spark, data_dir, "employees").selectExpr(
+        "employee_id",
+        "CAST(salary - salary % 1000 AS decimal(12,2)) AS salary_step",
+        "CAST(abs(salary % 1000) AS decimal(5,2)) AS off_step",
+    )
+
+
+FN_ARITHMETIC_SQL = """
+SELECT employee_id, CAST(trunc(salary * 0.001) * 1000 AS DECIMAL(12,2)) AS salary_step,
+       CAST(abs(salary - salary_step) AS DECIMAL(5,2)) AS off_step
+FROM employees
+"""
+
+
+def fn_divide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide each salary into twelve equal payments of whole cents, with the cents that are left over."""
+    return read_table(spark, data_dir, "employees").selectExpr(
+        "employee_id",
+        "CAST((salary * 100 div 12) / 100.0 AS decimal(12,2)) AS monthly_payment",
+        "CAST(salary * 100 % 12 AS int) AS cents_left",
+    )
+
+
+FN_DIVIDE_SQL = """
+SELECT employee_id, CAST((salary * 100)::BIGINT // 12 * 0.01 AS DECIMAL(12,2)) AS monthly_payment,
+       CAST((salary - 12 * monthly_payment) * 100 AS INT) AS cents_left
+FROM employees
+"""
+
+
 def fn_arithmetic_divide(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Do exact integer and decimal arithmetic on each record.
 
@@ -226,6 +320,13 @@ def fn_checksum_bucket(spark: SparkSession, data_dir: str, buckets: int = 1_000)
     return records.select("row_id", "column6", hash_bucket("column6", buckets).alias("bucket_no"))
 
 
+def fn_newid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a fresh unique id to every record that has none; the others keep theirs."""
+    return read_table(spark, data_dir, "wide_records").select(
+        "row_id", F.coalesce("column6", new_guid()).alias("guid"), F.isnull("column6").alias("is_new")
+    )
+
+
 def fn_newid_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp every row with two fresh ids and with the load time, in UTC and in the session's time zone."""
     return read_table(spark, data_dir, "timed_rows").select(

@@ -15,7 +15,7 @@ from tabledoc.jobs.declarations import EMPLOYEES
 from tabledoc.jobs.salaries import LEVEL_CASE, salary_level
 from tabledoc.jobs.sql_parts import xml_attribute, xml_content
 from tabledoc.operators.numbering import number_rows
-from tabledoc.operators.xml_publish import PIECE_ORDER, document_pieces, top_members_xml, xml_pages
+from tabledoc.operators.xml_publish import PIECE_ORDER, Pieces, document_pieces, top_members_xml, xml_pages
 from tabledoc.session import run_together
 from tabledoc.sources.inputs import read_table
 from tabledoc.sources.xml_files import read_xml_lines, read_xml_rows, write_xml
@@ -87,8 +87,8 @@ def department_elements(employees: DataFrame) -> DataFrame:
     return departments.select("department", xml_text(departments, layout, "Department").alias("xml_text"))
 
 
-def report_pieces(employees: DataFrame, generated: datetime) -> DataFrame:
-    """The pieces of the report of all departments and their employees, to be sorted by ``PIECE_ORDER``."""
+def report_pieces(employees: DataFrame, generated: datetime) -> Pieces:
+    """The dated report of all departments and their employees."""
     heading = {"Report/@Title": F.lit(REPORT_TITLE), "Report/@GeneratedDate": clock_time(generated)}
     layout = {
         "@ID": "employee_id",
@@ -228,10 +228,10 @@ def xml_publish_report(
     with new_export(spark, Database(spark, database_dir).path_of("enterprise_report")) as folder:
         numbered, _ = run_together(
             spark,
-            lambda: number_rows(pieces, "piece_no", PIECE_ORDER),
-            lambda: write_xml(pieces, "xml_text", folder, order=PIECE_ORDER),
+            lambda: number_rows(pieces.rows, "piece_no", PIECE_ORDER),
+            lambda: write_xml(*pieces, folder, order=PIECE_ORDER),
         )
-    return numbered.select("piece_no", "xml_text")
+    return numbered.select("piece_no", pieces.text.alias("xml_text"))
 
 
 XML_PUBLISH_REPORT_SQL = f"""
@@ -285,7 +285,7 @@ def employee_xml_export(
         "auto": lambda path: write_xml(employees, attribute_element(employees), path),
         "unwrapped": lambda path: write_xml(employees, plain_element(employees), path, root="Employees"),
         "nested": lambda path: write_xml(department_elements(employees), "xml_text", path, root="CompanyData"),
-        "report": lambda path: write_xml(report_pieces(employees, generated), "xml_text", path, order=PIECE_ORDER),
+        "report": lambda path: write_xml(*report_pieces(employees, generated), path, order=PIECE_ORDER),
         "path": lambda path: write_xml(employees, directory_element(employees), path, root="EmployeeDirectory"),
         "scalar": lambda path: write_xml(engineering_pages(employees), "xml_data", path, order=["page_no"]),
     }

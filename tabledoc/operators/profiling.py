@@ -3,12 +3,12 @@
 Each measurement is one scan per table, and only counts or sketches of a fixed size are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from tabledoc.functions.columns import as_column, quoted
 from tabledoc.functions.numeric import hash_bucket
@@ -125,16 +125,17 @@ def frequent_values(rows: DataFrame, names: Sequence[str], count: int = 10) -> D
 
 
 def _column_profile(rows: DataFrame) -> DataFrame:
-    def measure(place: int, name: str, data_type) -> Column:
-        longest = f"max(length({quoted(name)}))" if isinstance(data_type, StringType) else "CAST(NULL AS int)"
-        nulls = f"count(*) - count({quoted(name)})"
-        return F.struct(*map(F.lit, (name.lower(), place, data_type.simpleString())), F.expr(nulls), F.expr(longest))
+    def measure(place: int, field: StructField) -> Column:
+        value = quoted(field.name)
+        longest = f"max(length({value}))" if isinstance(field.dataType, StringType) else "int(NULL)"
+        described = map(F.lit, (field.name.lower(), place, field.dataType.simpleString()))
+        return F.struct(*described, F.expr(f"count(*) - count({value})"), F.expr(longest))
 
-    measures = [measure(place, field.name, field.dataType) for place, field in enumerate(rows.schema, 1)]
+    measures = [measure(place, field) for place, field in enumerate(rows.schema, 1)]
     return _one_row_each(rows, measures).toDF("column_name", "column_no", "data_type", "null_count", "max_length")
 
 
-def _one_row_each(rows: DataFrame, measures) -> DataFrame:
+def _one_row_each(rows: DataFrame, measures: Iterable[Column]) -> DataFrame:
     """Compute structs of aggregates in one scan and return each as a row."""
     return rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
 

@@ -1,6 +1,7 @@
 """Combine the XML of many rows, in ways that never need a whole table or group in one value."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,16 @@ from tabledoc.operators.ranking import top_rows_per_group
 PIECE_ORDER = ("_section", "_group", "_part", "_member")
 
 
+class Pieces(NamedTuple):
+    """Rows whose ``text`` forms one document when they are sorted by ``PIECE_ORDER``.
+
+    Select ``text`` after sorting, so that the plain columns are shuffled and each row is rendered only once.
+    """
+
+    rows: DataFrame
+    text: Column
+
+
 def joined_in_order(position: str, text: Column) -> Column:
     """Aggregate: texts joined in the order of a position column. The caller must bound the size of the groups."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))["text"], "")
@@ -44,8 +55,8 @@ def document_pieces(
     group_attributes: Layout,
     member: Column,
     member_order: str,
-) -> DataFrame:
-    """One document of groups and their members, as pieces in ``xml_text`` that form it when sorted by ``PIECE_ORDER``.
+) -> Pieces:
+    """One document: a ``head``, then an element for each group that holds its members, then a ``tail``.
 
     Start tags, members and end tags are rows of their own, so a group of any size is spread over many tasks.
     ``group_attributes`` may use the ``group_by`` column and ``member_count``.
@@ -55,11 +66,10 @@ def document_pieces(
     in_group = [F.lit(1).alias("_section"), as_column(group_by).alias("_group")]
 
     def first_and_last(first: Column, last: Column, position: str) -> Column:
-        return F.stack(F.lit(2), F.lit(0), first, F.lit(2), last).alias(position, "xml_text")
+        return F.stack(F.lit(2), F.lit(0), first, F.lit(2), last).alias(position, "_markup")
 
     ends = rows.sparkSession.range(1, numPartitions=1).select(first_and_last(head, tail, "_section"))
     tags = groups.select(*in_group, first_and_last(start_tag, F.lit(f"</{group_tag}>"), "_part"))
-    members = rows.select(
-        *in_group, F.lit(1).alias("_part"), as_column(member_order).alias("_member"), member.alias("xml_text")
-    )
-    return members.unionByName(tags, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
+    members = rows.select("*", *in_group, F.lit(1).alias("_part"), as_column(member_order).alias("_member"))
+    pieces = members.unionByName(tags, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
+    return Pieces(pieces, F.coalesce("_markup", member))

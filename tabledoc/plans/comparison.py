@@ -69,12 +69,12 @@ def pair_columns(source: DataFrame, target: DataFrame, options: CompareOptions =
     unequal = ", ".join(f"if(source.{name} <=> target.{name}, NULL, '{name}')" for name in options.attributes)
     # This aggregation sorts by its keys, which is much faster if the first is a hash than if it is the schema.
     return (
-        both.groupBy(F.xxhash64(*COLUMN).alias("name_hash"), *COLUMN)
+        both.groupBy(F.xxhash64(*TABLE).alias("table_hash"), *COLUMN)
         .agg(
             F.expr("min(definition) FILTER (WHERE is_source) AS source"),
             F.expr("min(definition) FILTER (WHERE NOT is_source) AS target"),
         )
-        .drop("name_hash")
+        .drop("table_hash")
         .selectExpr(
             "*", f"if(source IS NULL OR target IS NULL, NULL, nullif(concat_ws(',', {unequal}), '')) AS differences"
         )

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabledoc.sources.files import literal_path
+from tabledoc.sources.text_files import read_csv, read_json_lines
 
 _COLUMN_DEFINITION = (
     "column_no int, column_name string, type_name string, max_length int, num_precision int, num_scale int, "
@@ -46,9 +47,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
+    """Read ``parquet``, ``csv`` or ``json`` files under a declared schema, which spares Spark a job to infer it."""
+    match file_format:
+        case "parquet":
+            return spark.read.schema(schema).parquet(literal_path(path))
+        case "csv":
+            return read_csv(spark, path, schema)
+        case "json":
+            return read_json_lines(spark, path, schema)
+    raise ValueError(f"unknown file format {file_format!r}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
+    return read_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -12,7 +12,7 @@ CSV_NULL = "\\N"
 # Spark's defaults trim values, turn CRLF into LF, read empty text as null and drop NUL characters near a quote.
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "nullValue": CSV_NULL, "lineSep": "\n"}
 _CSV_WRITE = {**_CSV, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_READ = {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
+_CSV_READ = {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"', "enforceSchema": False, "mode": "FAILFAST"}
 _JSON_READ = {"lineSep": "\n", "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 # Spark's default formats keep only milliseconds.
@@ -36,7 +36,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote. Values may span lines, so each file is read by one task."""
+    """Read what ``write_csv`` writes, checking the header. Values may span lines, so a file is read by one task."""
     rows = spark.read.schema(schema).options(**_CSV_READ, **_TIME_FORMATS).csv(literal_path(path))
     return rows.withColumns(
         {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabledoc.functions.columns import ColumnOrName, as_column
 from tabledoc.operators.numbering import number_rows
 from tabledoc.operators.ranking import first_per_group
+from tabledoc.operators.sizing import fits_broadcast
 from tabledoc.session import run_together
 from tabledoc.sources import files
 from tabledoc.sources.scratch import temporary_folder
@@ -72,22 +73,22 @@ def merge_latest(
 ) -> None:
     """Update and insert by key, so that each key keeps its newest row among the stored one and the valid changes.
 
-    Only files that hold a changed key are written again; the others are read for their keys alone.
+    Only files that hold a changed key are written again; the others are read for their keys alone. If the changes
+    are few enough to broadcast, the unchanged rows of those files aren't shuffled either.
     """
     if table.has_taken(batch):
         return
-    spec = table.spec
+    spec, key = table.spec, list(table.spec.key)
     changes = spec.collate(spec.conform(changes))
-    stored = table.read_parts(table.parts)
-    all_files = {_part_of(uri) for uri in stored.inputFiles()}
-    touched = all_files
-    if len(all_files) > 1:
-        located = spec.collate(stored.withColumn("_file", F.col("_metadata.file_path")))
-        changed_keys = changes.select(*map(as_column, spec.key)).distinct()
-        hits = located.join(changed_keys, list(spec.key), "left_semi").select("_file").distinct()
-        touched = {_part_of(uri) for (uri,) in hits.collect()}
-    merged = first_per_group(spec.collate(table.read_parts(touched)).union(changes), spec.key, newest_first)
-    table.publish([*sorted(all_files - touched), table.write_part(merged)], batch=batch)
+    changed_keys = changes.select(*map(as_column, key)).distinct()
+    touched, untouched = _split_files(table, changed_keys)
+    stored = spec.collate(table.read_parts(touched))
+    if fits_broadcast(changes) and not fits_broadcast(stored):
+        contested = stored.join(changed_keys, key, "left_semi").unionByName(changes)
+        merged = stored.join(changed_keys, key, "left_anti").unionByName(first_per_group(contested, key, newest_first))
+    else:
+        merged = first_per_group(stored.union(changes), key, newest_first)
+    table.publish([*untouched, table.write_part(merged)], batch=batch)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -145,6 +146,18 @@ def _last_identity(table: StoredTable) -> int:
     return identity.first - identity.step if last is None else last
 
 
+def _split_files(table: StoredTable, keys: DataFrame) -> tuple[list[str], list[str]]:
+    """The table's files that hold any of the keys, and the others, as parts. A lone file isn't worth searching."""
+    stored = table.read_parts(table.parts)
+    all_files = {_part_of(uri) for uri in stored.inputFiles()}
+    if len(all_files) <= 1:
+        return list(all_files), []
+    located = table.spec.collate(stored.withColumn("_file", F.col("_metadata.file_path")))
+    holders = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
+    touched = {_part_of(uri) for (uri,) in holders.collect()}
+    return sorted(touched), sorted(all_files - touched)
+
+
 def _part_of(file_uri: str) -> str:
     """A data file's path relative to its table: ``data/<folder>/<file>``."""
     return "/".join(file_uri.split("/")[-3:])

@@ -2,6 +2,7 @@ import itertools
 import os
 from collections import Counter
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 from unittest import mock
 
@@ -49,10 +50,15 @@ def bag(rows) -> Counter:
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
-        return connection.sql(query).to_arrow_table()
+    return _loaded_into_duckdb(data_dir).sql(query).to_arrow_table()
+
+
+@cache
+def _loaded_into_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+    return connection
 
 
 def plan_of(rows: DataFrame) -> str:

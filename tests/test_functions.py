@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tabledoc.functions import numeric, temporal, text
 from tabledoc.jobs import scalars
 from tabledoc.sources.inputs import literal_rows
-from tests.helpers import session_settings, tuples
+from tests.awkward_tables import NOON
+from tests.helpers import input_rows, session_settings, tuples
 
 GUID = re.compile(r"[0-9A-F]{8}(-[0-9A-F]{4}){3}-[0-9A-F]{12}")
 
@@ -61,6 +62,21 @@ def test_buckets_are_even_and_depend_on_the_id_alone(spark, sample_dir):
     assert all(abs(sizes[bucket] - mean) <= 6 * math.sqrt(mean) + 6 for bucket in range(1_000))
 
 
+def test_only_records_without_an_id_get_a_new_one(spark, sample_dir):
+    stored = {row[0]: row[6] for row in input_rows(sample_dir, "wide_records")}
+    rows = tuples(scalars.fn_newid(spark, sample_dir))
+    assert {row_id: None if is_new else guid for row_id, guid, is_new in rows} == stored
+    fresh = [guid for _, guid, is_new in rows if is_new]
+    assert 0 < len(fresh) == len(set(fresh)) and all(map(GUID.fullmatch, fresh))
+
+
+def test_ages_count_from_the_clock_or_from_a_given_time(spark, awkward_dir):
+    as_of, started = NOON + timedelta(days=2, hours=13), datetime.now(UTC).replace(tzinfo=None)
+    assert {row[1:] for row in tuples(scalars.fn_current_time(spark, awkward_dir, as_of))} == {(as_of, 3)}
+    ((now, days),) = {row[1:] for row in tuples(scalars.fn_current_time(spark, awkward_dir))}
+    assert started <= now <= datetime.now(UTC).replace(tzinfo=None) and days == (now.date() - NOON.date()).days
+
+
 def test_rows_get_fresh_ids_and_one_load_time(spark, sample_dir):
     started = datetime.now(UTC).replace(tzinfo=None)
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from tabledoc.jobs import feeds
 from tabledoc.jobs import loads as load_jobs
 from tabledoc.operators import generate
-from tabledoc.sources.inputs import literal_rows
+from tabledoc.sources import text_files
+from tabledoc.sources.inputs import literal_rows, read_table
 from tabledoc.tables import loads
 from tabledoc.tables.constraints import ConstraintViolation
 from tabledoc.tables.spec import ColumnSpec, Identity, TableSpec
 from tests.awkward_tables import NOON
-from tests.helpers import bag, input_rows, tuples, write_table
+from tests.helpers import bag, input_rows, session_settings, tuples, write_table
 
 
 def accepted_texts(data_dir):
@@ -62,12 +63,14 @@ def test_a_large_enough_employee_table_is_left_alone(spark, tmp_path):
     assert bag(load_jobs.employee_table_refresh(spark, tmp_path)) == bag(row + row[1:] for row in employees)
 
 
-def test_a_merge_rewrites_only_the_files_with_changed_keys(spark, database):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "200b", "10m"])
+def test_a_merge_rewrites_only_the_files_with_changed_keys(spark, database, broadcast_limit):
     rows = spark.range(400, numPartitions=4).selectExpr("id", "1 AS version")
     table = database.table_from("versions", TableSpec.like(rows, key=("id",)), rows)
     for changes in ([(5, 2), (6, 0), (400, 1)], [(5, 3), (5, 3), (105, 2)]):
         before = set(table.read().inputFiles())
-        loads.merge_latest(table, literal_rows(spark, changes, table.spec.schema), [F.desc("version")])
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            loads.merge_latest(table, literal_rows(spark, changes, table.spec.schema), [F.desc("version")])
         assert len(before & set(table.read().inputFiles())) >= 2
     assert bag(table.read()) == bag((dict.fromkeys(range(401), 1) | {5: 3, 105: 2}).items())
 
@@ -78,6 +81,14 @@ def test_inserted_and_quarantined_rows_add_up_to_the_feed(spark, data_dir, datab
     assert bag(stored) + bag(quarantined) == bag({row[:1] for row in input_rows(data_dir, "employee_feed")})
 
 
+@pytest.mark.parametrize("feed_format", ["csv", "json"])
+def test_a_feed_may_be_delivered_as_text_files(spark, awkward_dir, tmp_path, feed_format):
+    write = {"csv": text_files.write_csv, "json": text_files.write_json_lines}[feed_format]
+    write(read_table(spark, awkward_dir, "employee_feed"), f"{tmp_path}/feed")
+    loaded = feeds.employee_feed_load(spark, awkward_dir, feed_dir=f"{tmp_path}/feed", feed_format=feed_format)
+    assert bag(loaded) == bag(feeds.employee_feed_load(spark, awkward_dir))
+
+
 def test_a_merge_quarantines_invalid_rows_with_their_first_fault(spark, awkward_dir, database):
     feeds.employee_feed_upsert(spark, awkward_dir, database.path)
     assert dict(tuples(database.open("current_employees_rejected").read().select("feed_id", "reject_reason"))) == {
