@@ -7,6 +7,7 @@ from tabledoc.functions.text import fill_template
 from tabledoc.operators.hierarchy import find_roots
 from tabledoc.operators.joins import lookup_join, nest_children
 from tabledoc.operators.products import pair_all, prefixed, preview_product
+from tabledoc.operators.sizing import spread
 from tabledoc.sources.inputs import leading_files, literal_rows, read_table, read_tables
 from tabledoc.tables.stored import Database
 
@@ -105,7 +106,7 @@ GROUP BY object_id, object_name
 def join_cross(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Store every pairing of an object with a schema, with prefixes that keep the column names apart."""
     objects = read_table(spark, data_dir, "catalog_objects").select("object_id", "object_name", "schema_id")
-    pairs = pair_all(prefixed(objects, "o_"), prefixed(read_table(spark, data_dir, "catalog_schemas"), "s_"))
+    pairs = pair_all(prefixed(spread(objects), "o_"), prefixed(read_table(spark, data_dir, "catalog_schemas"), "s_"))
     return Database(spark, database_dir).save("object_schema_pairs", pairs)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabledoc.functions.text import CASE_INSENSITIVE, CASE_SENSITIVE
+from tabledoc.jobs import sql_parts
 from tabledoc.jobs.selections import flagged_high_counts
 from tabledoc.operators.collation import spelling_matches
 from tabledoc.operators.gaps import key_gaps
@@ -95,12 +96,27 @@ def sort_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(names, "sort_pos", [F.collate("full_name", CASE_INSENSITIVE).desc(), "employee_id"])
 
 
+SORT_CASE_INSENSITIVE_SQL = f"""
+SELECT employee_id, full_name,
+       row_number() OVER (ORDER BY {sql_parts.collation_key("full_name", 2)} DESC, employee_id) AS sort_pos
+FROM employees
+"""
+
+
 def collate_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the employees that each department spelling matches: exactly, with case, and ignoring case."""
     collations = {"sensitive_matches": CASE_SENSITIVE, "insensitive_matches": CASE_INSENSITIVE}
     return spelling_matches(read_table(spark, data_dir, "employees"), "department", collations)
 
 
+COLLATE_COLUMN_SQL = f"""
+SELECT DISTINCT department, count(*) OVER (PARTITION BY department) AS exact_matches,
+       count(*) OVER (PARTITION BY {sql_parts.collation_key("department", 3)}) AS sensitive_matches,
+       count(*) OVER (PARTITION BY {sql_parts.collation_key("department", 2)}) AS insensitive_matches
+FROM employees
+"""
+
+
 def key_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of unused keys that loads which continue after the highest key have left behind."""
     return key_gaps(read_table(spark, data_dir, "timed_rows"), "row_id")

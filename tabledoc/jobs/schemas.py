@@ -35,6 +35,7 @@ WIDER_RECORDS = (
     .add(ColumnSpec("column11", "string"))
 )
 
+# The last change was planned before the first was applied, so by its turn the schema has drifted.
 RECORD_CHANGES = (
     SchemaChange("widen numbers", WIDE_RECORDS, WIDER_RECORDS),
     SchemaChange("shorten remarks", WIDER_RECORDS, WIDER_RECORDS.alter("column10", max_length=50)),

@@ -39,6 +39,11 @@ def tallies(table: str, row_id: str, conditions: dict[tuple[str, str], str]) ->
     return f"(SELECT *, max(violations) OVER () > 0 AS any_broken FROM ({each}))"
 
 
+def collation_key(text: str, levels: int) -> str:
+    """The Unicode sort key of a text, in hexadecimal: two levels tell accents apart, and three also case."""
+    return f"regexp_extract(icu_sort_key({text}, 'en') || '01', '^((..)*?01){{{levels}}}')"
+
+
 def xml_content(text: str) -> str:
     """Text escaped for use between tags."""
     legal = f"regexp_replace({text}, '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x{{FFFE}}\\x{{FFFF}}]', chr(65533), 'g')"

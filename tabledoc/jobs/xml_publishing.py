@@ -14,8 +14,7 @@ from tabledoc.jobs import sql_parts
 from tabledoc.jobs.declarations import EMPLOYEES
 from tabledoc.jobs.salaries import LEVEL_CASE, salary_level
 from tabledoc.jobs.sql_parts import xml_attribute, xml_content
-from tabledoc.operators.numbering import number_rows
-from tabledoc.operators.xml_publish import PIECE_ORDER, Pieces, document_pieces, top_members_xml, xml_pages
+from tabledoc.operators.xml_publish import Pieces, document_pieces, top_members_xml, xml_pages
 from tabledoc.session import run_together
 from tabledoc.sources.inputs import read_table
 from tabledoc.sources.xml_files import read_xml_lines, read_xml_rows, write_xml
@@ -226,12 +225,8 @@ def xml_publish_report(
     """
     pieces = report_pieces(read_table(spark, data_dir, "employees"), generated)
     with new_export(spark, Database(spark, database_dir).path_of("enterprise_report")) as folder:
-        numbered, _ = run_together(
-            spark,
-            lambda: number_rows(pieces.rows, "piece_no", PIECE_ORDER),
-            lambda: write_xml(*pieces, folder, order=PIECE_ORDER),
-        )
-    return numbered.select("piece_no", pieces.text.alias("xml_text"))
+        numbered, _ = run_together(spark, pieces.numbered, partial(pieces.write, folder))
+    return numbered
 
 
 XML_PUBLISH_REPORT_SQL = f"""
@@ -285,9 +280,9 @@ def employee_xml_export(
         "auto": lambda path: write_xml(employees, attribute_element(employees), path),
         "unwrapped": lambda path: write_xml(employees, plain_element(employees), path, root="Employees"),
         "nested": lambda path: write_xml(department_elements(employees), "xml_text", path, root="CompanyData"),
-        "report": lambda path: write_xml(*report_pieces(employees, generated), path, order=PIECE_ORDER),
+        "report": lambda path: report_pieces(employees, generated).write(path),
         "path": lambda path: write_xml(employees, directory_element(employees), path, root="EmployeeDirectory"),
-        "scalar": lambda path: write_xml(engineering_pages(employees), "xml_data", path, order=["page_no"]),
+        "scalar": lambda path: write_xml(engineering_pages(employees).orderBy("page_no"), "xml_data", path),
     }
     with new_export(spark, database.path_of("employee_exports")) as folder:
         run_together(spark, *(partial(write, f"{folder}/{name}") for name, write in writers.items()))

@@ -6,7 +6,7 @@ Each measurement is one scan per table, and only counts or sketches of a fixed s
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -22,6 +22,8 @@ DISTINCT_SKETCH_BITS = 16
 # Tracking this many values keeps a count within 0.05% of the rows counted.
 TRACKED_VALUES = 6_000
 SKETCHES_PER_COLUMN = 16
+# The sketches of all tasks are first merged into this many, so that no one task has to merge them all.
+MERGE_GROUPS = 256
 
 
 def open_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
@@ -78,41 +80,61 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """One row per column: the exact number of its values and a HyperLogLog estimate of the distinct ones."""
 
-    def measure(name: str) -> Column:
+    def sketched(name: str) -> Column:
         value = as_column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
-        return F.struct(F.lit(name), F.count(value), F.least(F.hll_sketch_estimate(sketch), F.count(value)))
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+        return F.struct(F.count(value).alias("value_count"), sketch.alias("sketch")).alias(name)
 
-    return _one_row_each(rows, map(measure, rows.columns)).toDF("column_name", "value_count", "distinct_estimate")
+    def merged(name: str) -> Column:
+        value_count = f"coalesce(sum({quoted(name)}.value_count), 0)"
+        estimate = f"least(hll_sketch_estimate(hll_union_agg({quoted(name)}.sketch)), {value_count})"
+        return F.struct(F.lit(name), F.expr(value_count), F.expr(estimate))
+
+    sketches = _with_merge_group(rows).groupBy("_merge_group").agg(*map(sketched, rows.columns))
+    return _one_row_each(sketches, map(merged, rows.columns)).toDF("column_name", "value_count", "distinct_estimate")
 
 
 def length_quantiles(columns: Mapping[str, DataFrame], percents: Sequence[int]) -> DataFrame:
-    """Length percentiles of text columns, each given as a one-column table; ranks are right to 1 in 10,000."""
-    lengths = {name: rows.toDF("text").selectExpr("length(text) AS length") for name, rows in columns.items()}
-    summaries = [
-        F.count("length").alias("value_count"),
-        F.max("length").alias("max_length"),
-        F.percentile_approx("length", [percent / 100 for percent in percents], 10_000).alias("estimates"),
-    ]
+    """Length percentiles of text columns, each given as a one-column table.
+
+    They are read from a histogram of lengths, which merges in parallel and stays small: a million different
+    lengths take half a trillion characters. A null is added to each column so that an empty one is reported too.
+    """
+
+    def lengths_of(rows: DataFrame) -> DataFrame:
+        return rows.toDF("text").selectExpr("length(text) AS length").union(rows.sparkSession.sql("SELECT int(NULL)"))
+
+    same_column = Window.partitionBy("source_column")
+    lengths = _stack({name: lengths_of(rows) for name, rows in columns.items()}, "source_column")
     return (
-        _stack({name: rows.agg(*summaries) for name, rows in lengths.items()}, "source_column")
-        .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
-        .selectExpr("source_column", "pct", "value_count", "max_length", "estimates[position] AS length_estimate")
+        lengths.groupBy("source_column", "length")
+        .agg(F.count("length").alias("texts"))
+        .withColumn("texts_so_far", F.sum("texts").over(same_column.orderBy("length")))
+        .withColumn("value_count", F.sum("texts").over(same_column))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where("texts_so_far * 100 >= value_count * pct")
+        .groupBy("source_column", "pct", "value_count")
+        .agg(F.max("length").alias("max_length"), F.min("length").alias("length_estimate"))
     )
 
 
 def frequent_values(rows: DataFrame, names: Sequence[str], count: int = 10) -> DataFrame:
     """The most frequent non-null values of text columns, with counts that are right to 0.1% of the rows.
 
-    A column's values are divided by hash among several sketches, which merge in parallel. A sketch flooded with
-    rare values vouches for none of them; it then offers any one of its values, so that the list is always full.
+    A column's values are divided by hash among several sketches. A sketch flooded with rare values vouches for
+    none of them; it then offers any one of its values, so that the list is always full.
     """
-    sketches = max(SKETCHES_PER_COLUMN, count)
+    sketch_no = hash_bucket("value", max(SKETCHES_PER_COLUMN, count)).alias("sketch_no")
+    sketched = F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS sketch")
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_VALUES}), {count}) AS leaders")
 
     def candidates(name: str) -> DataFrame:
-        values = rows.select(as_column(name).alias("value")).where("value IS NOT NULL")
-        return values.groupBy(hash_bucket("value", sketches)).agg(
-            F.expr(f"approx_top_k(value, {count}, {TRACKED_VALUES}) AS leaders"), F.min("value").alias("any_value")
+        return (
+            _with_merge_group(rows.select(as_column(name).alias("value")).where("value IS NOT NULL"))
+            .groupBy(sketch_no, "_merge_group")
+            .agg(sketched, F.min("value").alias("value"))
+            .groupBy("sketch_no")
+            .agg(merged, F.min("value").alias("any_value"))
         )
 
     found = _stack({name: candidates(name) for name in names}, "column_name").selectExpr(
@@ -135,6 +157,10 @@ def _column_profile(rows: DataFrame) -> DataFrame:
     return _one_row_each(rows, measures).toDF("column_name", "column_no", "data_type", "null_count", "max_length")
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
+
+
 def _one_row_each(rows: DataFrame, measures: Iterable[Column]) -> DataFrame:
     """Compute structs of aggregates in one scan and return each as a row."""
     return rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))

@@ -1,28 +1,38 @@
 """Combine the XML of many rows, in ways that never need a whole table or group in one value."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabledoc.functions.columns import ColumnOrName, as_column
 from tabledoc.functions.xml_text import Layout, xml_text
-from tabledoc.operators.numbering import number_rows
+from tabledoc.operators.numbering import in_total_order, number_rows
 from tabledoc.operators.ranking import top_rows_per_group
+from tabledoc.sources.xml_files import write_xml
 
-PIECE_ORDER = ("_section", "_group", "_part", "_member")
+_PIECE_ORDER = ("_section", "_group", "_part", "_member")
 
 
-class Pieces(NamedTuple):
-    """Rows whose ``text`` forms one document when they are sorted by ``PIECE_ORDER``.
+@dataclass(frozen=True)
+class Pieces:
+    """One XML document as a table of pieces.
 
-    Select ``text`` after sorting, so that the plain columns are shuffled and each row is rendered only once.
+    ``text`` renders a piece only after the ``rows`` are sorted, so that plain columns are shuffled instead of XML.
     """
 
     rows: DataFrame
     text: Column
 
+    def numbered(self) -> DataFrame:
+        """``piece_no``, counted from 1, and ``xml_text``."""
+        return number_rows(self.rows, "piece_no", _PIECE_ORDER).select("piece_no", self.text.alias("xml_text"))
+
+    def write(self, path: str) -> None:
+        """Write files that form the document when joined in name order."""
+        write_xml(in_total_order(self.rows, _PIECE_ORDER), self.text, path)
+
 
 def joined_in_order(position: str, text: Column) -> Column:
     """Aggregate: texts joined in the order of a position column. The caller must bound the size of the groups."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabledoc.functions.columns import as_column
+from tabledoc.functions.numeric import wide_sum
 from tabledoc.plans.data_loss import loss_rules
 from tabledoc.session import run_together
 from tabledoc.sources.inputs import literal_rows
@@ -79,13 +80,13 @@ def migrate(
     if losses and not allow_data_loss:
         return Outcome(change.name, False, f"data loss: {constraints.describe_counts(losses)}")
 
-    parts, expected = table.parts, None
+    parts = table.parts
     if parts and (losses or any(filled.values()) or _changes_storage(current, target)):
-        rows = _migrated_rows(table.read_parts(parts), current, target, fill_required)
-        part, expected = run_together(table.spark, lambda: table.write_part(rows, target), lambda: fingerprint(rows))
-        parts = [part]
-    if problem := _verify(table.read_parts(parts, target), current, target, expected):
-        return Outcome(change.name, False, problem)
+        parts = _rewrite(table, _migrated_rows(table.read_parts(parts), current, target, fill_required), target)
+        if not parts:
+            return Outcome(change.name, False, "verification failed: the new files differ from the rows to be stored")
+    if broken := _broken_constraints(table.read_parts(parts, target), current, target):
+        return Outcome(change.name, False, f"constraints broken: {constraints.describe_counts(broken)}")
     table.publish(parts, spec=target, batch=batch)
     return Outcome(change.name, True, "applied", filled)
 
@@ -99,7 +100,8 @@ def record_outcomes(database: Database, outcomes: Sequence[Outcome], log_name: s
 
 def fingerprint(rows: DataFrame) -> tuple[int, int]:
     """The row count and a sum of row hashes: the same for the same rows in any order and partitioning."""
-    row_count, hashes = rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28,0)))").first()
+    hashable = (F.to_json(as_column(name)) if "map<" in kind else as_column(name) for name, kind in rows.dtypes)
+    row_count, hashes = rows.agg(F.count("*"), wide_sum(F.xxhash64(F.lit(0), *hashable), 0)).first()
     return row_count, int(hashes or 0)
 
 
@@ -124,19 +126,24 @@ def _migrated_rows(rows: DataFrame, current: TableSpec, target: TableSpec, fill_
     return target.conform(rows.withColumns(changed))
 
 
-def _verify(stored: DataFrame, current: TableSpec, target: TableSpec, expected: tuple | None) -> str | None:
-    """What is wrong with the files about to be published, if anything. Only changed constraints are checked."""
+def _rewrite(table: StoredTable, rows: DataFrame, target: TableSpec) -> list[str] | None:
+    """Write the rows beside the table and return the new parts, or None if they don't read back the same.
+
+    Columns with a new default are left out of the comparison, since a default may be a clock or a random id.
+    """
+    compared = [as_column(c.name) for c in target.columns if c.default is None or c in table.spec.columns]
+    part, expected = run_together(
+        table.spark, lambda: table.write_part(rows, target), lambda: fingerprint(rows.select(*compared))
+    )
+    return [part] if fingerprint(table.read_parts([part], target).select(*compared)) == expected else None
+
+
+def _broken_constraints(stored: DataFrame, current: TableSpec, target: TableSpec) -> dict[str, int]:
+    """The violations, in the files about to be published, of the constraints that are new or have changed."""
     changed = {column.name for column in target.columns if column not in current.columns}
-    reports = []
+    broken = {}
     if rules := [rule for rule in constraints.column_rules(target, stored) if rule.column in changed]:
-        reports.append(constraints.count_violations(stored, rules))
+        broken |= constraints.broken_rules(constraints.count_violations(stored, rules))
     if target.key and (target.key != current.key or changed & set(target.key)):
-        reports.append(constraints.count_key_violations(target.collate(stored), target.key))
-
-    def violations() -> dict[str, int]:
-        return {rule: rows for report in reports for rule, rows in constraints.broken_rules(report).items()}
-
-    broken, found = run_together(stored.sparkSession, violations, lambda: expected and fingerprint(stored))
-    if found != expected:
-        return "verification failed: the rewritten table differs from the rows it was written from"
-    return f"constraints broken: {constraints.describe_counts(broken)}" if broken else None
+        broken |= constraints.broken_rules(constraints.count_key_violations(target.collate(stored), target.key))
+    return broken

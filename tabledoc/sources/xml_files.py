@@ -1,6 +1,6 @@
 """Folders of XML files. Every task writes a document of its own, so a table of any size can be published."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,22 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabledoc.functions.columns import ColumnOrName, as_column
-from tabledoc.operators.numbering import in_total_order
 from tabledoc.sources.files import literal_path
 
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
 
-def write_xml(
-    rows: DataFrame, fragment: ColumnOrName, path: str, *, root: str | None = None, order: Sequence[ColumnOrName] = ()
-) -> None:
+def write_xml(rows: DataFrame, fragment: ColumnOrName, path: str, *, root: str | None = None) -> None:
     """Write each row's compact XML fragment as one line of UTF-8.
 
-    With a ``root``, every file is a well-formed document under that element. With an ``order``, the files hold the
-    fragments in that order when taken by name. Line feeds in values become character references, which keeps
-    the files splittable for ``read_xml_lines``.
+    With a ``root``, every file is a well-formed document under that element. Sorted rows keep their order when
+    the files are taken by name. Line feeds in values are escaped, which keeps the files splittable for
+    ``read_xml_lines``.
     """
-    rows = in_total_order(rows, order) if order else rows
     lines = rows.select(F.replace(as_column(fragment), F.lit("\n"), F.lit("&#x0A;")).alias("line"))
 
     def under_root(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

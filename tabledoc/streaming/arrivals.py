@@ -56,7 +56,8 @@ def run_stream(
     """Pass each batch of a stream to ``write``, resuming from the checkpoint of that name in the database.
 
     After a stop Spark repeats the last batch under the same number. ``write`` passes its ``Batch`` on to every
-    table it changes, and a table that has taken the batch skips it, so no row is lost or stored twice.
+    table it changes, and a table that has taken the batch skips it, so no row is lost or stored twice. The
+    checkpoint and the tables therefore belong together: to start again from nothing, use a new database.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

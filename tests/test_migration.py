@@ -74,6 +74,12 @@ def test_a_declared_default_fills_before_a_neutral_value(table):
     assert tuples(table.read().where("id = 3").select("code")) == [("n/a",)]
 
 
+def test_new_columns_may_be_maps_or_default_to_the_clock(table):
+    stamp = ColumnSpec("seen_at", "timestamp", required=True, default="current_timestamp()")
+    assert change_to(table, table.spec.add(stamp, ColumnSpec("tags", "map<string,int>"))).applied
+    assert table.read().select("seen_at").dropna().distinct().count() == 1
+
+
 def test_a_change_that_alters_no_value_rewrites_nothing(table):
     parts = table.parts
     assert change_to(table, table.spec.alter("code", max_length=3).alter("price", required=True)).applied

@@ -52,6 +52,7 @@ def test_refusals_say_why(spark):
 
 
 def test_a_broken_document_never_affects_its_neighbours(spark):
+    # Made-up documents, most of them malformed on purpose.
     draw = random.Random(4)
     tags = ["<a>", "</a>", "<a/>", "<a>x</a>", '<a b="', "<a xmlns:v='u'>", "<v:a/>"]
     pieces = [*tags, "&#32;", "&", " ", "\n", "<!--", "-->"]
