@@ -1,4 +1,8 @@
-"""Loads of stored tables. Each returns the rows as stored, and running it again on one database changes nothing."""
+"""Loads of stored tables.
+
+Each returns the rows as stored, and running it again on one database changes nothing. A job that appends knows its
+loads by ``load_no``: raise that to append a further delivery.
+"""
 
 from functools import partial
 
@@ -61,13 +65,13 @@ PRODUCT_STOCK = TableSpec(
 )
 
 
-def insert_select(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+def insert_select(spark: SparkSession, data_dir: str, database_dir: str | None = None, load_no: int = 1) -> DataFrame:
     """Insert a query's rows into a table that is created if absent, checking the key and converting the types."""
     table = Database(spark, database_dir).table("price_facts", PRICE_FACTS)
     facts = read_table(spark, data_dir, "wide_records").selectExpr(
         "row_id", "column8 AS quantity", "column3 AS price", "column5 AS flag", "column4 AS record_day"
     )
-    table.append(facts, batch=Batch("wide records"))
+    table.append(facts, batch=Batch("wide records", load_no))
     return table.read()
 
 
@@ -176,7 +180,7 @@ def long_text_seed(spark: SparkSession, data_dir: str, database_dir: str | None
 
 
 def identity_append(
-    spark: SparkSession, data_dir: str, database_dir: str | None = None, first: int = 1, step: int = 1
+    spark: SparkSession, data_dir: str, database_dir: str | None = None, first: int = 1, step: int = 1, load_no: int = 1
 ) -> DataFrame:
     """Give products gap-free keys over two loads, JSON then XML; the second continues after the highest key."""
     spec = TableSpec(PRODUCT_KEY_COLUMNS, ("product_key",), Identity("product_key", first, step))
@@ -184,7 +188,7 @@ def identity_append(
     for source_format in ("json", "xml"):
         products = read_table(spark, data_dir, f"products_{source_format}").select("product_id", "product_name")
         labelled = products.withColumn("source_format", F.lit(source_format))
-        loads.append_with_identity(table, labelled, products.columns, check=False, batch=Batch(source_format))
+        loads.append_with_identity(table, labelled, products.columns, check=False, batch=Batch(source_format, load_no))
     return table.read()
 
 
@@ -197,7 +201,7 @@ FROM (
 """
 
 
-def column_defaults(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+def column_defaults(spark: SparkSession, data_dir: str, database_dir: str | None = None, load_no: int = 1) -> DataFrame:
     """Insert a row for each JSON product. Keys that it leaves out get the column's default; nulls stay null."""
     shape = {
         "document_kind": json_fields.kind("$"),
@@ -210,5 +214,5 @@ def column_defaults(spark: SparkSession, data_dir: str, database_dir: str | None
     inserts = shred_json(products, "json_data", shape).where("document_kind = 'object'")
     supplied = {name: F.col(f"{name}_kind").isNotNull() for name in ("brand", "in_stock")}
     table = Database(spark, database_dir).table("product_stock", PRODUCT_STOCK)
-    table.append(table.spec.fill_defaults(inserts, supplied), batch=Batch("json products"))
+    table.append(table.spec.fill_defaults(inserts, supplied), batch=Batch("json products", load_no))
     return table.read()

@@ -1,7 +1,7 @@
 """Deploy a whole source schema onto a target database.
 
-The target's definitions are the rows of its catalog table, and a table that has rows is stored beside it under
-``stored_name``. Comparing, planning and updating the catalog are joins over all tables at once; only tables with
+The target's definitions are the rows of its catalog table, and a table that has rows is stored beside it (see
+``deployed_table``). Comparing, planning and updating the catalog are joins over all tables at once; only tables with
 rows need a step of their own.
 """
 
@@ -74,6 +74,15 @@ def stored_name(schema_name: str, table_name: str) -> str:
     return ".".join("[" + name.lower().replace("]", "]]") + "]" for name in (schema_name, table_name))
 
 
+def deployed_table(target: Database, schema_name: str, table_name: str) -> StoredTable:
+    """A table of the target's catalog, ready for loading. Its storage is created on first use."""
+    wanted = (F.col("schema_name") == schema_name.lower()) & (F.col("table_name") == table_name.lower())
+    definitions = _settled(lower_names(target.open(CATALOG).read()).where(wanted)).collect()
+    if not definitions:
+        raise LookupError(f"the catalog has no table {stored_name(schema_name, table_name)}")
+    return target.table(stored_name(schema_name, table_name), TableSpec(declared_columns(definitions)))
+
+
 def declared_columns(definitions: list[Row]) -> tuple[ColumnSpec, ...]:
     """The columns that one table's catalog rows declare, under lower-cased names."""
 
@@ -161,11 +170,16 @@ def _steps_for_stored_tables(plan: DataFrame, source: DataFrame, target: Databas
     if not names:
         return []
     stored = plan.join(literal_rows(target.spark, names, "schema_name string, table_name string"), TABLE)
-    columns = first_per_group(lower_names(source).join(stored, TABLE, "left_semi"), COLUMN, ["object_id", "column_no"])
+    columns = _settled(lower_names(source).join(stored, TABLE, "left_semi"))
     tables = columns.groupBy(*TABLE).agg(F.collect_list(F.struct("column_name", *ATTRIBUTES)).alias("definitions"))
     return stored.join(tables, TABLE, "left").collect()
 
 
+def _settled(definitions: DataFrame) -> DataFrame:
+    """One definition per lower-cased name, chosen as a comparison chooses it."""
+    return first_per_group(definitions, COLUMN, ["object_id", "column_no"])
+
+
 def _deployed_catalog(source: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFrame:
     """The source's definitions of the tables that were changed, and the catalog's of all others."""
     changed = log.where("outcome NOT IN ('kept', 'blocked')").select(*TABLE).toDF("_schema", "_table")

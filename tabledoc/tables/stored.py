@@ -66,7 +66,8 @@ class StoredTable:
     def append(self, rows: DataFrame, *, check: bool = True, batch: Batch | None = None) -> None:
         """Add rows, or raise ``ConstraintViolation`` and add none.
 
-        Pass ``check=False`` only for rows that are known to meet the constraints.
+        The check computes the rows once more, so stage rows that are costly or not repeatable. Pass
+        ``check=False`` only for rows that are known to meet the constraints.
         """
         if self.has_taken(batch):
             return

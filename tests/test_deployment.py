@@ -4,9 +4,8 @@ import pytest
 
 from tabledoc.jobs import schemas
 from tabledoc.plans.comparison import DEFINITION, CompareOptions
-from tabledoc.plans.deployment import CATALOG, DeploymentError, DeploySettings, declared_columns, deploy, stored_name
+from tabledoc.plans.deployment import CATALOG, DeploymentError, DeploySettings, deploy, deployed_table, stored_name
 from tabledoc.sources.inputs import literal_rows
-from tabledoc.tables.spec import TableSpec
 from tabledoc.tables.stored import Database
 from tests.helpers import bag, stopping_after, tuples
 
@@ -39,10 +38,10 @@ def definitions(spark, tables):
 
 def new_target(spark, path) -> Database:
     database = Database(spark, path)
-    catalog = database.save(CATALOG, definitions(spark, TARGET)).collect()
+    database.save(CATALOG, definitions(spark, TARGET))
     for name, rows in TARGET_ROWS.items():
-        spec = TableSpec(declared_columns([row for row in catalog if row.table_name == name]))
-        database.table_from(stored_name(SCHEMA, name), spec, literal_rows(spark, rows, spec.schema))
+        table = deployed_table(database, SCHEMA, name)
+        table.append(literal_rows(spark, rows, table.spec.schema), check=False)
     return database
 
 
@@ -71,6 +70,10 @@ def test_tables_that_would_lose_data_are_blocked_until_that_is_allowed(spark, tm
     assert contents(target) == {"Widened": [(1, None)], "Narrowed": [("abc",)]}
     assert outcomes(spark, target) == {}
 
+    assert deployed_table(target, SCHEMA, "Fresh").read().dtypes == [("id", "int")]
+    with pytest.raises(LookupError):
+        deployed_table(target, SCHEMA, "Obsolete")
+
 
 def test_a_deployment_resumes_after_a_stop_at_any_step(spark, tmp_path):
     for steps in count(1):

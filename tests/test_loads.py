@@ -32,9 +32,11 @@ def test_long_texts_get_ids_in_order_and_one_creation_time(spark, data_dir, data
     assert set_aside + bag(entries) == bag(input_rows(data_dir, "text_entries"))
 
 
-def test_identity_keys_follow_the_first_key_and_step(spark, awkward_dir):
-    keys = [key for key, *_ in tuples(load_jobs.identity_append(spark, awkward_dir, first=100, step=-5))]
-    assert sorted(keys, reverse=True) == list(range(100, 100 - 5 * len(keys), -5))
+def test_identity_keys_follow_the_first_key_and_step_over_further_loads(spark, awkward_dir, database):
+    delivered = len(input_rows(awkward_dir, "products_json") + input_rows(awkward_dir, "products_xml"))
+    for load_no in (1, 2):
+        stored = load_jobs.identity_append(spark, awkward_dir, database.path, first=100, step=-5, load_no=load_no)
+        assert bag(stored.select("product_key")) == bag((100 - 5 * n,) for n in range(load_no * delivered))
 
 
 def test_identity_keys_continue_after_a_key_given_by_hand_and_a_refused_load_uses_none(spark, database):
