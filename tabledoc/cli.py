@@ -45,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and write or show its result."""
     options = vars(build_parser().parse_args(arguments))
     job = options["job"]
     parameters = list(inspect.signature(job).parameters.values())[1:]

@@ -62,6 +62,7 @@ FROM text_entries
 
 
 def flagged_high_counts(records: DataFrame) -> DataFrame:
+    """The wide records whose flag is set and whose count is above 5,000; a null in either fails."""
     return records.where("column1 > 5000 AND column5 = true")
 
 

@@ -67,6 +67,7 @@ def json_document(text: str) -> str:
 
 
 def json_at(document: str, *keys: str) -> str:
+    """The value under a series of keys in a ``json_document``."""
     path = "".join(f'.":{key}"' for key in keys)
     return f"json_extract({document}, '${path}')"
 

@@ -17,6 +17,7 @@ from tabledoc.jobs.sql_parts import xml_attribute, xml_content
 from tabledoc.operators.xml_publish import Pieces, document_pieces, top_members_xml, xml_pages
 from tabledoc.session import run_together
 from tabledoc.sources.inputs import read_table
+from tabledoc.sources.scratch import materialize
 from tabledoc.sources.xml_files import read_xml_lines, read_xml_rows, write_xml
 from tabledoc.tables.stored import Database
 from tabledoc.tables.versions import new_export
@@ -272,7 +273,8 @@ def employee_xml_export(
 ) -> DataFrame:
     """Export one state of the stored employee table in six XML shapes, which replace earlier exports together.
 
-    Returns, for each export, the employee elements and the total of their salaries found in its files.
+    Returns, for each export, the employee elements and the total of their salaries found in its files. If any
+    export lacks an employee, the job fails and the earlier exports stay current.
     """
     database = Database(spark, database_dir)
     employees = database.table_from("employees", EMPLOYEES, read_table(spark, data_dir, "employees")).read()
@@ -286,7 +288,19 @@ def employee_xml_export(
     }
     with new_export(spark, database.path_of("employee_exports")) as folder:
         run_together(spark, *(partial(write, f"{folder}/{name}") for name, write in writers.items()))
-    return reduce(DataFrame.union, (_export_totals(spark, name, f"{folder}/{name}") for name in writers))
+        measured = reduce(DataFrame.union, (_export_totals(spark, name, f"{folder}/{name}") for name in writers))
+        totals, expected = run_together(spark, partial(materialize, measured), partial(_expected_elements, employees))
+        if (found := dict(totals.select("export_name", "employee_elements").collect())) != expected:
+            raise RuntimeError(f"incomplete exports: found {found} employee elements, expected {expected}")
+    return totals
+
+
+def _expected_elements(employees: DataFrame) -> dict[str, int]:
+    """How many employees each export must hold."""
+    departments = employees.groupBy("department").count()
+    sums = ("sum(count)", f"sum(least(count, {TOP_EMPLOYEES}))", "sum(count) FILTER (WHERE department = 'Engineering')")
+    everyone, best_paid, engineers = (total or 0 for total in departments.selectExpr(*sums).first())
+    return dict.fromkeys(EMPLOYEE_ENDINGS, everyone) | {"nested": best_paid, "scalar": engineers}
 
 
 def _export_totals(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -22,7 +22,9 @@ def key_gaps(rows: DataFrame, key: str) -> DataFrame:
     spans = rows.select(value.alias("low"), value.alias("high"))
     gaps = []
     for bits in range(BLOCK_BITS, KEY_BITS + 1, BLOCK_BITS):
-        blocks = spans.withColumn("block", F.shiftright("low", bits) if bits < KEY_BITS else F.lit(0))
+        block = F.shiftright("low", bits) if bits < KEY_BITS else F.lit(0)
+        # The window and the aggregation share this one shuffle, so the table is scanned only once.
+        blocks = spans.withColumn("block", block).repartition("block")
         next_low = F.lead("low").over(Window.partitionBy("block").orderBy("low"))
         gaps.append(blocks.select("high", next_low.alias("next_low")).where("next_low - 1 > high"))
         spans = blocks.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))

@@ -24,19 +24,28 @@ def count_matches(members: DataFrame, facts: DataFrame, *, on: str, group: str,
     """
     links = members.groupBy(as_column(on), as_column(group)).count().toDF("key", "group", "members")
     facts = facts.select(*map(as_column, (on, label, item))).toDF("key", "label", "item").distinct()
-    shared_keys = links.groupBy("key").agg(F.count("*").alias("groups")).where(F.col("groups") > WIDELY_SHARED)
 
-    if shared_keys.isEmpty():
-        counted = _reached(links, facts, ["group"], costly_facts=True)
-    else:
-        facts = materialize(facts)
-        candidates = lookup_join(links, shared_keys, ["key"], spread_by="group")
-        anchors = materialize(first_per_group(candidates, ["group"], [F.desc("groups"), "key"]).drop("groups"))
+    if _has_shared_keys(members, on):
+        facts, anchors = materialize(facts), materialize(_anchors(links))
         counted = _through_anchors(anchors, facts).unionByName(_beyond_anchors(links, anchors, facts))
+    else:
+        counted = _reached(links, facts, ["group"], costly_facts=True)
     totals = counted.groupBy("group", "label").agg(F.sum("members"), F.sum("items"))
     return totals.toDF(group, label, "member_count", "item_count")
 
 
+def _has_shared_keys(members: DataFrame, on: str) -> bool:
+    """Whether any key has enough members to be widely shared. Counting hashes keeps this test cheap."""
+    return not members.groupBy(F.xxhash64(as_column(on))).count().where(F.col("count") > WIDELY_SHARED).isEmpty()
+
+
+def _anchors(links: DataFrame) -> DataFrame:
+    """The link of each group to its most widely shared key, if it has such a key."""
+    shared_keys = links.groupBy("key").agg(F.count("*").alias("groups")).where(F.col("groups") > WIDELY_SHARED)
+    candidates = lookup_join(links, shared_keys, ["key"], spread_by="group")
+    return first_per_group(candidates, ["group"], [F.desc("groups"), "key"]).drop("groups")
+
+
 def _reached(links: DataFrame, facts: DataFrame, per: list[str], *, costly_facts: bool = False) -> DataFrame:
     """For each group and label: a row for each key with its ``members``, and a row for each item with ``items`` 1."""
     matched = lookup_join(facts, links, ["key"], spread_by=F.struct("label", "item"), costly_rows=costly_facts)

@@ -38,6 +38,7 @@ class CompareOptions:
 
     @property
     def attributes(self) -> list[str]:
+        """The attributes that are compared."""
         ignored = {"column_no": self.ignore_column_order, "collation_name": self.ignore_collation}
         return [name for name in ATTRIBUTES if not ignored.get(name)]
 

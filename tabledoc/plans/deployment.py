@@ -59,6 +59,7 @@ class DeploySettings:
     verify: bool = True
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the settings to a new file."""
         files.create_text(spark, path, json.dumps(asdict(self), indent=2))
 
     @classmethod

@@ -60,6 +60,7 @@ def read_files(spark: SparkSession, path: str, schema: str | StructType, file_fo
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables in ``SCHEMAS``."""
     return read_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 

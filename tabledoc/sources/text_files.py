@@ -47,10 +47,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
+    """Write one JSON object per row, leaving nulls out."""
     rows.write.options(lineSep="\n", **_TIME_FORMATS).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read one row per line, with text of any length; a malformed line fails the job."""
     return spark.read.schema(schema).options(**_JSON_READ, **_TIME_FORMATS).json(literal_path(path))
 
 

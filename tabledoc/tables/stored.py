@@ -55,9 +55,11 @@ class StoredTable:
         return self._record.get("notes", {})
 
     def has_taken(self, batch: Batch | None) -> bool:
+        """Whether this write, or a later one by its writer, has been published."""
         return batch is not None and batch.number <= self._record.get("batches", {}).get(batch.writer, -1)
 
     def read(self) -> DataFrame:
+        """The rows, with their collations in force. Later changes to the table don't affect the result."""
         return self.spec.collate(self.read_parts(self.parts))
 
     def is_empty(self) -> bool:
@@ -88,9 +90,11 @@ class StoredTable:
         self.publish([self.write_part(self.read().hint("rebalance"))], notes=self.notes)
 
     def truncate(self) -> None:
+        """Empty the table, keeping its declaration."""
         self.publish([])
 
     def drop(self) -> None:
+        """Make the table absent. Its files stay, and ``unused_folders`` lists them."""
         self._publish({"parts": []})
 
     def write_part(self, rows: DataFrame, spec: TableSpec | None = None) -> str:
@@ -106,6 +110,7 @@ class StoredTable:
         return part
 
     def read_parts(self, parts: Collection[str], spec: TableSpec | None = None) -> DataFrame:
+        """The rows of some parts, published or not."""
         paths = [files.literal_path(f"{self.path}/{part}") for part in parts]
         return self.spark.read.schema((spec or self.spec).schema).parquet(*paths)
 
@@ -141,6 +146,7 @@ class Database:
         return f"{self.path}/{'%5F' + folder[1:] if folder.startswith('_') else folder}"
 
     def open(self, name: str) -> StoredTable:
+        """The table of that name, which may not exist."""
         return StoredTable(self.spark, self.path_of(name))
 
     def table(self, name: str, spec: TableSpec) -> StoredTable:

@@ -41,6 +41,7 @@ def latest_record(spark: SparkSession, path: str, known_version: int = 0) -> tup
 
 
 def publish_record(spark: SparkSession, path: str, version: int, record: dict) -> None:
+    """Publish a version, or raise ``ConcurrentWrite`` if its number is taken."""
     try:
         files.create_text(spark, _record_path(path, version), json.dumps(record))
     except FileExistsError as error:

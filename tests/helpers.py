@@ -29,10 +29,11 @@ def write_table(folder, name: str, rows) -> None:
     """Add one file of rows to an input table. Later files are newer, so a stream takes them later."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     number = next(_file_numbers)
-    path = Path(folder, f"{name}.parquet", f"{number}.parquet")
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
-    os.utime(path, (1.7e9 + number, 1.7e9 + number))
+    hidden = Path(folder, f"{name}.parquet", "_arriving")
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), hidden)
+    os.utime(hidden, (1.7e9 + number, 1.7e9 + number))
+    hidden.rename(hidden.with_name(f"{number}.parquet"))
 
 
 def input_rows(data_dir: str, name: str) -> list[tuple]:

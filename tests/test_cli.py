@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tabledoc import cli
@@ -25,6 +28,11 @@ def test_help_lists_every_job(capsys):
     assert set(cli.find_jobs()) <= set(listed)
 
 
+def test_the_list_of_jobs_is_up_to_date():
+    listed = re.findall(r"^- `(\w+)`: (.*)$", (Path(__file__).parent.parent / "JOBS.md").read_text(), re.MULTILINE)
+    assert dict(listed) == {name: job.__doc__.splitlines()[0] for name, job in cli.find_jobs().items()}
+
+
 def test_actions_run_together_all_end_before_an_error_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

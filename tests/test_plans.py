@@ -49,6 +49,12 @@ def test_no_job_loops_over_pairs(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan(name))
 
 
+def test_key_gaps_take_one_scan(spark, awkward_dir):
+    gaps = JOBS["key_gap_report"](spark, awkward_dir)
+    gaps.collect()
+    assert plan_of(gaps).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_top_rows_need_no_sort_and_read_only_what_they_use(plan):
     top_k = plan("top_k")
     assert "TakeOrderedAndProject" in top_k and "Exchange" not in top_k

@@ -1,4 +1,6 @@
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -40,6 +42,29 @@ def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
     assert sum(row.record_count for row in statistics.collect()) == 8
 
 
+def test_with_an_interval_a_stream_keeps_watching_its_folder(spark, tmp_path, database):
+    def stored_rows() -> int:
+        table = database.open("arrived_texts")
+        return table.read().count() if table.exists else 0
+
+    pace = Pace(interval="1 second")
+    write_table(tmp_path, "text_entries", [])
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(streams.stream_identity_append, spark, tmp_path, database.path, pace)
+        try:
+            for arrived in (1, 2):
+                write_table(tmp_path, "text_entries", [(arrived, "a", "x")])
+                deadline = time.monotonic() + 120
+                while stored_rows() < arrived:
+                    assert time.monotonic() < deadline and not watching.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert watching.result().count() == 2
+
+
 def test_streamed_texts_are_all_stored_under_gap_free_ids(spark, data_dir):
     stored = tuples(streams.stream_identity_append(spark, data_dir))
     assert sorted(row[0] for row in stored) == list(range(1, len(stored) + 1))

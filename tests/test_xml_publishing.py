@@ -118,6 +118,15 @@ def test_six_exports_are_well_formed_and_complete(spark, data_dir, database):
         assert sum(tag in ("employees", "Employee", "EngineeringEmployee") for tag in tags) == len(paid)
 
 
+def test_incomplete_exports_are_not_published(spark, awkward_dir, database, monkeypatch):
+    pages = xml_publishing.engineering_pages
+    monkeypatch.setattr(xml_publishing, "engineering_pages", lambda employees: pages(employees.where("salary > 0")))
+    with pytest.raises(RuntimeError, match="incomplete exports"):
+        xml_publishing.employee_xml_export(spark, awkward_dir, database.path)
+    with pytest.raises(FileNotFoundError):
+        current_export(spark, database.path_of("employee_exports"))
+
+
 def test_a_rerun_replaces_the_documents(spark, sample_dir, awkward_dir, database):
     xml_publishing.xml_publish_root(spark, sample_dir, database.path)
     xml_publishing.xml_publish_root(spark, awkward_dir, database.path)
