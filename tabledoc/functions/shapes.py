@@ -53,8 +53,12 @@ def build_columns(nodes: list, shape: Shape, descend: Descend) -> dict[str, pa.A
 
 
 def text_list(texts: pa.Array) -> list[str | None]:
-    """The same as ``to_pylist``, several times faster."""
-    return texts.to_numpy(zero_copy_only=False).tolist()
+    """Arrow text as Python text. Bytes that aren't UTF-8 become empty text, which is no valid document either."""
+    try:
+        return texts.to_numpy(zero_copy_only=False).tolist()
+    except pa.ArrowException:
+        middle = len(texts) // 2
+        return text_list(texts[:middle]) + text_list(texts[middle:]) if middle else [""]
 
 
 def struct_array(columns: Mapping[str, pa.Array]) -> pa.StructArray:

@@ -94,7 +94,8 @@ def _value_text(value: Column, data_type: T.DataType, *, in_attribute: bool) ->
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
         return iso_text(value)
     if isinstance(data_type, (T.NumericType, T.DateType)):
-        return value.cast("string")
+        # Outside ANSI mode, a plain cast would write small decimals with an exponent.
+        return value.try_cast("string")
     return escape(value.cast("string"), in_attribute=in_attribute)
 
 

@@ -17,7 +17,7 @@ from tabledoc.operators.documents import shred_xml
 from tabledoc.operators.sizing import spread
 from tabledoc.session import run_together
 from tabledoc.sources.inputs import SCHEMAS, read_table, table_path
-from tabledoc.streaming.arrivals import CATCH_UP, Pace, read_arrivals, run_stream
+from tabledoc.streaming.arrivals import CATCH_UP, Pace, keep_summary, read_arrivals, run_stream
 from tabledoc.streaming.totals import add_unseen
 from tabledoc.tables import loads
 from tabledoc.tables.constraints import REASON
@@ -131,19 +131,9 @@ def stream_daily_stats(
 
     There is no watermark, so no row is too late. The state is one small row per day and flag, not per record.
     """
-    database = Database(spark, database_dir)
     records = _arrivals(spark, data_dir, "wide_records", pace)
     daily = records.groupBy(F.expr("CAST(column4 AS date) AS record_day"), "column5").agg(*record_statistics())
-    table = database.table("daily_statistics", TableSpec.like(daily))
-
-    def store(statistics: DataFrame, batch: Batch) -> None:
-        if table.has_taken(batch):
-            # The state of a repeated batch is saved only if its rows are computed.
-            statistics.write.format("noop").mode("append").save()
-        table.replace(statistics, check=False, batch=batch)
-
-    run_stream(daily, database, "daily_statistics", store, pace, output_mode="complete")
-    return table.read()
+    return keep_summary(daily, Database(spark, database_dir), "daily_statistics", pace).read()
 
 
 STREAM_DAILY_STATS_SQL = f"""

@@ -1,13 +1,16 @@
 """Read a folder as a stream of arriving files and hand each batch to a writer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabledoc.sources import files
-from tabledoc.tables.stored import Batch, Database
+from tabledoc.tables.spec import TableSpec
+from tabledoc.tables.stored import Batch, Database, StoredTable
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,7 @@ class Pace:
 
 
 CATCH_UP = Pace()
+MOST_SUMMARY_PARTITIONS = 32
 
 # By default Spark ignores a file whose modification time is a week behind the newest.
 _ANY_AGE = "36500d"
@@ -46,12 +50,7 @@ def read_arrivals(spark: SparkSession, path: str, schema: str | StructType, pace
 
 
 def run_stream(
-    stream: DataFrame,
-    database: Database,
-    name: str,
-    write: Callable[[DataFrame, Batch], None],
-    pace: Pace = CATCH_UP,
-    output_mode: str = "append",
+    stream: DataFrame, database: Database, name: str, write: Callable[[DataFrame, Batch], None], pace: Pace = CATCH_UP
 ) -> None:
     """Pass each batch of a stream to ``write``, resuming from the checkpoint of that name in the database.
 
@@ -59,15 +58,50 @@ def run_stream(
     table it changes, and a table that has taken the batch skips it, so no row is lost or stored twice. The
     checkpoint and the tables therefore belong together: to start again from nothing, use a new database.
     """
+    _wait_for(_writer(stream, database, name, write, pace).start())
+
+
+def keep_summary(summary: DataFrame, database: Database, name: str, pace: Pace = CATCH_UP) -> StoredTable:
+    """Keep the table of that name equal to a streaming aggregation that has few groups, and return it."""
+    table = database.table(name, TableSpec.like(summary))
+
+    def store(groups: DataFrame, batch: Batch) -> None:
+        if table.has_taken(batch):
+            # The state of a repeated batch is saved only if its rows are computed.
+            groups.write.format("noop").mode("append").save()
+        table.replace(groups, check=False, batch=batch)
+
+    with _few_shuffle_partitions(summary.sparkSession):
+        query = _writer(summary, database, name, store, pace).outputMode("complete").start()
+    _wait_for(query)
+    return table
+
+
+def _writer(
+    stream: DataFrame, database: Database, name: str, write: Callable[[DataFrame, Batch], None], pace: Pace
+) -> DataStreamWriter:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{database.path}/_checkpoints/{name}")
+    return (
+        stream.writeStream.option("checkpointLocation", f"{database.path}/_checkpoints/{name}")
         .foreachBatch(lambda rows, number: write(rows, Batch(name, number)))
         .trigger(**trigger)
-        .start()
     )
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the setting it was started with, and writes a state file per partition in every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), MOST_SUMMARY_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -56,6 +56,12 @@ def test_half_a_surrogate_pair_is_replaced(spark):
     assert text == ("x\N{REPLACEMENT CHARACTER}",)
 
 
+def test_bytes_that_are_not_utf8_are_no_document(spark):
+    raw = literal_rows(spark, [(b'"a"',), (b'"\xff"',), (None,), (b'"b"',)], "raw binary")
+    shredded = shred_json(raw.selectExpr("string(raw) AS doc"), "doc", {"text": json_fields.scalar("$")})
+    assert tuples(shredded.select("text")) == [("a",), (None,), (None,), ("b",)]
+
+
 def test_very_deep_and_very_long_documents(spark):
     deep, digits = "[" * 3_000 + "]" * 3_000, "9" * 10_000
     documents = [f'{{"a": {deep}}}', f'{{"a": {digits}}}', "[" * 1_000_000]

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tabledoc.jobs import streams
-from tabledoc.streaming.arrivals import Pace
+from tabledoc.streaming.arrivals import MOST_SUMMARY_PARTITIONS, Pace
 from tests.awkward_tables import TABLES
-from tests.helpers import bag, tuples, write_table
+from tests.helpers import bag, session_settings, tuples, write_table
 from tests.test_loads import accepted_texts
 
 STREAMED_TABLES = {
@@ -42,6 +42,14 @@ def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
     assert sum(row.record_count for row in statistics.collect()) == 8
 
 
+def test_a_summary_keeps_few_state_files_in_a_session_sized_for_large_shuffles(spark, awkward_dir, database):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        streams.stream_daily_stats(spark, awkward_dir, database.path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    state = Path(database.path, "_checkpoints", "daily_statistics", "state", "0")
+    assert sum(folder.name.isdigit() for folder in state.iterdir()) == MOST_SUMMARY_PARTITIONS
+
+
 def test_with_an_interval_a_stream_keeps_watching_its_folder(spark, tmp_path, database):
     def stored_rows() -> int:
         table = database.open("arrived_texts")

@@ -61,6 +61,12 @@ def test_a_layout_that_would_be_malformed_is_refused(row, layout, tag):
         xml_text(row, layout, tag)
 
 
+def test_small_decimals_have_no_exponent(spark):
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        tiny = spark.sql("SELECT 0.00000001 AS tiny")
+        assert tuples(tiny.select(xml_text(tiny, {"A": "tiny"}))) == [("<A>0.00000001</A>",)]
+
+
 def test_published_text_is_read_back_unchanged(spark):
     texts = literal_rows(spark, [(text,) for text in TEXTS], "text string")
     published = texts.withColumn("xml", xml_text(texts, {"@a": "text", "b": "text"}, "r"))
