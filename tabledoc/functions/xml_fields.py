@@ -98,30 +98,42 @@ def _steps(path: str) -> tuple[str, ...]:
     return () if path == "." else tuple(path.lstrip("/").split("/"))
 
 
-def _parse_all(texts: Iterable[str | None]) -> Iterator[_Parsed]:
-    """``_parse`` of each text.
+class _SharedParser:
+    """One parser for many texts, since starting a parser costs as much as parsing a small document.
 
-    Starting a parser costs as much as parsing a small document. So texts of nothing but elements and character data
-    share one, each inside a tag that no document can guess. Whatever doesn't come out as one element is parsed alone.
+    Each text is fed inside a tag that no document can guess, so it can neither close that tag nor leave it open.
     """
-    tag, parser = f"_{secrets.token_urlsafe(9)}", None
+
+    def __init__(self) -> None:
+        builder = ElementTree.TreeBuilder()
+        self._tag = f"_{secrets.token_urlsafe(9)}"
+        self._tree = builder.start("", {})
+        self._parser = ElementTree.XMLParser(target=builder)
+        self._parser.feed("<documents>")
+
+    def parse(self, text: str) -> ElementTree.Element:
+        """An element above the text's root. After a ``ParseError`` this parser can't be used again."""
+        self._parser.feed(f"<{self._tag}>{text.strip(WHITE_SPACE)}</{self._tag}>")
+        documents = self._tree[0]
+        top = documents[0]
+        del documents[0]
+        if len(top) != 1 or top.text or top[0].tail:
+            raise ElementTree.ParseError("not a single element")
+        return top
+
+
+def _parse_all(texts: Iterable[str | None]) -> Iterator[_Parsed]:
+    """``_parse`` of each text, with a shortcut for well-formed ones of nothing but elements and character data."""
+    shared = _SharedParser()
     for text in texts:
-        if text and not _OTHER_MARKUP.search(text):
-            if parser is None:
-                builder = ElementTree.TreeBuilder()
-                holder, parser = builder.start("", {}), ElementTree.XMLParser(target=builder)
-                parser.feed("<documents>")
-            try:
-                parser.feed(f"<{tag}>{text.strip(WHITE_SPACE)}</{tag}>")
-            except ElementTree.ParseError:
-                parser = None
-            else:
-                (top,) = holder[0]
-                del holder[0][0]
-                if len(top) == 1 and top.text is None and top[0].tail is None:
-                    yield (top,), None
-                    continue
-        yield _parse(text)
+        if not text or _OTHER_MARKUP.search(text):
+            yield _parse(text)
+            continue
+        try:
+            yield (shared.parse(text),), None
+        except ElementTree.ParseError:
+            shared = _SharedParser()
+            yield _parse(text)
 
 
 def _parse(text: str | None) -> _Parsed:

@@ -3,9 +3,9 @@
 The work of each is proportional to what it returns, never to a larger product behind it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from tabledoc.functions.columns import as_column
 from tabledoc.functions.numeric import whole_quotient
 from tabledoc.operators.sizing import fits_broadcast, shuffle_partitions
 
+TILES_PER_PARTITION = 4
+
 
 def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     """The rows with a prefix on every column name, since a file can't hold two columns of one name."""
@@ -26,7 +28,7 @@ def pair_all(left: DataFrame, right: DataFrame) -> DataFrame:
     The product is divided into a grid of tiles, and each side is sent to the tiles of its own row or column of the
     grid. If ``right`` is under the broadcast threshold there is one tile, and ``left`` doesn't move.
     """
-    side = 1 if fits_broadcast(right) else next(n for n in count(1) if n * n >= 4 * shuffle_partitions(left))
+    side = 1 if fits_broadcast(right) else math.ceil(math.sqrt(TILES_PER_PARTITION * shuffle_partitions(left)))
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
         band = F.pmod(F.hash(F.spark_partition_id(), as_column(rows.columns[0])), F.lit(side))
@@ -50,7 +52,7 @@ def preview_product(tables: Mapping[str, DataFrame], limit: int) -> DataFrame:
         row = F.get(as_column(prefix), (rest % radix).cast("int"))
         picked += [row[name].alias(prefix + name) for name in rows.columns]
         rest = whole_quotient(rest, radix)
-    numbers = spark.range(limit).withColumns(heads)
+    numbers = spark.range(limit, numPartitions=1).withColumns(heads)
     return numbers.where(rest == 0).select((F.col("id") + 1).cast("int").alias("row_no"), *picked)
 
 

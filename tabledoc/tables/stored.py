@@ -32,8 +32,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.version, record = latest_record(spark, path)
-        self._record = record or {}
+        self.version, self._record = latest_record(spark, path)
 
     @property
     def exists(self) -> bool:

@@ -24,20 +24,18 @@ def new_data_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
-def latest_record(spark: SparkSession, path: str, known_version: int = 0) -> tuple[int, dict | None]:
-    """The newest version published at ``path``, with its record if it is newer than ``known_version``.
+def latest_record(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """The newest version published at ``path`` and its record; 0 and an empty record if there is none.
 
     Versions have no gaps, so the newest is found by doubling and halving, without listing a long history.
     """
-    version, step = known_version, 1
+    version, step = 0, 1
     while step:
         if files.exists(spark, _record_path(path, version + step)):
             version, step = version + step, step * 2
         else:
             step //= 2
-    if version == known_version:
-        return version, None
-    return version, json.loads(files.read_text(spark, _record_path(path, version)))
+    return version, json.loads(files.read_text(spark, _record_path(path, version))) if version else {}
 
 
 def publish_record(spark: SparkSession, path: str, version: int, record: dict) -> None:
@@ -60,7 +58,7 @@ def new_export(spark: SparkSession, path: str) -> Iterator[str]:
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder that holds the last complete export at ``path``."""
     _, record = latest_record(spark, path)
-    if record is None:
+    if not record:
         raise FileNotFoundError(f"nothing has been exported to {path}")
     return f"{path}/{record['parts'][0]}"
 
@@ -70,7 +68,7 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     if not files.exists(spark, f"{path}/data"):
         return []
     _, record = latest_record(spark, path)
-    in_use = {part.split("/")[1] for part in (record or {}).get("parts", [])}
+    in_use = {part.split("/")[1] for part in record.get("parts", [])}
     return [f"{path}/data/{name}" for name in files.list_names(spark, f"{path}/data") if name not in in_use]
 
 
