@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,6 +32,7 @@ MOST_SUMMARY_PARTITIONS = 32
 
 # By default Spark ignores a file whose modification time is a week behind the newest.
 _ANY_AGE = "36500d"
+_CHANGING_SETTINGS = Lock()
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: str | StructType, pace: Pace = CATCH_UP) -> DataFrame:
@@ -71,7 +73,7 @@ def keep_summary(summary: DataFrame, database: Database, name: str, pace: Pace =
             groups.write.format("noop").mode("append").save()
         table.replace(groups, check=False, batch=batch)
 
-    with _few_shuffle_partitions(summary.sparkSession):
+    with _CHANGING_SETTINGS, _few_shuffle_partitions(summary.sparkSession):
         query = _writer(summary, database, name, store, pace).outputMode("complete").start()
     _wait_for(query)
     return table

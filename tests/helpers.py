@@ -2,7 +2,6 @@ import itertools
 import os
 from collections import Counter
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 from unittest import mock
 
@@ -51,15 +50,12 @@ def bag(rows) -> Counter:
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
-    return _loaded_into_duckdb(data_dir).sql(query).to_arrow_table()
-
-
-@cache
-def _loaded_into_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
-    return connection
+    """The result of a query in DuckDB, after loading the input tables that it names."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            if name in query:
+                connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+        return connection.sql(query).to_arrow_table()
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -79,15 +75,20 @@ def session_settings(spark, settings: dict[str, str]):
 
 
 @contextmanager
-def stopping_after(steps: int):
-    """Let so many changes be published, then fail at once and on every later attempt, like a process that died."""
-    create_text, counter = files.create_text, itertools.count(1)
+def stopping_after(steps: int | dict[Path, int]):
+    """Let so many changes be published, then fail at once and on every later attempt, like a process that died.
+
+    ``steps`` is one number for all changes, or a number for each database folder.
+    """
+    limits = {"": steps} if isinstance(steps, int) else {f"{folder}/": limit for folder, limit in steps.items()}
+    create_text, counters = files.create_text, {prefix: itertools.count(1) for prefix in limits}
 
     def publish_or_stop(spark, path, text):
-        step = next(counter)
-        if step <= steps:
+        (prefix,) = filter(path.startswith, limits)
+        step = next(counters[prefix])
+        if step <= limits[prefix]:
             create_text(spark, path, text)
-        if step >= steps:
+        if step >= limits[prefix]:
             raise InterruptedError("stopped for the test")
 
     with mock.patch.object(files, "create_text", publish_or_stop):

@@ -1,10 +1,12 @@
 """Every job that has an SQL statement returns what DuckDB computes from it."""
 
 import sys
+from functools import partial
 
 import pytest
 
 from tabledoc.cli import find_jobs
+from tabledoc.session import run_together
 from tests.helpers import AS_IF_LARGE, bag, run_sql, session_settings
 
 JOBS = find_jobs()
@@ -22,18 +24,20 @@ UNUSUAL_SESSION = {
 }
 
 
+@pytest.fixture(scope="module")
+def unusual_spark(spark):
+    session = spark.newSession()
+    with session_settings(session, UNUSUAL_SESSION):
+        yield session
+
+
 def assert_matches(spark, name, data_dir):
     result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
     assert result.columns == expected.column_names
-    assert bag(result) == bag(expected)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, name, data_dir):
-    assert_matches(spark, name, data_dir)
+    assert bag(result) == bag(expected), f"on {data_dir} in time zone {spark.conf.get('spark.sql.session.timeZone')}"
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_does_not_depend_on_session_settings(spark, name, awkward_dir):
-    with session_settings(spark, UNUSUAL_SESSION):
-        assert_matches(spark, name, awkward_dir)
+def test_job_matches_its_sql_on_any_tables_and_settings(spark, unusual_spark, sample_dir, awkward_dir, empty_dir, name):
+    cases = [(spark, sample_dir), (spark, awkward_dir), (spark, empty_dir), (unusual_spark, awkward_dir)]
+    run_together(spark, *(partial(assert_matches, session, name, data_dir) for session, data_dir in cases))
