@@ -46,12 +46,15 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     return spread(documents.select(F.col("doc_id").cast("long"), whole_text(), *more))
 
 
-def rows_among(documents: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose ``doc_id`` and ``row_key`` are in ``chosen``, or with ``left_anti`` the others."""
-    keys = chosen.select("doc_id", "row_key").toDF("chosen_id", "chosen_key")
-    packed = documents.select("doc_id", row_key(), F.struct("*").alias("document"))
-    same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("row_key") == F.col("chosen_key"))
-    return packed.join(keys, same, how).select("document.*")
+def rows_among(documents: DataFrame, chosen: DataFrame, how: str = "left_semi", once: bool = False) -> DataFrame:
+    """The documents whose ``doc_id`` and ``row_key`` are in ``chosen``, or with ``left_anti`` the others.
+
+    With ``once``, rows that repeat an id and a text give a single one.
+    """
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_key").alias("key")
+    packed = documents.select("doc_id", row_key(), F.struct("*").alias("document")).select(key, "document")
+    found = packed.join(chosen.select(key), "key", how)
+    return (found.dropDuplicates(["key"]) if once else found).select("document.*")
 
 
 def arrow_schema(schema: str) -> pa.Schema:

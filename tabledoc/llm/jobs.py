@@ -9,10 +9,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabledoc.llm.decontamination import find_leaks
 from tabledoc.llm.frames import read_corpus_table
 from tabledoc.llm.language_id import identify_languages, load_vocabulary, train_language_model
 from tabledoc.llm.mixing import plan_mix
+from tabledoc.llm.near_duplicates import CirculantMinHash, group_near_duplicates
+from tabledoc.llm.perplexity import judge_perplexity, score_perplexity, train_ngram_model, trusted_documents
+from tabledoc.llm.personal_data import KINDS, bootstrap_tagger, find_personal_data
 from tabledoc.llm.quality_rules import check_quality, fit_profiles
+from tabledoc.llm.repeated_passages import remove_repeated_passages
 from tabledoc.llm.token_counts import count_tokens, load_encoding
 from tabledoc.llm.toxicity import score_toxicity, train_toxicity
 
@@ -23,6 +28,34 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_quality(documents, fit_profiles(documents))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that an earlier one holds, exactly or nearly."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the e-mail addresses, IP addresses, card numbers and phone numbers in every document.
+
+    The counts by kind and ``base_sha256`` cover what the strict patterns find, and ``n_tagged`` what the tagger adds.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    found = find_personal_data(documents, bootstrap_tagger(documents))
+    kinds = F.col("base_spans.kind")
+    return found.select(
+        "doc_id",
+        *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed("base_spans", "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("spans", "kind", "start", "end").alias("spans"),
+        (F.size("spans") - F.size("base_spans")).cast("long").alias("n_tagged"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, min_percent: int = 85) -> DataFrame:
+    """Group the documents whose five-word shingles are nearly the same, and keep the first of each group."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return group_near_duplicates(documents, CirculantMinHash(min_percent)).drop("row_key")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words a weighted mix of the sources, half as large again as the corpus, takes of each document."""
     planned = plan_mix(read_corpus_table(spark, data_dir, "documents"))
@@ -53,6 +86,33 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds benchmark items; ``leaks`` lists item:first word:end word:edits."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    fields = "item_id", "first_word", "end_word", "edits"
+    leaks = F.sort_array(F.collect_set(F.struct(*fields))).alias("found")
+    found = find_leaks(documents, benchmark).groupBy(F.col("doc_id").alias("leaking_id")).agg(leaks)
+    judged = documents.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left")
+    return judged.select(
+        "doc_id",
+        F.col("found").isNotNull().alias("contaminated"),
+        F.coalesce(F.array_size("found"), F.lit(0)).alias("n_items"),
+        F.coalesce(_listed("found", *fields), F.lit("")).alias("leaks"),
+    )
+
+
+def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a model of those labelled good, and keep those that are usual for their language."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_ngram_model(trusted_documents(documents, labels))
+    return judge_perplexity(score_perplexity(documents, model)).drop("row_key")
+
+
+def _listed(structs: str, *fields: str) -> Column:
+    """An array of structs as text: fields joined by colons, and structs by commas."""
+    return F.array_join(F.transform(structs, lambda each: F.concat_ws(":", *(each[name] for name in fields))), ",")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of the id puts a row in this fold; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
