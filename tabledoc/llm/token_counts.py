@@ -2,7 +2,6 @@
 
 import json
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tabledoc.llm.frames import CHUNK_BYTES, map_chunks, texts_of
 from tabledoc.llm.ragged import offsets_of, ranges, row_sums, run_offsets
@@ -19,6 +19,8 @@ from tabledoc.llm.words import utf8
 # How a byte-level tokenizer cuts text into the pre-tokens within which it merges.
 PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A character that is unassigned, or only lately assigned. Unicode versions disagree on whether it is a letter.
+_NEW_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -35,8 +37,10 @@ class BytePairEncoding:
         """The number of tokens of each text. Each distinct pre-token of the batch is merged once."""
         pre_token = regex.compile(PRE_TOKEN_PATTERN)
         special = regex.compile("|".join(map(regex.escape, self.special_tokens)) or "(?!)")
+        has_new_characters = pc.match_substring_regex(texts, _NEW_CHARACTER).to_pylist()
         between_specials = [special.split(text) for text in texts.to_pylist()]
-        found = [pre_token.findall(part) for part in chain.from_iterable(between_specials)]
+        cutters = [_cut_like_the_library if new else pre_token.findall for new in has_new_characters]
+        found = [cut(part) for cut, parts in zip(cutters, between_specials) for part in parts]
         coded = pa.array(found, pa.list_(pa.string())).flatten().dictionary_encode()
         per_pre_token = self.surviving_symbols(*utf8(coded.dictionary))[coded.indices.to_numpy()]
         per_part = row_sums(per_pre_token, offsets_of([len(part) for part in found]))
@@ -105,6 +109,11 @@ def count_tokens(documents: DataFrame, encoding: BytePairEncoding) -> DataFrame:
     return map_chunks(texts_of(documents), count, "doc_id long, n_bytes long, n_tokens long", 2 * CHUNK_BYTES)
 
 
+def _cut_like_the_library(text: str) -> list[str]:
+    """The pre-tokens under the tokenizer library's own Unicode tables, at several times the cost."""
+    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of neighbouring places, as the pair "aa" has in "aaaa", every other one from the left."""
     runs = run_offsets(places - np.arange(len(places)))
