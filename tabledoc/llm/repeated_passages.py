@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabledoc.llm.compact_windows import Windows, compact_windows, join_intervals
@@ -29,8 +29,8 @@ from tabledoc.sources.scratch import materialize
 
 # One task finds the earliest windows for this much of the corpus.
 SHARD_TEXT_BYTES = 4 << 20
-# Texts are sent to verification in blocks of this many passages, so that a long text is never copied whole.
-BLOCK_PASSAGES = 256
+# Texts are sent to verification in blocks, so that a long text is never copied whole for one of its passages.
+BLOCK_ANCHORS = 256
 
 _PLACE = ("doc_id", "first", "last", "anchor")
 # How a window stands among the equal ones of its own batch.
@@ -190,15 +190,14 @@ def _later_and_earliest(windows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _by_blocks(matched: DataFrame) -> DataFrame:
     """Merge the matched windows that line up two blocks by the same ``shift``, whichever band found them."""
+    block, source_block = (F.expr(f"int({side}anchor div {BLOCK_ANCHORS}) AS {side}block") for side in ("", "source_"))
+    pairs = matched.groupBy("doc_id", block, "source_id", source_block, F.expr("source_anchor - anchor AS shift"))
+    return pairs.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
-    def blocks(shift: Column | int) -> Column:
-        first, last = (F.floor((F.col(name) + shift) / BLOCK_PASSAGES).cast("int") for name in ("first", "last"))
-        return F.explode(F.sequence(first, last))
 
-    shifted = matched.withColumn("shift", F.col("source_anchor") - F.col("anchor"))
-    in_blocks = shifted.withColumn("block", blocks(0)).withColumn("source_block", blocks(F.col("shift")))
-    pairs = in_blocks.where("source_block >= 0").groupBy("doc_id", "block", "source_id", "source_block", "shift")
-    return pairs.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def _block_starts(blocks: pa.Array, search: PassageSearch) -> np.ndarray:
+    """The first word of each block. Blocks overlap, so that each holds every passage around its own anchors."""
+    return np.maximum(blocks.to_numpy().astype(np.int64) * BLOCK_ANCHORS - search.width, 0)
 
 
 def _blocks_for(candidates: DataFrame, documents: DataFrame, search: PassageSearch) -> DataFrame:
@@ -207,14 +206,14 @@ def _blocks_for(candidates: DataFrame, documents: DataFrame, search: PassageSear
     wanted = named.distinct().groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
 
     def cut(chunk: pa.RecordBatch) -> dict:
-        words, block = split_words(chunk["text"]), chunk["blocks"].flatten().to_numpy()
+        words, block = split_words(chunk["text"]), chunk["blocks"].flatten()
         row = owners(offsets_of(chunk["blocks"].value_lengths().to_numpy()))
-        first = words.offsets[row] + block.astype(np.int64) * BLOCK_PASSAGES
-        end = np.minimum(first + BLOCK_PASSAGES + search.passage_words - 1, words.offsets[row + 1])
+        first, past_anchors = words.offsets[row] + _block_starts(block, search), (block.to_numpy() + 1) * BLOCK_ANCHORS
+        end = np.minimum(words.offsets[row] + past_anchors + search.passage_words, words.offsets[row + 1])
         exists = end - first >= search.passage_words
         texts = [words.data[a:b].tobytes() for a, b in zip(words.starts[first[exists]], words.ends[end[exists] - 1])]
         carried = {name: chunk[name].take(row[exists]) for name in ("doc_id", "row_key")}
-        return carried | {"block": block[exists], "text": texts}
+        return carried | {"block": block.filter(exists), "text": texts}
 
     texts = documents.select(F.col("doc_id").cast("long"), row_key(), whole_text()).join(wanted, "doc_id")
     return map_chunks(texts, cut, "doc_id long, row_key long, block int, text string").distinct()
@@ -224,17 +223,16 @@ def _verify(candidates: DataFrame, blocks: DataFrame, search: PassageSearch) ->
     """For each candidate, the word ``spans`` that match, and the starts and exact hashes of the passages that don't."""
 
     def check(chunk: pa.RecordBatch) -> dict:
-        (own, own_offsets), (other, other_offsets) = search.shingles(chunk["text"]), search.shingles(chunk["source_text"])
-        column = {name: chunk[name].to_numpy().astype(np.int64) for name in ("block", "source_block", "shift", "first", "last")}
-        # Where each of the two blocks begins, counted in words of the candidate's own document.
-        origin = column["block"] * BLOCK_PASSAGES
-        other_origin = column["source_block"] * BLOCK_PASSAGES - column["shift"]
-        first = np.maximum.reduce([column["first"], origin, other_origin])
-        end = np.minimum(origin + np.diff(own_offsets), other_origin + np.diff(other_offsets)) - search.width + 1
-        counts = np.maximum(np.minimum(end, column["last"] + 1) - first, 0)
+        own, own_offsets = search.shingles(chunk["text"])
+        other, other_offsets = search.shingles(chunk["source_text"])
+        origin, other_origin = _block_starts(chunk["block"], search), _block_starts(chunk["source_block"], search)
+        first, last, shift = (chunk[name].to_numpy() for name in ("first", "last", "shift"))
+        counts = np.maximum(np.minimum(last, origin + np.diff(own_offsets) - search.width) + 1 - first, 0)
 
         start, row = ranges(first, counts), owners(offsets_of(counts))
-        here, there = start + (own_offsets[:-1] - origin)[row], start + (other_offsets[:-1] - other_origin)[row]
+        here, there = start + (own_offsets[:-1] - origin)[row], start + (other_offsets[:-1] - other_origin + shift)[row]
+        # A passage that lines up with a place beyond the source's ends is compared with the nearest one.
+        there = there.clip(other_offsets[row], other_offsets[row + 1] - search.width)
         matches, begin, finish = _compare_passages(own, here, other, there, search)
         per_row = np.searchsorted(row[matches], np.arange(len(chunk) + 1))
         begin, finish = (start + begin)[matches], (start + finish)[matches]
