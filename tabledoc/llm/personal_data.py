@@ -20,7 +20,7 @@ from tabledoc.operators.sizing import spread
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
-EXAMPLE_CHARS = 80
+EXAMPLE_CHARS = 64
 
 # Only matches with the group ``rest`` count. Matching a run even without it keeps the search linear in long runs.
 _PATTERNS = {
@@ -135,8 +135,8 @@ def _find(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span], li
     for text, tagged in zip(texts.to_pylist(), tagger.tag(texts)):
         base = pattern_spans(text)
         taken = {place for span in base for place in range(span.start, span.end)} if tagged else set()
-        added = [span for span in tagged if taken.isdisjoint(range(span.start, span.end)) and _is_credible(span, text)]
-        yield text, base, _in_order(base + added)
+        added = (_confirmed(span, text) for span in tagged if taken.isdisjoint(range(span.start, span.end)))
+        yield text, base, _in_order([*base, *filter(None, added)])
 
 
 def _in_order(spans: list[Span]) -> list[Span]:
@@ -153,6 +153,12 @@ def _is_valid(kind: str, value: str) -> bool:
     return kind == "email" or 10 <= len(digits) <= 15
 
 
+def _confirmed(span: Span, text: str) -> Span | None:
+    """A tagged span under the first kind whose check it passes, its own tried first: kinds of numbers look alike."""
+    readings = (span._replace(kind=kind) for kind in (span.kind, *KINDS))
+    return next((reading for reading in readings if _is_credible(reading, text)), None)
+
+
 def _is_credible(span: Span, text: str) -> bool:
     """Whether a tagged span is no part of a longer word or number, and could be of its kind when plainly spelled."""
     before, after = text[max(span.start - 2, 0) : span.start], text[span.end : span.end + 2]

@@ -152,7 +152,7 @@ class Tagger:
 
 
 def train_tagger(
-    examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], steps: int = 800, batch: int = 32, seed: int = 0
+    examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], steps: int = 1_200, batch: int = 32, seed: int = 0
 ) -> Tagger:
     """Fit a tagger to short texts and their spans, which must not overlap. The same examples give the same tagger."""
     random, tag_count = np.random.default_rng(seed), 2 * len(kinds) + 1
@@ -169,7 +169,7 @@ def train_tagger(
     weights["lstm"][:, :, -1] = np.repeat([0.5, 0.7, 0.5, 0], HIDDEN)
     weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
-    tagger, optimizer = Tagger(tuple(kinds), **weights), Adam(weights, rate=0.012, steps=steps)
+    tagger, optimizer = Tagger(tuple(kinds), **weights), Adam(weights, rate=0.03, steps=steps)
     symbols, tags = _encode(examples, tagger.kinds)
     for _ in range(steps):
         chosen = random.integers(len(examples), size=batch)
