@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     disk, and a node with very many neighbours is aggregated in parts and joined with a salt.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = materialize(ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")).distinct())
+    edges = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges

@@ -119,7 +119,7 @@ class _WindowTable:
         therefore match nothing, and needn't be walked.
         """
         width = self.walks.width
-        known_after = np.r_[known_pairs_before, np.full(width + self.edits, known_pairs_before[-1])][width + self.edits :]
+        known_after = np.pad(known_pairs_before, (0, width + self.edits), mode="edge")[width + self.edits :]
         possible = np.flatnonzero(known_after - known_pairs_before >= width - 1 - 2 * self.edits)
         for first in range(0, len(possible), _WALKS_AT_ONCE):
             starts = possible[first : first + _WALKS_AT_ONCE]
@@ -209,7 +209,8 @@ def _search(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame
     def look(chunk: pa.RecordBatch) -> dict:
         text, item, edits, first_word, end_word = index.leaks(chunk["text"]).T.copy()
         carried = {name: chunk[name].take(text) for name in ("doc_id", "row_key")}
-        return carried | {"item_id": item_ids.take(item), "edits": edits, "first_word": first_word, "end_word": end_word}
+        match = {"edits": edits, "first_word": first_word, "end_word": end_word}
+        return {**carried, "item_id": item_ids.take(item), **match}
 
     schema = "doc_id long, row_key long, item_id long, edits int, first_word long, end_word long"
     return map_chunks(texts, look, schema, 4 * CHUNK_BYTES)

@@ -41,6 +41,11 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text()).alias("row_key")
 
 
+def row_identity() -> Column:
+    """``doc_id`` and ``row_key`` as one ``key``, which joins even where the id is null."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_key").alias("key")
+
+
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     """Only ``doc_id``, the whole text and the columns named, in enough partitions to keep all cores busy."""
     return spread(documents.select(F.col("doc_id").cast("long"), whole_text(), *more))
@@ -51,9 +56,8 @@ def rows_among(documents: DataFrame, chosen: DataFrame, how: str = "left_semi",
 
     With ``once``, rows that repeat an id and a text give a single one.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_key").alias("key")
-    packed = documents.select("doc_id", row_key(), F.struct("*").alias("document")).select(key, "document")
-    found = packed.join(chosen.select(key), "key", how)
+    packed = documents.select("doc_id", row_key(), F.struct("*").alias("document")).select(row_identity(), "document")
+    found = packed.join(chosen.select(row_identity()), "key", how)
     return (found.dropDuplicates(["key"]) if once else found).select("document.*")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabledoc.llm.components import connected_components
-from tabledoc.llm.frames import map_chunks, row_key, rows_among, texts_of, whole_text
+from tabledoc.llm.frames import map_chunks, row_identity, row_key, rows_among, texts_of, whole_text
 from tabledoc.llm.ragged import as_lists, distinct, offsets_of, repeated
 from tabledoc.llm.words import scramble, shingles, split_words
 from tabledoc.operators.joins import lookup_join
@@ -65,7 +65,7 @@ class CirculantMinHash:
     def buckets(self, sets: list[np.ndarray]) -> pa.ListArray:
         """A hash of each band of each set's signature; an empty set has none."""
         size = self.bands * self.band_size
-        signatures = np.array([self.signature(members) for members in sets if len(members)], np.uint64).reshape(-1, size)
+        signatures = np.array([*map(self.signature, filter(len, sets))], np.uint64).reshape(-1, size)
         coordinates = scramble(signatures + np.arange(size, dtype=np.uint64) * np.uint64(UNIVERSE))
         hashes = coordinates.reshape(-1, self.band_size).sum(1).view(np.int64)
         return as_lists(hashes, offsets_of([self.bands if len(members) else 0 for members in sets]))
@@ -134,7 +134,9 @@ def _follow_leaders(nodes: DataFrame) -> DataFrame:
     return materialize(led.where("node != leader").drop("bucket").distinct())
 
 
-def _compare_with_leaders(pairs: DataFrame, rows: DataFrame, documents: DataFrame, minhash: CirculantMinHash) -> DataFrame:
+def _compare_with_leaders(
+    pairs: DataFrame, rows: DataFrame, documents: DataFrame, minhash: CirculantMinHash
+) -> DataFrame:
     """For each pair: the node's ``size``, its shingles ``added`` to and ``missing`` from the leader's, and whether the
     two are ``linked``. ``home`` is the most central of all the leaders that the node is linked with.
     """
@@ -149,15 +151,18 @@ def _compare_with_leaders(pairs: DataFrame, rows: DataFrame, documents: DataFram
         }
 
     involved = pairs.select(F.explode(F.array("node", "leader")).alias("row")).distinct()
-    wanted = rows.join(involved, "row").select(F.col("row").alias("node"), F.struct("doc_id", "row_key").alias("key"))
-    keyed = documents.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), row_key()).alias("key"), whole_text())
+    wanted = rows.join(involved, "row").select(F.col("row").alias("node"), row_identity())
+    keyed = documents.select("doc_id", row_key(), whole_text()).select(row_identity(), "text")
     texts = materialize(keyed.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
     both = lookup_join(pairs, texts.toDF("leader", "leader_text"), ["leader"], spread_by="node").join(texts, "node")
 
-    schema = "node long, leader long, centrality long, size long, leader_size long, added array<long>, missing array<long>"
+    schema = (
+        "node long, leader long, centrality long, size long, leader_size long, added array<long>, missing array<long>"
+    )
     linked = minhash.are_linked(F.col("size"), F.col("leader_size"), F.size("added") + F.size("missing"))
     home = F.max(F.when(F.col("linked"), F.struct("centrality", "leader"))).over(Window.partitionBy("node"))
-    return materialize(map_chunks(both, compare, schema).withColumn("linked", linked).withColumn("home", home["leader"]))
+    compared = map_chunks(both, compare, schema).withColumn("linked", linked)
+    return materialize(compared.withColumn("home", home["leader"]))
 
 
 def _remaining_links(followers: DataFrame, minhash: CirculantMinHash) -> DataFrame:
@@ -178,13 +183,13 @@ def _remaining_links(followers: DataFrame, minhash: CirculantMinHash) -> DataFra
     outsider = ~(F.col("home") == F.col("usual_home")).eqNullSafe(True)
     members = lookup_join(followers, groups, ["leader"], spread_by="node").join(private, ["leader", "node"], "left")
     differences = F.concat("added", "missing").alias("differences")
-    members = materialize(members.where(could_link).select("leader", "node", "size", differences, outsider.alias("outsider")))
+    members = members.where(could_link).select("leader", "node", "size", differences, outsider.alias("outsider"))
 
     def link(tile: pa.Table) -> pa.Table:
         nodes, roots = tile["node"].to_numpy(), _roots(_similar(tile, minhash))
         return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 
-    return _tiles(members).groupBy("leader", "tile").applyInArrow(link, "node long, root long")
+    return _tiles(materialize(members)).groupBy("leader", "tile").applyInArrow(link, "node long, root long")
 
 
 def _tiles(members: DataFrame) -> DataFrame:

@@ -191,7 +191,8 @@ def _last_symbols(length: str) -> Column:
 
 def _discounts(grams: DataFrame, order: int) -> list[list[float]]:
     """For each length, the three discounts, estimated from how many n-grams have a count of 1, 2, 3 and 4."""
-    tallies = {(length, count): n for length, count, n in grams.where("count <= 4").groupBy("length", "count").count().collect()}
+    rare = grams.where("count <= 4").groupBy("length", "count").count()
+    tallies = {(length, count): how_many for length, count, how_many in rare.collect()}
     discounts = []
     for length in range(1, order + 1):
         n = {count: tallies.get((length, count), 0) for count in (1, 2, 3, 4)}

@@ -40,14 +40,16 @@ _SPELLINGS = {
         "W (at) W (dot) D", "W[at]W[dot]D",
     ),
     "ip": ("B.B.B.B", "B.B.B.B", "B[.]B[.]B[.]B", "2HHH:HHH:HHHH:H:HHHH:HH:HHHH:HHHH", "2HHH:HHHH::HHH:HHHH"),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"),
+    "card": (
+        "################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####",
+    ),
     "phone": (
         "+# (###) ###-####", "+## ## #### ####", "+###########", "+## # ## ## ## ##", "(###) ###-####",
         "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##",
     ),
     None: (
         "20##-0#-1#", "1#.0#.19##", "#/##/20##", "##:##:##", "#.#", "v#.##.#", "$###.##", "#,###,###", "19##", "(20##)",
-        "##", "#####", "#######", "##%", "##-###", "19##-20##", '"HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH"', "UUUUUUUUUUUUUUUU",
+        "##", "#####", "#######", "##%", "##-###", "19##-20##", '"' + "H" * 32 + '"', "U" * 16,
         "https://W.D/W/###", "W.W", "@W", "[#]", "(W)", "[W]", "W = W", "W-W", "W: W", "W at W", "W_W",
     ),
 }

@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabledoc.llm.compact_windows import Windows, compact_windows, join_intervals
-from tabledoc.llm.frames import chunks, map_chunks, parts_needed, release_shuffles, row_key, texts_of, whole_text
+from tabledoc.llm.frames import (
+    chunks,
+    map_chunks,
+    parts_needed,
+    release_shuffles,
+    row_identity,
+    row_key,
+    texts_of,
+    whole_text,
+)
 from tabledoc.llm.ragged import as_lists, merge_intervals, offsets_of, owners, ranges, repeated, run_offsets
 from tabledoc.llm.words import Words, scramble, shingles, split_words
 from tabledoc.operators.joins import lookup_join
@@ -100,7 +109,7 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     The other columns are ``doc_id``, ``n_words``, ``n_removed_words``, the merged word ``spans`` that went and the
     ``source_ids`` that they repeat. A null text comes back empty. Null ids and repeated rows pass through.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_key").alias("key")
+    key = row_identity()
     per_row = (
         find_repeated_passages(documents, search)
         .groupBy(key)
@@ -129,7 +138,7 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
 def _signed_windows(chunk: pa.RecordBatch, search: PassageSearch) -> pa.Table:
     tokens, offsets = search.shingles(chunk["text"])
     functions = np.arange(search.bands * search.band_size).reshape(search.bands, -1).tolist()
-    bands = [join_intervals([compact_windows(tokens, offsets, search.width, each) for each in band]) for band in functions]
+    bands = [join_intervals([compact_windows(tokens, offsets, search.width, n) for n in band]) for band in functions]
     key, *places = Windows(*map(np.concatenate, zip(*bands)))
     text = np.searchsorted(offsets, places[0], "right") - 1
     within_text = [(place - offsets[text]).astype(np.int32) for place in places]

@@ -152,7 +152,11 @@ class Tagger:
 
 
 def train_tagger(
-    examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], steps: int = 1_200, batch: int = 32, seed: int = 0
+    examples: Sequence[tuple[str, Sequence[Span]]],
+    kinds: Sequence[str],
+    steps: int = 1_200,
+    batch: int = 32,
+    seed: int = 0,
 ) -> Tagger:
     """Fit a tagger to short texts and their spans, which must not overlap. The same examples give the same tagger."""
     random, tag_count = np.random.default_rng(seed), 2 * len(kinds) + 1

@@ -41,7 +41,8 @@ def test_edited_items_are_found_with_the_target_recall_and_exact_distances():
     distances = {(n, item): least_edits(terms(items[item]), terms(texts[n])) for n, (item, _) in enumerate(planted)}
     leaking = {pair: edits for pair, edits in distances.items() if edits <= 0.15 * lengths[pair[1]]}
 
-    found = {(n, item): edits for n, item, edits, *_ in BenchmarkIndex(pa.array(items), LeakSearch()).leaks(pa.array(texts))}
+    index = BenchmarkIndex(pa.array(items), LeakSearch())
+    found = {(n, item): edits for n, item, edits, *_ in index.leaks(pa.array(texts))}
 
     assert found.items() <= leaking.items() and len(leaking) < len(distances)
     assert all(pair in found for pair, edits in leaking.items() if edits == 0)

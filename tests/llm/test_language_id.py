@@ -1,4 +1,3 @@
-import math
 import os
 import zlib
 
@@ -36,7 +35,8 @@ def model(spark, vocabulary):
 
 def test_the_forward_algorithm_sums_all_segmentations():
     expected = [sum(PROBABILITIES[way].prod(0) for way in segmentations(b" " + word)) for word in WORDS]
-    assert Lattice(Vocabulary.of(PIECES), pa.array(WORDS)).log_likelihoods(PROBABILITIES) == pytest.approx(np.log(expected))
+    lattice = Lattice(Vocabulary.of(PIECES), pa.array(WORDS))
+    assert lattice.log_likelihoods(PROBABILITIES) == pytest.approx(np.log(expected))
 
 
 def test_expected_counts_weigh_each_segmentation_by_its_posterior():
@@ -58,7 +58,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
     found = tuples(identify_languages(frame(spark, [*ODD_ROWS, (1, "\U0002000b" * 500)]), model))
     assert bag(row[:1] for row in found) == bag(row[:1] for row in [*ODD_ROWS, (1,)])
     assert {doc_id for doc_id, lang, _ in found if lang == "und"} == {9001, 9002, 9003, 9006}
-    assert all(math.isfinite(score) and (score == 0 if lang == "und" else 1 / 3 <= score <= 1) for _, lang, score in found)
+    assert all(score == 0 if lang == "und" else 1 / 3 <= score <= 1 for _, lang, score in found)
 
 
 def test_a_model_of_no_documents_determines_nothing(spark, vocabulary):

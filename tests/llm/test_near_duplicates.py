@@ -33,7 +33,8 @@ def groups_by_all_pairs(rows, percent) -> list[tuple]:
         sets[doc_id] = {hash(tuple(words[n : n + 5])) for n in range(max(len(words) - 4, 1))} if words else set()
     sized = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 0.7 < len(sets[b]) / len(sets[a]) < 1.4]
     common = {(a, b): len(sets[a] & sets[b]) for a, b in sized}
-    roots = roots_by_hand(sets, [(a, b) for (a, b), n in common.items() if n and 100 * n >= percent * len(sets[a] | sets[b])])
+    links = [(a, b) for (a, b), n in common.items() if n and 100 * n >= percent * len(sets[a] | sets[b])]
+    roots = roots_by_hand(sets, links)
     return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()]
 
 
@@ -64,7 +65,8 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, monkeypatch):
 
 def test_one_whole_row_of_each_group_stays(spark):
     words = [f"w{n}" for n in range(24)]
-    kept = [*ODD_ROWS[:4], *ODD_ROWS[5:10], *ODD_ROWS[11:], (1, " ".join(words)), (3, " ".join(words[5:])), (4, "É"), (5, "é")]
+    unlinked = [(1, " ".join(words)), (3, " ".join(words[5:])), (4, "É"), (5, "é")]
+    kept = [*ODD_ROWS[:4], *ODD_ROWS[5:10], *ODD_ROWS[11:], *unlinked]
     at_the_threshold, nameless_copy = (2, "\n".join(words[:20])), (None, ODD_ROWS[7][1])
     documents = frame(spark, [*kept, ODD_ROWS[4], ODD_ROWS[10], at_the_threshold, nameless_copy])
     assert bag(drop_near_duplicates(documents)) == bag(frame(spark, kept))
@@ -75,7 +77,8 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_job_equals_all_pairs(spark, sample_dir):
-    assert bag(jobs.near_duplicates(spark, sample_dir)) == bag(groups_by_all_pairs(input_rows(sample_dir, "documents"), 85))
+    expected = groups_by_all_pairs(input_rows(sample_dir, "documents"), 85)
+    assert bag(jobs.near_duplicates(spark, sample_dir)) == bag(expected)
 
 
 def test_components_of_a_chain_a_hub_and_random_links(spark):
@@ -83,4 +86,5 @@ def test_components_of_a_chain_a_hub_and_random_links(spark):
     links = [(n, n + 1) for n in range(40)] + [(999, n) for n in range(100, 400)] + [(7, 7)]
     links += [(draw.randrange(400, 900), draw.randrange(400, 900)) for _ in range(300)]
     expected = {node: root for node, root in roots_by_hand(range(1_000), links).items() if node != root}
-    assert sorted(tuples(connected_components(literal_rows(spark, links, "a long, b long")))) == sorted(expected.items())
+    found = connected_components(literal_rows(spark, links, "a long, b long"))
+    assert sorted(tuples(found)) == sorted(expected.items())

@@ -18,7 +18,8 @@ def grams_of(text, order):
 
 def kneser_ney(texts, order):
     """The textbook recursion, on dictionaries."""
-    counts, discounts, following = {order: Counter(gram for text in texts for gram in grams_of(text, order))}, {}, defaultdict(list)
+    counts = {order: Counter(gram for text in texts for gram in grams_of(text, order))}
+    discounts, following = {}, defaultdict(list)
     for length in range(order, 0, -1):
         counts[length - 1] = Counter(gram[1:] for gram in counts[length])
         n = Counter(counts[length].values())
@@ -30,7 +31,8 @@ def kneser_ney(texts, order):
 
     @cache
     def probability(gram):
-        lower, seen, discount = probability(gram[1:]) if gram[1:] else 1 / 256, following[gram[:-1]], discounts[len(gram)]
+        lower = probability(gram[1:]) if gram[1:] else 1 / 256
+        seen, discount = following[gram[:-1]], discounts[len(gram)]
         own, freed = counts[len(gram)][gram], sum(discount[min(count, 3)] for count in seen)
         return (own - discount[min(own, 3)] + freed * lower) / sum(seen) if seen else lower
 
@@ -58,7 +60,8 @@ def test_perplexities_equal_the_textbook_model_in_any_blocks(spark, monkeypatch,
 
 def test_junk_and_empty_texts_go_and_unseen_prose_stays(spark):
     model = train_ngram_model(frame(spark, CLEAN_ROWS[:50]))
-    judged = judge_perplexity(score_perplexity(frame(spark, CLEAN_ROWS + JUNK_ROWS + ODD_ROWS[:2] + ODD_ROWS[-3:]), model))
+    documents = frame(spark, CLEAN_ROWS + JUNK_ROWS + ODD_ROWS[:2] + ODD_ROWS[-3:])
+    judged = judge_perplexity(score_perplexity(documents, model))
     assert {row.doc_id for row in judged.collect() if not row.kept} == {500, 501, 502, 503, 9001, 9002}
 
 
@@ -80,6 +83,7 @@ def test_without_trusted_text_all_bytes_are_equally_likely(spark):
 
 
 def test_the_job_agrees_with_the_labels(spark, sample_dir):
-    kept, labels = dict(tuples(jobs.perplexity_scores(spark, sample_dir).select("doc_id", "kept"))), input_rows(sample_dir, "labels")
+    kept = dict(tuples(jobs.perplexity_scores(spark, sample_dir).select("doc_id", "kept")))
+    labels = input_rows(sample_dir, "labels")
     bad, good = ([kept[doc_id] for doc_id, quality, _ in labels if quality == n] for n in (0, 1))
     assert all(good) and sum(bad) < 0.4 * len(bad)

@@ -30,10 +30,13 @@ def spans_by_plain_patterns(text):
         luhn = sum(sum(map(int, str(int(digit) * (1 + place % 2)))) for place, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def path_score(scores, transitions, tags):
@@ -55,7 +58,8 @@ def test_patterns_equal_their_plain_forms_on_random_text():
 
 
 def test_very_long_runs_take_linear_time():
-    assert pattern_spans("a" * 500_000 + "@ " + "1" * 500_000 + " " + "0" * 9_000 + ".1.1.1") == [("ip", 1_000_003, 1_009_009)]
+    text = "a" * 500_000 + "@ " + "1" * 500_000 + " " + "0" * 9_000 + ".1.1.1"
+    assert pattern_spans(text) == [("ip", 1_000_003, 1_009_009)]
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -63,7 +67,8 @@ def test_viterbi_finds_the_best_of_all_paths():
     scores, transitions = draw.normal(size=(offsets[-1], 3)), draw.normal(size=(3, 3))
     found = viterbi(scores, offsets, transitions)
     for start, end in pairwise(offsets):
-        best = max(product(range(3), repeat=end - start), key=lambda tags: path_score(scores[start:end], transitions, tags))
+        paths = product(range(3), repeat=end - start)
+        best = max(paths, key=lambda tags: path_score(scores[start:end], transitions, tags))
         assert tuple(found[start:end]) == best
 
 
@@ -100,7 +105,8 @@ def test_the_tagger_adds_other_spellings_and_leaves_look_alikes(spark, tagger):
         "192[.]0[.]2[.]44": "ip",
         "4111.1111.1111.1111": "card",
     }
-    harmless = ["2024-03-15", "v2.10.3", "$1,299.00", "999.300.1.1", "4111 1111 1111 1112", "+1 555", "1234567890", "a@b"]
+    harmless = ["2024-03-15", "v2.10.3", "$1,299.00", "1234567890"]
+    harmless += ["999.300.1.1", "4111 1111 1111 1112", "+1 555", "a@b"]
     texts = [f"{prose(n, 30)} {value} {prose(-n, 20)}" for n, value in enumerate([*hidden, *harmless])]
     rows = find_personal_data(frame(spark, enumerate(texts)), tagger).collect()
     assert {texts[row.doc_id][start:end]: kind for row in rows for kind, start, end in row.spans} == hidden
@@ -128,7 +134,8 @@ def test_tables_without_text(spark, tagger):
 
 
 def test_the_job_counts_and_digests_what_the_patterns_find(spark, sample_dir):
-    texts, rows = {row[0]: row[1] for row in input_rows(sample_dir, "documents")}, jobs.personal_data(spark, sample_dir).collect()
+    texts = {row[0]: row[1] for row in input_rows(sample_dir, "documents")}
+    rows = jobs.personal_data(spark, sample_dir).collect()
     assert len(rows) == len(texts) and sum(row.n_tagged for row in rows) <= len(rows) / 200
     for row in rows:
         spans = spans_by_plain_patterns(texts[row.doc_id])

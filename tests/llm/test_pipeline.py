@@ -36,7 +36,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path,
     rows = CLEAN_ROWS + JUNK_ROWS + PLANTED + ODD_ROWS
     mixed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows))
 
-    ids = [{row[0] for row in rows}, *({doc_id for (doc_id,) in tuples(each.select("doc_id"))} for each in stage_results)]
+    ids = [{row[0] for row in each} for each in (rows, *map(tuples, stage_results))]
     dropped = [before - after - set(range(9003, 9011)) for before, after in zip(ids, ids[1:])]
     assert dropped[:4] == [{500, 501, 502, 503, 9001, 9002}, {600, 601}, {602}, set()]
     assert all(each.dtypes == frame(spark, []).dtypes for each in stage_results[:4])

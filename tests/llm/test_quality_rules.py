@@ -34,7 +34,7 @@ def test_distances_run_from_equal_to_disjoint():
 
 def test_measures_equal_a_plain_count(spark, profiles):
     fifth = "a b c d e " * 2 + " ".join(map(str, range(40)))
-    rows = [*ODD_ROWS, *JUNK_ROWS, (1, fifth), (2, fifth[:-3]), (3, "x\n\n \nx\nx \n \nx\r\nx"), (4, "x"), (5, "a " * 6)]
+    rows = [*ODD_ROWS, *JUNK_ROWS, *enumerate([fifth, fifth[:-3], "x\n\n \nx\nx \n \nx\r\nx", "x", "a " * 6])]
     assert bag(check_quality(frame(spark, rows), profiles).select(BASE)) == bag(measured_slowly(*row) for row in rows)
 
 
@@ -52,7 +52,8 @@ def test_profiles_hold_the_common_words(profiles):
 def test_junk_and_the_wrong_language_go_and_prose_stays(spark, profiles):
     mislabelled, unlabelled = (600, prose(1, 400, "bb"), "aa"), (601, prose(2, 400, "cc"), None)
     judged = check_quality(frame(spark, [*CLEAN_ROWS, *JUNK_ROWS, mislabelled, unlabelled]), profiles)
-    assert bag(judged.where("NOT kept").select("doc_id", "base_failed")) == bag((n, False) for n in (500, 501, 502, 503, 600))
+    rejected = judged.where("NOT kept").select("doc_id", "base_failed")
+    assert bag(rejected) == bag((n, False) for n in (500, 501, 502, 503, 600))
 
 
 def test_histograms_of_short_texts_are_not_judged(spark, profiles):

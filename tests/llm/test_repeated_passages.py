@@ -47,7 +47,8 @@ def test_exact_and_near_repeats_go_from_all_but_the_earliest_document(spark, mon
     common, long = words_of(prose("common", 60)), words_of(prose("long passage", 700))
     changed, shifted = [*long[:30], "new", *long[31:70]], [*long[300:330], "new", *long[330:370]]
     reworded = [f"x{n}" if n % 10 == 5 else word for n, word in enumerate(common)]
-    passages = {1: long, 2: long, 3: changed, 4: shifted, 5: long[500:540], 6: reworded} | dict.fromkeys(range(10, 310), common)
+    passages = {1: long, 2: long, 3: changed, 4: shifted, 5: long[500:540], 6: reworded}
+    passages |= dict.fromkeys(range(10, 310), common)
     rows = [(n, f"{prose(n, 100 + n)} a{n} {' '.join(words)} z{n} {prose(-n, 30)}") for n, words in passages.items()]
 
     monkeypatch.setattr(repeated_passages, "SHARD_TEXT_BYTES", 50_000)
@@ -74,7 +75,8 @@ def test_an_earlier_look_alike_does_not_hide_two_copies(spark):
 
 def test_odd_rows_come_back_unchanged_unless_they_repeat_a_smaller_id(spark):
     copies = [(9013, ODD_ROWS[7][1].upper()), (9012, ODD_ROWS[10][1]), (9014, "echo " * 300)]
-    cleaned = remove_repeated_passages(frame(spark, [*ODD_ROWS, *copies, (None, ODD_ROWS[10][1])])).select("doc_id", "text")
+    documents = frame(spark, [*ODD_ROWS, *copies, (None, ODD_ROWS[10][1])])
+    cleaned = remove_repeated_passages(documents).select("doc_id", "text")
     expected = [(row[0], row[1] or "") for row in ODD_ROWS] + [(n, "") for n, _ in copies] + [(None, ODD_ROWS[10][1])]
     assert bag(cleaned) == bag(expected)
 

@@ -70,5 +70,6 @@ def test_the_job_is_accurate_on_the_labels_it_holds_out(spark, sample_dir):
     rows = jobs.toxicity_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
-    clean, toxic = (np.mean([row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == n]) for n in (0, 1))
+    held_out = [row for row in rows if row.held_out]
+    clean, toxic = (np.mean([row.predicted for row in held_out if truth.get(row.doc_id) == n]) for n in (0, 1))
     assert clean < 0.02 and toxic > 0.5
