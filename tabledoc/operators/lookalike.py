@@ -1,13 +1,14 @@
 """Learn a table's distributions and generate look-alike rows from the model alone.
 
 Columns are modelled in groups. The values of a group's leading column are divided into strata, and the model
-holds each stratum's share of the rows and, within it, the quantiles and null share of the group's numbers. That
-keeps skew, nulls and the dependence inside a group without assuming any form of distribution. Its size is fixed by
-the constants below, whatever the size of the table.
+holds each stratum's number of rows and, within it, the quantiles and null share of the group's numbers. That keeps
+skew, nulls and the dependence inside a group without assuming any form of distribution. Every value of a leader
+that is no number is a stratum, so the model is a distributed table like any other.
 
 Numbers are integers or decimals of up to 18 digits, and are modelled as whole units of their last digit.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -20,13 +21,14 @@ from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType
 from tabledoc.functions.columns import as_column, quoted
 from tabledoc.functions.draws import Draws
 from tabledoc.operators.generate import DEFAULT_SEED, series
+from tabledoc.sources.scratch import materialize
 
 NUMBER_STRATA = 16
-MOST_CATEGORIES = 2_000
-QUANTILE_STEPS = 128
-QUANTILE_ACCURACY = 1_000
-# A row draws one of this many equally likely slots, of which each stratum owns its share.
-SLOTS = 32_768
+QUANTILE_STEPS = 256
+QUANTILE_ACCURACY = 10_000
+# Each source row gives its stratum a slot. Slots are counted up in so many shards, and looked up in blocks of so many.
+SLOT_SHARDS = 4_096
+SLOTS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -43,42 +45,39 @@ class ColumnGroup:
 
 
 def learn(rows: DataFrame, groups: Sequence[ColumnGroup]) -> DataFrame:
-    """The model, as a small table with one row per group and stratum.
-
-    Of a leader that is no number, the most frequent values are kept, and the share of all rarer ones is dealt
-    evenly to those, which adds at most 1 in 2,000 to each.
-    """
+    """The model: a row for each group and stratum, which owns the slots from ``first_slot`` up to ``end_slot``."""
     numbers = {name: rows.schema[name] for group in groups for name in group.numbers(rows.schema)}
     in_units = rows.withColumns({name: _to_units(field) for name, field in numbers.items()})
-    leaders = [group.leader for group in groups if group.leader in numbers]
-    cuts = [step / NUMBER_STRATA for step in range(1, NUMBER_STRATA)]
-    row_count, *bounds = in_units.agg(F.count("*"), *(_quantiles(name, cuts) for name in leaders)).first()
-    ranges = {name: _range_number(name, found or []) for name, found in zip(leaders, bounds)}
 
     def strata(group: ColumnGroup) -> DataFrame:
-        stratum = ranges.get(group.leader, as_column(group.leader))
+        stratum = _number_stratum(in_units, group) if group.leader in numbers else as_column(group.leader)
         described = _describe_strata(in_units, stratum, group.numbers(rows.schema))
-        return _with_slots(described, row_count).select(F.lit(group.leader).alias("leader"), "*")
+        return described.select(F.lit(group.leader).alias("leader"), "*")
 
-    return reduce(DataFrame.union, map(strata, groups))
+    return _with_slots(materialize(reduce(DataFrame.union, map(strata, groups))))
 
 
 def generate(
     model: DataFrame, groups: Sequence[ColumnGroup], schema: StructType, size: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """``size`` rows, numbered in ``id``, with the groups' columns in the types that ``schema`` gives them."""
+    """``size`` rows, numbered in ``id``, with the groups' columns in the types that ``schema`` gives them.
+
+    Each row draws a slot and finds its owner by a join on the slot's block. Blocks are equally likely, so the join
+    is even however skewed the strata are.
+    """
     rows, draws, columns = series(model.sparkSession, size), Draws(F.col("id"), seed), {}
+    slot_count = model.agg(F.max("end_slot")).first()[0] or 1
+    blocks = F.expr(f"explode(sequence(first_slot div {SLOTS_PER_BLOCK}, (end_slot - 1) div {SLOTS_PER_BLOCK}))")
     for index, group in enumerate(groups):
-        slot, first_slot, stratum, numbers = (f"_{part}{index}" for part in ("slot", "first", "stratum", "numbers"))
-        strata = model.where(F.col("leader") == group.leader).where("first_slot < end_slot")
-        slots = strata.selectExpr("explode(sequence(first_slot, end_slot - 1))", "first_slot", "stratum")
-        rows = rows.withColumn(slot, draws.below(f"{group.leader}/stratum", SLOTS))
-        rows = rows.join(F.broadcast(slots.toDF(slot, first_slot, stratum)), slot)
-        columns[group.leader] = F.col(stratum).cast(schema[group.leader].dataType)
-        if group.numbers(schema):
-            rows = rows.join(F.broadcast(strata.select("first_slot", "numbers").toDF(first_slot, numbers)), first_slot)
+        owners = model.where(F.col("leader") == group.leader).withColumn("block", blocks)
+        slotted = rows.withColumn("slot", draws.below(f"{group.leader}/stratum", slot_count))
+        owned = slotted.withColumn("block", F.expr(f"slot div {SLOTS_PER_BLOCK}")).join(owners, "block")
+        drawn = {group.leader: F.col("stratum").cast(schema[group.leader].dataType)}
         for position, name in enumerate(group.numbers(schema)):
-            columns[name] = _draw_number(F.col(numbers)[position], schema[name], draws)
+            drawn[name] = _draw_number(F.col("numbers")[position], schema[name], draws)
+        values = F.struct(*(value.alias(name) for name, value in drawn.items())).alias(f"group{index}")
+        rows = owned.where("first_slot <= slot AND slot < end_slot").select(*rows.columns, values)
+        columns |= {name: F.col(f"group{index}")[name] for name in drawn}
     return rows.select("id", *(columns[name].alias(name) for name in schema.names if name in columns))
 
 
@@ -91,7 +90,17 @@ def _to_units(field: StructField) -> Column:
 
 
 def _quantiles(name: str, shares: Sequence[float]) -> Column:
-    return F.percentile_approx(as_column(name), F.expr(f"array({', '.join(map(str, shares))})"), QUANTILE_ACCURACY)
+    listed = ", ".join(f"{share}D" for share in shares)
+    return F.percentile_approx(as_column(name), F.expr(f"array({listed})"), QUANTILE_ACCURACY)
+
+
+def _number_stratum(rows: DataFrame, group: ColumnGroup) -> Column:
+    """Ranges of the leader, cut apart for each pattern of nulls, so that a rarely filled follower gets all of them."""
+    pattern = F.concat_ws(",", *(as_column(name).isNull().cast("string") for name in (group.leader, *group.followers)))
+    cuts = [step / NUMBER_STRATA for step in range(1, NUMBER_STRATA)]
+    found = rows.groupBy(pattern).agg(_quantiles(group.leader, cuts)).collect()
+    ranges = [F.when(pattern == nulls, _range_number(group.leader, bounds or [])) for nulls, bounds in found]
+    return F.concat_ws(":", pattern, *ranges)
 
 
 def _range_number(name: str, bounds: Sequence[int]) -> Column:
@@ -102,14 +111,15 @@ def _range_number(name: str, bounds: Sequence[int]) -> Column:
 
 
 def _describe_strata(rows: DataFrame, stratum: Column, numbers: Sequence[str]) -> DataFrame:
-    middles = [(step + 0.5) / (QUANTILE_STEPS + 1) for step in range(QUANTILE_STEPS + 1)]
+    """Steps run from the exact minimum to the exact maximum, and lie closest in the tails, like cosines."""
+    shares = [(1 - math.cos(math.pi * step / QUANTILE_STEPS)) / 2 for step in range(1, QUANTILE_STEPS)]
 
     def describe(name: str) -> Column:
-        # The sketch works in floating point, so the exact extremes are kept to hold its quantiles in range.
         value = as_column(name)
-        return F.struct(F.count(value) / F.count("*"), F.min(value), F.max(value), _quantiles(name, middles))
+        steps = F.concat(F.array(F.min(value)), _quantiles(name, shares), F.array(F.max(value)))
+        return F.struct(F.count(value) / F.count("*"), steps)
 
-    layout = "array<struct<filled_share: double, lowest: bigint, highest: bigint, steps: array<bigint>>>"
+    layout = "array<struct<filled_share: double, steps: array<bigint>>>"
     return (
         rows.groupBy(stratum.alias("stratum"))
         .agg(F.count("*").alias("size"), F.array(*map(describe, numbers)).cast(layout).alias("numbers"))
@@ -117,26 +127,26 @@ def _describe_strata(rows: DataFrame, stratum: Column, numbers: Sequence[str]) -
     )
 
 
-def _with_slots(strata: DataFrame, row_count: int) -> DataFrame:
-    """The largest strata, each with the slots from ``first_slot`` up to ``end_slot``."""
-    order = [F.desc("size"), F.xxhash64("stratum")]
-    in_order = Window.orderBy(*order)
-    all_kept = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    dealt_to_each = (row_count - F.sum("size").over(all_kept)) / F.count("*").over(all_kept)
-    rows_so_far = F.sum("size").over(in_order) + F.count("*").over(in_order) * dealt_to_each
+def _with_slots(strata: DataFrame) -> DataFrame:
+    """A running total of each group's sizes: within each shard, and then over the few totals of the shards."""
+    sharded = strata.withColumn("shard", F.pmod(F.hash("stratum"), F.lit(SLOT_SHARDS)))
+    shards = sharded.groupBy("leader", "shard").agg(F.sum("size").alias("total"))
+    before = F.sum("total").over(Window.partitionBy("leader").orderBy("shard")) - F.col("total")
+    within = F.sum("size").over(Window.partitionBy("leader", "shard").orderBy("stratum"))
     return (
-        strata.orderBy(*order)
-        .limit(MOST_CATEGORIES)
-        .withColumn("end_slot", F.round(rows_so_far * (SLOTS / max(row_count, 1))).cast("bigint"))
-        .withColumn("first_slot", F.lag("end_slot", 1, 0).over(in_order))
+        sharded.join(shards.select("leader", "shard", before.alias("before")), ["leader", "shard"])
+        .withColumn("end_slot", F.col("before") + within)
+        .selectExpr("leader", "stratum", "end_slot - size AS first_slot", "end_slot", "numbers")
     )
 
 
 def _draw_number(described: Column, field: StructField, draws: Draws) -> Column:
     """A point between two neighbouring quantiles of the row's stratum, or null as often as the stratum has one."""
-    step = draws.below(f"{field.name}/step", QUANTILE_STEPS).cast("int")
-    low, high = (F.get(described["steps"], index).cast("double") for index in (step, step + 1))
+    steps = described["steps"]
+    step = (F.acos(1 - 2 * draws.fraction(f"{field.name}/step")) * (QUANTILE_STEPS / math.pi)).cast("int")
+    low, high = (F.get(steps, index).cast("double") for index in (step, step + 1))
     point = F.rint(low + (high - low) * draws.fraction(f"{field.name}/within")).try_cast("bigint")
-    units = F.least(F.greatest(point, described["lowest"]), described["highest"])
+    # Floating point may overshoot the exact extremes.
+    units = F.least(F.greatest(point, F.get(steps, 0)), F.get(steps, QUANTILE_STEPS))
     value = units * F.lit(Decimal(1).scaleb(-_scale(field))) if _scale(field) else units
     return F.when(draws.fraction(f"{field.name}/filled") < described["filled_share"], value.cast(field.dataType))

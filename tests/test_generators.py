@@ -11,7 +11,7 @@ from tabledoc.jobs import generators
 from tabledoc.operators import generate, lookalike
 from tabledoc.operators.lookalike import ColumnGroup
 from tabledoc.sources.inputs import read_table
-from tests.helpers import bag, tuples
+from tests.helpers import AS_IF_LARGE, bag, plan_of, session_settings, tuples
 from tests.test_functions import GUID
 
 
@@ -103,14 +103,27 @@ def test_fitted_rows_look_like_the_source(spark, data_dir):
 
 
 def test_a_model_keeps_ties_rare_values_and_a_falling_relation(spark):
-    real = spark.range(60_000).selectExpr(
+    real = spark.range(150_000).selectExpr(
         "if(id % 3 = 0, 'hot', string(id)) AS code", "int(if(id % 3 = 1, 500, id % 1000)) AS x", "-x * x AS y"
     )
     groups = [ColumnGroup("code"), ColumnGroup("x", ("y",))]
     model = lookalike.learn(real, groups)
-    assert model.count() < 2_100
-    made = lookalike.generate(model, groups, real.schema, 60_000)
-    assert_looks_alike(frame(real), frame(made), ["code"], ["x", "y"], [["x", "y"]])
+    codes = model.where("leader = 'code'").selectExpr("stratum", "end_slot - first_slot")
+    assert bag(codes) == bag(real.groupBy("code").count())
+    with session_settings(spark, AS_IF_LARGE):
+        made = lookalike.generate(model, groups, real.schema, 150_000)
+        assert "Broadcast" not in plan_of(made)
+        made = frame(made)
+    assert len(made) == 150_000 and made.code.nunique() > 60_000
+    assert_looks_alike(frame(real), made, ["code"], ["x", "y"], [["x", "y"]])
+
+
+def test_a_model_keeps_long_tails_and_the_relation_of_a_rarely_filled_column(spark):
+    real = spark.range(100_000).selectExpr("id AS x", "if(id >= 95000, id, NULL) AS y", "1e12BD div (id + 1) AS z")
+    groups = [ColumnGroup("x", ("y",)), ColumnGroup("z")]
+    made = frame(lookalike.generate(lookalike.learn(real, groups), groups, real.schema, 100_000))
+    assert_looks_alike(frame(real), made, [], ["x", "y", "z"], [["x", "y"]])
+    assert 60 < (made.z > 1e10).sum() < 140
 
 
 def test_the_saved_model_and_the_seed_decide_the_rows(spark, sample_dir, database):
