@@ -10,7 +10,7 @@ A path is ``$`` followed by steps: ``.key``, ``."any key"`` or ``[index]``. Keys
 import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 from json.encoder import encode_basestring
 
@@ -28,6 +28,7 @@ MISSING = ...
 PATH_COUNTS_SCHEMA = "json_path string, value_type string, occurrences bigint, row_count bigint"
 
 _STEP = r'\.([^."\[\]]+)|\."([^"]*)"|\[(\d+)\]'
+_PUNCTUATION = re.compile(r"[ \t\r\n]*([][{},:])[ \t\r\n]*")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -128,13 +129,47 @@ def _parse(texts: Iterable[str | None]) -> Iterator:
     for text in texts:
         text = (text or "").strip(" \t\r\n")
         try:
-            value, end = decode(text)
-        except (ValueError, RecursionError):
+            try:
+                value, end = decode(text)
+            except RecursionError:
+                value, end = _decode_deep(text, decode)
+        except ValueError:
             yield MISSING
         else:
             yield value if end == len(text) else MISSING
 
 
+def _decode_deep(text: str, decode: Callable) -> tuple:
+    """Like ``decode`` for a document that nests deeper than Python recurses; only its scalars are left to that."""
+    place, unfinished = 0, []
+
+    def take(mark: str) -> bool:
+        nonlocal place
+        found = _PUNCTUATION.match(text, place)
+        taken = bool(found) and found[1] == mark
+        place = found.end() if taken else place
+        return taken
+
+    while True:
+        if closer := "]" if take("[") else "}" if take("{") else None:
+            unfinished.append((closer, []))
+        else:
+            value, place = decode(text, place)
+            unfinished[-1][1].append(value)
+        # An object's items are its keys and values in turn.
+        while take(unfinished[-1][0]):
+            closer, items = unfinished.pop()
+            if closer == "}" and not all(type(key) is str for key in items[::2]):
+                raise ValueError("a key is no string")
+            value = items if closer == "]" else tuple(zip(items[::2], items[1::2], strict=True))
+            if not unfinished:
+                return value, place
+            unfinished[-1][1].append(value)
+        closer, items = unfinished[-1]
+        if items and not take(":" if closer == "}" and len(items) % 2 else ","):
+            raise ValueError("a separator is missing")
+
+
 def _descend(values: list, steps: Sequence[str | int]) -> list[list]:
     objects = [dict(v[::-1]) if type(v) is tuple else {} for v in values]
     return [

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabledoc.functions.text import fill_template
 from tabledoc.operators.hierarchy import find_roots
-from tabledoc.operators.joins import lookup_join, nest_children
+from tabledoc.operators.joins import lookup_join, nest_children, page_children
 from tabledoc.operators.products import pair_all, prefixed, preview_product
 from tabledoc.operators.sizing import spread
 from tabledoc.sources.inputs import leading_files, literal_rows, read_table, read_tables
@@ -103,6 +103,26 @@ GROUP BY object_id, object_name
 """
 
 
+def join_nest_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Give each object its columns in order as pages of a bounded size, so that it may have any number of them."""
+    objects = read_table(spark, data_dir, "catalog_objects").select("object_id", "object_name")
+    columns = read_table(spark, data_dir, "catalog_columns")
+    listed = columns.select("object_id", "column_no", "column_name", "type_name")
+    return page_children(objects, listed, ["object_id"], "column_list", page_size)
+
+
+JOIN_NEST_PAGES_SQL = """
+SELECT object_id, object_name, page_no,
+       coalesce(list(struct_pack(column_no, column_name, type_name) ORDER BY column_no)
+                FILTER (column_no IS NOT NULL), []) AS column_list
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY object_id ORDER BY column_no) + 99) // 100 AS page_no
+    FROM catalog_objects LEFT JOIN catalog_columns USING (object_id)
+)
+GROUP BY object_id, object_name, page_no
+"""
+
+
 def join_cross(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Store every pairing of an object with a schema, with prefixes that keep the column names apart."""
     objects = read_table(spark, data_dir, "catalog_objects").select("object_id", "object_name", "schema_id")

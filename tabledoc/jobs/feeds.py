@@ -1,5 +1,8 @@
 """Checking and loading the feed of unchecked employee rows."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +13,13 @@ from tabledoc.operators.joins import lookup_join
 from tabledoc.operators.ranking import first_per_group
 from tabledoc.session import run_together
 from tabledoc.sources.inputs import SCHEMAS, read_files, read_table, table_path
+from tabledoc.sources.scratch import materialize
 from tabledoc.tables import constraints, loads
 from tabledoc.tables.constraints import REASON, Rule
 from tabledoc.tables.spec import ColumnSpec, TableSpec
 from tabledoc.tables.staging import temporary_table
 from tabledoc.tables.stored import Batch, Database, StoredTable
+from tabledoc.tables.upserts import UpsertTable
 
 FEED_ID, CHANGED_AT = ColumnSpec("feed_id", "bigint"), ColumnSpec("changed_at", "timestamp_ntz")
 
@@ -106,11 +111,19 @@ def employee_feed_load(
 
     The delivered files are those of ``employee_feed``, or the Parquet, CSV or JSON files in ``feed_dir``. A row
     counts as rejected if the table doesn't name its ``feed_id``, so a rerun after a stop finds the same rows.
+    Lines of text that aren't rows at all go to a quarantine of their own.
     """
     database = Database(spark, database_dir)
     table = database.table_from("inserted_employees", INSERTED_EMPLOYEES, read_table(spark, data_dir, "employees"))
     feed_dir = feed_dir or table_path(data_dir, "employee_feed")
-    screened = screen_feed(read_files(spark, feed_dir, SCHEMAS["employee_feed"], feed_format))
+    feed = read_files(spark, feed_dir, SCHEMAS["employee_feed"], feed_format, malformed="line")
+    if "line" in feed.columns:
+        # Stored once, because whether Spark finds a line malformed depends on the columns that a query reads.
+        parsed = materialize(feed)
+        lines = parsed.where("line IS NOT NULL").selectExpr("line", f"'malformed line' AS {REASON}").distinct()
+        loads.quarantine(database, "inserted_employees_malformed", lines, row_id="line")
+        feed = parsed.where("line IS NULL").drop("line")
+    screened = screen_feed(feed)
 
     firsts = first_per_group(loads.accepted(screened), ["employee_id"], ["feed_id"])
     table.append(firsts.join(table.read(), "employee_id", "left_anti"), check=False)
@@ -131,22 +144,25 @@ WHERE is_valid QUALIFY feed_id = min(feed_id) OVER (PARTITION BY employee_id)
 """
 
 
-def current_employees(database: Database, employees: DataFrame) -> StoredTable:
-    """The table that changes are merged into, which starts as a copy of ``employees``."""
-    return database.table_from("current_employees", CURRENT_EMPLOYEES, employees)
+def current_employees(database: Database, employees: DataFrame) -> UpsertTable:
+    """The table that changes are merged into, which starts as a copy of ``employees``.
 
+    It keeps each winner's time and ``feed_id``, so a late or repeated change never undoes a newer one.
+    """
+    database.table_from("current_employees", CURRENT_EMPLOYEES, employees)
+    return UpsertTable(database, "current_employees", [F.desc("changed_at"), F.desc("feed_id")])
 
-def merge_feed(database: Database, table: StoredTable, feed: DataFrame, batch: Batch | None = None) -> None:
-    """Merge valid feed rows so that each employee's latest change wins, and quarantine the invalid ones.
 
-    The table keeps each winner's time and ``feed_id``, so a late or repeated change never undoes a newer one.
-    """
-    screened, newest_first = screen_feed(feed), [F.desc("changed_at"), F.desc("feed_id")]
+def merge_feed(
+    database: Database, merge: Callable[[DataFrame], None], feed: DataFrame, batch: Batch | None = None
+) -> None:
+    """Pass the valid feed rows to ``merge``, and quarantine the invalid ones."""
+    screened = screen_feed(feed)
     invalid = loads.rejected(screened).drop("salary").distinct()
     run_together(
         database.spark,
         lambda: loads.quarantine(database, "current_employees_rejected", invalid, row_id="feed_id", batch=batch),
-        lambda: loads.merge_latest(table, loads.accepted(screened), newest_first, batch=batch),
+        lambda: merge(loads.accepted(screened)),
     )
 
 
@@ -154,7 +170,8 @@ def employee_feed_upsert(spark: SparkSession, data_dir: str, database_dir: str |
     """Merge a feed of late and repeated changes into the employee table; the latest valid change wins."""
     database = Database(spark, database_dir)
     table = current_employees(database, read_table(spark, data_dir, "employees"))
-    merge_feed(database, table, read_table(spark, data_dir, "employee_feed"))
+    merge = partial(loads.merge_latest, table.folded, newest_first=table.newest_first)
+    merge_feed(database, merge, read_table(spark, data_dir, "employee_feed"))
     return table.read()
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabledoc.functions.json_fields import fragment, kind, members, scalar, size
+from tabledoc.functions.json_fields import elements, fragment, kind, members, scalar, size
 from tabledoc.functions.numeric import decimal_average, parse_decimal
 from tabledoc.functions.text import fill_template
 from tabledoc.functions.xml_text import PORTABLE_NAME, Markup, escape, xml_text
 from tabledoc.jobs import sql_parts
 from tabledoc.jobs.sql_parts import json_at, json_scalar
-from tabledoc.operators.documents import json_paths, shred_json
+from tabledoc.operators.documents import json_paths, shred_json, unnest
 from tabledoc.operators.sizing import spread
 from tabledoc.sources.inputs import read_table
 from tabledoc.tables.staging import temporary_table
@@ -166,6 +166,24 @@ FROM rendered
 """
 
 
+def json_name_value_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpivot specifications with unknown names into name, type and value rows, with a row per element of a list.
+
+    Specifications that are themselves given as a list have no names. Objects and inner lists are kept as JSON text.
+    """
+    value = {"value_type": kind("$"), "spec_value": scalar("$"), "value_json": fragment("$")}
+    spec = {**value, "items": elements("$", value)}
+    shape = {"named": members("$.specs", spec), "listed": elements("$.specs", spec)}
+    unnamed = F.expr(f"transform(listed, s -> struct(string(NULL) AS key, {', '.join(f's.{name}' for name in spec)}))")
+    products = shred_json(_products(spark, data_dir), "json_data", shape)
+    either = F.concat("named", unnamed).alias("specs")
+    specs = unnest(products.select("product_id", "product_name", either), "specs", "spec_pos")
+    opened = specs.select("*", F.posexplode_outer("items").alias("element_pos", "item"))
+    return opened.withColumn("item", F.coalesce("item", F.struct(*value))).selectExpr(
+        "product_id", "product_name", "spec_pos", "key AS spec_name", "element_pos", "item.*"
+    )
+
+
 def json_path_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the schema of the product and account documents: every path, its value types and their frequency."""
 

@@ -41,16 +41,12 @@ ROLE_ENTRIES = f"""(
 
 
 def json_open_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every element of each export's array of users with its kind, to see what else the arrays hold."""
-    return _user_entries(spark, data_dir, {"value_kind": kind("$"), "user_id": scalar("$.id")})
+    """List every element of each export's array of users with its kind and value, whatever the arrays hold.
 
-
-JSON_OPEN_ARRAY_SQL = f"""
-SELECT document_id, user_pos,
-       CASE WHEN json_type(entry) != 'VARCHAR' THEN lower(json_type(entry))
-            WHEN {json_string("entry")} IS NULL THEN 'number' ELSE 'string' END AS value_kind, user_id
-FROM {USER_ENTRIES}
-"""
+    The value is a scalar's text, or an object's or array's JSON.
+    """
+    shape = {"value_kind": kind("$"), "user_id": scalar("$.id"), "value": scalar("$"), "json": fragment("$")}
+    return _user_entries(spark, data_dir, shape).withColumn("value", F.coalesce("value", "json")).drop("json")
 
 
 def json_open_nested(spark: SparkSession, data_dir: str) -> DataFrame:

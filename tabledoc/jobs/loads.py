@@ -15,6 +15,7 @@ from tabledoc.jobs.declarations import EMPLOYEES, TIMED_ROWS
 from tabledoc.jobs.generators import GENERATED_EMPLOYEE
 from tabledoc.operators import generate
 from tabledoc.operators.documents import shred_json
+from tabledoc.operators.long_texts import in_text_order
 from tabledoc.operators.sizing import spread
 from tabledoc.sources.inputs import read_table
 from tabledoc.tables import loads
@@ -161,9 +162,10 @@ def seed_long_texts(database: Database, entries: DataFrame) -> StoredTable:
     """Load text entries into the table of long texts unless it has rows, setting aside those that don't fit."""
     table = database.table("long_texts", LONG_TEXTS)
     if table.is_empty():
-        screened, order = screen_texts(entries), ["entry_id", "entry_label", "long_text"]
+        screened = screen_texts(entries)
         database.save("long_texts_rejected", loads.rejected(screened))
-        loads.append_with_identity(table, loads.accepted(screened), order, check=False)
+        ordered = in_text_order(loads.accepted(screened), ["entry_id", "entry_label"], "long_text")
+        loads.append_with_identity(table, ordered, check=False)
     return table
 
 

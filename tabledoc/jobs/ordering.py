@@ -8,7 +8,7 @@ from tabledoc.jobs import sql_parts
 from tabledoc.jobs.selections import flagged_high_counts
 from tabledoc.operators.collation import spelling_matches
 from tabledoc.operators.gaps import key_gaps
-from tabledoc.operators.numbering import in_total_order, number_rows, read_numbered
+from tabledoc.operators.numbering import in_total_order, number_rows, pad_file_numbers, read_numbered
 from tabledoc.operators.ranking import top_rows, top_rows_per_group
 from tabledoc.sources.inputs import read_table
 from tabledoc.tables.stored import Database
@@ -47,6 +47,7 @@ def order_by_export(spark: SparkSession, data_dir: str, database_dir: str | None
     records = read_table(spark, data_dir, "wide_records")
     with new_export(spark, Database(spark, database_dir).path_of("sorted_records")) as folder:
         in_total_order(records, ["column2", F.desc("column3"), "row_id"]).write.parquet(folder)
+        pad_file_numbers(spark, folder)
     written = read_numbered(spark, folder, records.schema, "sort_pos")
     return written.select("row_id", "sort_pos", "column2", "column3")
 

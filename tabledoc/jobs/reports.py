@@ -38,7 +38,7 @@ def wide_dataset_report(spark: SparkSession, data_dir: str, database_dir: str |
     with temporary_table(read_table(spark, data_dir, "wide_records")) as staged:
         records = staged.rows
         statistics = records.groupBy("column5").agg(*record_statistics())
-        sized = statistics.withColumn("total_rows", records.groupBy().count().scalar())
+        sized = statistics.withColumn("total_rows", F.expr("sum(record_count) OVER ()"))
         outputs = {
             "record_statistics": sized.withColumn("total_cells", F.col("total_rows") * (len(records.columns) - 1)),
             "first_records": records.orderBy("row_id").limit(100),
@@ -63,7 +63,7 @@ def stage_temp_table(spark: SparkSession, data_dir: str, database_dir: str | Non
     measured = read_table(spark, data_dir, "text_entries").select(
         text_kind("text_content").alias("text_kind"),
         F.octet_length("text_content").alias("utf8_bytes"),
-        F.array_size(split_lines("text_content")).alias("line_count"),
+        F.when(F.col("text_content") == "", 0).otherwise(F.array_size(split_lines("text_content"))).alias("line_count"),
     )
     reports = {
         "text_kinds": "SELECT text_kind, count(*) AS text_count, max(utf8_bytes) AS most_bytes FROM {} GROUP BY 1",

@@ -1,15 +1,19 @@
 """Comparing database schemas, and changing stored tables without losing data."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabledoc.jobs import sql_parts
-from tabledoc.jobs.catalog import with_owner_names
+from tabledoc.jobs.catalog import with_owner_names, with_schema_names
 from tabledoc.jobs.declarations import WIDE_RECORDS
-from tabledoc.plans import comparison, deployment
+from tabledoc.operators.joins import lookup_join
+from tabledoc.plans import comparison, deployment, keys
 from tabledoc.plans.comparison import ATTRIBUTES, COMPARE_EVERYTHING, DEFINITION, CompareOptions
 from tabledoc.plans.data_loss import loss_rules
 from tabledoc.plans.deployment import DeploySettings
+from tabledoc.plans.keys import COMPARE_ALL_SETTINGS, KeyOptions
 from tabledoc.plans.migration import SchemaChange, migrate, record_outcomes
 from tabledoc.sources import files
 from tabledoc.sources.inputs import read_table, read_tables
@@ -61,7 +65,7 @@ def schema_diff(
 
 
 _UNEQUAL = ", ".join(f"CASE WHEN s.{name} IS DISTINCT FROM t.{name} THEN '{name}' END" for name in ATTRIBUTES)
-PAIRED_COLUMNS = f"""
+FIRST_DEFINITIONS = """
 WITH definitions AS (
     SELECT 'source' AS side, * RENAME (source_object_id AS object_id) FROM source_columns
     UNION ALL BY NAME
@@ -75,7 +79,9 @@ WITH definitions AS (
     QUALIFY row_number() OVER (
         PARTITION BY side, lower(d.schema_name), lower(d.table_name), lower(d.column_name) ORDER BY object_id, column_no
     ) = 1
-)
+)"""
+PAIRED_COLUMNS = f"""
+{FIRST_DEFINITIONS}
 SELECT schema_name, table_name, column_name, s.type_name AS source_type, t.type_name AS target_type,
        CASE WHEN s.side IS NOT NULL AND t.side IS NOT NULL THEN nullif(concat_ws(',', {_UNEQUAL}), '') END
            AS differences,
@@ -116,22 +122,69 @@ GROUP BY schema_name, table_name HAVING count(change_kind) > 0
 """
 
 
+def schema_key_diff(
+    spark: SparkSession,
+    data_dir: str,
+    database_dir: str | None = None,
+    options: KeyOptions = COMPARE_ALL_SETTINGS,
+    source_database: str | None = None,
+    target_database: str | None = None,
+) -> DataFrame:
+    """Store the primary keys and identities that the source database adds, drops or changes.
+
+    Either side may be the folder of a stored database, whose declarations are then compared in place of the tables.
+    """
+
+    def side(folder: str | None, listed: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        if folder and not files.exists(spark, str(folder)):
+            raise FileNotFoundError(f"there is no database at {folder}")
+        return keys.declared_keys(Database(spark, folder)) if folder else listed(spark, data_dir)
+
+    source, target = side(source_database, _keyed_source), side(target_database, _keyed_target)
+    return Database(spark, database_dir).save("key_differences", keys.key_differences(source, target, options))
+
+
+SCHEMA_KEY_DIFF_SQL = f"""
+{FIRST_DEFINITIONS}, declared AS (
+    SELECT * FROM firsts
+    JOIN (SELECT 'target' AS side, * FROM catalog_keys UNION ALL SELECT 'source', * FROM source_keys)
+    USING (side, object_id, column_no)
+), items AS (
+    SELECT side, schema_name, table_name, 'primary_key' AS item_kind, '' AS column_name,
+           list(d.column_name ORDER BY key_no, d.column_name) AS members, NULL AS seed, NULL AS step
+    FROM declared d WHERE key_no IS NOT NULL GROUP BY side, schema_name, table_name
+    UNION ALL
+    SELECT side, schema_name, table_name, 'identity', column_name, NULL, identity_seed, identity_step
+    FROM declared WHERE coalesce(identity_seed, identity_step) IS NOT NULL
+)
+SELECT schema_name, table_name, item_kind, column_name,
+       CASE WHEN t.side IS NULL THEN 'added' WHEN s.side IS NULL THEN 'dropped' ELSE 'changed' END AS change_kind,
+       s.members AS source_key, t.members AS target_key, s.seed AS source_seed, s.step AS source_step,
+       t.seed AS target_seed, t.step AS target_step
+FROM (SELECT * FROM items WHERE side = 'source') s
+FULL JOIN (SELECT * FROM items WHERE side = 'target') t USING (schema_name, table_name, item_kind, column_name)
+WHERE s.members IS DISTINCT FROM t.members OR s.seed IS DISTINCT FROM t.seed OR s.step IS DISTINCT FROM t.step
+"""
+
+
 def schema_deploy_all(
     spark: SparkSession, data_dir: str, database_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
     """Deploy the source schema onto the target database by a saved settings file, resuming after a stop.
 
-    The target's catalog starts as a copy of the catalog tables. Without a ``settings_file`` the database's own
-    ``deploy_settings.json`` is used, and saved with the defaults if absent. Returns each planned table's outcome.
+    The target starts as a copy of the catalog tables and of ``target_rows``. Without a ``settings_file`` the
+    database's own ``deploy_settings.json`` is used, and saved with the defaults if absent. Returns each planned
+    table's outcome; one whose rows have drifted or would lose data is blocked.
     """
     database = Database(spark, database_dir)
     if settings_file is None:
         settings_file = f"{database.path}/deploy_settings.json"
         if not files.exists(spark, settings_file):
             DeploySettings().save(spark, settings_file)
-    settings, catalog = DeploySettings.load(spark, settings_file), _target(spark, data_dir)
+    settings, catalog = DeploySettings.load(spark, settings_file), _keyed_target(spark, data_dir)
     database.table_from(deployment.CATALOG, TableSpec.like(catalog), catalog)
-    return deployment.deploy(_source(spark, data_dir), database, settings)
+    database.table_from(deployment.ROWS, deployment.ROWS_SPEC, _target_rows(spark, data_dir))
+    return deployment.deploy(_keyed_source(spark, data_dir), database, settings)
 
 
 def data_loss_check(spark: SparkSession, data_dir: str, proposed: TableSpec = NARROWER_RECORDS) -> DataFrame:
@@ -215,3 +268,20 @@ def _target(spark: SparkSession, data_dir: str) -> DataFrame:
     columns, objects, schemas = read_tables(spark, data_dir, "catalog_columns", "catalog_objects", "catalog_schemas")
     owned = with_owner_names(columns, objects.where("object_type = 'U'"), schemas)
     return owned.withColumnRenamed("object_name", "table_name").select(*DEFINITION)
+
+
+def _keyed_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    declared = read_table(spark, data_dir, "source_keys").withColumnRenamed("source_object_id", "object_id")
+    return keys.with_keys(_source(spark, data_dir), declared)
+
+
+def _keyed_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keys.with_keys(_target(spark, data_dir), read_table(spark, data_dir, "catalog_keys"))
+
+
+def _target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target's rows under the lower-cased names of their tables, which are empty for an unlisted one."""
+    rows, objects, schemas = read_tables(spark, data_dir, "target_rows", "catalog_objects", "catalog_schemas")
+    tables = with_schema_names(objects.where("object_type = 'U'"), schemas)
+    names = comparison.lower_names(tables.selectExpr("object_id", "schema_name", "object_name AS table_name"))
+    return lookup_join(rows, names, ["object_id"], spread_by="row_id", how="left").fillna("")

@@ -17,7 +17,7 @@ from tabledoc.operators.documents import shred_xml
 from tabledoc.operators.sizing import spread
 from tabledoc.session import run_together
 from tabledoc.sources.inputs import SCHEMAS, read_table, table_path
-from tabledoc.streaming.arrivals import CATCH_UP, Pace, keep_summary, read_arrivals, run_stream
+from tabledoc.streaming.arrivals import CATCH_UP, Pace, keep_summary, read_arrivals, run_stream, summary_session
 from tabledoc.streaming.totals import add_unseen
 from tabledoc.tables import loads
 from tabledoc.tables.constraints import REASON
@@ -94,10 +94,16 @@ def stream_xml_ingest(
 def stream_feed_upsert(
     spark: SparkSession, data_dir: str, database_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the employee table current from a stream of changes; a late or repeated one never undoes a newer one."""
+    """Keep the employee table current from a stream of changes; a late or repeated one never undoes a newer one.
+
+    A batch writes only its own winners. They are folded into the table's files now and then; see ``UpsertTable``.
+    """
     database = Database(spark, database_dir)
     table = feeds.current_employees(database, read_table(spark, data_dir, "employees"))
-    merge = partial(feeds.merge_feed, database, table)
+
+    def merge(changes: DataFrame, batch: Batch) -> None:
+        feeds.merge_feed(database, partial(table.upsert, batch=batch), changes, batch)
+
     run_stream(_arrivals(spark, data_dir, "employee_feed", pace), database, "employee_changes", merge, pace)
     return table.read()
 
@@ -131,7 +137,7 @@ def stream_daily_stats(
 
     There is no watermark, so no row is too late. The state is one small row per day and flag, not per record.
     """
-    records = _arrivals(spark, data_dir, "wide_records", pace)
+    records = _arrivals(summary_session(spark), data_dir, "wide_records", pace)
     daily = records.groupBy(F.expr("CAST(column4 AS date) AS record_day"), "column5").agg(*record_statistics())
     return keep_summary(daily, Database(spark, database_dir), "daily_statistics", pace).read()
 

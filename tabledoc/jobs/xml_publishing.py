@@ -14,7 +14,7 @@ from tabledoc.jobs import sql_parts
 from tabledoc.jobs.declarations import EMPLOYEES
 from tabledoc.jobs.salaries import LEVEL_CASE, salary_level
 from tabledoc.jobs.sql_parts import xml_attribute, xml_content
-from tabledoc.operators.xml_publish import Pieces, document_pieces, top_members_xml, xml_pages
+from tabledoc.operators.xml_publish import Pieces, document_pieces, rooted_pieces, top_members_xml, xml_pages
 from tabledoc.session import run_together
 from tabledoc.sources.inputs import read_table
 from tabledoc.sources.scratch import materialize
@@ -70,11 +70,16 @@ def directory_element(employees: DataFrame) -> Column:
     return xml_text(employees, layout, "Employee")
 
 
-def department_elements(employees: DataFrame) -> DataFrame:
-    """Each department and its ``xml_text``: head count, average salary and best-paid employees."""
-    totals = employees.groupBy("department").agg(
+def department_totals(employees: DataFrame) -> DataFrame:
+    """Each department's ``head_count`` and ``average`` salary."""
+    return employees.groupBy("department").agg(
         F.count("*").alias("head_count"), decimal_average("salary", 2).alias("average")
     )
+
+
+def department_elements(employees: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Each department and its ``xml_text``: head count, average salary and best-paid employees."""
+    totals = totals or department_totals(employees)
     member = xml_text(employees, {"@Name": "full_name", "@Email": "email", "@Salary": "salary"}, "Employee")
     best = top_members_xml(employees, ["department"], [F.desc("salary"), "employee_id"], TOP_EMPLOYEES, member, "best")
     departments = totals.join(best, "department")
@@ -87,7 +92,7 @@ def department_elements(employees: DataFrame) -> DataFrame:
     return departments.select("department", xml_text(departments, layout, "Department").alias("xml_text"))
 
 
-def report_pieces(employees: DataFrame, generated: datetime) -> Pieces:
+def report_pieces(employees: DataFrame, totals: DataFrame, generated: datetime) -> Pieces:
     """The dated report of all departments and their employees."""
     heading = {"Report/@Title": F.lit(REPORT_TITLE), "Report/@GeneratedDate": clock_time(generated)}
     layout = {
@@ -99,11 +104,12 @@ def report_pieces(employees: DataFrame, generated: datetime) -> Pieces:
     }
     return document_pieces(
         employees,
+        totals,
         head=F.concat(F.lit("<EnterpriseReport>"), xml_text(employees, heading)),
         tail=F.lit("</EnterpriseReport>"),
         group_by="department",
         group_tag="Department",
-        group_attributes={"@Name": "department", "@Count": "member_count"},
+        group_attributes={"@Name": "department", "@Count": "head_count"},
         member=xml_text(employees, layout, "Employee"),
         member_order="employee_id",
     )
@@ -111,8 +117,7 @@ def report_pieces(employees: DataFrame, generated: datetime) -> Pieces:
 
 def engineering_pages(employees: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The members of Engineering in id order, as pages of joined fragments."""
-    engineers = employees.where("department = 'Engineering'")
-    pages = xml_pages(engineers, ["employee_id"], xml_text(engineers, _FIELDS, "EngineeringEmployee"), page_size)
+    pages = xml_pages(_engineers(employees), ["employee_id"], _engineer_element(employees), page_size)
     return pages.withColumnRenamed("row_count", "employee_count")
 
 
@@ -222,12 +227,11 @@ def xml_publish_report(
 ) -> DataFrame:
     """Publish one dated report of all departments and their employees with salary levels, of any size.
 
-    Returns its numbered pieces, and writes files that form the document when joined in name order.
+    Returns its numbered pieces, and writes files that are exactly those pieces when joined in name order.
     """
-    pieces = report_pieces(read_table(spark, data_dir, "employees"), generated)
+    employees = read_table(spark, data_dir, "employees")
     with new_export(spark, Database(spark, database_dir).path_of("enterprise_report")) as folder:
-        numbered, _ = run_together(spark, pieces.numbered, partial(pieces.write, folder))
-    return numbered
+        return report_pieces(employees, department_totals(employees), generated).publish(folder)
 
 
 XML_PUBLISH_REPORT_SQL = f"""
@@ -250,6 +254,42 @@ SELECT row_number() OVER (ORDER BY section, department, part, employee_id) AS pi
 """
 
 
+def xml_publish_documents(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Publish the employee list, the department summary and the directory as one rooted document each, of any size.
+
+    Each has a folder of files that form it when joined in name order. Returns the numbered pieces of all three.
+    """
+    employees = read_table(spark, data_dir, "employees")
+    contents = {
+        "Employees": (employees, plain_element(employees), "employee_id"),
+        "CompanyData": (department_elements(employees), F.col("xml_text"), "department"),
+        "EmployeeDirectory": (employees, directory_element(employees), "employee_id"),
+    }
+
+    def publish(root: str, folder: str) -> DataFrame:
+        rows, element, key = contents[root]
+        pieces = rooted_pieces(rows, element, root, [key]).publish(f"{folder}/{root}")
+        return pieces.select(F.lit(root).alias("root_name"), "*")
+
+    with new_export(spark, Database(spark, database_dir).path_of("rooted_documents")) as folder:
+        return reduce(DataFrame.union, run_together(spark, *(partial(publish, root, folder) for root in contents)))
+
+
+XML_PUBLISH_DOCUMENTS_SQL = f"""
+WITH roots(root_name) AS (VALUES ('Employees'), ('CompanyData'), ('EmployeeDirectory')),
+pieces(root_name, section, department, employee_id, xml_text) AS (
+    SELECT root_name, 0, '', 0, '<' || root_name || '>' FROM roots
+    UNION ALL SELECT 'Employees', 1, '', employee_id, xml_text FROM ({XML_PUBLISH_UNWRAPPED_SQL})
+    UNION ALL SELECT 'CompanyData', 1, department, 0, xml_text FROM ({XML_PUBLISH_NESTED_SQL})
+    UNION ALL SELECT 'EmployeeDirectory', 1, '', employee_id, xml_text FROM ({XML_PUBLISH_PATH_SQL})
+    UNION ALL SELECT root_name, 2, '', 0, '</' || root_name || '>' FROM roots
+)
+SELECT root_name, row_number() OVER (PARTITION BY root_name ORDER BY section, department, employee_id) AS piece_no,
+       xml_text
+FROM pieces
+"""
+
+
 def xml_publish_scalar(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Join the fragments of Engineering's employees into single text values, a page at a time."""
     return engineering_pages(read_table(spark, data_dir, "employees"), page_size)
@@ -273,31 +313,40 @@ def employee_xml_export(
 ) -> DataFrame:
     """Export one state of the stored employee table in six XML shapes, which replace earlier exports together.
 
-    Returns, for each export, the employee elements and the total of their salaries found in its files. If any
-    export lacks an employee, the job fails and the earlier exports stay current.
+    An export is its files joined in name order. Returns, for each, the employee elements and the total of their
+    salaries found in its files. If any export lacks an employee, the job fails and the earlier exports stay current.
     """
     database = Database(spark, database_dir)
     employees = database.table_from("employees", EMPLOYEES, read_table(spark, data_dir, "employees")).read()
-    writers = {
-        "auto": lambda path: write_xml(employees, attribute_element(employees), path),
-        "unwrapped": lambda path: write_xml(employees, plain_element(employees), path, root="Employees"),
-        "nested": lambda path: write_xml(department_elements(employees), "xml_text", path, root="CompanyData"),
-        "report": lambda path: report_pieces(employees, generated).write(path),
-        "path": lambda path: write_xml(employees, directory_element(employees), path, root="EmployeeDirectory"),
-        "scalar": lambda path: write_xml(engineering_pages(employees).orderBy("page_no"), "xml_data", path),
+    departments = materialize(department_totals(employees))
+    exports = {
+        "auto": Pieces(employees, attribute_element(employees)),
+        "unwrapped": rooted_pieces(employees, plain_element(employees), "Employees"),
+        "nested": rooted_pieces(department_elements(employees, departments), F.col("xml_text"), "CompanyData"),
+        "report": report_pieces(employees, departments, generated),
+        "path": rooted_pieces(employees, directory_element(employees), "EmployeeDirectory"),
+        "scalar": Pieces(_engineers(employees), _engineer_element(employees), ["employee_id"]),
     }
     with new_export(spark, database.path_of("employee_exports")) as folder:
-        run_together(spark, *(partial(write, f"{folder}/{name}") for name, write in writers.items()))
-        measured = reduce(DataFrame.union, (_export_totals(spark, name, f"{folder}/{name}") for name in writers))
-        totals, expected = run_together(spark, partial(materialize, measured), partial(_expected_elements, employees))
+        run_together(spark, *(partial(pieces.write_lines, f"{folder}/{name}") for name, pieces in exports.items()))
+        measured = reduce(DataFrame.union, (_export_totals(spark, name, f"{folder}/{name}") for name in exports))
+        totals, expected = run_together(spark, partial(materialize, measured), partial(_expected_elements, departments))
         if (found := dict(totals.select("export_name", "employee_elements").collect())) != expected:
             raise RuntimeError(f"incomplete exports: found {found} employee elements, expected {expected}")
     return totals
 
 
-def _expected_elements(employees: DataFrame) -> dict[str, int]:
+def _engineers(employees: DataFrame) -> DataFrame:
+    return employees.where("department = 'Engineering'")
+
+
+def _engineer_element(employees: DataFrame) -> Column:
+    return xml_text(employees, _FIELDS, "EngineeringEmployee")
+
+
+def _expected_elements(departments: DataFrame) -> dict[str, int]:
     """How many employees each export must hold."""
-    departments = employees.groupBy("department").count()
+    departments = departments.withColumnRenamed("head_count", "count")
     sums = ("sum(count)", f"sum(least(count, {TOP_EMPLOYEES}))", "sum(count) FILTER (WHERE department = 'Engineering')")
     everyone, best_paid, engineers = (total or 0 for total in departments.selectExpr(*sums).first())
     return dict.fromkeys(EMPLOYEE_ENDINGS, everyone) | {"nested": best_paid, "scalar": engineers}

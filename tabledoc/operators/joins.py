@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabledoc.functions.columns import ColumnOrName, as_column
+from tabledoc.operators.numbering import number_rows
 from tabledoc.operators.sizing import fits_broadcast, shuffle_partitions
-from tabledoc.sources.scratch import materialize
+from tabledoc.sources.scratch import materialize, shared_folder
 
 # Busy keys are cut into slices smaller than a shuffle partition, so that a few landing together do no harm.
 SLICES_PER_PARTITION = 4
@@ -33,17 +34,20 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
+    if costly_rows:
+        # A missing setting should fail on small data too, not only once the data has grown.
+        shared_folder(rows.sparkSession)
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, list(on), how)
     if costly_rows:
         rows = materialize(rows)
-    busy_keys = _busy_keys(rows, on)
-    if busy_keys is None:
+    crowded = busy_keys(rows, on)
+    if crowded is None:
         return rows.join(lookup, list(on), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        same_key = [as_column(name).eqNullSafe(F.col(busy)) for name, busy in zip(on, busy_keys.columns)]
-        return side.join(F.broadcast(busy_keys), same_key, "left").withColumn("_salt", salt).drop(*busy_keys.columns)
+        same_key = [as_column(name).eqNullSafe(F.col(busy)) for name, busy in zip(on, crowded.columns)]
+        return side.join(F.broadcast(crowded), same_key, "left").withColumn("_salt", salt).drop(*crowded.columns)
 
     salt_count = F.coalesce("_salts", F.lit(1))
     one_salt = F.pmod(F.hash(as_column(spread_by)), salt_count)
@@ -54,15 +58,31 @@ def lookup_join(
 def nest_children(parents: DataFrame, children: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Give each parent an array of its children, sorted by their columns in turn; empty if it has none.
 
-    The array is one value, so a parent's children must fit in a row. For families of any size, number the flat
-    rows instead (``number_rows``).
+    The array is one value, so a parent's children must fit in a row.
+    For families of any size, use ``page_children``.
     """
     child = F.struct(*(as_column(column) for column in children.columns if column not in on))
     families = children.groupBy(*map(as_column, on)).agg(F.sort_array(F.collect_list(child)).alias(name))
     return parents.join(families, list(on), "left").withColumn(name, F.coalesce(as_column(name), F.array()))
 
 
-def _busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+def page_children(parents: DataFrame, children: DataFrame, on: Sequence[str], name: str, page_size: int) -> DataFrame:
+    """Like ``nest_children`` with a row per page of a parent's children, so that a family may have any size.
+
+    ``page_no`` counts from 1, all pages but a parent's last are full, and a childless parent has one empty page.
+    """
+    keys = [as_column(key) for key in on]
+    others = [as_column(column) for column in children.columns if column not in on]
+    numbered = number_rows(children, "_position", [*keys, *others])
+    starts = numbered.groupBy(*keys).agg(F.min("_position").alias("_first"))
+    page_no = F.expr(f"(_position - _first) div {page_size:d} + 1 AS page_no")
+    paged = lookup_join(numbered, starts, on, spread_by="_position").groupBy(*keys, page_no)
+    pages = paged.agg(F.sort_array(F.collect_list(F.struct(*others))).alias(name))
+    childless = parents.join(starts, list(on), "left_anti").withColumns({"page_no": F.lit(1), name: F.array()})
+    return childless.unionByName(lookup_join(pages, parents, on, spread_by="page_no"))
+
+
+def busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The keys with more than one slice's share of the rows, each with its number of ``_salts``; None without any.
 
     There can't be more such keys than slices, so they are safe to fetch and broadcast.

@@ -1,15 +1,17 @@
-"""Distinct counts across a many-to-many match, without listing the pairs that a shared key makes."""
+"""Distinct counts across a many-to-many match, without listing the pairs that shared keys make."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabledoc.functions.columns import as_column
 from tabledoc.operators.joins import lookup_join
-from tabledoc.operators.ranking import first_per_group
+from tabledoc.operators.ranking import top_rows
 from tabledoc.sources.scratch import materialize
 
 # A key in more groups than this is worth counting once instead of once per group.
 WIDELY_SHARED = 16
+# As many keys as a number has bits for are counted by sets. Any others are joined, with the same result.
+HEAVY_KEYS = 63
 
 
 def count_matches(members: DataFrame, facts: DataFrame, *, on: str, group: str, label: str, item: str) -> DataFrame:
@@ -19,17 +21,20 @@ def count_matches(members: DataFrame, facts: DataFrame, *, on: str, group: str,
     the label, and ``item_count`` the distinct ``item`` values of those facts.
 
     A key with many facts that is also shared by many groups, such as a service address, would yield all their
-    pairs. So a group's most widely shared key is its anchor. An anchor's items are counted once for all its
-    groups, and each group adds only those items of its other keys that the anchor lacks.
+    pairs. So items and groups are reduced to their sets of such heavy keys, and only the different sets are joined.
+    An item counts for a group at the heaviest key that they share, or else through a plain join of the other keys.
     """
     links = members.groupBy(as_column(on), as_column(group)).count().toDF("key", "group", "members")
     facts = facts.select(*map(as_column, (on, label, item))).toDF("key", "label", "item").distinct()
 
     if _has_shared_keys(members, on):
-        facts, anchors = materialize(facts), materialize(_anchors(links))
-        counted = _through_anchors(anchors, facts).unionByName(_beyond_anchors(links, anchors, facts))
+        links, facts = materialize(links), materialize(facts)
+        bits = F.broadcast(materialize(_heavy_keys(links, facts)))
+        heavy_links, heavy_facts = _with_sets(links, bits, "group"), _with_sets(facts, bits, "label", "item")
+        reached = _reached(links.join(bits, "key", "left_anti"), facts.join(bits, "key", "left_anti"))
+        counted = _through_sets(heavy_links, heavy_facts).unionByName(_beyond_sets(reached, heavy_links, heavy_facts))
     else:
-        counted = _reached(links, facts, ["group"], costly_facts=True)
+        counted = _reached(links, facts, costly_facts=True)
     totals = counted.groupBy("group", "label").agg(F.sum("members"), F.sum("items"))
     return totals.toDF(group, label, "member_count", "item_count")
 
@@ -39,29 +44,44 @@ def _has_shared_keys(members: DataFrame, on: str) -> bool:
     return not members.groupBy(F.xxhash64(as_column(on))).count().where(F.col("count") > WIDELY_SHARED).isEmpty()
 
 
-def _anchors(links: DataFrame) -> DataFrame:
-    """The link of each group to its most widely shared key, if it has such a key."""
-    shared_keys = links.groupBy("key").agg(F.count("*").alias("groups")).where(F.col("groups") > WIDELY_SHARED)
-    candidates = lookup_join(links, shared_keys, ["key"], spread_by="group")
-    return first_per_group(candidates, ["group"], [F.desc("groups"), "key"]).drop("groups")
+def _heavy_keys(links: DataFrame, facts: DataFrame) -> DataFrame:
+    """The widely shared keys that would make most pairs, each with a ``bit``; the heaviest has the lowest."""
+    shared = links.groupBy("key").agg(F.count("*").alias("groups")).where(F.col("groups") > WIDELY_SHARED)
+    weighed = shared.join(facts.groupBy("key").count(), "key")
+    heaviest = top_rows(weighed, [F.expr("double(groups) * count").desc(), "key"], HEAVY_KEYS)
+    return heaviest.selectExpr("key", "shiftleft(1L, place - 1) AS bit")
 
 
-def _reached(links: DataFrame, facts: DataFrame, per: list[str], *, costly_facts: bool = False) -> DataFrame:
+def _with_sets(rows: DataFrame, bits: DataFrame, *owner: str) -> DataFrame:
+    """The rows of heavy keys, with the ``set`` of all their owner's heavy keys and the ``heavier`` part of it."""
+    with_set = rows.join(bits, "key").withColumn("set", F.sum("bit").over(Window.partitionBy(*owner)))
+    return materialize(with_set.withColumn("heavier", F.col("set").bitwiseAND(F.col("bit") - 1)))
+
+
+def _reached(links: DataFrame, facts: DataFrame, *, costly_facts: bool = False) -> DataFrame:
     """For each group and label: a row for each key with its ``members``, and a row for each item with ``items`` 1."""
     matched = lookup_join(facts, links, ["key"], spread_by=F.struct("label", "item"), costly_rows=costly_facts)
-    by_key, by_item = [*per, "label", "key", "members"], [*per, "label", "item"]
+    by_key, by_item = ["group", "label", "key", "members"], ["group", "label", "item"]
     return matched.groupingSets([by_key, by_item], *by_key, "item").agg(F.expr("1 - grouping(item) AS items"))
 
 
-def _through_anchors(anchors: DataFrame, facts: DataFrame) -> DataFrame:
-    per_key = facts.groupBy("key", "label").agg(F.count("*").alias("items"))
-    return lookup_join(anchors, per_key, ["key"], spread_by="group").drop("key")
-
-
-def _beyond_anchors(links: DataFrame, anchors: DataFrame, facts: DataFrame) -> DataFrame:
-    anchor_of_group = anchors.select("group", F.col("key").alias("anchor"))
-    others = lookup_join(links, anchor_of_group, ["group"], spread_by="key", how="left").where("NOT key <=> anchor")
-    reached, known = _reached(others, facts, ["group", "anchor"]), facts.withColumnRenamed("key", "anchor")
-    may_be_known = F.expr("anchor IS NOT NULL AND item IS NOT NULL")
-    unknown = reached.where(may_be_known).join(known, known.columns, "left_anti")
-    return unknown.unionByName(reached.where(~may_be_known)).select("group", "label", "members", "items")
+def _through_sets(links: DataFrame, facts: DataFrame) -> DataFrame:
+    """For each link to a heavy key and each label: its members, and the items that share no heavier key with it."""
+    item_sets = facts.groupBy("bit", "label", F.col("heavier").alias("item_heavier")).count()
+    group_sets = links.select("bit", "heavier").distinct()
+    met = lookup_join(item_sets, group_sets, ["bit"], spread_by=F.struct("label", "item_heavier"))
+    first_met_here = F.expr("sum(if(heavier & item_heavier = 0, count, 0)) AS items")
+    per_set = met.groupBy("bit", "heavier", "label").agg(first_met_here)
+    counted = lookup_join(links, per_set, ["bit", "heavier"], spread_by="group")
+    return counted.select("group", "label", "members", "items")
+
+
+def _beyond_sets(reached: DataFrame, links: DataFrame, facts: DataFrame) -> DataFrame:
+    """What the other keys reach, without the items that a heavy key has counted for the same group."""
+    item_sets = facts.where("heavier = 0").select("label", "item", F.col("set").alias("item_set"))
+    group_sets = links.where("heavier = 0").select("group", "set")
+    reached = materialize(reached)
+    with_sets = lookup_join(reached.where("items = 1"), item_sets, ["label", "item"], spread_by="group")
+    twice = lookup_join(with_sets, group_sets, ["group"], spread_by="item").where("item_set & set != 0")
+    taken_back = twice.selectExpr("group", "label", "members", "-items")
+    return reached.select("group", "label", "members", "items").union(taken_back)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabledoc.functions.columns import ColumnOrName, as_column
-from tabledoc.sources.files import literal_path
+from tabledoc.sources.files import list_names, literal_path, move
 from tabledoc.sources.inputs import literal_rows
 from tabledoc.sources.scratch import new_scratch_path
 
@@ -25,13 +25,24 @@ MOST_BROADCAST_OFFSETS = 1_000_000
 
 
 def in_total_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Rows sorted across partitions, so that their files hold them in order when taken by name.
+    """Rows sorted across partitions, so that their files hold them in order (see ``pad_file_numbers``).
 
     Ties are split by the input partition they come from, so that not even a flood of equal rows meets in one task.
     """
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*map(as_column, order), "_origin").drop("_origin")
 
 
+def pad_file_numbers(spark: SparkSession, path: str) -> None:
+    """Rename the files of a finished write so that plain name order is the order of their rows.
+
+    Spark pads its two numbers to five and three digits only, after which file 1000 would sort before file 101.
+    """
+    for name in list_names(spark, path):
+        if found := _FILE_NAME.match(name):
+            padded = f"part-{int(found[1]):010d}-sorted-c{int(found[2]):010d}.{name[found.end() :]}"
+            move(spark, f"{path}/{name}", f"{path}/{padded}")
+
+
 def number_rows(rows: DataFrame, name: str, order: Sequence[ColumnOrName] = (), path: str | None = None) -> DataFrame:
     """Add a column that numbers the rows 1..n. Without an ``order`` any numbering will do and nothing is shuffled.
 

@@ -2,36 +2,59 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabledoc.functions.columns import ColumnOrName, as_column
 from tabledoc.functions.xml_text import Layout, xml_text
-from tabledoc.operators.numbering import in_total_order, number_rows
+from tabledoc.operators.numbering import in_total_order, number_rows, pad_file_numbers, read_numbered
 from tabledoc.operators.ranking import top_rows_per_group
-from tabledoc.sources.xml_files import write_xml
-
-_PIECE_ORDER = ("_section", "_group", "_part", "_member")
+from tabledoc.sources.inputs import read_files
+from tabledoc.sources.scratch import new_scratch_path
+from tabledoc.sources.xml_files import write_in_file_order, write_xml
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """One XML document as a table of pieces.
+    """One XML document, or run of fragments, as a table of pieces: in ``order``, or without one as they lie.
 
     ``text`` renders a piece only after the ``rows`` are sorted, so that plain columns are shuffled instead of XML.
     """
 
     rows: DataFrame
     text: Column
+    order: Sequence[str] = ()
+
+    def publish(self, path: str) -> DataFrame:
+        """Write files that are exactly the pieces when joined in name order; return ``piece_no`` and ``xml_text``.
+
+        The rows are sorted once, into the shared folder. Both the files and the result are read from there.
+        """
+        spark, schema = self.rows.sparkSession, self.rows.schema
+        folder = new_scratch_path(spark, "pieces")
+        self._ordered().write.parquet(folder)
+        pad_file_numbers(spark, folder)
+        write_in_file_order(read_files(spark, folder, schema), self.text, path)
+        return read_numbered(spark, folder, schema, "piece_no").select("piece_no", self.text.alias("xml_text"))
+
+    def write_lines(self, path: str) -> None:
+        """Write files with a piece on each line, which form the whole when joined in name order."""
+        write_xml(self._ordered(), self.text, path)
+        pad_file_numbers(self.rows.sparkSession, path)
+
+    def _ordered(self) -> DataFrame:
+        return in_total_order(self.rows, self.order) if self.order else self.rows
 
-    def numbered(self) -> DataFrame:
-        """``piece_no``, counted from 1, and ``xml_text``."""
-        return number_rows(self.rows, "piece_no", _PIECE_ORDER).select("piece_no", self.text.alias("xml_text"))
 
-    def write(self, path: str) -> None:
-        """Write files that form the document when joined in name order."""
-        write_xml(in_total_order(self.rows, _PIECE_ORDER), self.text, path)
+def rooted_pieces(rows: DataFrame, element: Column, root: str, order: Sequence[str] = ()) -> Pieces:
+    """One document that holds each row's element under a single root."""
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    start, end = (one_row.select(F.lit(tag).alias("_markup")) for tag in (f"<{root}>", f"</{root}>"))
+    sections = [part.withColumn("_section", F.lit(number)) for number, part in enumerate((start, rows, end))]
+    pieces = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
+    return Pieces(pieces, F.coalesce("_markup", element), ["_section", *order] if order else ())
 
 
 def joined_in_order(position: str, text: Column) -> Column:
@@ -57,6 +80,7 @@ def xml_pages(rows: DataFrame, order: Sequence[ColumnOrName], fragment: Column,
 
 def document_pieces(
     rows: DataFrame,
+    groups: DataFrame,
     *,
     head: Column,
     tail: Column,
@@ -69,9 +93,8 @@ def document_pieces(
     """One document: a ``head``, then an element for each group that holds its members, then a ``tail``.
 
     Start tags, members and end tags are rows of their own, so a group of any size is spread over many tasks.
-    ``group_attributes`` may use the ``group_by`` column and ``member_count``.
+    ``groups`` has a row for each value of ``group_by``, with the columns that ``group_attributes`` use.
     """
-    groups = rows.groupBy(as_column(group_by)).agg(F.count("*").alias("member_count"))
     start_tag = F.regexp_replace(xml_text(groups, group_attributes, group_tag), r"/>\z", ">")
     in_group = [F.lit(1).alias("_section"), as_column(group_by).alias("_group")]
 
@@ -82,4 +105,4 @@ def document_pieces(
     tags = groups.select(*in_group, first_and_last(start_tag, F.lit(f"</{group_tag}>"), "_part"))
     members = rows.select("*", *in_group, F.lit(1).alias("_part"), as_column(member_order).alias("_member"))
     pieces = members.unionByName(tags, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
-    return Pieces(pieces, F.coalesce("_markup", member))
+    return Pieces(pieces, F.coalesce("_markup", member), ["_section", "_group", "_part", "_member"])

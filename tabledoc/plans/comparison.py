@@ -3,9 +3,10 @@
 Both sides are tables with ``schema_name``, ``table_name``, ``object_id``, ``column_name`` and the ``ATTRIBUTES``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabledoc.operators.joins import lookup_join
@@ -18,15 +19,6 @@ ATTRIBUTES = ["column_no", "type_name", "max_length", "num_precision", "num_scal
 DEFINITION = [*TABLE, "object_id", "column_name", *ATTRIBUTES]
 UNLIMITED = -1
 
-# When giving a target column the source's definition could lose data.
-_NARROWS = f"""
-    source.type_name != target.type_name
-    OR source.max_length != {UNLIMITED} AND (target.max_length = {UNLIMITED} OR source.max_length < target.max_length)
-    OR source.num_scale < target.num_scale
-    OR bigint(source.num_precision) - source.num_scale < bigint(target.num_precision) - target.num_scale
-    OR target.is_nullable AND NOT source.is_nullable
-"""
-
 
 @dataclass(frozen=True)
 class CompareOptions:
@@ -51,31 +43,58 @@ def lower_names(definitions: DataFrame) -> DataFrame:
     return definitions.withColumns({name: F.lower(name) for name in COLUMN if name in definitions.columns})
 
 
-def pair_columns(source: DataFrame, target: DataFrame, options: CompareOptions = COMPARE_EVERYTHING) -> DataFrame:
-    """One row per column of either side, by lower-cased names, with its ``source`` and ``target`` definitions.
+def narrows(source: Column, target: Column) -> Column:
+    """Whether a value that fits the target's definition of a column might not fit the source's."""
+    length, old_length = source["max_length"], target["max_length"]
+    digits, old_digits = (side["num_precision"].cast("bigint") - side["num_scale"] for side in (source, target))
+    return (
+        (source["type_name"] != target["type_name"])
+        | (length != UNLIMITED) & ((old_length == UNLIMITED) | (length < old_length))
+        | (source["num_scale"] < target["num_scale"])
+        | (digits < old_digits)
+    )
+
+
+def without_tables(rows: DataFrame, tables: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows with lower-cased names, apart from those of some tables, which may be named in any case."""
+    if not tables:
+        return rows
+    excluded = literal_rows(rows.sparkSession, tables, "schema_name string, table_name string")
+    return rows.join(lower_names(excluded), TABLE, "left_anti")
+
+
+def match_columns(source: DataFrame, target: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """One row per column of either side, by lower-cased names, with its ``source`` and ``target`` attributes.
 
-    ``change_kind`` is ``added``, ``dropped``, ``changed`` or null, and ``differences`` lists the unequal
-    attributes. Where names collide on one side, the lowest object id and then column number counts. One
-    aggregation both settles those collisions and matches the sides.
+    Where names collide on one side, the lowest object id and then first attribute counts. One aggregation both
+    settles those collisions and matches the sides.
     """
 
     def side(definitions: DataFrame, is_source: bool) -> DataFrame:
-        definition = f"struct(object_id, {', '.join(ATTRIBUTES)}) AS definition"
+        definition = f"struct(object_id, {', '.join(attributes)}) AS definition"
         return lower_names(definitions).selectExpr(*COLUMN, definition, f"{is_source} AS is_source")
 
-    both = side(source, True).union(side(target, False))
-    if options.excluded_tables:
-        excluded = literal_rows(source.sparkSession, options.excluded_tables, "schema_name string, table_name string")
-        both = both.join(lower_names(excluded), TABLE, "left_anti")
-    unequal = ", ".join(f"if(source.{name} <=> target.{name}, NULL, '{name}')" for name in options.attributes)
     # This aggregation sorts by its keys, which is much faster if the first is a hash than if it is the schema.
     return (
-        both.groupBy(F.xxhash64(*TABLE).alias("table_hash"), *COLUMN)
+        side(source, True)
+        .union(side(target, False))
+        .groupBy(F.xxhash64(*TABLE).alias("table_hash"), *COLUMN)
         .agg(
             F.expr("min(definition) FILTER (WHERE is_source) AS source"),
             F.expr("min(definition) FILTER (WHERE NOT is_source) AS target"),
         )
         .drop("table_hash")
+    )
+
+
+def pair_columns(source: DataFrame, target: DataFrame, options: CompareOptions = COMPARE_EVERYTHING) -> DataFrame:
+    """``match_columns`` with each column's unequal attributes as ``differences``, and its ``change_kind``.
+
+    That is ``added``, ``dropped``, ``changed`` or null.
+    """
+    unequal = ", ".join(f"if(source.{name} <=> target.{name}, NULL, '{name}')" for name in options.attributes)
+    return (
+        without_tables(match_columns(source, target, ATTRIBUTES), options.excluded_tables)
         .selectExpr(
             "*", f"if(source IS NULL OR target IS NULL, NULL, nullif(concat_ws(',', {unequal}), '')) AS differences"
         )
@@ -101,13 +120,14 @@ def column_differences(source: DataFrame, target: DataFrame, options: CompareOpt
 
 def change_plan(source: DataFrame, target: DataFrame, options: CompareOptions = COMPARE_EVERYTHING) -> DataFrame:
     """One row per table to create, drop or alter, with its counts of changes; ``blocked`` if any could lose data."""
+    gone_or_required = F.expr("source IS NULL OR target.is_nullable AND NOT source.is_nullable")
     return (
         pair_columns(source, target, options)
         .groupBy(*TABLE)
         .agg(
             F.expr("CASE WHEN count(target) = 0 THEN 'create' WHEN count(source) = 0 THEN 'drop' ELSE 'alter' END"),
             *(F.expr(f"count_if(change_kind = '{kind}')") for kind in ("added", "dropped", "changed")),
-            F.expr(f"count_if(source IS NULL OR {_NARROWS})"),
+            F.count_if(gone_or_required | narrows(F.col("source"), F.col("target"))),
         )
         .toDF(*TABLE, "plan_action", "added", "dropped", "changed", "risky")
         .where("added + dropped + changed > 0")

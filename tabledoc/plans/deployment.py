@@ -1,31 +1,40 @@
 """Deploy a whole source schema onto a target database.
 
-The target's definitions are the rows of its catalog table, and a table that has rows is stored beside it (see
-``deployed_table``). Comparing, planning and updating the catalog are joins over all tables at once; only tables with
-rows need a step of their own.
+The target is two stored tables: a catalog of column definitions with their keys, and the rows of all its tables
+(see ``rebuilding``). A table exists once the catalog lists it. Planning, checking and rebuilding are joins over all
+tables at once, so a deployment takes the same few jobs for ten tables as for a million.
 """
 
 import json
-import re
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tabledoc.functions.columns import as_column
 from tabledoc.functions.text import CASE_INSENSITIVE, CASE_SENSITIVE
 from tabledoc.operators.joins import lookup_join
-from tabledoc.operators.ranking import first_per_group
-from tabledoc.plans.comparison import ATTRIBUTES, COLUMN, DEFINITION, TABLE, CompareOptions, change_plan, lower_names
-from tabledoc.plans.migration import SchemaChange, fingerprint, migrate
-from tabledoc.session import run_together
+from tabledoc.plans.comparison import DEFINITION, TABLE, CompareOptions, change_plan, lower_names, without_tables
+from tabledoc.plans.keys import KEY_ATTRIBUTES, key_differences
+from tabledoc.plans.migration import fingerprint
+from tabledoc.plans.rebuilding import DECIMAL_TYPES, OWNER, count_obstacles, rebuild_rows
 from tabledoc.sources import files
-from tabledoc.sources.inputs import literal_rows
+from tabledoc.sources.scratch import materialize, temporary_folder
+from tabledoc.tables.constraints import require_valid
+from tabledoc.tables.loads import split_files
 from tabledoc.tables.spec import ColumnSpec, TableSpec
 from tabledoc.tables.stored import Batch, Database, StoredTable
 
-CATALOG, PLAN, LOG = "catalog", "deployment_plan", "deployment_log"
+CATALOG, ROWS, PLAN, LOG = "catalog", "table_rows", "deployment_plan", "deployment_log"
+CATALOG_COLUMNS = [*DEFINITION, *KEY_ATTRIBUTES]
+ROWS_SPEC = TableSpec(
+    (
+        *(ColumnSpec(name, "string", required=True) for name in TABLE),
+        ColumnSpec("object_id", "bigint", required=True),
+        ColumnSpec("row_values", "array<string>", required=True),
+    )
+)
 
 # The Spark type that stores each catalog type. Decimals carry their own precision, and all others are text.
 SPARK_TYPES = {
@@ -40,11 +49,9 @@ SPARK_TYPES = {
     "datetime2": "timestamp_ntz",
 }
 
-_STORED_NAME = re.compile(r"\[((?:[^]]|]])*)]\.\[((?:[^]]|]])*)]")
-
 
 class DeploymentError(RuntimeError):
-    """A deployment can't go on; the target's catalog is as it was."""
+    """A deployment can't go on; the target is as it was."""
 
 
 @dataclass(frozen=True)
@@ -70,60 +77,93 @@ class DeploySettings:
         return cls(replace(compare, excluded_tables=tuple(map(tuple, compare.excluded_tables))), **saved)
 
 
-def stored_name(schema_name: str, table_name: str) -> str:
-    """The name under which a database stores the rows of a catalog table."""
-    return ".".join("[" + name.lower().replace("]", "]]") + "]" for name in (schema_name, table_name))
-
-
-def deployed_table(target: Database, schema_name: str, table_name: str) -> StoredTable:
-    """A table of the target's catalog, ready for loading. Its storage is created on first use."""
-    wanted = (F.col("schema_name") == schema_name.lower()) & (F.col("table_name") == table_name.lower())
-    definitions = _settled(lower_names(target.open(CATALOG).read()).where(wanted)).collect()
-    if not definitions:
-        raise LookupError(f"the catalog has no table {stored_name(schema_name, table_name)}")
-    return target.table(stored_name(schema_name, table_name), TableSpec(declared_columns(definitions)))
-
-
-def declared_columns(definitions: list[Row]) -> tuple[ColumnSpec, ...]:
-    """The columns that one table's catalog rows declare, under lower-cased names."""
+def deploy(source: DataFrame, target: Database, settings: DeploySettings) -> DataFrame:
+    """Create, rebuild and drop the target's tables until they match ``source``; return one row per planned table.
 
-    def declare(row: Row) -> ColumnSpec:
-        data_type = SPARK_TYPES.get(row.type_name, "string")
-        if row.type_name in ("decimal", "numeric"):
-            data_type = f"decimal({row.num_precision},{row.num_scale})"
-        is_text = data_type == "string"
-        collation = CASE_INSENSITIVE if "_ci" in (row.collation_name or "").lower() else CASE_SENSITIVE
-        return ColumnSpec(
-            row.column_name.lower(),
-            data_type,
-            required=not row.is_nullable,
-            max_length=row.max_length if is_text and row.max_length > 0 else None,
-            second_digits=min(row.num_scale, 6) if data_type == "timestamp_ntz" else None,
-            collation=collation if is_text and row.collation_name else None,
-        )
+    ``key_changes`` reports what happens to a table's primary key and identities, and the ``outcome`` is
+    ``created``, ``rebuilt``, ``dropped``, ``kept`` or ``blocked``. A table is blocked, with a ``reason``, if its
+    rows have drifted from the catalog, would lose data, or would break the new definition. It then keeps its rows
+    and its definition, and doesn't hold up the others.
 
-    return tuple(declare(row) for row in sorted(definitions, key=lambda row: row.column_no))
+    The plan is saved first, the rows change next and the catalog last, each in one step. A run that finds an
+    unfinished deployment completes it.
+    """
+    catalog, rows = target.open(CATALOG), target.table(ROWS, ROWS_SPEC)
+    if not _awaits_catalog(rows, catalog):
+        source = materialize(source.select(*CATALOG_COLUMNS))
+        plan, number = _current_plan(source, catalog, target, settings)
+        with temporary_folder(target.spark, "rebuilt") as folder:
+            planned = _of_tables(rows.read(), plan, "left_semi")
+            rebuilt = rebuild_rows(planned, source, catalog.read(), fill_required=settings.fill_required)
+            rebuilt = materialize(rebuilt, folder)
+            log = target.save(LOG, _outcomes(plan, count_obstacles(rebuilt), settings))
+            changed = log.where("outcome NOT IN ('kept', 'blocked')")
+            new_catalog = catalog.write_part(_deployed_catalog(source, catalog.read(), changed))
+            if settings.verify:
+                _verify(source, catalog.read_parts([new_catalog]), log, settings)
+            rows.publish(_deployed_rows(rows, rebuilt, changed), notes={"deployment": number, "catalog": new_catalog})
+    catalog.publish([rows.notes["catalog"]], batch=Batch("deployment", rows.notes["deployment"]))
+    return target.open(LOG).read()
+
+
+class DeployedTable:
+    """One table of a target, read and loaded in the types of its catalog and under lower-cased column names."""
+
+    def __init__(self, target: Database, schema_name: str, table_name: str):
+        catalog, self._rows = target.open(CATALOG), target.table(ROWS, ROWS_SPEC)
+        if _awaits_catalog(self._rows, catalog):
+            raise DeploymentError("a deployment was stopped before its last step; run it again")
+        names = schema_name.lower(), table_name.lower()
+        definitions = lower_names(catalog.read()).where(F.struct(*TABLE) == F.struct(*map(F.lit, names))).collect()
+        if not definitions:
+            raise LookupError(f"the catalog has no table {table_name!r} in schema {schema_name!r}")
+        object_id = min(row.object_id for row in definitions)
+        columns = sorted((row for row in definitions if row.object_id == object_id), key=lambda row: row.column_no)
+        key = sorted((row.key_no, row.column_name) for row in columns if row.key_no is not None)
+        self.spec = TableSpec(tuple(map(_declared_column, columns)), tuple(name for _, name in key))
+        self._owner = [*map(F.lit, names), F.lit(object_id).cast("bigint")]
+
+    def read(self) -> DataFrame:
+        own = self._rows.read().where(F.struct(*OWNER) == F.struct(*self._owner))
+        texts = own.select(*(F.get("row_values", place).alias(name) for place, name in enumerate(self.spec.names)))
+        return self.spec.collate(self.spec.conform(texts))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, or raise ``ConstraintViolation`` and add none."""
+        require_valid(rows, self.spec, self.read())
+        spell = {"boolean": lambda flag: flag.cast("int"), "timestamp_ntz": lambda time: F.translate(time, " ", "T")}
+        values = (spell.get(column.data_type, as_column)(as_column(column.name)) for column in self.spec.columns)
+        texts = self.spec.conform(rows).select(*self._owner, F.array(*(value.cast("string") for value in values)))
+        self._rows.append(texts.toDF(*ROWS_SPEC.names), check=False)
+
+
+def _declared_column(row: Row) -> ColumnSpec:
+    data_type = SPARK_TYPES.get(row.type_name, "string")
+    if row.type_name in DECIMAL_TYPES:
+        data_type = f"decimal({row.num_precision},{row.num_scale})"
+    is_text = data_type == "string"
+    collation = CASE_INSENSITIVE if "_ci" in (row.collation_name or "").lower() else CASE_SENSITIVE
+    return ColumnSpec(
+        row.column_name,
+        data_type,
+        required=not row.is_nullable or row.key_no is not None,
+        max_length=row.max_length if is_text and row.max_length > 0 else None,
+        second_digits=min(row.num_scale, 6) if data_type == "timestamp_ntz" else None,
+        collation=collation if is_text and row.collation_name else None,
+    )
 
 
-def deploy(source: DataFrame, target: Database, settings: DeploySettings) -> DataFrame:
-    """Create, rebuild and drop the target's tables until they match ``source``; return one row per planned table.
+def _awaits_catalog(rows: StoredTable, catalog: StoredTable) -> bool:
+    """Whether a deployment has changed the rows, but stopped before it published the catalog that they belong to."""
+    return "deployment" in rows.notes and not catalog.has_taken(Batch("deployment", rows.notes["deployment"]))
 
-    The ``outcome`` is ``created``, ``rebuilt``, ``dropped``, ``kept`` or ``blocked``. A blocked table keeps its rows
-    and its definition, and doesn't hold up the others. The plan is saved first and the catalog changes last, in one
-    step. A run that finds an unfinished plan takes it up and skips the tables that are done.
-    """
-    catalog = target.open(CATALOG)
-    plan, number = _current_plan(source, catalog, target, settings)
-    refusals = _change_stored_tables(plan, source, target, settings, f"deployment {number}")
-    log = target.save(LOG, _outcomes(plan, refusals, settings))
 
-    part = catalog.write_part(_deployed_catalog(source, catalog.read(), log))
-    if settings.verify:
-        remaining = change_plan(source, catalog.read_parts([part]), settings.compare)
-        if not remaining.join(log.where("outcome IN ('kept', 'blocked')"), TABLE, "left_anti").isEmpty():
-            raise DeploymentError("the new catalog would still differ from the source")
-    catalog.publish([part], batch=Batch("deployment", number))
-    return log
+def _plan(source: DataFrame, catalog: DataFrame, options: CompareOptions) -> DataFrame:
+    """The change plan, with the tables added that differ only in their keys."""
+    listed = F.expr("array_join(sort_array(collect_set(item_kind || ' ' || change_kind)), ', ') AS key_changes")
+    keys = without_tables(key_differences(source, catalog), options.excluded_tables).groupBy(*TABLE).agg(listed)
+    columns = change_plan(source, catalog, options).drop("blocked")
+    return columns.join(keys, TABLE, "full").fillna({"plan_action": "alter"}).fillna(0)
 
 
 def _current_plan(
@@ -133,7 +173,7 @@ def _current_plan(
     saved = target.open(PLAN)
     inputs = {
         "catalog_version": catalog.version,
-        "source_fingerprint": list(fingerprint(source.select(*DEFINITION))),
+        "source_fingerprint": list(fingerprint(source)),
         "options": json.dumps(asdict(settings.compare)),
     }
     is_unfinished = saved.exists and not catalog.has_taken(Batch("deployment", saved.version))
@@ -141,86 +181,59 @@ def _current_plan(
     if has_drifted and settings.block_on_drift:
         raise DeploymentError("drift: the source or the target has changed since the unfinished deployment was planned")
     if has_drifted or not is_unfinished:
-        plan = change_plan(source, catalog.read(), settings.compare).drop("blocked")
+        plan = _plan(source, catalog.read(), settings.compare)
         spec = TableSpec.like(plan)
         saved.publish([saved.write_part(plan, spec)], spec=spec, notes=inputs)
     return saved.read(), saved.version
 
 
-def _change_stored_tables(
-    plan: DataFrame, source: DataFrame, target: Database, settings: DeploySettings, change_name: str
-) -> DataFrame:
-    """Rebuild or drop the planned tables that are stored; return the reason for each that is refused."""
-
-    def change(step: Row) -> str | None:
-        table = target.open(stored_name(step.schema_name, step.table_name))
-        if step.plan_action == "drop":
-            return _drop(table, settings)
-        return _rebuild(table, declared_columns(step.definitions), settings, change_name)
-
-    steps = _steps_for_stored_tables(plan, source, target)
-    reasons = run_together(target.spark, *(partial(change, step) for step in steps))
-    refused = [(step.schema_name, step.table_name, reason) for step, reason in zip(steps, reasons) if reason]
-    return literal_rows(target.spark, refused, "schema_name string, table_name string, reason string")
+def _outcomes(plan: DataFrame, obstacles: DataFrame, settings: DeploySettings) -> DataFrame:
+    action = F.col("plan_action")
+    stays = (action == "drop") & (not settings.drop_tables_not_in_source)
+    faults = [
+        ("drifted", settings.block_on_drift, "drift: %d rows don't have the catalog's columns"),
+        ("lossy", settings.block_on_data_loss, "data loss: %d rows"),
+        ("incomplete", True, "required values are missing: %d rows"),
+        ("repeating", True, "the new key repeats: %d rows"),
+    ]
+    found = (F.when(F.col(name) > 0, F.format_string(message, name)) for name, blocks, message in faults if blocks)
+    reason = F.when(~stays, F.coalesce(*found))
+    outcome = (
+        F.when(stays, "kept")
+        .when(reason.isNotNull(), "blocked")
+        .when(action == "create", "created")
+        .when(action == "alter", "rebuilt")
+        .otherwise("dropped")
+    )
+    judged = plan.join(obstacles, TABLE, "left").fillna({"stored_rows": 0})
+    return judged.select(*plan.columns, "stored_rows", outcome.alias("outcome"), reason.alias("reason"))
 
 
-def _steps_for_stored_tables(plan: DataFrame, source: DataFrame, target: Database) -> list[Row]:
-    """The plan's row, with the source's ``definitions``, for each table that has a folder in the target."""
-    matches = filter(None, map(_STORED_NAME.fullmatch, target.table_names()))
-    names = [[name.replace("]]", "]") for name in match.groups()] for match in matches]
-    if not names:
-        return []
-    stored = plan.join(literal_rows(target.spark, names, "schema_name string, table_name string"), TABLE)
-    columns = _settled(lower_names(source).join(stored, TABLE, "left_semi"))
-    tables = columns.groupBy(*TABLE).agg(F.collect_list(F.struct("column_name", *ATTRIBUTES)).alias("definitions"))
-    return stored.join(tables, TABLE, "left").collect()
+def _of_tables(rows: DataFrame, tables: DataFrame, how: str) -> DataFrame:
+    spread_by = F.struct("row_values", F.spark_partition_id())
+    return lookup_join(rows, tables.select(*TABLE), TABLE, spread_by=spread_by, how=how)
 
 
-def _settled(definitions: DataFrame) -> DataFrame:
-    """One definition per lower-cased name, chosen as a comparison chooses it."""
-    return first_per_group(definitions, COLUMN, ["object_id", "column_no"])
+def _deployed_rows(rows: StoredTable, rebuilt: DataFrame, changed: DataFrame) -> list[str]:
+    """The parts of the rows afterwards. Only files that hold a row of a changed table are written again."""
+    touched, untouched = split_files(rows, changed.select(*TABLE))
+    moved = rebuilt.where("new_values IS NOT NULL").select(*TABLE, "new_object_id", "new_values").toDF(*ROWS_SPEC.names)
+    others = _of_tables(rows.read_parts(touched), changed, "left_anti")
+    return [*untouched, rows.write_part(_of_tables(moved, changed, "left_semi").unionByName(others))]
 
 
-def _deployed_catalog(source: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFrame:
+def _deployed_catalog(source: DataFrame, catalog: DataFrame, changed: DataFrame) -> DataFrame:
     """The source's definitions of the tables that were changed, and the catalog's of all others."""
-    changed = log.where("outcome NOT IN ('kept', 'blocked')").select(*TABLE).toDF("_schema", "_table")
+    names = changed.select(*TABLE).toDF("_schema", "_table")
 
     def definitions(rows: DataFrame, how: str) -> DataFrame:
-        keyed = rows.selectExpr(*DEFINITION, "lower(schema_name) AS _schema", "lower(table_name) AS _table")
-        return lookup_join(keyed, changed, changed.columns, spread_by="column_name", how=how).select(*DEFINITION)
+        keyed = rows.selectExpr("*", "lower(schema_name) AS _schema", "lower(table_name) AS _table")
+        return lookup_join(keyed, names, names.columns, spread_by="column_name", how=how).select(*CATALOG_COLUMNS)
 
     return definitions(source, "left_semi").union(definitions(catalog, "left_anti"))
 
 
-def _drop(table: StoredTable, settings: DeploySettings) -> str | None:
-    if not settings.drop_tables_not_in_source:
-        return None
-    if settings.block_on_data_loss and not table.is_empty():
-        return "data loss: the table has rows"
-    table.drop()
-    return None
-
-
-def _rebuild(table: StoredTable, columns: tuple[ColumnSpec, ...], settings: DeploySettings, name: str) -> str | None:
-    """Migrate a table to new columns. Its key and identity stay if their columns remain and are still required."""
-    current, required = table.spec, {column.name for column in columns if column.required}
-    key = current.key if required.issuperset(current.key) else ()
-    identity = current.identity if current.identity and current.identity.column in required else None
-    outcome = migrate(
-        table,
-        SchemaChange(name, current, TableSpec(columns, key, identity)),
-        fill_required=settings.fill_required,
-        allow_data_loss=not settings.block_on_data_loss,
-    )
-    return None if outcome.applied else outcome.reason
-
-
-def _outcomes(plan: DataFrame, refusals: DataFrame, settings: DeploySettings) -> DataFrame:
-    action = F.col("plan_action")
-    outcome = (
-        F.when(F.col("reason").isNotNull(), "blocked")
-        .when(action == "create", "created")
-        .when(action == "alter", "rebuilt")
-        .otherwise("dropped" if settings.drop_tables_not_in_source else "kept")
-    )
-    return plan.join(refusals, TABLE, "left").select(*plan.columns, outcome.alias("outcome"), "reason")
+def _verify(source: DataFrame, new_catalog: DataFrame, log: DataFrame, settings: DeploySettings) -> None:
+    remaining = _plan(source, new_catalog, settings.compare)
+    if not remaining.join(log.where("outcome IN ('kept', 'blocked')"), TABLE, "left_anti").isEmpty():
+        raise DeploymentError("the new catalog would still differ from the source")

@@ -1,5 +1,7 @@
 """Carry out a change of declaration on a stored table, whole or not at all."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -44,6 +46,12 @@ class SchemaChange:
     planned_from: TableSpec
     target: TableSpec
 
+    @property
+    def batch(self) -> Batch:
+        """Tells this change from any other, even from one of the same name."""
+        declarations = json.dumps([self.planned_from.to_dict(), self.target.to_dict()])
+        return Batch(f"migration {self.name} {hashlib.sha256(declarations.encode()).hexdigest()[:16]}")
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -65,7 +73,7 @@ def migrate(
     are checked against the old ones and the new constraints before they take their place. A change that alters no
     stored value rewrites nothing, and one that the table has already taken is not repeated.
     """
-    batch, current, target = Batch(f"migration {change.name}"), table.spec, change.target
+    batch, current, target = change.batch, table.spec, change.target
     if table.has_taken(batch):
         return Outcome(change.name, True, "applied earlier")
     if current != change.planned_from:

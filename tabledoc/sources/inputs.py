@@ -15,6 +15,7 @@ _COLUMN_DEFINITION = (
     "column_no int, column_name string, type_name string, max_length int, num_precision int, num_scale int, "
     "is_nullable boolean, collation_name string"
 )
+_KEY_DEFINITION = "column_no int, key_no int, identity_seed bigint, identity_step bigint"
 
 SCHEMAS = {
     "employees": "employee_id bigint, full_name string, email string, department string, salary decimal(12,2)",
@@ -38,6 +39,9 @@ SCHEMAS = {
     ),
     "catalog_columns": f"object_id bigint, {_COLUMN_DEFINITION}",
     "source_columns": f"source_object_id bigint, schema_name string, table_name string, {_COLUMN_DEFINITION}",
+    "catalog_keys": f"object_id bigint, {_KEY_DEFINITION}",
+    "source_keys": f"source_object_id bigint, {_KEY_DEFINITION}",
+    "target_rows": "row_id bigint, object_id bigint, row_values array<string>",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
@@ -47,15 +51,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_files(spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
-    """Read ``parquet``, ``csv`` or ``json`` files under a declared schema, which spares Spark a job to infer it."""
+def read_files(
+    spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet", malformed: str | None = None
+) -> DataFrame:
+    """Read ``parquet``, ``csv`` or ``json`` files under a declared schema, which spares Spark a job to infer it.
+
+    A malformed line of text fails the job, unless ``malformed`` names a further column to put it in.
+    """
     match file_format:
         case "parquet":
             return spark.read.schema(schema).parquet(literal_path(path))
         case "csv":
-            return read_csv(spark, path, schema)
+            return read_csv(spark, path, schema, malformed)
         case "json":
-            return read_json_lines(spark, path, schema)
+            return read_json_lines(spark, path, schema, malformed)
     raise ValueError(f"unknown file format {file_format!r}")
 
 

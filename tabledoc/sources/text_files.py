@@ -1,6 +1,6 @@
 """CSV and JSON lines that give back exactly the text that was written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -12,8 +12,8 @@ CSV_NULL = "\\N"
 # Spark's defaults trim values, turn CRLF into LF, read empty text as null and drop NUL characters near a quote.
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "nullValue": CSV_NULL, "lineSep": "\n"}
 _CSV_WRITE = {**_CSV, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_READ = {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"', "enforceSchema": False, "mode": "FAILFAST"}
-_JSON_READ = {"lineSep": "\n", "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+_CSV_READ = {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"', "enforceSchema": False}
+_JSON_READ = {"lineSep": "\n", "maxStringLen": 2**31 - 1}
 
 # Spark's default formats keep only milliseconds.
 _TIME_FORMATS = {
@@ -35,9 +35,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(protected).write.options(**_CSV_WRITE, **_TIME_FORMATS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, malformed: str | None = None) -> DataFrame:
     """Read what ``write_csv`` writes, checking the header. Values may span lines, so a file is read by one task."""
-    rows = spark.read.schema(schema).options(**_CSV_READ, **_TIME_FORMATS).csv(literal_path(path))
+    rows = _reader(spark, schema, malformed).options(**_CSV_READ).csv(literal_path(path))
     return rows.withColumns(
         {
             name: F.when(text.rlike(r"\A\\\\+N\z"), F.substr(text, F.lit(2))).otherwise(text)
@@ -51,9 +51,20 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
     rows.write.options(lineSep="\n", **_TIME_FORMATS).json(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read one row per line, with text of any length; a malformed line fails the job."""
-    return spark.read.schema(schema).options(**_JSON_READ, **_TIME_FORMATS).json(literal_path(path))
+def read_json_lines(
+    spark: SparkSession, path: str, schema: str | StructType, malformed: str | None = None
+) -> DataFrame:
+    """Read one row per line, with text of any length."""
+    return _reader(spark, schema, malformed).options(**_JSON_READ).json(literal_path(path))
+
+
+def _reader(spark: SparkSession, schema: str | StructType, malformed: str | None) -> DataFrameReader:
+    """A malformed line fails the job, or is kept in the further column ``malformed``, which is otherwise null."""
+    if not malformed:
+        return spark.read.schema(schema).options(mode="FAILFAST", **_TIME_FORMATS)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = spark.read.schema(StructType([*declared]).add(malformed, StringType()))
+    return reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed, **_TIME_FORMATS)
 
 
 def _text_columns(rows: DataFrame) -> dict:

@@ -1,14 +1,15 @@
-"""Folders of XML files. Every task writes a document of its own, so a table of any size can be published."""
+"""Folders of XML files, each written by a task of its own, so that a table of any size can be published."""
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabledoc.functions.columns import ColumnOrName, as_column
-from tabledoc.sources.files import literal_path
+from tabledoc.sources.files import list_names, literal_path, move
+from tabledoc.sources.scratch import temporary_folder
 
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
@@ -16,9 +17,8 @@ DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 def write_xml(rows: DataFrame, fragment: ColumnOrName, path: str, *, root: str | None = None) -> None:
     """Write each row's compact XML fragment as one line of UTF-8.
 
-    With a ``root``, every file is a well-formed document under that element. Sorted rows keep their order when
-    the files are taken by name. Line feeds in values are escaped, which keeps the files splittable for
-    ``read_xml_lines``.
+    With a ``root``, every file is a well-formed document under that element. Line feeds in values are escaped,
+    which keeps the files splittable for ``read_xml_lines``.
     """
     lines = rows.select(F.replace(as_column(fragment), F.lit("\n"), F.lit("&#x0A;")).alias("line"))
 
@@ -35,6 +35,25 @@ def write_xml(rows: DataFrame, fragment: ColumnOrName, path: str, *, root: str |
     lines.write.options(maxRecordsPerFile=0, lineSep="\n").text(path)
 
 
+def write_in_file_order(scan: DataFrame, markup: Column, path: str) -> None:
+    """Write files that, joined in name order, hold exactly the markup of a Parquet scan's rows, with nothing added.
+
+    The order is that of the scanned files by name. Each split of them becomes one file, so nothing is shuffled.
+    """
+    spark = scan.sparkSession
+    split = F.format_string("%s-%019d", "_metadata.file_name", "_metadata.file_block_start").alias("_split")
+    placed = scan.select("*", split, F.col("_metadata.row_index").alias("_index"))
+    ordered = placed.sortWithinPartitions("_split", "_index")
+    # Spark puts a separator after every row. All markup ends with ">", so that serves as one.
+    unclosed = ordered.select("_split", markup.alias("text")).withColumn("text", F.expr("left(text, length(text) - 1)"))
+    with temporary_folder(spark, "splits", inside=path) as staging:
+        unclosed.write.partitionBy("_split").options(maxRecordsPerFile=0, lineSep=">").text(staging)
+        folders = [f"{staging}/{name}" for name in list_names(spark, staging) if name.startswith("_split=")]
+        written = (f"{folder}/{name}" for folder in folders for name in list_names(spark, folder))
+        for number, file in enumerate(written):
+            move(spark, file, f"{path}/part-{number:010d}.xml")
+
+
 def read_xml_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that ``write_xml`` wrote, unparsed, in the column ``line``."""
     return spark.read.text(literal_path(path), lineSep="\n").toDF("line")

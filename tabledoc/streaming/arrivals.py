@@ -1,9 +1,8 @@
 """Read a folder as a stream of arriving files and hand each batch to a writer."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,7 +31,8 @@ MOST_SUMMARY_PARTITIONS = 32
 
 # By default Spark ignores a file whose modification time is a week behind the newest.
 _ANY_AGE = "36500d"
-_CHANGING_SETTINGS = Lock()
+
+log = logging.getLogger(__name__)
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: str | StructType, pace: Pace = CATCH_UP) -> DataFrame:
@@ -43,6 +43,8 @@ def read_arrivals(spark: SparkSession, path: str, schema: str | StructType, pace
     """
     pattern = files.literal_path(path)
     files_per_batch = pace.files_per_batch if pattern == path else 1
+    if files_per_batch != pace.files_per_batch:
+        log.warning("%s holds a pattern character, so it is read one file per batch.", path)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": pace.bytes_per_batch}
     if files.is_file(spark, path):
         # A stream's path must be a folder or a pattern, so a single file is named by a pattern.
@@ -63,6 +65,14 @@ def run_stream(
     _wait_for(_writer(stream, database, name, write, pace).start())
 
 
+def summary_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session with few shuffle partitions, since a summary writes a state file for each in every batch."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    setting = "spark.sql.shuffle.partitions"
+    session.conf.set(setting, min(int(spark.conf.get(setting)), MOST_SUMMARY_PARTITIONS))
+    return session
+
+
 def keep_summary(summary: DataFrame, database: Database, name: str, pace: Pace = CATCH_UP) -> StoredTable:
     """Keep the table of that name equal to a streaming aggregation that has few groups, and return it."""
     table = database.table(name, TableSpec.like(summary))
@@ -73,9 +83,7 @@ def keep_summary(summary: DataFrame, database: Database, name: str, pace: Pace =
             groups.write.format("noop").mode("append").save()
         table.replace(groups, check=False, batch=batch)
 
-    with _CHANGING_SETTINGS, _few_shuffle_partitions(summary.sparkSession):
-        query = _writer(summary, database, name, store, pace).outputMode("complete").start()
-    _wait_for(query)
+    _wait_for(_writer(summary, database, name, store, pace).outputMode("complete").start())
     return table
 
 
@@ -95,15 +103,3 @@ def _wait_for(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the setting it was started with, and writes a state file per partition in every batch."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), MOST_SUMMARY_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabledoc.functions.columns import as_column
 from tabledoc.operators.sizing import spread
+from tabledoc.tables.loads import unseen
 from tabledoc.tables.stored import Batch, StoredTable
 
 
@@ -16,16 +17,16 @@ def add_unseen(
     """Add ``summarize`` of the batch's new records to the totals, summing the columns outside the totals' key.
 
     ``seen`` holds the id of every record counted so far. Without a time limit on repeats, streaming
-    deduplication would keep all those ids in executor state for ever; a table of them costs no memory, and only
-    the range of ids in the batch is read. It is updated last, so a repeated batch finds the same records new.
+    deduplication would keep all those ids in executor state for ever; a table of them costs no memory, stays in
+    few parts, and is read only in the batch's range of ids. It is updated last, so a repeated batch finds the same
+    records new.
     """
     if seen.has_taken(batch):
         return
     (record_id,) = seen.spec.key
     fresh = spread(rows, record_id).dropDuplicates([record_id])
     if seen.parts:
-        lowest, highest = rows.agg(F.min(as_column(record_id)), F.max(as_column(record_id))).first()
-        fresh = fresh.join(seen.read().where(as_column(record_id).between(lowest, highest)), record_id, "left_anti")
+        fresh = unseen(fresh, seen, record_id)
 
     key = totals.spec.key
     sums = [F.sum(as_column(name)).alias(name) for name in totals.spec.names if name not in key]

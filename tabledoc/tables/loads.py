@@ -55,7 +55,7 @@ def append_with_identity(
     check: bool = True,
     batch: Batch | None = None,
 ) -> None:
-    """Append keyless rows, giving them the table's next identity values without gaps, in ``order`` if given."""
+    """Append keyless rows, giving them the table's next identity values without gaps, in ``order`` or as they come."""
     if table.has_taken(batch):
         return
     identity, last = table.spec.identity, _last_identity(table)
@@ -66,6 +66,7 @@ def append_with_identity(
             require_valid(keyed, table.spec, table.read())
         part, row_count = run_together(table.spark, lambda: table.write_part(keyed), numbered.count)
     table.publish([*table.parts, part], batch=batch, notes={"last_identity": last + row_count * identity.step})
+    table.merge_small_parts()
 
 
 def merge_latest(
@@ -73,22 +74,27 @@ def merge_latest(
 ) -> None:
     """Update and insert by key, so that each key keeps its newest row among the stored one and the valid changes.
 
-    Only files that hold a changed key are written again; the others are read for their keys alone. If the changes
-    are few enough to broadcast, the unchanged rows of those files aren't shuffled either.
+    Only files that hold a changed key are written again; the others are read for their keys alone.
     """
     if table.has_taken(batch):
         return
     spec, key = table.spec, list(table.spec.key)
     changes = spec.collate(spec.conform(changes))
-    changed_keys = changes.select(*map(as_column, key)).distinct()
-    touched, untouched = _split_files(table, changed_keys)
-    stored = spec.collate(table.read_parts(touched))
+    touched, untouched = split_files(table, changes.select(*map(as_column, key)).distinct())
+    merged = with_latest(spec.collate(table.read_parts(touched)), changes, key, newest_first)
+    table.publish([*untouched, table.write_part(merged)], batch=batch)
+
+
+def with_latest(
+    stored: DataFrame, changes: DataFrame, key: list[str], newest_first: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Each key's newest row. If the changes are few enough to broadcast, the rows without any aren't shuffled."""
     if fits_broadcast(changes) and not fits_broadcast(stored):
+        changed_keys = changes.select(*map(as_column, key)).distinct()
         contested = stored.join(changed_keys, key, "left_semi").unionByName(changes)
         merged = stored.join(changed_keys, key, "left_anti").unionByName(first_per_group(contested, key, newest_first))
-    else:
-        merged = first_per_group(stored.union(changes), key, newest_first)
-    table.publish([*untouched, table.write_part(merged)], batch=batch)
+        return merged.select(*map(as_column, stored.columns))
+    return first_per_group(stored.union(changes), key, newest_first)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -101,6 +107,12 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(f"{REASON} IS NOT NULL")
 
 
+def unseen(rows: DataFrame, table: StoredTable, row_id: str) -> DataFrame:
+    """The rows whose id the table lacks. Only the range of their ids is read from it, which is short if ids rise."""
+    lowest, highest = rows.agg(F.min(as_column(row_id)), F.max(as_column(row_id))).first()
+    return rows.join(table.read().where(as_column(row_id).between(lowest, highest)), row_id, "left_anti")
+
+
 def quarantine(
     database: Database, name: str, rows: DataFrame, *, row_id: str | None = None, batch: Batch | None = None
 ) -> None:
@@ -110,7 +122,7 @@ def quarantine(
     """
     table = database.table(name, TableSpec.like(rows))
     if row_id and table.parts:
-        rows = rows.join(table.read(), row_id, "left_anti")
+        rows = unseen(rows, table, row_id)
     table.append(rows, check=False, batch=batch)
 
 
@@ -135,6 +147,7 @@ def load_screened(
             if files.exists(table.spark, written):
                 parts.append(target.adopt_part(written))
             target.publish(parts, batch=batch)
+            target.merge_small_parts()
 
 
 def _last_identity(table: StoredTable) -> int:
@@ -146,13 +159,15 @@ def _last_identity(table: StoredTable) -> int:
     return identity.first - identity.step if last is None else last
 
 
-def _split_files(table: StoredTable, keys: DataFrame) -> tuple[list[str], list[str]]:
+def split_files(table: StoredTable, keys: DataFrame) -> tuple[list[str], list[str]]:
     """The table's files that hold any of the keys, and the others, as parts. A lone file isn't worth searching."""
     stored = table.read_parts(table.parts)
     all_files = {_part_of(uri) for uri in stored.inputFiles()}
     if len(all_files) <= 1:
         return list(all_files), []
     located = table.spec.collate(stored.withColumn("_file", F.col("_metadata.file_path")))
+    if not table.spec.key:
+        located = located.select("_file", *map(as_column, keys.columns)).distinct()
     holders = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
     touched = {_part_of(uri) for (uri,) in holders.collect()}
     return sorted(touched), sorted(all_files - touched)

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -15,6 +16,8 @@ from tabledoc.tables.constraints import require_valid
 from tabledoc.tables.spec import TableSpec
 from tabledoc.tables.versions import latest_record, new_data_folder, publish_record
 
+FEW_PARTS = 16
+
 
 class Batch(NamedTuple):
     """Names a write so that a table takes it once. A writer's numbers must rise from one write to the next."""
@@ -75,6 +78,7 @@ class StoredTable:
         if check:
             require_valid(rows, self.spec, self.read() if self.parts else None)
         self.publish([*self.parts, self.write_part(rows)], batch=batch)
+        self.merge_small_parts()
 
     def replace(self, rows: DataFrame, *, check: bool = True, batch: Batch | None = None) -> None:
         """Like ``append``, but the rows become the whole contents. They may be computed from the old ones."""
@@ -88,6 +92,25 @@ class StoredTable:
         """Rewrite the many small parts that frequent appends leave as one part of evenly sized files."""
         self.publish([self.write_part(self.read().hint("rebalance"))], notes=self.notes)
 
+    def merge_small_parts(self) -> None:
+        """Keep the parts few however many appends there are, by merging each that the smaller ones together outweigh.
+
+        What remains at least doubles in size from part to part, and a row is rewritten only when its part doubles.
+        """
+        if len(self.parts) <= FEW_PARTS:
+            return
+        sizes = self.part_sizes()
+        rising = sorted(sizes, key=sizes.get)
+        smaller = accumulate(map(sizes.get, rising), initial=0)
+        count = max((n for n, (part, below) in enumerate(zip(rising, smaller), 1) if sizes[part] <= below), default=0)
+        if count > 1:
+            merged = self.write_part(self.read_parts(rising[:count]).hint("rebalance"))
+            self.publish([*rising[count:], merged], notes=self.notes)
+
+    def part_sizes(self) -> dict[str, int]:
+        """The bytes of each part."""
+        return {part: files.total_bytes(self.spark, f"{self.path}/{part}") for part in self.parts}
+
     def truncate(self) -> None:
         """Empty the table, keeping its declaration."""
         self.publish([])

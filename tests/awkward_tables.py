@@ -253,6 +253,29 @@ SOURCE_COLUMNS = [
     (4, "core", "a view", 1, "Id", *_INT),
 ]
 
+CATALOG_KEYS = [
+    (1, 1, 1, 1, 1),
+    (1, 2, 2, 5, 5),
+    (1, 7, 1, None, None),
+    (2, 2, None, None, -1),
+    (12, 1, 1, 0, 1),
+    (404, 1, 1, 1, 1),
+]
+SOURCE_KEYS = [
+    (1, 1, 1, 2**40, 1),
+    (1, 7, 2, None, None),
+    (1, 6, None, 1, None),
+    (2, 1, 3, 1, 1),
+    (3, 1, 9, 0, 1),
+    (4, 1, 1, None, None),
+]
+
+TARGET_ROWS = [
+    (1, 1, ["1", None, "", "2.50", None, "a"]),
+    (2, 1, ["2", None, None, "-999999.99", None, "a"]),
+    *((3 + n, object_id, ["1"]) for n, object_id in enumerate((3, 4, 5, 12, 404))),
+]
+
 _PROPS = [
     '{"k": 51}',
     '{"k": "2147483647"}',
@@ -286,6 +309,9 @@ TABLES = {
     "catalog_objects": [(key, name, kind, kind, *owners, SKIPPED_TIME, NOON) for key, name, kind, *owners in _OBJECTS],
     "catalog_columns": CATALOG_COLUMNS,
     "source_columns": SOURCE_COLUMNS,
+    "catalog_keys": CATALOG_KEYS,
+    "source_keys": SOURCE_KEYS,
+    "target_rows": TARGET_ROWS,
     "events": [
         (number, NOON, 1, event_type, value, props)
         for number, props, event_type, value in zip(

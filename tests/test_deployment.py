@@ -1,47 +1,65 @@
-from itertools import count
+from datetime import datetime
+from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from tabledoc.jobs import schemas
-from tabledoc.plans.comparison import DEFINITION, CompareOptions
-from tabledoc.plans.deployment import CATALOG, DeploymentError, DeploySettings, deploy, deployed_table, stored_name
+from tabledoc.plans.comparison import CompareOptions
+from tabledoc.plans.deployment import (
+    CATALOG,
+    CATALOG_COLUMNS,
+    ROWS,
+    ROWS_SPEC,
+    DeployedTable,
+    DeploymentError,
+    DeploySettings,
+    deploy,
+)
+from tabledoc.session import run_together
 from tabledoc.sources.inputs import literal_rows
+from tabledoc.tables.constraints import ConstraintViolation
 from tabledoc.tables.stored import Database
-from tests.helpers import bag, stopping_after, tuples
+from tests.helpers import AS_IF_LARGE, bag, input_rows, session_settings, stopping_after, tuples
 
 SCHEMA = "Odd].name"
+
+
+def column(name, type_name="int", length=0, digits=(0, 0), nullable=True, collation=None, key_no=None, seed=None):
+    return name, type_name, length, *digits, nullable, collation, key_no, seed, seed
+
+
 TARGET = {
-    "Widened": [("Id", "int", 0)],
-    "Narrowed": [("Note", "nvarchar", 50)],
-    "Obsolete": [("Id", "int", 0)],
-    "Unused": [("Id", "int", 0)],
-    "Same": [("Id", "int", 0)],
+    "Widened": [column("Id")],
+    "Narrowed": [column("Note", "nvarchar", 50)],
+    "Obsolete": [column("Id")],
+    "Unused": [column("Id")],
+    "Same": [column("Id")],
 }
-TARGET_ROWS = {"Widened": [(1,)], "Narrowed": [("abcdef",)], "Obsolete": [(1,)], "Unused": []}
+TARGET_ROWS = {"Widened": [["1"]], "Narrowed": [["abcdef"]], "Obsolete": [["1"]], "Same": [["7"]]}
 SOURCE = {
-    "widened": [("id", "bigint", 0), ("note", "xml", -1)],
-    "narrowed": [("note", "nvarchar", 3)],
-    "same": [("id", "int", 0)],
-    "fresh": [("id", "int", 0)],
+    "widened": [column("note", "xml", -1), column("id", "bigint")],
+    "narrowed": [column("note", "nvarchar", 3)],
+    "same": [column("id")],
+    "fresh": [column("id", key_no=1), column("b", "bit"), column("t", "datetime2"), column("n", "decimal", 0, (5, 2))],
 }
 
 
 def definitions(spark, tables):
     rows = [
-        (SCHEMA, table, object_id, name, column_no, type_name, length, 0, 0, True, None)
+        (SCHEMA, table, object_id, name, column_no, *attributes)
         for object_id, (table, columns) in enumerate(tables.items())
-        for column_no, (name, type_name, length) in enumerate(columns, 1)
+        for column_no, (name, *attributes) in enumerate(columns, 1)
     ]
-    types = ["string", "string", "bigint", "string", "int", "string", "int", "int", "int", "boolean", "string"]
-    return literal_rows(spark, rows, ", ".join(map(" ".join, zip(DEFINITION, types))))
+    types = "string string bigint string int string int int int boolean string int bigint bigint".split()
+    return literal_rows(spark, rows, ", ".join(map(" ".join, zip(CATALOG_COLUMNS, types))))
 
 
-def new_target(spark, path) -> Database:
+def new_target(spark, path, tables=TARGET, stored=TARGET_ROWS) -> Database:
     database = Database(spark, path)
-    database.save(CATALOG, definitions(spark, TARGET))
-    for name, rows in TARGET_ROWS.items():
-        table = deployed_table(database, SCHEMA, name)
-        table.append(literal_rows(spark, rows, table.spec.schema), check=False)
+    database.save(CATALOG, definitions(spark, tables))
+    rows = [(SCHEMA.lower(), name.lower(), list(tables).index(name), row) for name in stored for row in stored[name]]
+    database.table_from(ROWS, ROWS_SPEC, literal_rows(spark, rows, ROWS_SPEC.schema))
     return database
 
 
@@ -50,14 +68,13 @@ def outcomes(spark, target, source=SOURCE, **settings) -> dict:
     return dict(tuples(log.select("table_name", "outcome")))
 
 
-def contents(target) -> dict:
-    tables = {name: target.open(stored_name(SCHEMA, name)) for name in TARGET_ROWS}
-    return {name: tuples(table.read()) for name, table in tables.items() if table.exists}
+def contents(target) -> list:
+    return sorted(tuples(target.open(ROWS).read().select("table_name", "row_values")))
 
 
 BLOCKED = {"narrowed": "blocked", "obsolete": "blocked"}
 CAREFUL_OUTCOMES = {**BLOCKED, "widened": "rebuilt", "unused": "dropped", "fresh": "created"}
-CAREFUL_CONTENTS = {"Widened": [(1, None)], "Narrowed": [("abcdef",)], "Obsolete": [(1,)]}
+CAREFUL_CONTENTS = [("narrowed", ["abcdef"]), ("obsolete", ["1"]), ("same", ["7"]), ("widened", [None, "1"])]
 
 
 def test_tables_that_would_lose_data_are_blocked_until_that_is_allowed(spark, tmp_path):
@@ -67,28 +84,82 @@ def test_tables_that_would_lose_data_are_blocked_until_that_is_allowed(spark, tm
 
     assert outcomes(spark, target, drop_tables_not_in_source=False) == {"narrowed": "blocked", "obsolete": "kept"}
     assert outcomes(spark, target, block_on_data_loss=False) == {"narrowed": "rebuilt", "obsolete": "dropped"}
-    assert contents(target) == {"Widened": [(1, None)], "Narrowed": [("abc",)]}
+    assert contents(target) == [("narrowed", ["abc"]), ("same", ["7"]), ("widened", [None, "1"])]
     assert outcomes(spark, target) == {}
 
-    assert deployed_table(target, SCHEMA, "Fresh").read().dtypes == [("id", "int")]
+    fresh, row = DeployedTable(target, SCHEMA, "Fresh"), (1, True, datetime(2024, 1, 2, 3), Decimal("1.50"))
+    fresh.append(literal_rows(spark, [row], fresh.spec.schema))
+    assert tuples(fresh.read()) == [row] and contents(target)[0] == ("fresh", ["1", "1", "2024-01-02T03:00:00", "1.50"])
+    with pytest.raises(ConstraintViolation, match="key_stored"):
+        fresh.append(fresh.read())
     with pytest.raises(LookupError):
-        deployed_table(target, SCHEMA, "Obsolete")
+        DeployedTable(target, SCHEMA, "Obsolete")
+
+
+def test_drift_and_keys_are_checked_against_the_rows_and_lost_keys_are_reported(spark, tmp_path):
+    code = partial(column, "code", "varchar", 9, collation="general_CI_AS")
+    cases = {
+        "drifted": ([column("id")], [column("id", "bigint")], [["1"], ["2", None]]),
+        "unkeyed": ([column("id", nullable=False, key_no=1, seed=1)], [column("id")], [["1"]]),
+        "keyed": ([code()], [code(key_no=1)], [["a"], ["A"], ["b"]]),
+        "required": ([column("id")], [column("id"), column("n", nullable=False)], [["1"]]),
+    }
+    tables, source, stored = ({name: case[n] for name, case in cases.items()} for n in range(3))
+    target = new_target(spark, tmp_path, tables, stored)
+    before = contents(target)
+    with session_settings(spark, AS_IF_LARGE):
+        log = deploy(definitions(spark, source), target, DeploySettings())
+    assert sorted(tuples(log.select("table_name", "outcome", "reason", "key_changes"))) == [
+        ("drifted", "blocked", "drift: 1 rows don't have the catalog's columns", None),
+        ("keyed", "blocked", "the new key repeats: 2 rows", "primary_key added"),
+        ("required", "blocked", "required values are missing: 1 rows", None),
+        ("unkeyed", "rebuilt", None, "identity dropped, primary_key dropped"),
+    ]
+    assert contents(target) == before
+
+    lenient = outcomes(spark, target, source, block_on_drift=False, fill_required=True)
+    assert lenient == {"drifted": "rebuilt", "keyed": "blocked", "required": "rebuilt"}
+    assert ("drifted", ["2"]) in contents(target) and ("required", ["1", "0"]) in contents(target)
+
+
+def test_values_are_converted_and_only_exact_conversions_pass_the_guard(spark, tmp_path):
+    price, guid = ("decimal", 0, (4, 2)), "0a1b2c3d-0000-1111-2222-333344445555"
+    exact = [(("int",), "7.00", "7"), (price, "-0.5", "-0.50"), (("bit",), "1", "1")]
+    exact += [(("uniqueidentifier",), guid, guid), (("xml",), "plain", "plain"), (("float",), "1e3", "1e3")]
+    exact += [(("date",), "2024-02-29T00:00:00", "2024-02-29"), (("nvarchar", 2), "🌵é", "🌵é"), (("int",), None, None)]
+    lossy = [(("int",), "2147483648", None), (("int",), "1.5", "2"), (("bigint",), "one", None), (("bit",), "2", None)]
+    lossy += [(price, "99.995", None), (price, "1.005", "1.01"), (("datetime",), "2019", None), (("xml",), "<a", None)]
+    lossy += [(("datetime2",), "2024-12-31T23:59:59.5", "2025-01-01T00:00:00"), (("nvarchar", 1), "🌵é", "🌵")]
+    cases = {f"t{n:02}": case for n, case in enumerate(exact + lossy)}
+    source = {name: [column("x", *definition)] for name, (definition, _, _) in cases.items()}
+    stored = {name: [[value]] for name, (_, value, _) in cases.items()}
+    target = new_target(spark, tmp_path, dict.fromkeys(cases, [column("x", "varchar", -1)]), stored)
+
+    assert outcomes(spark, target, source) == {name: "rebuilt" if cases[name] in exact else "blocked" for name in cases}
+    assert set(outcomes(spark, target, source, block_on_data_loss=False).values()) == {"rebuilt"}
+    assert contents(target) == [(name, [converted]) for name, (_, _, converted) in cases.items()]
 
 
 def test_a_deployment_resumes_after_a_stop_at_any_step(spark, tmp_path):
-    for steps in count(1):
-        target = new_target(spark, tmp_path / str(steps))
-        with pytest.raises(InterruptedError), stopping_after(steps):
+    stops = {tmp_path / str(steps): steps for steps in range(1, 5)}
+    targets = [new_target(spark, folder) for folder in stops]
+
+    def run_until_stopped(target):
+        with pytest.raises(InterruptedError):
             outcomes(spark, target)
-        was_complete = target.open(CATALOG).version > 1
-        assert outcomes(spark, target) == (BLOCKED if was_complete else CAREFUL_OUTCOMES)
-        assert contents(target) == CAREFUL_CONTENTS
-        if was_complete:
-            break
+
+    with stopping_after(stops):
+        run_together(spark, *(partial(run_until_stopped, target) for target in targets))
+    assert [target.open(CATALOG).version for target in targets] == [1, 1, 1, 2]
+    with pytest.raises(DeploymentError, match="stopped"):
+        DeployedTable(targets[2], SCHEMA, "Widened")
+    resumed = run_together(spark, *(partial(outcomes, spark, target) for target in targets))
+    assert resumed == [*[CAREFUL_OUTCOMES] * 3, BLOCKED]
+    assert all(contents(target) == CAREFUL_CONTENTS for target in targets)
 
 
 def test_a_stopped_deployment_does_not_resume_from_another_source(spark, tmp_path):
-    target, other_source = new_target(spark, tmp_path), {**SOURCE, "later": [("id", "int", 0)]}
+    target, other_source = new_target(spark, tmp_path), {**SOURCE, "later": [column("id")]}
     with pytest.raises(InterruptedError), stopping_after(1):
         outcomes(spark, target)
     with pytest.raises(DeploymentError, match="drift"):
@@ -105,9 +176,14 @@ def test_settings_survive_their_file_and_unknown_ones_are_refused(spark, tmp_pat
         DeploySettings.load(spark, str(tmp_path / "typo.json"))
 
 
-def test_deploying_a_whole_catalog_carries_out_its_plan(spark, data_dir, database):
-    log = schemas.schema_deploy_all(spark, data_dir, database.path)
-    assert bag(log.drop("outcome", "reason")) == bag(schemas.schema_change_plan(spark, data_dir).drop("blocked"))
-    done = {("create", "created"), ("alter", "rebuilt"), ("drop", "dropped")}
-    assert set(tuples(log.select("plan_action", "outcome"))) <= done
-    assert schemas.schema_deploy_all(spark, data_dir, database.path).isEmpty()
+def test_deploying_a_whole_catalog_carries_out_its_plan_and_keeps_every_row(spark, data_dir, database):
+    log, plan = schemas.schema_deploy_all(spark, data_dir, database.path), schemas.schema_change_plan(spark, data_dir)
+    assert bag(log.where("added + dropped + changed > 0").select(plan.columns[:-1])) == bag(plan.drop("blocked"))
+    done, blocked = {("create", "created"), ("alter", "rebuilt"), ("drop", "dropped")}, log.where("outcome = 'blocked'")
+    assert set(tuples(log.subtract(blocked).select("plan_action", "outcome"))) <= done
+
+    stored = input_rows(data_dir, "target_rows")
+    assert database.open(ROWS).read().count() == len(stored)
+    with_rows = {outcome for (outcome,) in tuples(log.where("stored_rows > 0").select("outcome"))}
+    assert with_rows == ({"rebuilt", "blocked"} if stored else set())
+    assert bag(schemas.schema_deploy_all(spark, data_dir, database.path)) == bag(blocked)

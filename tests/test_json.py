@@ -8,6 +8,7 @@ from tabledoc.jobs import json_products, json_users, loads
 from tabledoc.operators.documents import shred_json, unnest
 from tabledoc.sources.inputs import literal_rows
 from tests import brute_force as slow
+from tests.awkward_tables import JSON_DOCUMENTS
 from tests.helpers import bag, input_rows, tuples
 
 
@@ -63,12 +64,43 @@ def test_bytes_that_are_not_utf8_are_no_document(spark):
 
 
 def test_very_deep_and_very_long_documents(spark):
-    deep, digits = "[" * 3_000 + "]" * 3_000, "9" * 10_000
+    deep, digits = "[" * 30_000 + "]" * 30_000, "9" * 10_000
     documents = [f'{{"a": {deep}}}', f'{{"a": {digits}}}', "[" * 1_000_000]
     shape = {"nested": json_fields.fragment("$.a"), "number": json_fields.scalar("$.a")}
     assert tuples(shred(spark, documents, **shape)) == [(deep, None), (None, digits), (None, None)]
 
 
+def test_validity_and_values_do_not_depend_on_the_depth_around_them(spark):
+    # Some of these are corrupted on purpose.
+    inner = ["[1,]", "[,1]", "[1 2]", "[1}", '{"a"}', '{"a":}', "{1:2}", '{"a":1,}', " [ { } , [ ] ] "]
+    inner += filter(None, JSON_DOCUMENTS)
+    shape = {"brand": json_fields.scalar("$.brand"), "inner": json_fields.fragment("$.inner")}
+    documents = [f'{{"x": {"[" * n}{"]" * n}, "inner": {text}, "brand": "b"}}' for n in (1, 12_000) for text in inner]
+    found = tuples(shred(spark, documents, **shape))
+    assert found[: len(inner)] == found[len(inner) :] and {brand for brand, _ in found} == {"b", None}
+
+
+def test_array_elements(spark, data_dir):
+    expected = []
+    for document_id, text in set(input_rows(data_dir, "user_documents")):
+        users = slow.at(slow.load_json(text), "users")
+        for place, user in enumerate(users if isinstance(users, list) else []):
+            value = slow.fragment(user) or slow.scalar(user)
+            expected.append((document_id, place, next(slow.json_paths(user))[1], slow.scalar(user, "id"), value))
+    assert bag(json_users.json_open_array(spark, data_dir)) == bag(expected)
+
+
+def test_name_value_pairs(spark, data_dir):
+    expected = []
+    for key, name, _, document in products(data_dir):
+        specs = slow.container(document, "specs") or []
+        for place, (spec, held) in enumerate(specs.items() if isinstance(specs, dict) else [(None, v) for v in specs]):
+            for element, value in enumerate(held) if isinstance(held, list) and held else [(None, held)]:
+                described = next(slow.json_paths(value))[1], slow.scalar(value), slow.fragment(value)
+                expected.append((key, name, place, spec, element, *described))
+    assert bag(json_products.json_name_value_pairs(spark, data_dir)) == bag(expected)
+
+
 def test_fragments(spark, data_dir):
     expected = [
         (key, slow.fragment(document, "specs", "box"), slow.fragment(document, "specs", "ports"))

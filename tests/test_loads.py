@@ -12,6 +12,8 @@ from tabledoc.sources.inputs import literal_rows, read_table
 from tabledoc.tables import loads
 from tabledoc.tables.constraints import ConstraintViolation
 from tabledoc.tables.spec import ColumnSpec, Identity, TableSpec
+from tabledoc.tables.stored import Batch
+from tabledoc.tables.upserts import UpsertTable
 from tests.awkward_tables import NOON
 from tests.helpers import bag, input_rows, session_settings, tuples, write_table
 
@@ -77,6 +79,19 @@ def test_a_merge_rewrites_only_the_files_with_changed_keys(spark, database, broa
     assert bag(table.read()) == bag((dict.fromkeys(range(401), 1) | {5: 3, 105: 2}).items())
 
 
+def test_scattered_upserts_write_only_themselves_until_they_are_worth_folding_in(spark, database):
+    rows = spark.range(30_000, numPartitions=4).selectExpr("id", "0 AS version")
+    first_parts = database.table_from("versions", TableSpec.like(rows, key=("id",)), rows).parts
+    table, expected = UpsertTable(database, "versions", [F.desc("version")]), dict.fromkeys(range(30_000), 0)
+    for number, (version, step) in enumerate([(2, 151), (1, 151), (-1, 2), (3, 9_000)]):
+        changes = spark.range(0, 30_100, step).selectExpr("id", f"{version} AS version")
+        table.upsert(changes, batch=Batch("feed", number))
+        expected |= {key: max(version, expected.get(key, version)) for key in range(0, 30_100, step)}
+        assert dict(tuples(table.read())) == expected and table.read().count() == len(expected)
+        assert table.changes.read().count() == [200, 400, 15_450, 4][number]
+        assert (table.folded.parts == first_parts) == (number < 3)
+
+
 def test_inserted_and_quarantined_rows_add_up_to_the_feed(spark, data_dir, database):
     stored = feeds.employee_feed_load(spark, data_dir, database.path).select("feed_id").dropna()
     quarantined = database.open("inserted_employees_rejected").read().dropna(subset="reject_reason").select("feed_id")
@@ -91,6 +106,19 @@ def test_a_feed_may_be_delivered_as_text_files(spark, awkward_dir, tmp_path, fee
     assert bag(loaded) == bag(feeds.employee_feed_load(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("feed_format", ["csv", "json"])
+def test_malformed_lines_are_quarantined_once_and_the_rest_loads(spark, awkward_dir, tmp_path, database, feed_format):
+    lines = {"csv": ["1,2", "x,,,,,,,"], "json": ['{"feed_id": "x"}', '{"feed']}[feed_format]
+    feed, folder = read_table(spark, awkward_dir, "employee_feed"), tmp_path / "feed"
+    {"csv": text_files.write_csv, "json": text_files.write_json_lines}[feed_format](feed, str(folder))
+    # This file is corrupted on purpose.
+    (folder / "broken").write_text("\n".join([",".join(feed.columns)] * (feed_format == "csv") + lines))
+    for _ in range(2):
+        loaded = feeds.employee_feed_load(spark, awkward_dir, database.path, str(folder), feed_format)
+    assert bag(loaded) == bag(feeds.employee_feed_load(spark, awkward_dir))
+    assert sorted(line for line, _ in tuples(database.open("inserted_employees_malformed").read())) == sorted(lines)
+
+
 def test_a_merge_quarantines_invalid_rows_with_their_first_fault(spark, awkward_dir, database):
     feeds.employee_feed_upsert(spark, awkward_dir, database.path)
     assert dict(tuples(database.open("current_employees_rejected").read().select("feed_id", "reject_reason"))) == {

@@ -86,6 +86,13 @@ def test_a_change_that_alters_no_value_rewrites_nothing(table):
     assert table.parts == parts and table.spec["code"].max_length == 3
 
 
+def test_a_change_is_known_by_its_content_and_not_by_its_name(table):
+    first = SchemaChange("test", table.spec, table.spec.add(ColumnSpec("a", "int")))
+    assert [migrate(table, first).reason for _ in range(2)] == ["applied", "applied earlier"]
+    assert change_to(table, table.spec.add(ColumnSpec("b", "int"))).reason == "applied"
+    assert table.read().columns[-2:] == ["a", "b"]
+
+
 def test_a_faulty_rewrite_is_caught_before_it_replaces_the_table(table, monkeypatch):
     write_part = StoredTable.write_part
     monkeypatch.setattr(StoredTable, "write_part", lambda self, rows, spec: write_part(self, rows.fillna(""), spec))

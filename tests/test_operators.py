@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import pairwise, product
@@ -9,17 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabledoc.jobs import catalog, ordering, selections
+from tabledoc.operators import matching
 from tabledoc.operators.gaps import key_gaps
 from tabledoc.operators.hierarchy import find_roots
 from tabledoc.operators.joins import lookup_join
+from tabledoc.operators.long_texts import in_text_order
 from tabledoc.operators.matching import count_matches
-from tabledoc.operators.numbering import in_total_order, number_rows
+from tabledoc.operators.numbering import in_total_order, number_rows, pad_file_numbers
 from tabledoc.operators.products import pair_all, preview_product, self_product_sizes
 from tabledoc.operators.sizing import spread
 from tabledoc.sources.inputs import leading_files, literal_rows, read_table
 from tabledoc.tables.versions import current_export
 from tests.awkward_tables import DECOMPOSED_E
-from tests.helpers import AS_IF_LARGE, bag, input_rows, session_settings, tuples, write_table
+from tests.helpers import AS_IF_LARGE, bag, input_rows, plan_of, session_settings, tuples, write_table
 
 
 @pytest.fixture
@@ -80,6 +83,49 @@ def test_counts_across_widely_shared_keys_equal_those_of_all_pairs(spark, settin
         assert bag(count_matches(members, facts, on="key", group="team", label="role", item="page")) == bag(expected)
 
 
+@pytest.mark.parametrize(("shared", "bits"), [(2, 63), (5, 63), (5, 2)])
+def test_several_shared_keys_make_no_pairs(spark, monkeypatch, shared, bits):
+    key = f"if(id % 3 > 0, -1 - pmod(hash(id), {shared}), id) AS key"
+    members = spark.range(4_000).selectExpr("id", key, "id div 4 AS team")
+    facts = members.selectExpr("key", "id % 2 AS role", "pmod(hash(id, 1), 1500) AS page")
+    joined = []
+
+    def recorded_join(*sides, **options):
+        joined.append(lookup_join(*sides, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(matching, "lookup_join", recorded_join)
+    monkeypatch.setattr(matching, "HEAVY_KEYS", bits)
+    expected = members.join(facts, "key").groupBy("team", "role").agg(F.count_distinct("id"), F.count_distinct("page"))
+    assert bag(count_matches(members, facts, on="key", group="team", label="role", item="page")) == bag(expected)
+    assert (sum(rows.count() for rows in joined) < 3 * 4_000) == (shared <= bits)
+
+
+def test_long_texts_sort_whole_and_spread_out_though_ranges_hold_only_short_keys(spark, as_if_large):
+    text = "elt(int(id % 3) + 1, repeat('é', 500) || char(33 + id % 199), repeat('f', 500), hex(id))"
+    columns = "nullif(id % 3 div 2, 0) AS key", f"if(id > 1, {text}, NULL) AS text"
+    rows = spark.range(6_000, numPartitions=16).selectExpr(*columns)
+    ordered = in_text_order(rows, ["key"], "text")
+    assert tuples(ordered) == sorted(tuples(rows), key=lambda row: (row[0] or 0, row[1] or ""))
+    assert largest_task_share(ordered) < 0.25
+    assert "text" not in re.search("rangepartitioning.*", plan_of(ordered))[0]
+
+
+def test_file_names_sort_in_order_beyond_the_digits_that_spark_pads(spark, tmp_path):
+    numbers = [(0, 99), (0, 101), (0, 1_000), (20_000, 0), (99_999, 7), (100_000, 0), (100_000, 1_001)]
+    for task, file in numbers:
+        (tmp_path / f"part-{task:05d}-0c1-c2-c{file:03d}.snappy.parquet").write_text(f"{task, file}")
+    pad_file_numbers(spark, str(tmp_path))
+    assert [path.read_text() for path in sorted(tmp_path.glob("*.snappy.parquet"))] == list(map(str, numbers))
+
+
+def test_an_export_of_over_a_thousand_files_from_one_task_is_in_name_order(spark, sample_dir, database):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "9", "spark.sql.shuffle.partitions": "1"}):
+        places = tuples(ordering.order_by_export(spark, sample_dir, database.path).select("sort_pos", "row_id"))
+    written = ids_in_file_order(current_export(spark, database.path_of("sorted_records")), "row_id")
+    assert len(written) > 9 * 1_001 and written == [row_id for _, row_id in sorted(places)]
+
+
 def test_sorting_spreads_a_flood_of_equal_rows(spark, as_if_large):
     rows = spark.range(30_000, numPartitions=16).selectExpr("if(id % 2 = 0, 7, id) AS key")
     assert largest_task_share(in_total_order(rows, ["key"])) < 0.25

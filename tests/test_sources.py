@@ -73,6 +73,19 @@ def test_remote_employees_come_back_exactly(spark, awkward_dir, remote):
     assert spark.table("staff").where(engineers).count() == employees.where(engineers).count()
 
 
+def test_filters_on_numbers_and_times_reach_the_database_and_those_on_text_do_not(spark, remote):
+    at = "timestampadd(DAY, id, TIMESTAMP_NTZ '2024-01-01') AS at"
+    rows = spark.range(100).selectExpr("id", at, "'a' || space(int(id)) AS name")
+    rows.write.option("createTableColumnTypes", "name VARCHAR(100)").jdbc(remote.url, remote.quoted("days"))
+    days = declare_external_table(spark, "days", remote, "days", TableSpec.like(rows))
+    for condition, fetched in [("id = 7", 1), ("at < TIMESTAMP_NTZ '2024-01-02'", 1), ("name = 'a'", 100)]:
+        found = days.where(condition)
+        assert found.collect() == rows.where(condition).collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == fetched
+    assert days.select(F.spark_partition_id()).distinct().count() == remote.connections
+
+
 def test_remote_parts_are_balanced_despite_gaps_in_the_keys(spark, remote):
     keys = literal_rows(spark, zip([None, -(2**63), *range(1_000), *range(2**40, 2**40 + 200), 2**63 - 1]), "id bigint")
     keys.write.jdbc(remote.url, remote.quoted("keys"))

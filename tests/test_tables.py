@@ -11,7 +11,7 @@ from tabledoc.sources.inputs import literal_rows
 from tabledoc.tables.constraints import ConstraintViolation
 from tabledoc.tables.spec import ColumnSpec, Identity, TableSpec
 from tabledoc.tables.staging import temporary_table
-from tabledoc.tables.stored import Batch, Database
+from tabledoc.tables.stored import FEW_PARTS, Batch, Database
 from tabledoc.tables.versions import ConcurrentWrite, current_export, new_export, unused_folders
 from tests.helpers import bag, tuples
 
@@ -92,6 +92,15 @@ def test_compacting_keeps_the_rows_and_the_batches_taken(spark, database):
     assert tuples(spark.sql("SELECT count(*), sum(id) FROM `small parts`")) == [(6, 3)]
 
 
+def test_many_appends_leave_few_parts_and_do_not_rewrite_a_large_one(spark, database):
+    table = database.table_from("log", TableSpec.like(spark.range(1)), spark.range(100_000))
+    (large,) = table.parts
+    for number in range(2 * FEW_PARTS + 2):
+        table.append(spark.range(1, numPartitions=1), batch=Batch("stream", number))
+        assert large in table.parts and len(table.parts) <= FEW_PARTS
+    assert table.read().count() == 100_000 + 2 * FEW_PARTS + 2
+
+
 def test_a_writer_with_an_outdated_view_fails(spark, database):
     first, second = database.table("people", PEOPLE), database.table("people", PEOPLE)
     first.append(people(spark, ("1", "Ann")))

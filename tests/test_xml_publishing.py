@@ -95,10 +95,23 @@ def test_report_files_form_the_document_in_name_order(spark, awkward_dir, databa
         pieces = sorted(tuples(report))
     texts = file_texts(current_export(spark, database.path_of("enterprise_report")))
     assert len(texts) > 1
-    assert "".join(texts).replace("\n", "") == "".join(text for _, text in pieces)
+    assert "".join(texts) == "".join(text for _, text in pieces)
     assert ElementTree.fromstring("".join(texts)).find("Report").get("GeneratedDate") == "2030-05-06T00:00:00"
 
 
+def test_rooted_documents_are_exactly_their_pieces_however_the_files_are_split(spark, data_dir, database):
+    session = spark.newSession()
+    small_splits = {"parquet.block.size": "30000", "spark.sql.files.maxPartitionBytes": "12k"}
+    for key, value in (AS_IF_LARGE | small_splits).items():
+        session.conf.set(key, value)
+    pieces = sorted(tuples(xml_publishing.xml_publish_documents(session, data_dir, database.path)))
+    folder = current_export(spark, database.path_of("rooted_documents"))
+    for root in ("Employees", "CompanyData", "EmployeeDirectory"):
+        document = "".join(path.read_bytes().decode() for path in sorted(Path(folder, root).glob("[!.]*")))
+        assert document == "".join(text for name, _, text in pieces if name == root)
+        assert ElementTree.fromstring(document).tag == root
+
+
 def test_six_exports_are_well_formed_and_complete(spark, data_dir, database):
     by_department = defaultdict(list)
     for *_, department, salary in input_rows(data_dir, "employees"):
@@ -109,7 +122,7 @@ def test_six_exports_are_well_formed_and_complete(spark, data_dir, database):
         "nested": [salary for salaries in by_department.values() for salary in sorted(salaries)[-3:]],
         "scalar": by_department["Engineering"],
     }
-    roots = {"unwrapped": "Employees", "nested": "CompanyData", "path": "EmployeeDirectory"}
+    roots = dict(unwrapped="Employees", nested="CompanyData", path="EmployeeDirectory", report="EnterpriseReport")
 
     totals = xml_publishing.employee_xml_export(spark, data_dir, database.path)
 
@@ -117,16 +130,15 @@ def test_six_exports_are_well_formed_and_complete(spark, data_dir, database):
     texts = {name: file_texts(f"{folder}/{name}") for name in salaries}
     assert bag(totals) == bag((n, len(paid), sum(paid, Decimal("0.00")), len(texts[n])) for n, paid in salaries.items())
     for name, paid in salaries.items():
-        documents = texts[name] if name in roots else [f"<all>{''.join(texts[name])}</all>"]
-        parsed = [ElementTree.fromstring(document) for document in documents]
-        assert {root.tag for root in parsed} == {roots.get(name, "all")}
-        tags = [element.tag for root in parsed for element in root.iter()]
+        root = ElementTree.fromstring(("{}" if name in roots else "<all>{}</all>").format("".join(texts[name])))
+        assert root.tag == roots.get(name, "all")
+        tags = [element.tag for element in root.iter()]
         assert sum(tag in ("employees", "Employee", "EngineeringEmployee") for tag in tags) == len(paid)
 
 
 def test_incomplete_exports_are_not_published(spark, awkward_dir, database, monkeypatch):
-    pages = xml_publishing.engineering_pages
-    monkeypatch.setattr(xml_publishing, "engineering_pages", lambda employees: pages(employees.where("salary > 0")))
+    engineers = xml_publishing._engineers
+    monkeypatch.setattr(xml_publishing, "_engineers", lambda employees: engineers(employees.where("salary > 0")))
     with pytest.raises(RuntimeError, match="incomplete exports"):
         xml_publishing.employee_xml_export(spark, awkward_dir, database.path)
     with pytest.raises(FileNotFoundError):
