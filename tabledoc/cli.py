@@ -5,8 +5,9 @@ import dataclasses
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
@@ -16,23 +17,32 @@ from tabledoc.session import start_session
 
 _CONVERTERS = {str: str, int: int, datetime: datetime.fromisoformat}
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``tabledoc.jobs`` whose first parameters are ``spark`` and ``data_dir``."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """Every public function of a module whose first parameters are ``spark`` and ``data_dir``."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if takes_tables and function.__module__ == module.__name__ and not name.startswith("_"):
+            found[name] = function
+    return found
+
+
+def find_jobs() -> Jobs:
+    """The jobs of every module of ``tabledoc.jobs``."""
     found = {}
     for listed in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-            takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_tables and function.__module__ == listed.name and not name.startswith("_"):
-                found[name] = function
+        found |= jobs_of(importlib.import_module(listed.name))
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of its simple parameters."""
     parser = argparse.ArgumentParser(prog="tabledoc", description="Run a job over a folder of Parquet tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -44,9 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered or find_jobs()).parse_args(arguments))
     job = options["job"]
     parameters = list(inspect.signature(job).parameters.values())[1:]
     result = job(start_session(options["master"]), *(_chosen(options, each.name, each.default) for each in parameters))
