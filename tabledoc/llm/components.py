@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabledoc.llm.frames import Store
 from tabledoc.operators.joins import lookup_join
 from tabledoc.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """From two columns of linked numbers, each ``node`` and the smallest one it reaches, its ``root``.
 
     Roots have no row of their own. Passes grow with the logarithm of the longest chain, each is stored on shared
     disk, and a node with very many neighbours is aggregated in parts and joined with a salt.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
+    edges = store(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
     while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = store(_small_star(store(_large_star(edges))))
     return edges
 
 
@@ -38,11 +39,11 @@ def _with_smallest(neighbours: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to the smallest node around it."""
     larger = _with_smallest(_both_ways(edges)).where("neighbour > node")
-    return materialize(larger.select("neighbour", "smallest").toDF("node", "root").distinct())
+    return larger.select("neighbour", "smallest").toDF("node", "root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("neighbour") == F.col("smallest"), F.col("node")).otherwise(F.col("neighbour"))
     smaller = _with_smallest(edges.toDF("node", "neighbour"))
-    return materialize(smaller.select(moved, "smallest").toDF("node", "root").distinct())
+    return smaller.select(moved, "smallest").toDF("node", "root").distinct()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
@@ -18,6 +19,7 @@ from tabledoc.llm.words import Words
 from tabledoc.operators.sizing import spread
 from tabledoc.sources.files import literal_path
 from tabledoc.sources.inputs import table_path
+from tabledoc.sources.scratch import materialize, new_scratch_path, temporary_folder
 
 # Tasks work on this much text at a time, which bounds their memory and keeps their arrays in the processor's cache.
 CHUNK_BYTES = 1 << 20
@@ -26,6 +28,8 @@ ROW_BYTES = 64
 # Models hold an entry per language and travel to every task, so their number needs a bound.
 MAX_LANGUAGES = 500
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(table_path(data_dir, name)))
@@ -97,6 +101,14 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A form of ``materialize`` for intermediate rows. When the block ends, they and their shuffles are removed."""
+    with temporary_folder(spark, "working") as folder:
+        yield lambda rows: materialize(rows, new_scratch_path(spark, "rows", inside=folder))
+    release_shuffles(spark)
+
+
 def uniform_draw(*keys: Column | str) -> Column:
     """A number in [0, 1) that depends on the keys alone, so that retried tasks and reruns draw the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

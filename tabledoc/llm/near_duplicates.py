@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabledoc.llm.components import connected_components
-from tabledoc.llm.frames import map_chunks, row_identity, row_key, rows_among, texts_of, whole_text
+from tabledoc.llm.frames import (
+    Store,
+    map_chunks,
+    row_identity,
+    row_key,
+    rows_among,
+    texts_of,
+    whole_text,
+    working_tables,
+)
 from tabledoc.llm.ragged import as_lists, distinct, offsets_of, repeated
 from tabledoc.llm.words import scramble, shingles, split_words
 from tabledoc.operators.joins import lookup_join
@@ -90,6 +99,32 @@ def group_near_duplicates(documents: DataFrame, minhash: CirculantMinHash = Circ
     text that is null or has no words is linked with nothing. Long texts are compared whole. Rows that share an id
     are each judged by their own text, and a row with a null id is kept only if its group has no id at all.
     """
+    with working_tables(documents.sparkSession) as store:
+        signed = store(_sign(documents, minhash).withColumn("row", F.monotonically_increasing_id()))
+        worded = signed.where("n_shingles > 0")
+        sets = store(worded.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
+        nodes = worded.withColumnRenamed("row", "node").join(sets, "node", "left_semi")
+
+        followers = _compare_with_leaders(_follow_leaders(nodes, store), worded, documents, minhash, store)
+        links = followers.where("linked").select("node", "leader").union(_remaining_links(followers, minhash, store))
+        rooted = sets.join(connected_components(links, store), "node", "left")
+        rooted = store(rooted.withColumn("root", F.coalesce("root", "node")))
+        names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        named = lookup_join(rooted, names, ["root"], spread_by="node").select("digest", "component_id")
+
+        grouped = lookup_join(worded.drop("buckets"), named, ["digest"], spread_by="row")
+        alone = signed.where("n_shingles = 0").drop("buckets").withColumn("component_id", F.col("doc_id"))
+        judged = grouped.unionByName(alone).withColumn("kept", F.expr("doc_id <=> component_id"))
+        return materialize(judged.select("doc_id", "n_shingles", "component_id", "kept", "row_key"))
+
+
+def drop_near_duplicates(documents: DataFrame, minhash: CirculantMinHash = CirculantMinHash()) -> DataFrame:
+    """The one document of each group that ``group_near_duplicates`` keeps, once, with all its columns."""
+    return rows_among(documents, group_near_duplicates(documents, minhash).where("kept"), once=True)
+
+
+def _sign(documents: DataFrame, minhash: CirculantMinHash) -> DataFrame:
+    """For each row, the size and a ``digest`` of its shingle set, and its ``buckets``."""
 
     def sign(chunk: pa.RecordBatch) -> dict:
         sets = minhash.shingle_sets(chunk["text"])
@@ -98,44 +133,23 @@ def group_near_duplicates(documents: DataFrame, minhash: CirculantMinHash = Circ
         return carried | {"n_shingles": list(map(len, sets)), "digest": digests, "buckets": minhash.buckets(sets)}
 
     schema = "doc_id long, row_key long, n_shingles long, digest string, buckets array<long>"
-    signed = map_chunks(texts_of(documents, row_key()), sign, schema)
-    signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
-    worded = signed.where("n_shingles > 0")
-    sets = materialize(worded.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
-    nodes = worded.withColumnRenamed("row", "node").join(sets, "node", "left_semi")
-
-    followers = _compare_with_leaders(_follow_leaders(nodes), worded, documents, minhash)
-    links = followers.where("linked").select("node", "leader").union(_remaining_links(followers, minhash))
-    rooted = sets.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = materialize(rooted)
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(rooted, names, ["root"], spread_by="node").select("digest", "component_id")
-
-    grouped = lookup_join(worded.drop("buckets"), named, ["digest"], spread_by="row")
-    alone = signed.where("n_shingles = 0").drop("buckets").withColumn("component_id", F.col("doc_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return grouped.unionByName(alone).select("doc_id", "n_shingles", "component_id", kept, "row_key")
-
-
-def drop_near_duplicates(documents: DataFrame, minhash: CirculantMinHash = CirculantMinHash()) -> DataFrame:
-    """The one document of each group that ``group_near_duplicates`` keeps, once, with all its columns."""
-    return rows_among(documents, group_near_duplicates(documents, minhash).where("kept"), once=True)
+    return map_chunks(texts_of(documents, row_key()), sign, schema)
 
 
-def _follow_leaders(nodes: DataFrame) -> DataFrame:
+def _follow_leaders(nodes: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` with the different leaders of its buckets, and each ``leader``'s ``centrality``."""
-    members = materialize(nodes.select("node", F.explode("buckets").alias("bucket")))
+    members = store(nodes.select("node", F.explode("buckets").alias("bucket")))
     crowded = members.groupBy("bucket").count().where("count > 1")
     shared = lookup_join(members, crowded, ["bucket"], spread_by="node")
-    shared = materialize(shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
+    shared = store(shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
     best = F.max(F.struct("centrality", F.col("node").alias("leader"))).alias("best")
     leaders = shared.groupBy("bucket").agg(best).select("bucket", "best.*")
     led = lookup_join(shared.select("bucket", "node"), leaders, ["bucket"], spread_by="node")
-    return materialize(led.where("node != leader").drop("bucket").distinct())
+    return store(led.where("node != leader").drop("bucket").distinct())
 
 
 def _compare_with_leaders(
-    pairs: DataFrame, rows: DataFrame, documents: DataFrame, minhash: CirculantMinHash
+    pairs: DataFrame, rows: DataFrame, documents: DataFrame, minhash: CirculantMinHash, store: Store
 ) -> DataFrame:
     """For each pair: the node's ``size``, its shingles ``added`` to and ``missing`` from the leader's, and whether the
     two are ``linked``. ``home`` is the most central of all the leaders that the node is linked with.
@@ -153,7 +167,7 @@ def _compare_with_leaders(
     involved = pairs.select(F.explode(F.array("node", "leader")).alias("row")).distinct()
     wanted = rows.join(involved, "row").select(F.col("row").alias("node"), row_identity())
     keyed = documents.select("doc_id", row_key(), whole_text()).select(row_identity(), "text")
-    texts = materialize(keyed.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
+    texts = store(keyed.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
     both = lookup_join(pairs, texts.toDF("leader", "leader_text"), ["leader"], spread_by="node").join(texts, "node")
 
     schema = (
@@ -162,10 +176,10 @@ def _compare_with_leaders(
     linked = minhash.are_linked(F.col("size"), F.col("leader_size"), F.size("added") + F.size("missing"))
     home = F.max(F.when(F.col("linked"), F.struct("centrality", "leader"))).over(Window.partitionBy("node"))
     compared = map_chunks(both, compare, schema).withColumn("linked", linked)
-    return materialize(compared.withColumn("home", home["leader"]))
+    return store(compared.withColumn("home", home["leader"]))
 
 
-def _remaining_links(followers: DataFrame, minhash: CirculantMinHash) -> DataFrame:
+def _remaining_links(followers: DataFrame, minhash: CirculantMinHash, store: Store) -> DataFrame:
     """Enough links among the followers of each leader to connect all of them that are similar.
 
     Followers whose home is the usual one of their group are connected already; only the outsiders need comparing.
@@ -189,7 +203,7 @@ def _remaining_links(followers: DataFrame, minhash: CirculantMinHash) -> DataFra
         nodes, roots = tile["node"].to_numpy(), _roots(_similar(tile, minhash))
         return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 
-    return _tiles(materialize(members)).groupBy("leader", "tile").applyInArrow(link, "node long, root long")
+    return _tiles(store(members)).groupBy("leader", "tile").applyInArrow(link, "node long, root long")
 
 
 def _tiles(members: DataFrame) -> DataFrame:

@@ -125,9 +125,11 @@ def _score_blocks(texts: DataFrame, model: NgramModel) -> DataFrame:
     order = model.order
 
     def wanted(key: tuple, block: pa.Table) -> pa.Table:
-        longest = distinct(np.concatenate([pd.unique(grams) for grams, _ in _block_grams(block, order)]))
-        endings = [_ending(longest, length) for length in range(1, order + 1)]
-        grams = pd.unique(np.concatenate([*endings, *(ending >> 8 for ending in endings)]))
+        endings, needed = np.concatenate([pd.unique(grams) for grams, _ in _block_grams(block, order)]), []
+        for length in range(order, 0, -1):
+            endings = distinct(_ending(endings, length))
+            needed += endings, distinct(endings >> 8)
+        grams = distinct(np.concatenate(needed))
         return pa.table({"asking_block": pa.repeat(key[0], len(grams)), "gram": grams})
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
