@@ -17,12 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabledoc.llm.frames import bounded_sample, map_chunks, texts_of, whole_text
+from tabledoc.llm.frames import bounded_sample, map_chunks, texts_of, whole_text, working_tables
 from tabledoc.llm.optimizer import Adam
 from tabledoc.llm.ragged import as_lists, owners
 from tabledoc.llm.words import SPREAD, Words, hash_slices, shingles, split_terms
 from tabledoc.operators.sizing import spread
-from tabledoc.sources.scratch import materialize, temporary_folder
 
 # Common English names of groups of people. The terms of one tuple can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -38,6 +37,8 @@ IDENTITY_TERMS = (
 
 # A word's first so many bytes are features too, so that its inflected forms share their evidence.
 STEM_BYTES = (5, 6, 7, 8)
+# When features are chosen, one document vouches for a feature at most this many times.
+MOST_VOTES = 5
 
 _ROWS = "key long, columns array<int>, values array<float>"
 
@@ -52,7 +53,7 @@ class ToxicityTraining:
 
     max_examples: int = 20_000
     max_features: int = 2_000
-    min_evidence: float = 12.0
+    min_evidence: float = 30.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     swaps_per_sentence: int = 3
     counterfactual_weight: float = 2.0
@@ -113,12 +114,12 @@ def train_toxicity(
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    with temporary_folder(documents.sparkSession, "toxicity") as folder:
-        verdicts = materialize(present.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), f"{folder}/labels")
+    with working_tables(documents.sparkSession) as store:
+        verdicts = store(present.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         chosen = F.broadcast(bounded_sample(verdicts, training.max_examples, "doc_id"))
         labelled = documents.select("doc_id", whole_text()).join(chosen, "doc_id")
         examples = labelled.select(F.xxhash64("text", "toxic").alias("key"), "text", "toxic").distinct()
-        examples = spread(materialize(examples, f"{folder}/examples"))
+        examples = spread(store(examples))
 
         features, scales = _telling_features(examples, training)
 
@@ -127,7 +128,7 @@ def train_toxicity(
             return {"key": chunk["key"], "toxic": chunk["toxic"], **cells}
 
         rows = map_chunks(examples, describe, f"{_ROWS}, toxic int").toArrow().sort_by("key")
-        pairs = materialize(_counterfactual_differences(examples, features, training), f"{folder}/pairs")
+        pairs = store(_counterfactual_differences(examples, features, training))
         differences = bounded_sample(pairs, training.max_examples, "key").toArrow()
     matrices = (_SparseMatrix.from_table(table, len(features)) for table in (rows, differences))
     return ToxicityModel(features, *_fit(*matrices, rows["toxic"].to_numpy(), scales, training))
@@ -183,20 +184,22 @@ def _feature_matrix(texts: pa.Array, features: pd.Index) -> _SparseMatrix:
 
 
 def _telling_features(examples: DataFrame, training: ToxicityTraining) -> tuple[pd.Index, np.ndarray]:
-    """The features whose presence depends most on the label, and the size of the log ratio of their two rates."""
+    """The features whose rate depends most on the label, and the size of the log ratio of their two rates."""
 
     def count(chunk: pa.RecordBatch) -> dict:
         text, hashes = _features(split_terms(chunk["text"]))
         column, feature = pd.factorize(hashes)
-        text, column = np.divmod(pd.unique(text * len(feature) + column), max(len(feature), 1))
-        toxic = chunk["toxic"].to_numpy()[text] > 0
-        in_toxic, in_clean = (np.bincount(column[kind], minlength=len(feature)) for kind in (toxic, ~toxic))
+        cells, times = np.unique(text * len(feature) + column, return_counts=True)
+        text, column = np.divmod(cells, max(len(feature), 1))
+        toxic, votes = chunk["toxic"].to_numpy()[text] > 0, np.minimum(times, MOST_VOTES)
+        in_toxic, in_clean = (np.bincount(column, votes * kind, len(feature)).astype(int) for kind in (toxic, ~toxic))
         return {"feature": feature, "toxic": in_toxic, "clean": in_clean}
 
     def log_likelihood(*counts: Column) -> Column:
         return sum(F.when(each > 0, each * F.log(each / sum(counts))).otherwise(0) for each in counts)
 
-    all_toxic, all_clean = map(F.lit, examples.selectExpr("count_if(toxic > 0)", "count_if(toxic <= 0)").first())
+    sizes = examples.selectExpr("count_if(toxic > 0)", "count_if(toxic <= 0)").first()
+    all_toxic, all_clean = (F.lit(MOST_VOTES * size) for size in sizes)
     toxic, clean = F.sum("toxic"), F.sum("clean")
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     evidence = 2 * (apart - log_likelihood(all_toxic, all_clean))
