@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tabledoc.llm.compact_windows import Windows, compact_windows, join_intervals
 from tabledoc.llm.frames import (
+    Store,
     chunks,
     map_chunks,
     parts_needed,
@@ -30,6 +32,7 @@ from tabledoc.llm.frames import (
     row_key,
     texts_of,
     whole_text,
+    working_tables,
 )
 from tabledoc.llm.ragged import as_lists, merge_intervals, offsets_of, owners, ranges, repeated, run_offsets
 from tabledoc.llm.words import Words, scramble, shingles, split_words
@@ -84,23 +87,22 @@ def find_repeated_passages(documents: DataFrame, search: PassageSearch = Passage
     def windows(batch: pa.RecordBatch) -> pa.Table:
         return pa.concat_tables(_signed_windows(chunk, search) for chunk in chunks(batch))
 
-    candidates = materialize(_by_blocks(_with_earliest(texts_of(named), windows, shards)))
-    release_shuffles(spark)
-    blocks = materialize(_blocks_for(candidates, named, search))
-    release_shuffles(spark)
-    verified = materialize(_verify(candidates, blocks, search))
-
     def failed_passages(batch: pa.RecordBatch) -> pa.Table:
         start, row = batch["failed_starts"].flatten(), pc.list_parent_indices(batch["failed_starts"])
         # A passage is its own anchor, so that place is free to carry the row's key.
         place = batch["doc_id"].take(row), start, start, batch["row_key"].take(row)
         return pa.table([batch["failed_keys"].flatten(), *place], ["key", *_PLACE])
 
-    copies = _with_earliest(verified.drop("spans").where("size(failed_keys) > 0"), failed_passages, shards)
-    exact = copies.select("doc_id", "anchor", "first", F.col("first") + search.passage_words, "source_id")
-    found = materialize(verified.select("doc_id", "row_key", F.inline("spans"), "source_id").union(exact).distinct())
-    release_shuffles(spark)
-    return found
+    with working_tables(spark) as store:
+        with working_tables(spark) as store_briefly:
+            candidates = store(_by_blocks(_with_earliest(texts_of(named), windows, shards, store_briefly)))
+        with working_tables(spark) as store_briefly:
+            blocks = store_briefly(_blocks_for(candidates, named, search))
+            release_shuffles(spark)
+            verified = store(_verify(candidates, blocks, search))
+        copies = _with_earliest(verified.drop("spans").where("size(failed_keys) > 0"), failed_passages, shards, store)
+        exact = copies.select("doc_id", "anchor", "first", F.col("first") + search.passage_words, "source_id")
+        return materialize(verified.select("doc_id", "row_key", F.inline("spans"), "source_id").union(exact).distinct())
 
 
 def remove_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -145,7 +147,9 @@ def _signed_windows(chunk: pa.RecordBatch, search: PassageSearch) -> pa.Table:
     return pa.table([key.view(np.int64), chunk["doc_id"].take(text), *within_text], ["key", *_PLACE])
 
 
-def _with_earliest(rows: DataFrame, windows_of: Callable[[pa.RecordBatch], pa.Table], shards: int) -> DataFrame:
+def _with_earliest(
+    rows: DataFrame, windows_of: Callable[[pa.RecordBatch], pa.Table], shards: int, store: Store
+) -> DataFrame:
     """Each window whose key a smaller id has too, with ``source_id`` and ``source_anchor`` of the earliest one.
 
     Nearly all keys occur once, so windows cross the shuffle as arrays rather than as a row each. Of the equal keys
@@ -180,7 +184,7 @@ def _with_earliest(rows: DataFrame, windows_of: Callable[[pa.RecordBatch], pa.Ta
 
     packed = rows.mapInArrow(deal, "shard int, " + ", ".join(f"{name} array<{kind}>" for name, kind in columns.items()))
     schema = ", ".join(map(" ".join, columns.items())) + ", source_id long, source_anchor long"
-    elected = materialize(packed.groupBy("shard").applyInArrow(elect, schema))
+    elected = store(packed.groupBy("shard").applyInArrow(elect, schema))
     sources = elected.where(F.col("standing") == _EARLIEST).select("key", "source_id", "source_anchor").distinct()
     waiting = elected.where(F.col("standing") == _LATER).drop("source_id", "source_anchor")
     told = lookup_join(waiting, sources, ["key"], spread_by=F.hash("doc_id", "first"))
@@ -247,9 +251,12 @@ def _verify(candidates: DataFrame, blocks: DataFrame, search: PassageSearch) ->
         begin, finish = (start + begin)[matches], (start + finish)[matches]
         spans = [list(zip(*merge_intervals(begin[a:b], finish[a:b]))) if a < b else [] for a, b in pairwise(per_row)]
 
-        failed, per_row = here[~matches], np.searchsorted(row[~matches], np.arange(len(chunk) + 1))
-        keys = _passage_hashes(own, failed, search).view(np.int64)
-        failures = {"failed_starts": as_lists(start[~matches], per_row), "failed_keys": as_lists(keys, per_row)}
+        # A passage that fails against several sources is passed on once.
+        failed = np.flatnonzero(~matches)
+        failed = failed[~pd.Index(chunk["row_key"].to_numpy()[row[failed]] + start[failed]).duplicated()]
+        per_row = np.searchsorted(row[failed], np.arange(len(chunk) + 1))
+        keys = _passage_hashes(own, here[failed], search).view(np.int64)
+        failures = {"failed_starts": as_lists(start[failed], per_row), "failed_keys": as_lists(keys, per_row)}
         return {name: chunk[name] for name in ("doc_id", "row_key", "source_id")} | {"spans": spans, **failures}
 
     sources = blocks.select("doc_id", "block", "text").toDF("source_id", "source_block", "source_text")
