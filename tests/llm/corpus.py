@@ -61,7 +61,7 @@ ODD_ROWS = [
     (9004, "one", None, "web"),
     (9005, "ONE", "aa", ""),
     (9006, "12 + 34 = 46 ...", "aa", "web"),
-    (9007, "nul\0 no\xa0break é 🌵🌵 İstanbul ǅ 漢字 ﻿\x85", "aa", "Web"),
+    (9007, "nul\0 no\xa0break é 🌵🌵 İstanbul ǅ 漢字 \ufeff\x85", "aa", "Web"),
     (9008, prose("long", 30_000), "aa", "books"),
     (9009, "z" * 20_000, "aa", "books"),
     (9010, "echo " * 2_000, "aa", "books"),
@@ -71,7 +71,7 @@ ODD_ROWS = [
     (9012, prose("second of one id", 70), "aa", "web"),
     (None, prose("no id", 80), "aa", "web"),
     (-(2**63), prose("lowest id", 60, "bb"), "bb", "🌵"),
-    (2**63 - 1, prose("highest id", 60, "cc"), None, "￿"),
+    (2**63 - 1, prose("highest id", 60, "cc"), None, "\uffff"),
 ]
 
 CLEAN_ROWS = [(n, prose(n, 40 + n * 7 % 400, lang), lang) for n in range(150) for lang in [list(LANGUAGES)[n % 3]]]

@@ -31,7 +31,7 @@ def test_any_text_counts_as_in_the_library(texts):
 
 
 def test_runs_contractions_special_tokens_and_new_letters():
-    pieces = [*"aaa==.0 \n\t'\x1c\x85՘࢏", "'ll", "'S", "  ", "the", "<|endoftext|>", "<|endoftext", "🌵"]
+    pieces = [*"aaa==.0 \n\t'\x1c\x85\u0558\u088f", "'ll", "'S", "  ", "the", "<|endoftext|>", "<|endoftext", "🌵"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(3_000)]
     texts += [unit * times for unit in ("a", "ab", "-", " ", "0") for times in range(70)]
