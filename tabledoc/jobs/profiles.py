@@ -3,9 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabledoc.operators import profiling
-from tabledoc.sources.inputs import SCHEMAS, read_table, table_path
-
-INVENTORIED_TABLES = tuple(name for name in SCHEMAS if name != "events")
+from tabledoc.sources.inputs import read_table, table_path
+
+INVENTORIED_TABLES = (
+    "employees",
+    "employee_feed",
+    "wide_records",
+    "timed_rows",
+    "text_entries",
+    "products_json",
+    "products_xml",
+    "user_documents",
+    "catalog_schemas",
+    "catalog_objects",
+    "catalog_columns",
+    "source_columns",
+)
 
 LONG_TEXT_COLUMNS = (
     ("wide_records", "column10"),

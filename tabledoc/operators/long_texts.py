@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabledoc.functions.columns import as_column
 from tabledoc.operators.joins import busy_keys
+from tabledoc.operators.sizing import fits_broadcast
 from tabledoc.sources.scratch import materialize
 
 KEY_BYTES = 16
@@ -31,12 +32,13 @@ def in_text_order(rows: DataFrame, leading: Sequence[str], text: str) -> DataFra
     """Rows sorted across partitions by the ``leading`` columns and then the whole ``text``, by code point.
 
     Where too many rows agree in their short key, it is extended by the bytes at which their texts first differ. If
-    those don't differ at all, the rows are split by the input partition they come from.
+    those don't differ at all, the rows are split by the input partition they come from. A table small enough to
+    broadcast needs no such balancing.
     """
     content = as_column(text).cast("binary")
     key = F.struct(*map(as_column, leading), F.substring(content, 1, KEY_BYTES).alias("_bytes"))
     keyed = rows.withColumns({"_range": key, "_origin": F.spark_partition_id(), "_equal": F.lit(False)})
-    for _ in range(REFINING_PASSES):
+    for _ in range(0 if fits_broadcast(rows) else REFINING_PASSES):
         crowded = busy_keys(keyed, ["_range"])
         if crowded is None:
             break
