@@ -23,6 +23,7 @@ from tabledoc.sources.scratch import materialize, new_scratch_path, temporary_fo
 
 # Tasks work on this much text at a time, which bounds their memory and keeps their arrays in the processor's cache.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 * CHUNK_BYTES
 # What a row weighs in a chunk beside its text, so that empty texts fill chunks too.
 ROW_BYTES = 64
 # Models hold an entry per language and travel to every task, so their number needs a bound.
@@ -65,6 +66,17 @@ def rows_among(documents: DataFrame, chosen: DataFrame, how: str = "left_semi",
     return (found.dropDuplicates(["key"]) if once else found).select("document.*")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has a limit of its own.
+
+    By default a batch may reach 64 MB, of which each task holds several copies outside Spark's managed memory. The
+    setting changes no result, and stays in force because results are computed lazily.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -81,6 +93,7 @@ def map_chunks(
 ) -> DataFrame:
     """Apply a function to each chunk of rows. It returns the columns of ``schema`` by name, with any number of rows."""
     target = arrow_schema(schema)
+    limit_batches(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabledoc.llm.frames import chunks, parts_needed, quantile_by, release_shuffles, row_key, whole_text
+from tabledoc.llm.frames import chunks, limit_batches, parts_needed, quantile_by, release_shuffles, row_key, whole_text
 from tabledoc.llm.ragged import distinct, offsets_of, row_sums
 from tabledoc.llm.words import utf8
 from tabledoc.operators.joins import lookup_join
@@ -76,6 +76,7 @@ def train_ngram_model(trusted: DataFrame, order: int = 5) -> NgramModel:
             counted = pd.concat(parts).groupby(level=0, sort=False).sum()
             yield pa.record_batch({"gram": counted.index.to_numpy(), "count": counted.to_numpy()})
 
+    limit_batches(trusted.sparkSession)
     partial = spread(trusted.select(whole_text())).mapInArrow(count, "gram long, count long")
     longest = materialize(partial.groupBy("gram").agg(F.sum("count").alias("count"), F.lit(order).alias("length")))
     # A shorter n-gram counts the different symbols that it follows, not its occurrences.

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabledoc.llm.frames import bounded_sample, chunks, map_chunks, texts_of, whole_text
+from tabledoc.llm.frames import bounded_sample, chunks, limit_batches, map_chunks, texts_of, whole_text, working_tables
 from tabledoc.llm.tagger import Span, Tagger, train_tagger
 from tabledoc.operators.sizing import spread
 
@@ -99,7 +99,9 @@ def train_personal_data_tagger(labelled: DataFrame, max_excerpts: int = 4_000, m
 def bootstrap_tagger(documents: DataFrame, max_documents: int = 3_000) -> Tagger:
     """Train a tagger on at most ``max_documents`` documents, chosen by a hash and labelled by the patterns."""
     chosen = F.broadcast(bounded_sample(documents.select("doc_id"), max_documents, "doc_id"))
-    return train_personal_data_tagger(label_by_patterns(documents.join(chosen, "doc_id", "left_semi")))
+    with working_tables(documents.sparkSession) as store:
+        # Stored in between, since two Python steps in one task would double every executor's Python workers.
+        return train_personal_data_tagger(store(label_by_patterns(documents.join(chosen, "doc_id", "left_semi"))))
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -129,6 +131,7 @@ def redact_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
         parts = [pa.array([_redact(text, spans) for text, _, spans in each], pa.string()) for each in found]
         return pa.concat_arrays(parts or [texts])
 
+    limit_batches(documents.sparkSession)
     return spread(documents).withColumn("text", F.when(F.col("text").isNotNull(), redacted(whole_text())))
 
 

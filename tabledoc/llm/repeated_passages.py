@@ -25,6 +25,7 @@ from tabledoc.llm.compact_windows import Windows, compact_windows, join_interval
 from tabledoc.llm.frames import (
     Store,
     chunks,
+    limit_batches,
     map_chunks,
     parts_needed,
     release_shuffles,
@@ -182,6 +183,7 @@ def _with_earliest(
         sources, found = windows.take(source[needed]), windows.take(needed)
         return found.append_column("source_id", sources["doc_id"]).append_column("source_anchor", sources["anchor"])
 
+    limit_batches(rows.sparkSession)
     packed = rows.mapInArrow(deal, "shard int, " + ", ".join(f"{name} array<{kind}>" for name, kind in columns.items()))
     schema = ", ".join(map(" ".join, columns.items())) + ", source_id long, source_anchor long"
     elected = store(packed.groupBy("shard").applyInArrow(elect, schema))
