@@ -24,6 +24,7 @@ WINDOW_MIDDLE, WINDOW_MARGIN = 320, 32
 # ASCII characters stand for themselves; then come one symbol for all others, and one for beyond the text's ends.
 _OTHER, _PADDING = 128, 129
 _WINDOWS_AT_ONCE = 768
+_TRAINING_MARGIN = 1.0
 
 
 class Span(NamedTuple):
@@ -81,10 +82,14 @@ class Tagger:
                 steps.append(step)
         return np.hstack(self.output) @ hidden
 
-    def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the summed negative log-likelihood of the tags, by backpropagation through time."""
+    def gradients(self, symbols: np.ndarray, tags: np.ndarray, margin: float = 0) -> dict[str, np.ndarray]:
+        """The gradient of the summed negative log-likelihood of the tags, by backpropagation through time.
+
+        Every wrong tag gets a head start of ``margin``, so that the right one learns to win clearly.
+        """
         steps: list[_Step] = []
-        d_scores, d_transitions = _crf_gradients(self.emissions(symbols, steps), tags, self.transitions)
+        scores = self.emissions(symbols, steps) + margin * (tags[:, None] != np.arange(len(self.transitions))[:, None])
+        d_scores, d_transitions = _crf_gradients(scores, tags, self.transitions)
         d_scores = np.stack([d_scores, d_scores[::-1]], 1).astype(self.lstm.dtype)
         read, gates, earlier_cell, squashed, hidden = map(np.array, zip(*steps))
         admit, forget, show, candidate = np.moveaxis(gates, 2, 0)
@@ -177,7 +182,7 @@ def train_tagger(
     symbols, tags = _encode(examples, tagger.kinds)
     for _ in range(steps):
         chosen = random.integers(len(examples), size=batch)
-        gradients = tagger.gradients(symbols[:, chosen], tags[:, chosen])
+        gradients = tagger.gradients(symbols[:, chosen], tags[:, chosen], _TRAINING_MARGIN)
         norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients.values())) + 1e-6
         optimizer.step({name: gradient / norm for name, gradient in gradients.items()})
     return tagger
