@@ -31,13 +31,13 @@ from tabledoc.llm.frames import (
     release_shuffles,
     row_identity,
     row_key,
-    texts_of,
     whole_text,
     working_tables,
 )
 from tabledoc.llm.ragged import as_lists, merge_intervals, offsets_of, owners, ranges, repeated, run_offsets
 from tabledoc.llm.words import Words, scramble, shingles, split_words
 from tabledoc.operators.joins import lookup_join
+from tabledoc.operators.sizing import spread
 from tabledoc.sources.scratch import materialize
 
 # One task finds the earliest windows for this much of the corpus.
@@ -83,7 +83,11 @@ def find_repeated_passages(documents: DataFrame, search: PassageSearch = Passage
     id, don't count. Null, empty and short texts have no passages, and rows with a null id take no part.
     """
     spark, named = documents.sparkSession, documents.where(F.col("doc_id").isNotNull())
-    shards = parts_needed(named.select(whole_text()), SHARD_TEXT_BYTES)
+    texts = named.select(F.col("doc_id").cast("long"), whole_text())
+    shards = parts_needed(texts, SHARD_TEXT_BYTES)
+    if (dealt := spread(texts)) is not texts:
+        # A window's route depends on its batch, so a task that is run again must meet its rows in the same order.
+        texts = dealt.sortWithinPartitions("doc_id", "text")
 
     def windows(batch: pa.RecordBatch) -> pa.Table:
         return pa.concat_tables(_signed_windows(chunk, search) for chunk in chunks(batch))
@@ -96,7 +100,7 @@ def find_repeated_passages(documents: DataFrame, search: PassageSearch = Passage
 
     with working_tables(spark) as store:
         with working_tables(spark) as store_briefly:
-            candidates = store(_by_blocks(_with_earliest(texts_of(named), windows, shards, store_briefly)))
+            candidates = store(_by_blocks(_with_earliest(texts, windows, shards, store_briefly)))
         with working_tables(spark) as store_briefly:
             blocks = store_briefly(_blocks_for(candidates, named, search))
             release_shuffles(spark)
