@@ -38,6 +38,7 @@ def assert_frequent_values(found, rows, names):
 def test_table_inventory(spark, data_dir):
     inventory = profiles.table_inventory(spark, data_dir).collect()
     assert sorted(row.table_name for row in inventory) == sorted(profiles.INVENTORIED_TABLES)
+    assert len(inventory) == 12
     for row in inventory:
         path = Path(data_dir, f"{row.table_name}.parquet")
         stats = [file.stat() for file in (path.iterdir() if path.is_dir() else [path])]
