@@ -111,6 +111,8 @@ def parts_needed(texts: DataFrame, part_bytes: int) -> int:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Free the disk held by finished queries. Spark deletes a shuffle only once its handle is garbage-collected."""
+    # Spark's listeners hold on to the latest query until another one runs.
+    spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()
 
 
