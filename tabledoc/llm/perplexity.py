@@ -1,7 +1,10 @@
 """Judge quality by perplexity under an interpolated modified Kneser-Ney model (Chen and Goodman, 1999).
 
 The model's symbols are the bytes of a text, with all digits alike, so it needs no tokenizer and serves every
-script. It is a table of n-gram counts that stays sharded in Spark. To score, documents are dealt into blocks; each
+script. A few bytes of context can't show that a word is said twice, so the gap between two equal words is a symbol
+of its own, and the model learns how rare that is.
+
+The model is a table of n-gram counts that stays sharded in Spark. To score, documents are dealt into blocks; each
 block's distinct n-grams are joined to the table, and the counts found go back to that block. So even the commonest
 n-gram takes part in the join only once per block.
 """
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabledoc.llm.frames import chunks, limit_batches, parts_needed, quantile_by, release_shuffles, row_key, whole_text
 from tabledoc.llm.ragged import distinct, offsets_of, row_sums
-from tabledoc.llm.words import utf8
+from tabledoc.llm.words import Words, hash_slices, split_words, utf8
 from tabledoc.operators.joins import lookup_join
 from tabledoc.operators.sizing import spread
 from tabledoc.sources.scratch import materialize
@@ -27,8 +30,8 @@ from tabledoc.sources.scratch import materialize
 BLOCK_BYTES = 16 << 20
 MOST_BROADCAST_IDS = 2_000_000
 
-# Two bytes that never occur in UTF-8 mark a text's start and end.
-START, END = 0xFE, 0xFF
+# Bytes that never occur in UTF-8 mark the gap between two equal words, and a text's start and end.
+AGAIN, START, END = 0xFD, 0xFE, 0xFF
 _SYMBOL_OF_BYTE = np.frombuffer(bytes(range(256)).translate(bytes.maketrans(b"123456789", b"0" * 9)), np.uint8)
 # For counts of 1, 2 and more, where the text is too small to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -176,12 +179,22 @@ def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.n
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each symbol of each text, as a ragged array."""
     data, offsets = utf8(texts)
+    symbols = _SYMBOL_OF_BYTE.take(data)
+    symbols[_starts_of_repeats(split_words(texts)) - 1] = AGAIN
     places = np.column_stack([*[offsets[:-1]] * (order - 1), offsets[1:]]).ravel()
-    symbols = np.insert(_SYMBOL_OF_BYTE.take(data), places, np.tile([START] * (order - 1) + [END], len(texts)))
+    symbols = np.insert(symbols, places, np.tile([START] * (order - 1) + [END], len(texts)))
     eight_up_to = np.ndarray(len(symbols), ">i8", np.r_[np.zeros(7, np.uint8), symbols], strides=(1,))
     return _ending(eight_up_to, order)[symbols != START], offsets_of(np.diff(offsets) + 1)
 
 
+def _starts_of_repeats(words: Words) -> np.ndarray:
+    """The first byte of each word that equals the word before it in its text."""
+    alike = (np.diff(words.ends - words.starts) == 0) & (np.diff(words.data[words.starts]) == 0)
+    later = np.setdiff1d(np.flatnonzero(alike) + 1, words.offsets)
+    own, previous = (hash_slices(words.data, words.starts[at], words.ends[at]) for at in (later, later - 1))
+    return words.starts[later[own == previous]]
+
+
 def _ending(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & (256**length - 1) | 256**length
 

@@ -8,11 +8,12 @@ import pytest
 from tabledoc.llm import jobs, perplexity
 from tabledoc.llm.perplexity import PerplexityLimit, judge_perplexity, score_perplexity, train_ngram_model
 from tests.helpers import AS_IF_LARGE, bag, input_rows, session_settings, tuples
-from tests.llm.corpus import CLEAN_ROWS, JUNK_ROWS, ODD_ROWS, frame
+from tests.llm.corpus import CLEAN_ROWS, JUNK_ROWS, ODD_ROWS, frame, prose, words_of
 
 
 def grams_of(text, order):
-    padded = b"\xfe" * (order - 1) + re.sub("[0-9]", "0", text or "").encode() + b"\xff"
+    marked = re.sub(rb"(?<!\S)(\S+)(\s*)\s(?=\1(?!\S))", b"\\1\\2\xfd", (text or "").encode())
+    padded = b"\xfe" * (order - 1) + re.sub(b"[0-9]", b"0", marked) + b"\xff"
     return [padded[start : start + order] for start in range(len(padded) - order + 1)]
 
 
@@ -65,6 +66,15 @@ def test_junk_and_empty_texts_go_and_unseen_prose_stays(spark):
     assert {row.doc_id for row in judged.collect() if not row.kept} == {500, 501, 502, 503, 9001, 9002}
 
 
+def test_texts_that_say_each_word_many_times_go_and_one_doubled_word_stays(spark):
+    stuttering = [(600 + n, " ".join(word for word in words_of(prose(n, 40)) for _ in range(n))) for n in (5, 20, 200)]
+    doubled = [(700, f"{prose(700, 30)} the the {prose(701, 30)}"), (701, "so"), (702, "so")]
+    model = train_ngram_model(frame(spark, CLEAN_ROWS))
+    judged = judge_perplexity(score_perplexity(frame(spark, CLEAN_ROWS + stuttering + doubled), model)).collect()
+    assert {row.doc_id for row in judged if not row.kept} == {605, 620, 800}
+    assert len({row.perplexity for row in judged if row.doc_id in (701, 702)}) == 1
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
 def test_each_language_has_its_own_quantile(spark, settings):
     scores = spark.range(200).selectExpr(
