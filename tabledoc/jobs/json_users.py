@@ -8,6 +8,7 @@ from tabledoc.functions.shapes import Shape
 from tabledoc.functions.temporal import parse_iso_second
 from tabledoc.jobs import sql_parts
 from tabledoc.jobs.sql_parts import json_array, json_at, json_scalar, json_string
+from tabledoc.operators.copies import drop_copies
 from tabledoc.operators.documents import shred_json, unnest
 from tabledoc.operators.matching import count_matches
 from tabledoc.operators.sizing import spread
@@ -171,7 +172,7 @@ GROUP BY ALL
 
 
 def _shred_exports(spark: SparkSession, data_dir: str, shape: Shape) -> DataFrame:
-    exports = spread(read_table(spark, data_dir, "user_documents"), "document_id").dropDuplicates(["document_id"])
+    exports = drop_copies(read_table(spark, data_dir, "user_documents"), "document_id")
     return shred_json(exports, "json_data", shape).drop("json_data")
 
 

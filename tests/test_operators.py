@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tabledoc.jobs import catalog, ordering, selections
-from tabledoc.operators import matching
+from tabledoc.jobs import catalog, json_users, ordering, selections
+from tabledoc.operators import copies, matching
 from tabledoc.operators.gaps import key_gaps
 from tabledoc.operators.hierarchy import find_roots
 from tabledoc.operators.joins import lookup_join
@@ -46,6 +46,27 @@ def write_employees(folder, texts):
     write_table(folder, "employees", [(n, text, "", text, Decimal(0)) for n, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("most_ids", [0, 100], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("count", [0, 3, 3_000])
+def test_drop_copies_leaves_one_row_of_each_id(spark, as_if_large, monkeypatch, most_ids, count):
+    monkeypatch.setattr(copies, "MOST_BROADCAST_IDS", most_ids)
+    ids = spark.range(count).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS count")
+    rows = ids.selectExpr("string(count) AS content", "count")
+    assert bag(copies.drop_copies(rows, "count")) == bag(rows.distinct())
+
+
+def test_drop_copies_moves_only_the_rows_that_have_a_copy(spark, as_if_large):
+    rows = spark.range(1_000, numPartitions=4).selectExpr("id % 990 AS id", "int(id div 250) AS first_task")
+    by_task = copies.drop_copies(rows, "id").rdd.glom().collect()
+    assert {row.id for task, held in enumerate(by_task) for row in held if row.first_task != task} == set(range(10))
+
+
+def test_exports_delivered_again_count_once_in_a_large_table(spark, sample_dir):
+    expected = bag(json_users.json_open_nested(spark, sample_dir))
+    with session_settings(spark, AS_IF_LARGE):
+        assert bag(json_users.json_open_nested(spark, sample_dir)) == expected
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     rows = spark.range(3_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
