@@ -10,7 +10,7 @@ MOST_BROADCAST_IDS = 2_000_000
 
 
 def drop_copies(rows: DataFrame, row_id: str) -> DataFrame:
-    """One row for each value of the numeric column ``row_id``, null included. Rows that share it must be copies.
+    """One row for each value of the fixed-width column ``row_id``, null included. Rows that share it must be copies.
 
     The repeated ids are found from that column alone, and only their rows are shuffled. Where they are too many to
     broadcast, or the table is too small for the search to pay, all rows are shuffled, with the same result.

@@ -95,6 +95,24 @@ def test_remote_parts_are_balanced_despite_gaps_in_the_keys(spark, remote):
     assert len(sizes) == 4 and max(sizes) < 450
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "CAST((n - 500) * 0.0000001 AS decimal(20,7))",
+        "date_add(DATE '1969-01-01', n)",
+        "timestampadd(MILLISECOND, n * 1250, TIMESTAMP_NTZ '2024-01-01')",
+    ],
+)
+def test_a_remote_table_without_integers_is_read_in_balanced_parts(spark, remote, value):
+    numbers = literal_rows(spark, zip([None, *range(1_000), *range(10**6, 10**6 + 200)]), "n int")
+    values = numbers.selectExpr(f"{value} AS value")
+    values.write.jdbc(remote.url, remote.quoted("readings"))
+    rows = declare_external_table(spark, "readings", remote, "readings", TableSpec.like(values))
+    assert bag(rows) == bag(values)
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 4 and max(sizes) < 450
+
+
 def test_a_failed_declaration_names_the_column_and_registers_nothing(spark, remote):
     spark.range(1).write.jdbc(remote.url, remote.quoted("ids"))
     with pytest.raises(LookupError, match="nickname"):
