@@ -19,9 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabledoc.llm.frames import chunks, limit_batches, parts_needed, quantile_by, release_shuffles, row_key, whole_text
+from tabledoc.llm.frames import (
+    arrow_schema,
+    chunks,
+    limit_batches,
+    parts_needed,
+    quantile_by,
+    release_shuffles,
+    row_identity,
+    row_key,
+    whole_text,
+    working_tables,
+)
 from tabledoc.llm.ragged import distinct, offsets_of, row_sums
 from tabledoc.llm.words import Words, hash_slices, split_words, utf8
+from tabledoc.operators.copies import drop_copies
 from tabledoc.operators.joins import lookup_join
 from tabledoc.operators.sizing import spread
 from tabledoc.sources.scratch import materialize
@@ -99,16 +111,21 @@ def score_perplexity(documents: DataFrame, model: NgramModel, passes: int = 3) -
     """``doc_id``, ``row_key``, ``lang``, ``n_symbols`` and the ``perplexity`` per symbol of each row's whole text.
 
     The end of the text counts as a symbol. A null or empty text has a null perplexity; null ids and repeated rows
-    pass through. The blocks are scored in so many ``passes``, each of which frees its shuffles before the next.
+    pass through. A repeated row is scored once, so that no flood of them overfills a block. The blocks are scored
+    in so many ``passes``, each of which frees its shuffles before the next.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), row_key(), F.col("lang").cast("string"), whole_text())
+    spark, lang = documents.sparkSession, F.col("lang").cast("string")
+    texts = documents.select("doc_id", row_key(), lang, whole_text()).select(row_identity(), "lang", "text")
     blocks = parts_needed(texts, BLOCK_BYTES)
-    dealt = texts.withColumn("block", F.pmod("row_key", F.lit(blocks)).cast("int"))
-    scored = []
-    for turn in range(min(passes, blocks)):
-        scored.append(materialize(_score_blocks(dealt.where(F.col("block") % passes == turn), model)))
-        release_shuffles(documents.sparkSession)
-    return reduce(DataFrame.union, scored)
+    dealt = drop_copies(texts.drop("lang"), "key").withColumn("block", F.pmod("key.row_key", F.lit(blocks)).cast("int"))
+    with working_tables(spark) as store:
+        scored = []
+        for turn in range(min(passes, blocks)):
+            scored.append(store(_score_blocks(dealt.where(F.col("block") % passes == turn), model)))
+            release_shuffles(spark)
+        rows = store(texts.select("key", "lang", F.monotonically_increasing_id().alias("row")))
+        scores = lookup_join(rows, reduce(DataFrame.union, scored), ["key"], spread_by="row")
+        return materialize(scores.select("key.*", "lang", "n_symbols", "perplexity"))
 
 
 def judge_perplexity(scores: DataFrame, limit: PerplexityLimit = PerplexityLimit()) -> DataFrame:
@@ -126,7 +143,8 @@ def judge_perplexity(scores: DataFrame, limit: PerplexityLimit = PerplexityLimit
 
 
 def _score_blocks(texts: DataFrame, model: NgramModel) -> DataFrame:
-    order = model.order
+    schema = "key struct<doc_id: long, row_key: long>, n_symbols long, perplexity double"
+    order, target = model.order, arrow_schema(schema)
 
     def wanted(key: tuple, block: pa.Table) -> pa.Table:
         endings, needed = np.concatenate([pd.unique(grams) for grams, _ in _block_grams(block, order)]), []
@@ -145,12 +163,10 @@ def _score_blocks(texts: DataFrame, model: NgramModel) -> DataFrame:
             symbols.append(np.diff(offsets))
         n_symbols = np.concatenate(symbols)
         perplexity = pa.array(np.exp2(np.concatenate(bits) / n_symbols), mask=n_symbols == 1)
-        carried = {name: block[name] for name in ("doc_id", "row_key", "lang")}
-        return pa.table({**carried, "n_symbols": n_symbols, "perplexity": perplexity})
+        return pa.table({"key": block["key"], "n_symbols": n_symbols, "perplexity": perplexity}, target)
 
     blocks = texts.groupBy("block")
     found = blocks.applyInArrow(wanted, "asking_block int, gram long").join(model.counts, "gram")
-    schema = "doc_id long, row_key long, lang string, n_symbols long, perplexity double"
     return blocks.cogroup(found.groupBy("asking_block")).applyInArrow(score, schema)
 
 

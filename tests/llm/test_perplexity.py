@@ -59,6 +59,23 @@ def test_perplexities_equal_the_textbook_model_in_any_blocks(spark, monkeypatch,
         assert found[doc_id, len(grams)] == (pytest.approx(expected, rel=1e-5) if text else None)
 
 
+def test_a_flood_of_repeated_rows_does_not_overfill_a_block(spark, monkeypatch):
+    rows = CLEAN_ROWS[:20] + [(None, None, "aa"), (7000, prose(7, 50), "aa"), (7000, prose(7, 50), "bb")] * 500
+    model, score_blocks, dealt = train_ngram_model(frame(spark, CLEAN_ROWS[:20])), perplexity._score_blocks, []
+
+    def counting(texts, model):
+        dealt.append(texts.count())
+        return score_blocks(texts, model)
+
+    monkeypatch.setattr(perplexity, "_score_blocks", counting)
+    with session_settings(spark, AS_IF_LARGE):
+        scores = score_perplexity(frame(spark, rows), model)
+
+    assert sum(dealt) == 22
+    assert bag(scores.select("doc_id", "lang")) == bag((doc_id, lang) for doc_id, _, lang in rows)
+    assert scores.where("doc_id = 7000 AND perplexity > 1").select("perplexity").distinct().count() == 1
+
+
 def test_junk_and_empty_texts_go_and_unseen_prose_stays(spark):
     model = train_ngram_model(frame(spark, CLEAN_ROWS[:50]))
     documents = frame(spark, CLEAN_ROWS + JUNK_ROWS + ODD_ROWS[:2] + ODD_ROWS[-3:])
