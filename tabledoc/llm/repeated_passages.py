@@ -5,8 +5,9 @@
 2. Each window is matched with the earliest one in the corpus that has its signature. A passage that a million
    documents share thus makes a million candidates, not their pairs.
 3. Every passage of a candidate is verified by its exact Jaccard similarity with the passage that it lines up with.
-4. The earliest window may hold a mere look-alike and so hide two true copies from each other. Passages that fail
-   are therefore matched once more, by their exact words.
+4. The earliest window may hold a mere look-alike and so hide two copies from each other. All the passages that
+   differ are therefore searched again, by their shingles: first against the earliest holder of each shingle,
+   and, where words could still go after that, against every holder of their rarest shingles.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +15,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
@@ -34,7 +34,17 @@ from tabledoc.llm.frames import (
     whole_text,
     working_tables,
 )
-from tabledoc.llm.ragged import as_lists, merge_intervals, offsets_of, owners, ranges, repeated, run_offsets
+from tabledoc.llm.ragged import (
+    as_lists,
+    distinct,
+    merge_intervals,
+    offsets_of,
+    owners,
+    ranges,
+    repeated,
+    row_sums,
+    run_offsets,
+)
 from tabledoc.llm.words import Words, scramble, shingles, split_words
 from tabledoc.operators.joins import lookup_join
 from tabledoc.operators.sizing import spread
@@ -49,6 +59,7 @@ _PLACE = ("doc_id", "first", "last", "anchor")
 # How a window stands among the equal ones of its own batch.
 _ONLY, _EARLIEST, _LATER = range(3)
 _SLAB = 8_192
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -92,22 +103,18 @@ def find_repeated_passages(documents: DataFrame, search: PassageSearch = Passage
     def windows(batch: pa.RecordBatch) -> pa.Table:
         return pa.concat_tables(_signed_windows(chunk, search) for chunk in chunks(batch))
 
-    def failed_passages(batch: pa.RecordBatch) -> pa.Table:
-        start, row = batch["failed_starts"].flatten(), pc.list_parent_indices(batch["failed_starts"])
-        # A passage is its own anchor, so that place is free to carry the row's key.
-        place = batch["doc_id"].take(row), start, start, batch["row_key"].take(row)
-        return pa.table([batch["failed_keys"].flatten(), *place], ["key", *_PLACE])
-
     with working_tables(spark) as store:
         with working_tables(spark) as store_briefly:
-            candidates = store(_by_blocks(_with_earliest(texts, windows, shards, store_briefly)))
+            matched = _with_earliest(texts, windows, shards, store_briefly)
+            candidates = store(_by_blocks(matched.where("source_id < doc_id")))
         with working_tables(spark) as store_briefly:
             blocks = store_briefly(_blocks_for(candidates, named, search))
             release_shuffles(spark)
             verified = store(_verify(candidates, blocks, search))
-        copies = _with_earliest(verified.drop("spans").where("size(failed_keys) > 0"), failed_passages, shards, store)
-        exact = copies.select("doc_id", "anchor", "first", F.col("first") + search.passage_words, "source_id")
-        return materialize(verified.select("doc_id", "row_key", F.inline("spans"), "source_id").union(exact).distinct())
+            stretches = store(_unsettled_stretches(verified, blocks, search))
+        hidden = _search_stretches(stretches, search, store).drop("stretch")
+        found = verified.select(hidden.columns).union(hidden)
+        return materialize(found.select("doc_id", "row_key", F.inline("spans"), "source_id").distinct())
 
 
 def remove_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -155,13 +162,14 @@ def _signed_windows(chunk: pa.RecordBatch, search: PassageSearch) -> pa.Table:
 def _with_earliest(
     rows: DataFrame, windows_of: Callable[[pa.RecordBatch], pa.Table], shards: int, store: Store
 ) -> DataFrame:
-    """Each window whose key a smaller id has too, with ``source_id`` and ``source_anchor`` of the earliest one.
+    """Each window but the earliest of its key, with that one's ``source_id``, ``source_first`` and ``source_anchor``.
 
     Nearly all keys occur once, so windows cross the shuffle as arrays rather than as a row each. Of the equal keys
     of a batch only the earliest goes to the key's shard. The later ones go anywhere, and learn their source from a
     salted join; so no shard grows with a common passage.
     """
     columns = {"key": "long", "doc_id": "long", "first": "int", "last": "int", "anchor": "long", "standing": "byte"}
+    of_source = {"source_id": "doc_id", "source_first": "first", "source_anchor": "anchor"}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in map(windows_of, filter(len, batches)):
@@ -185,16 +193,17 @@ def _with_earliest(
         source[competing[later]] = competing[earliest]
         needed = np.flatnonzero((standing != _ONLY) | (source != np.arange(len(windows))))
         sources, found = windows.take(source[needed]), windows.take(needed)
-        return found.append_column("source_id", sources["doc_id"]).append_column("source_anchor", sources["anchor"])
+        return pa.table([*found.columns, *(sources[name] for name in of_source.values())], [*columns, *of_source])
 
     limit_batches(rows.sparkSession)
     packed = rows.mapInArrow(deal, "shard int, " + ", ".join(f"{name} array<{kind}>" for name, kind in columns.items()))
-    schema = ", ".join(map(" ".join, columns.items())) + ", source_id long, source_anchor long"
+    schema = ", ".join(map(" ".join, columns.items())) + ", source_id long, source_first int, source_anchor long"
     elected = store(packed.groupBy("shard").applyInArrow(elect, schema))
-    sources = elected.where(F.col("standing") == _EARLIEST).select("key", "source_id", "source_anchor").distinct()
-    waiting = elected.where(F.col("standing") == _LATER).drop("source_id", "source_anchor")
+    sources = elected.where(F.col("standing") == _EARLIEST).select("key", *of_source).distinct()
+    waiting = elected.where(F.col("standing") == _LATER).drop(*of_source)
     told = lookup_join(waiting, sources, ["key"], spread_by=F.hash("doc_id", "first"))
-    return elected.where(F.col("standing") != _LATER).unionByName(told).where("source_id < doc_id")
+    is_later = "source_id < doc_id OR source_first < first OR source_anchor != anchor"
+    return elected.where(F.col("standing") != _LATER).unionByName(told).where(is_later)
 
 
 def _later_and_earliest(windows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -239,7 +248,7 @@ def _blocks_for(candidates: DataFrame, documents: DataFrame, search: PassageSear
 
 
 def _verify(candidates: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each candidate, the word ``spans`` that match, and the starts and exact hashes of the passages that don't."""
+    """For each candidate, the word ``spans`` that match, and the ``unsettled`` starts of passages that differ."""
 
     def check(chunk: pa.RecordBatch) -> dict:
         own, own_offsets = search.shingles(chunk["text"])
@@ -252,35 +261,212 @@ def _verify(candidates: DataFrame, blocks: DataFrame, search: PassageSearch) ->
         here, there = start + (own_offsets[:-1] - origin)[row], start + (other_offsets[:-1] - other_origin + shift)[row]
         # A passage that lines up with a place beyond the source's ends is compared with the nearest one.
         there = there.clip(other_offsets[row], other_offsets[row + 1] - search.width)
-        matches, begin, finish = _compare_passages(own, here, other, there, search)
-        per_row = np.searchsorted(row[matches], np.arange(len(chunk) + 1))
-        begin, finish = (start + begin)[matches], (start + finish)[matches]
-        spans = [list(zip(*merge_intervals(begin[a:b], finish[a:b]))) if a < b else [] for a, b in pairwise(per_row)]
-
-        # A passage that fails against several sources is passed on once.
-        failed = np.flatnonzero(~matches)
-        failed = failed[~pd.Index(chunk["row_key"].to_numpy()[row[failed]] + start[failed]).duplicated()]
-        per_row = np.searchsorted(row[failed], np.arange(len(chunk) + 1))
-        keys = _passage_hashes(own, here[failed], search).view(np.int64)
-        failures = {"failed_starts": as_lists(start[failed], per_row), "failed_keys": as_lists(keys, per_row)}
-        return {name: chunk[name] for name in ("doc_id", "row_key", "source_id")} | {"spans": spans, **failures}
-
-    sources = blocks.select("doc_id", "block", "text").toDF("source_id", "source_block", "source_text")
+        equal, matches, begin, finish = _compare_passages(own, here, other, there, search)
+        spans = _merged_spans(row[matches], (start + begin)[matches], (start + finish)[matches], len(chunk))
+        # The source itself stands for a passage that equals it.
+        unsettled = _merged_spans(row[~equal], start[~equal], start[~equal] + 1, len(chunk))
+        # Inserted or dropped words line a passage up with the source in more ways than the one that was tried.
+        row, slack = row[~equal], search.width * (100 - search.min_percent) // 100
+        there = there[~equal] + (other_origin - other_offsets[:-1])[row]
+        around = _merged_spans(row, np.maximum(there - slack, 0), there + slack + 1, len(chunk))
+        carried = {side + name: chunk[side + name] for side in ("", "source_") for name in ("row_key", "block")}
+        ids = {name: chunk[name] for name in ("doc_id", "source_id")}
+        return ids | carried | {"spans": spans, "unsettled": unsettled, "source_unsettled": around}
+
+    sources = blocks.toDF("source_id", "source_row_key", "source_block", "source_text")
     sourced = lookup_join(candidates, sources, ["source_id", "source_block"], spread_by="doc_id")
     schema = (
-        "doc_id long, row_key long, source_id long, spans array<struct<start: int, end: int>>, "
-        "failed_starts array<int>, failed_keys array<long>"
+        "doc_id long, row_key long, block int, source_id long, source_row_key long, source_block int, "
+        f"spans {_SPANS}, unsettled {_SPANS}, source_unsettled {_SPANS}"
     )
     return map_chunks(sourced.join(blocks, ["doc_id", "block"]), check, schema)
 
 
+def _unsettled_stretches(verified: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each run of unsettled passages as a numbered ``stretch`` of ``text`` that begins at the word ``origin``.
+
+    ``staying`` marks its words that no span has taken yet, and ``repetitive`` says that it holds a shingle twice.
+    """
+
+    def cut(chunk: pa.RecordBatch) -> dict:
+        words = split_words(chunk["text"])
+        zero = words.offsets[:-1] - _block_starts(chunk["block"], search)
+        row, *bounds = _elements(chunk["spans"])
+        start, end = merge_intervals(*(zero[row] + bounds).clip(words.offsets[row], words.offsets[row + 1]))
+        staying = np.ones(len(words.starts), bool)
+        staying[ranges(start, end - start)] = False
+
+        row, *bounds = _elements(chunk["unsettled"])
+        past_starts = words.offsets[row + 1] - search.passage_words + 1
+        first, end = merge_intervals(*(zero[row] + bounds).clip(words.offsets[row], past_starts))
+        row, lengths = np.searchsorted(words.offsets, first, "right") - 1, end - first + search.passage_words - 1
+        cuts = zip(words.starts[first], words.ends[first + lengths - 1])
+        texts = pa.array([words.data[a:b].tobytes() for a, b in cuts], pa.string())
+        tokens, offsets = search.shingles(texts)
+        return {name: chunk[name].take(row) for name in ("doc_id", "row_key")} | {
+            "origin": first - zero[row],
+            "text": texts,
+            "staying": as_lists(staying[ranges(first, lengths)], offsets_of(lengths)),
+            "repetitive": row_sums(repeated(tokens + owners(offsets).astype(np.uint64)), offsets) > 0,
+        }
+
+    def per_block(intervals: DataFrame, name: str) -> DataFrame:
+        each = intervals.toDF(*place, name).select(*place, F.explode(name).alias(name))
+        return each.groupBy(place).agg(F.collect_set(name).alias(name))
+
+    place, nearby = ["doc_id", "row_key", "block"], F.expr("explode(sequence(block - 1, block + 1))")
+    in_sources = verified.select("source_id", "source_row_key", "source_block", "source_unsettled")
+    unsettled = per_block(verified.select(*place, "unsettled").union(in_sources), "unsettled")
+    spans = per_block(verified.select("doc_id", "row_key", nearby, "spans"), "spans")
+    rows = blocks.join(unsettled, place).join(spans, place, "left")
+    schema = "doc_id long, row_key long, origin int, text string, staying array<boolean>, repetitive boolean"
+    return map_chunks(rows, cut, schema).withColumn("stretch", F.monotonically_increasing_id())
+
+
+def _search_stretches(stretches: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+    """The ``spans`` in which stretches repeat those of smaller ids.
+
+    The earliest holders of its shingles settle nearly every passage, so that few need the join with all holders.
+    """
+
+    def each_shingle(batch: pa.RecordBatch) -> dict:
+        tokens, offsets = search.shingles(batch["text"])
+        carried = {name: batch[name].take(owners(offsets)) for name in ("doc_id", "stretch", "repetitive")}
+        return carried | {"key": tokens.view(np.int64), "first": ranges(0, np.diff(offsets)).astype(np.int32)}
+
+    def as_windows(batch: pa.RecordBatch) -> pa.Table:
+        found = pa.concat_tables(pa.table(each_shingle(chunk)) for chunk in chunks(batch))
+        # A shingle is its own anchor, so that place is free to carry the stretch's number.
+        return pa.table([found[name] for name in ("key", "doc_id", "first", "first", "stretch")], ["key", *_PLACE])
+
+    earliest = _with_earliest(stretches.drop("staying"), as_windows, parts_needed(stretches, SHARD_TEXT_BYTES), store)
+    sightings = F.collect_list(F.struct("first", "source_id", "source_anchor")).alias("seen")
+    seen = earliest.where("source_id < doc_id").groupBy(F.col("anchor").alias("stretch")).agg(sightings)
+    enough_seen = F.col("repetitive") | (100 * F.size("seen") >= search.min_percent * search.width)
+    asking = stretches.where(F.array_contains("staying", True)).join(seen, "stretch").where(enough_seen)
+    asking = store(_with_open_passages(asking.withColumn("spans", F.array().cast(_SPANS)), search))
+    pairs = asking.select("stretch", F.explode("earliest").alias("source"))
+    nearest = store(_verify_stretches(pairs, asking, stretches, search))
+
+    taken = nearest.groupBy("stretch").agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    asking = store(_with_open_passages(asking.join(taken, "stretch", "left"), search))
+    if asking.isEmpty():
+        return nearest
+    probes = asking.select("doc_id", "stretch", F.inline("probes"))
+    originals = stretches.groupBy("text", "repetitive").agg(F.min(F.struct("doc_id", "stretch")).alias("holder"))
+    schema = "doc_id long, stretch long, key long, repetitive boolean"
+    holders = map_chunks(originals.select("text", "repetitive", "holder.*"), each_shingle, schema)
+    on = ["key", "repetitive"]
+    wanted = store(probes.select(on).distinct())
+    holders = store(holders.toDF("source_id", "source", *on).join(wanted, on, "left_semi"))
+    pairs = lookup_join(holders, probes, on, spread_by="source").where("source_id < doc_id")
+    pairs = store(pairs.select("stretch", "source").distinct())
+    return nearest.union(_verify_stretches(pairs, asking, stretches, search))
+
+
+def _with_open_passages(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stretches that could lose more words than ``spans``, with the starts of the passages that are still ``open``.
+
+    A passage is open if earlier documents hold enough of its shingles and a word between the first and last of
+    those is staying. ``earliest`` names their earliest holders. A match lacks only a few of them, so it
+    must hold one of any few more. These ``probes`` are the ones that came up latest in the corpus, as they tend to
+    be rare. A repetitive source may have fewer different shingles and then needs fewer in common, so more probes.
+    """
+    width, percent = search.width, search.min_percent
+    carried = ["doc_id", "row_key", "stretch", "origin", "text", "staying", "seen"]
+
+    def examine(chunk: pa.RecordBatch) -> dict:
+        all_tokens, offsets = search.shingles(chunk["text"])
+        row, place, *sightings = _elements(chunk["seen"])
+        all_seen, all_holders = np.zeros(len(all_tokens), bool), np.zeros((2, len(all_tokens)), np.int64)
+        all_seen[offsets[row] + place], all_holders[:, offsets[row] + place] = True, sightings
+        staying = np.array(chunk["staying"].flatten())
+        first_word = offsets_of(chunk["staying"].value_lengths().to_numpy())
+        row, start, end = _elements(chunk["spans"])
+        staying[ranges(first_word[row] + start - chunk["origin"].to_numpy()[row], end - start)] = False
+        staying_before = offsets_of(staying)
+
+        rows, found = [], {"open": [], "earliest": [], "probes": []}
+        for row, (a, b) in enumerate(pairwise(offsets)):
+            tokens, (since, source) = all_tokens[a:b].view(np.int64), all_holders[:, a:b]
+            places = np.arange(b - a - width + 1)[:, None] + np.arange(width)
+            seen, sizes, word = all_seen[a + places], _set_sizes(tokens[places]), first_word[row] + places[:, 0]
+            begin, finish = word + seen.argmax(1), word + search.passage_words - seen[:, ::-1].argmax(1)
+            is_open = (100 * seen.sum(1) >= percent * sizes) & (staying_before[begin] < staying_before[finish])
+            if not is_open.any():
+                continue
+            places, sizes = places[is_open], sizes[is_open]
+            newest_first = np.take_along_axis(places, np.argsort(since[places], kind="stable")[:, ::-1], 1)
+            seen, probes = all_seen[a + newest_first], []
+            from_here = seen[:, ::-1].cumsum(1)[:, ::-1]
+            least_shared = {False: -(-percent * (sizes + width) // (100 + percent)), True: -(-percent * sizes // 100)}
+            for repetitive, least in least_shared.items():
+                chosen = distinct(tokens[newest_first[seen & (from_here >= least[:, None])]])
+                probes += [(key, repetitive) for key in chosen.tolist()]
+            rows.append(row)
+            found["open"].append(places[:, 0].tolist())
+            found["earliest"].append(distinct(source[newest_first[seen]]).tolist())
+            found["probes"].append(probes)
+        return {name: chunk[name].take(np.array(rows, np.int64)) for name in carried} | found
+
+    schema = (
+        ", ".join(map(" ".join, stretches.select(carried).dtypes)) + ", open array<int>, "
+        "earliest array<long>, probes array<struct<key: long, repetitive: boolean>>"
+    )
+    return map_chunks(stretches.select(*carried, "spans"), examine, schema)
+
+
+def _verify_stretches(pairs: DataFrame, asking: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each ``stretch`` and ``source``, the ``spans`` of the open passages that match any of the source's."""
+
+    def check(chunk: pa.RecordBatch) -> dict:
+        own, other = (search.shingles(chunk[name]) for name in ("text", "source_text"))
+        own, other = (np.split(tokens, offsets[1:-1]) for tokens, offsets in (own, other))
+        spans = []
+        for mine, starts, theirs, origin in zip(own, chunk["open"], other, chunk["origin"].to_numpy()):
+            begin, finish = _matching_spans(mine, starts.values.to_numpy(), theirs, search)
+            spans.append(list(zip(origin + begin, origin + finish)))
+        return {name: chunk[name] for name in ("doc_id", "row_key", "stretch", "source_id")} | {"spans": spans}
+
+    sources = stretches.select("stretch", "doc_id", "text").toDF("source", "source_id", "source_text")
+    sourced = lookup_join(pairs, sources, ["source"], spread_by="stretch")
+    both = sourced.join(asking.select("doc_id", "row_key", "stretch", "origin", "text", "open"), "stretch")
+    schema = f"doc_id long, row_key long, stretch long, source_id long, spans {_SPANS}"
+    return map_chunks(both, check, schema).where("size(spans) > 0")
+
+
+def _matching_spans(
+    own: np.ndarray, starts: np.ndarray, other: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The merged spans that ``_compare_passages`` would give for these starts against all passages of ``other``."""
+    width, percent = search.width, search.min_percent
+    sizes = _set_sizes(sliding_window_view(own, width)[starts])[:, None] + _set_sizes(sliding_window_view(other, width))
+    needed = -(-percent * sizes // (100 + percent))
+    holds = _running_counts(other[:, None] == own, width).T > 0
+    mine, theirs = np.nonzero(_running_counts(holds, width)[starts] >= needed)
+    places = starts[mine, None] + np.arange(width)
+    shared = holds[places, theirs[:, None]]
+    first, last = starts[mine] + shared.argmax(1), places[:, -1] - shared[:, ::-1].argmax(1)
+    # So far a shingle that the passage holds twice has counted twice.
+    similar = _set_sizes(own[np.where(shared, places, first[:, None])]) >= needed[mine, theirs]
+    return merge_intervals(first[similar], last[similar] + search.shingle_words)
+
+
+def _running_counts(marks: np.ndarray, width: int) -> np.ndarray:
+    """How many marks each column has in every ``width`` consecutive rows."""
+    totals = marks.cumsum(0, dtype=np.int32)
+    totals[width:] = totals[width:] - totals[:-width]
+    return totals[width - 1 :]
+
+
 def _compare_passages(
     own: np.ndarray, here: np.ndarray, other: np.ndarray, there: np.ndarray, search: PassageSearch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether the passages at ``here`` and ``there`` match, and the span of words from the first shingle that they
-    share to the last, so that what merely stands beside a repeat is not taken for part of it.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Whether the passages at ``here`` and ``there`` are equal, whether they match, and the span of words from the
+    first shingle that they share to the last, so that what merely stands beside a repeat is not taken for part of it.
     """
-    matches, begin, finish = np.ones(len(here), bool), np.zeros_like(here), np.full_like(here, search.passage_words)
+    equal, matches = np.ones((2, len(here)), bool)
+    begin, finish = np.zeros_like(here), np.full_like(here, search.passage_words)
     for first in range(0, len(here), _SLAB):
         mine = sliding_window_view(own, search.width)[here[first : first + _SLAB]]
         theirs = sliding_window_view(other, search.width)[there[first : first + _SLAB]]
@@ -289,10 +475,10 @@ def _compare_passages(
         union = _set_sizes(np.hstack([mine, theirs]))
         similar = 100 * (_set_sizes(mine) + _set_sizes(theirs) - union) >= search.min_percent * union
         shared = (mine[similar, :, None] == theirs[similar, None, :]).any(2)
-        matches[first + differ] = similar
+        equal[first + differ], matches[first + differ] = False, similar
         begin[first + differ[similar]] += shared.argmax(1)
         finish[first + differ[similar]] -= shared[:, ::-1].argmax(1)
-    return matches, begin, finish
+    return equal, matches, begin, finish
 
 
 def _set_sizes(rows: np.ndarray) -> np.ndarray:
@@ -300,12 +486,17 @@ def _set_sizes(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
-def _passage_hashes(tokens: np.ndarray, starts: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """A hash of all the words of each passage, taken from just enough shingles to cover them."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for place in [*range(0, search.width - 1, search.shingle_words), search.width - 1]:
-        hashes = scramble(hashes + tokens[starts + place])
-    return hashes
+def _merged_spans(row: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int) -> pa.ListArray:
+    """The union of the intervals of each of so many rows."""
+    starts, ends = merge_intervals((row << 32) + starts, (row << 32) + ends)
+    spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+    return as_lists(spans, np.searchsorted(starts >> 32, np.arange(rows + 1)))
+
+
+def _elements(lists: pa.ListArray) -> list[np.ndarray]:
+    """The row and then the fields of each struct in the lists. A null list is empty."""
+    row = owners(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+    return [row, *(field.to_numpy() for field in lists.flatten().flatten())]
 
 
 def _without_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> bytes:

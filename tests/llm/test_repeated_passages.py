@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -6,7 +8,7 @@ from tabledoc.llm.compact_windows import compact_windows, join_intervals
 from tabledoc.llm.ragged import offsets_of
 from tabledoc.llm.repeated_passages import PassageSearch, find_repeated_passages, remove_repeated_passages
 from tests.helpers import AS_IF_LARGE, bag, input_rows, session_settings, tuples
-from tests.llm.corpus import ODD_ROWS, frame, lower_words, prose, words_of
+from tests.llm.corpus import ODD_ROWS, edited, frame, lower_words, prose, words_of
 
 
 def per_passage(windows) -> dict:
@@ -24,6 +26,29 @@ def verbatim_repeats(rows) -> dict[int, set]:
     return repeats
 
 
+def near_repeats(rows) -> dict[int, set]:
+    """For each document, the words that go when each passage is compared with every passage of every smaller id."""
+    earlier, repeats = set(), {}
+    for doc_id, text in sorted(rows):
+        words, repeats[doc_id] = lower_words(text), set()
+        shingles = [hash(tuple(words[start : start + 5])) for start in range(len(words) - 4)]
+        passages = [frozenset(shingles[start : start + 46]) for start in range(len(words) - 49)]
+        for start, own in enumerate(passages):
+            for other in earlier:
+                if 9 * len(own & other) >= 4 * (len(own) + len(other)):
+                    shared = [place for place in range(start, start + 46) if shingles[place] in other]
+                    repeats[doc_id].update(range(shared[0], shared[-1] + 5))
+        earlier.update(passages)
+    return repeats
+
+
+def variants(template: int, count: int) -> list[str]:
+    """A template of 60 words, made up for the tests, with two words changed in each variant."""
+    words, draw = words_of(prose(f"template {template}", 60)), random.Random(template)
+    changes = [draw.sample(range(60), 2) for _ in range(count)]
+    return [" ".join(f"v{n}" if at in changes[n] else word for at, word in enumerate(words)) for n in range(count)]
+
+
 def removed_words(row) -> set:
     return {place for start, end in row.spans for place in range(start, end)}
 
@@ -73,6 +98,19 @@ def test_an_earlier_look_alike_does_not_hide_two_copies(spark):
     assert sorted(tuples(found)) == [(200 + n, 0, 50, 100 + n) for n in range(30)]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_near_copies_behind_many_look_alikes_go_as_by_brute_force(spark, settings):
+    rows, expected = [], {}
+    for template in range(20):
+        texts = variants(template, 12)
+        family = list(enumerate([*texts, edited(texts[-1], 1, template)], 100 * template))
+        rows, expected = rows + family, expected | near_repeats(family)
+    with session_settings(spark, settings):
+        found = {row.doc_id: removed_words(row) for row in remove_repeated_passages(frame(spark, rows)).collect()}
+    assert all(expected[100 * template + 12] for template in range(20))
+    assert [doc_id for doc_id in expected if found[doc_id] != expected[doc_id]] == []
+
+
 def test_odd_rows_come_back_unchanged_unless_they_repeat_a_smaller_id(spark):
     copies = [(9013, ODD_ROWS[7][1].upper()), (9012, ODD_ROWS[10][1]), (9014, "echo " * 300)]
     documents = frame(spark, [*ODD_ROWS, *copies, (None, ODD_ROWS[10][1])])
