@@ -105,8 +105,7 @@ def find_repeated_passages(documents: DataFrame, search: PassageSearch = Passage
 
     with working_tables(spark) as store:
         with working_tables(spark) as store_briefly:
-            matched = _with_earliest(texts, windows, shards, store_briefly)
-            candidates = store(_by_blocks(matched.where("source_id < doc_id")))
+            candidates = store(_by_blocks(_with_earliest(texts, windows, shards, store_briefly)))
         with working_tables(spark) as store_briefly:
             blocks = store_briefly(_blocks_for(candidates, named, search))
             release_shuffles(spark)
@@ -262,6 +261,8 @@ def _verify(candidates: DataFrame, blocks: DataFrame, search: PassageSearch) ->
         # A passage that lines up with a place beyond the source's ends is compared with the nearest one.
         there = there.clip(other_offsets[row], other_offsets[row + 1] - search.width)
         equal, matches, begin, finish = _compare_passages(own, here, other, there, search)
+        # A passage whose own document leads it stays, but may be the source of a later copy.
+        matches &= (chunk["source_id"].to_numpy() < chunk["doc_id"].to_numpy())[row]
         spans = _merged_spans(row[matches], (start + begin)[matches], (start + finish)[matches], len(chunk))
         # The source itself stands for a passage that equals it.
         unsettled = _merged_spans(row[~equal], start[~equal], start[~equal] + 1, len(chunk))
@@ -392,12 +393,14 @@ def _with_open_passages(stretches: DataFrame, search: PassageSearch) -> DataFram
             places = np.arange(b - a - width + 1)[:, None] + np.arange(width)
             seen, sizes, word = all_seen[a + places], _set_sizes(tokens[places]), first_word[row] + places[:, 0]
             begin, finish = word + seen.argmax(1), word + search.passage_words - seen[:, ::-1].argmax(1)
-            is_open = (100 * seen.sum(1) >= percent * sizes) & (staying_before[begin] < staying_before[finish])
+            previous = _previous_places(tokens)
+            enough = 100 * (seen & (previous[places] < places[:, :1])).sum(1) >= percent * sizes
+            is_open = enough & (staying_before[begin] < staying_before[finish])
             if not is_open.any():
                 continue
             places, sizes = places[is_open], sizes[is_open]
             newest_first = np.take_along_axis(places, np.argsort(since[places], kind="stable")[:, ::-1], 1)
-            seen, probes = all_seen[a + newest_first], []
+            seen, probes = all_seen[a + newest_first] & (previous[newest_first] < places[:, :1]), []
             from_here = seen[:, ::-1].cumsum(1)[:, ::-1]
             least_shared = {False: -(-percent * (sizes + width) // (100 + percent)), True: -(-percent * sizes // 100)}
             for repetitive, least in least_shared.items():
@@ -440,7 +443,16 @@ def _matching_spans(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The merged spans that ``_compare_passages`` would give for these starts against all passages of ``other``."""
     width, percent = search.width, search.min_percent
-    sizes = _set_sizes(sliding_window_view(own, width)[starts])[:, None] + _set_sizes(sliding_window_view(other, width))
+    places = starts[:, None] + np.arange(width)
+    different, ordered = _previous_places(own)[places] < starts[:, None], np.sort(other)
+    sizes, held = different.sum(1), ordered.take(np.searchsorted(ordered, own), mode="clip") == own
+    possible = 100 * (different & held[places]).sum(1) >= percent * sizes
+    starts = starts[possible]
+    if not len(starts):
+        return starts, starts
+    skipped = starts[0]
+    own, starts = own[skipped : starts[-1] + width], starts - skipped
+    sizes = sizes[possible, None] + _set_sizes(sliding_window_view(other, width))
     needed = -(-percent * sizes // (100 + percent))
     holds = _running_counts(other[:, None] == own, width).T > 0
     mine, theirs = np.nonzero(_running_counts(holds, width)[starts] >= needed)
@@ -449,7 +461,15 @@ def _matching_spans(
     first, last = starts[mine] + shared.argmax(1), places[:, -1] - shared[:, ::-1].argmax(1)
     # So far a shingle that the passage holds twice has counted twice.
     similar = _set_sizes(own[np.where(shared, places, first[:, None])]) >= needed[mine, theirs]
-    return merge_intervals(first[similar], last[similar] + search.shingle_words)
+    return merge_intervals(skipped + first[similar], skipped + last[similar] + search.shingle_words)
+
+
+def _previous_places(tokens: np.ndarray) -> np.ndarray:
+    """Where each token last stood before, or -1."""
+    order, previous = np.argsort(tokens, kind="stable"), np.full(len(tokens), -1)
+    again = np.flatnonzero(tokens[order[1:]] == tokens[order[:-1]])
+    previous[order[again + 1]] = order[again]
+    return previous
 
 
 def _running_counts(marks: np.ndarray, width: int) -> np.ndarray:

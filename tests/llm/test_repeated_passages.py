@@ -111,6 +111,15 @@ def test_near_copies_behind_many_look_alikes_go_as_by_brute_force(spark, setting
     assert [doc_id for doc_id in expected if found[doc_id] != expected[doc_id]] == []
 
 
+def test_look_alikes_inside_the_earliest_document_do_not_hide_its_passage(spark):
+    rows = []
+    for n in range(30):
+        texts = variants(n, 8)
+        rows += [(n, " ".join(f"{text} {prose(text, 60)}" for text in texts)), (100 + n, texts[-1])]
+    cleaned = dict(tuples(remove_repeated_passages(frame(spark, rows)).select("doc_id", "text")))
+    assert [n for n, text in rows if cleaned[n] != (text if n < 100 else "")] == []
+
+
 def test_odd_rows_come_back_unchanged_unless_they_repeat_a_smaller_id(spark):
     copies = [(9013, ODD_ROWS[7][1].upper()), (9012, ODD_ROWS[10][1]), (9014, "echo " * 300)]
     documents = frame(spark, [*ODD_ROWS, *copies, (None, ODD_ROWS[10][1])])
