@@ -66,12 +66,13 @@ class PerplexityLimit:
     """A document may have ``tolerance`` times the perplexity at its language's ``quantile``.
 
     A tolerance of 1 cuts a fixed share of every language; the default rejects outliers only, so a clean corpus
-    stays whole. The first ``spare_bits`` of surprise are free, so that one odd word can't sink a short text.
+    stays whole. A text's total surprise may exceed that limit by ``spare_bits``. The default is what clean texts of a
+    word or two need, mostly for an abrupt end; much more would let short junk through.
     """
 
     quantile: float = 0.5
     tolerance: float = 2.0
-    spare_bits: float = 256.0
+    spare_bits: float = 26.0
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

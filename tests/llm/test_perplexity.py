@@ -83,6 +83,15 @@ def test_junk_and_empty_texts_go_and_unseen_prose_stays(spark):
     assert {row.doc_id for row in judged.collect() if not row.kept} == {500, 501, 502, 503, 9001, 9002}
 
 
+def test_short_junk_goes_and_short_unseen_prose_stays(spark):
+    # The junk is made up for the test.
+    junk = [(600, "xq7 #zz@ kj%% vvq"), (601, "$$$ WIN!!! >>> 4u"), (602, " | ".join(words_of(prose(602, 6))))]
+    short = [(700 + n, prose(700 + n, 1 + n % 10)) for n in range(40)]
+    model = train_ngram_model(frame(spark, CLEAN_ROWS))
+    judged = judge_perplexity(score_perplexity(frame(spark, CLEAN_ROWS + junk + short), model))
+    assert {row.doc_id for row in judged.collect() if not row.kept} == {600, 601, 602}
+
+
 def test_texts_that_say_each_word_many_times_go_and_one_doubled_word_stays(spark):
     stuttering = [(600 + n, " ".join(word for word in words_of(prose(n, 40)) for _ in range(n))) for n in (5, 20, 200)]
     doubled = [(700, f"{prose(700, 30)} the the {prose(701, 30)}"), (701, "so"), (702, "so")]
