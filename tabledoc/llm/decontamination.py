@@ -16,12 +16,13 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabledoc.llm.frames import CHUNK_BYTES, map_chunks, parts_needed, row_key, rows_among, texts_of, whole_text
-from tabledoc.llm.ragged import distinct, merge_intervals, ranges, run_offsets
-from tabledoc.llm.words import SPREAD, split_terms
+from tabledoc.llm.ragged import distinct, merge_intervals, ranges, row_sums, run_offsets
+from tabledoc.llm.words import SPREAD, Words, split_terms
 from tabledoc.sources.scratch import materialize
 
 SAMPLED_STEPS = 3
@@ -31,15 +32,18 @@ WIDEST_WINDOW = 64
 _WIDTH_FACTOR = 1.25
 _TRIALS = 400
 _WALKS_AT_ONCE = 1 << 15
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """A passage leaks an item if at most ``max_edit_share`` edits per word of the item turn one into the other.
 
-    Words are runs of letters and digits, in any case. An item of fewer than ``min_item_words`` is no evidence of a
-    leak. Unedited items are always found, and those with the most edits allowed with ``target_recall``. Tasks hold
-    about ``block_bytes`` of benchmark text; a larger benchmark takes a pass over the corpus for each block.
+    Words are runs of letters and digits, in any case; in scripts without spaces each character is a word. An item of
+    fewer than ``min_item_words`` must match exactly. One that has neither so many runs nor ``min_item_bytes`` of
+    letters and digits is no evidence of a leak. Unedited items are always found, and those with the most edits
+    allowed with ``target_recall``. Tasks hold about ``block_bytes`` of benchmark text; a larger benchmark takes a
+    pass over the corpus for each block.
     """
 
     max_edit_share: float = 0.15
@@ -47,6 +51,7 @@ class LeakSearch:
     target_recall: float = 0.95
     block_bytes: int = 8 << 20
     seed: int = 0
+    min_item_bytes: int = 20
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_share <= 0.3 and 0 < self.target_recall < 1 and self.min_item_words >= 3):
@@ -120,7 +125,7 @@ class _WindowTable:
         """
         width = self.walks.width
         known_after = np.pad(known_pairs_before, (0, width + self.edits), mode="edge")[width + self.edits :]
-        possible = np.flatnonzero(known_after - known_pairs_before >= width - 1 - 2 * self.edits)
+        possible = np.flatnonzero((known_after - known_pairs_before)[: len(words)] >= width - 1 - 2 * self.edits)
         for first in range(0, len(possible), _WALKS_AT_ONCE):
             starts = possible[first : first + _WALKS_AT_ONCE]
             keys = self.walks.keys(words, starts)
@@ -134,12 +139,15 @@ class BenchmarkIndex:
     """One block of benchmark items, ready to be looked for in texts."""
 
     def __init__(self, items: pa.Array, search: LeakSearch) -> None:
-        terms = split_terms(items)
+        terms, runs = _split(items), split_terms(items)
         self.words, self.offsets = terms.hashes(), terms.offsets
         self.max_edits = np.floor(terms.counts * search.max_edit_share + 1e-9).astype(int)
+        self.max_edits[terms.counts < search.min_item_words] = 0
         self.pairs = pd.Index(distinct(_pairs(self.words)))
         starts, edits = defaultdict(list), defaultdict(int)
-        for item in np.flatnonzero(terms.counts >= search.min_item_words):
+        sizes = row_sums(runs.ends - runs.starts, runs.offsets)
+        telling = (runs.counts >= search.min_item_words) | (sizes >= max(search.min_item_bytes, 1))
+        for item in np.flatnonzero(telling):
             length = self.offsets[item + 1] - self.offsets[item]
             parts = math.ceil(length / WIDEST_WINDOW)
             width = min(math.ceil(_WIDTH_FACTOR ** math.floor(math.log(length // parts, _WIDTH_FACTOR))), length)
@@ -153,7 +161,7 @@ class BenchmarkIndex:
 
     def leaks(self, texts: pa.Array) -> np.ndarray:
         """A row for each text and each item found in it: both their places, and the best match's edits and span."""
-        terms = split_terms(texts)
+        terms = _split(texts)
         words = terms.hashes()
         found = []
         for (text, item), starts in self._candidates(words, terms.offsets).items():
@@ -216,6 +224,11 @@ def _search(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame
     return map_chunks(texts, look, schema, 4 * CHUNK_BYTES)
 
 
+def _split(texts: pa.Array) -> Words:
+    """``split_terms``, but character by character in scripts where a whole clause would be one run."""
+    return split_terms(pc.replace_substring_regex(texts, _UNSPACED_CHARACTER, r" \0 "))
+
+
 def _match_within(item: np.ndarray, words: np.ndarray, start: int, end: int, allowed: int) -> tuple | None:
     """The edits, start and end of the passage in a region that is closest to the item, if it is close enough."""
     region = words[start:end]

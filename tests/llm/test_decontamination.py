@@ -55,6 +55,23 @@ def test_shuffled_words_and_halves_in_neighbouring_texts_are_no_leak():
     assert len(BenchmarkIndex(pa.array([" ".join(words)]), LeakSearch()).leaks(pa.array(texts))) == 0
 
 
+# The questions are made up for the test.
+@pytest.mark.parametrize(
+    "item", ["哪一条河流经过这座古老的城市？", "この町でいちばん高い山はどれですか。", "แม่น้ำสายใดไหลผ่านเมืองนี้"]
+)
+def test_items_in_scripts_without_spaces_are_found_inside_a_clause(item):
+    texts = [f"请问{item}请回答", f"请问{item[:8]}某{item[9:]}", item[:7], item[::-1]]
+    found = BenchmarkIndex(pa.array([item, item[:5]]), LeakSearch()).leaks(pa.array(texts))
+    assert found[:, :4].tolist() == [[0, 0, 0, 2], [1, 0, 1, 2]]
+
+
+def test_items_of_few_but_long_words_must_match_exactly():
+    index = BenchmarkIndex(pa.array(["Define oxidative phosphorylation", "abcdefgh" * 4, "it is so"]), LeakSearch())
+    texts = ["Now DEFINE: oxidative phosphorylation.", "Define oxidative stress", f"it is so {'abcdefgh' * 4}"]
+    assert sorted(index.leaks(pa.array(texts)).tolist()) == [[0, 0, 0, 1, 4], [2, 1, 0, 3, 4]]
+    assert len(index.leaks(pa.array([""]))) == 0
+
+
 @pytest.mark.parametrize("block_bytes", [400, 1 << 20])
 def test_leaks_are_located_in_any_case_and_punctuation(spark, block_bytes):
     first, second = prose("first", 20), prose("second", 30, "cc")
