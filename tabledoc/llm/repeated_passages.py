@@ -7,14 +7,15 @@
 3. Every passage of a candidate is verified by its exact Jaccard similarity with the passage that it lines up with.
 4. The earliest window may hold a mere look-alike and so hide two copies from each other. All the passages that
    differ are therefore searched again, by their shingles: first against the earliest holder of each shingle,
-   and, where words could still go after that, against every holder of their rarest shingles.
+   and, where words could still go after that, against the earliest holder of every different passage that has
+   one of the same shingles among its rarest.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tabledoc.llm.compact_windows import Windows, compact_windows, join_intervals
 from tabledoc.llm.frames import (
     Store,
+    arrow_schema,
     chunks,
     limit_batches,
     map_chunks,
@@ -31,21 +33,13 @@ from tabledoc.llm.frames import (
     release_shuffles,
     row_identity,
     row_key,
+    uniform_draw,
     whole_text,
     working_tables,
 )
-from tabledoc.llm.ragged import (
-    as_lists,
-    distinct,
-    merge_intervals,
-    offsets_of,
-    owners,
-    ranges,
-    repeated,
-    row_sums,
-    run_offsets,
-)
-from tabledoc.llm.words import Words, scramble, shingles, split_words
+from tabledoc.llm.passage_sets import PassageSets, Prefixes
+from tabledoc.llm.ragged import as_lists, merge_intervals, offsets_of, owners, ranges, repeated, run_offsets
+from tabledoc.llm.words import Words, scramble, shingles, split_words, utf8
 from tabledoc.operators.joins import lookup_join
 from tabledoc.operators.sizing import spread
 from tabledoc.sources.scratch import materialize
@@ -54,12 +48,18 @@ from tabledoc.sources.scratch import materialize
 SHARD_TEXT_BYTES = 4 << 20
 # Texts are sent to verification in blocks, so that a long text is never copied whole for one of its passages.
 BLOCK_ANCHORS = 256
+# An open passage first meets about this many holders of a shingle, and in each further wave so many times more.
+WAVE_GROWTH = 32
 
 _PLACE = ("doc_id", "first", "last", "anchor")
 # How a window stands among the equal ones of its own batch.
 _ONLY, _EARLIEST, _LATER = range(3)
 _SLAB = 8_192
 _SPANS = "array<struct<start: int, end: int>>"
+_PREFIXES = "array<struct<key: long, size: long, room: long, fingerprint: long>>"
+_STRETCH = dict(doc_id="long", row_key="long", stretch="long", origin="int", text="string", staying="binary")
+# How often a shingle occurs, where it does so first, and the largest id that holds it.
+_TALLY = dict(key="long", count="long", doc_id="long", first="int", stretch="long", last_id="long")
 
 
 @dataclass(frozen=True)
@@ -82,8 +82,17 @@ class PassageSearch:
         return self.passage_words - self.shingle_words + 1
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(pc.ascii_lower(texts))
-        return shingles(words.hashes(), words.offsets, self.shingle_words)
+        # A text comes once for each of its partners in a join, but is split only once.
+        coded = texts.dictionary_encode()
+        words, rows = split_words(pc.ascii_lower(coded.dictionary)), coded.indices.to_numpy()
+        tokens, offsets = shingles(words.hashes(), words.offsets, self.shingle_words)
+        if len(coded.dictionary) == len(texts):
+            return tokens, offsets
+        lengths = np.diff(offsets)[rows]
+        return tokens[ranges(offsets[rows], lengths)], offsets_of(lengths)
+
+    def sets(self, texts: pa.Array) -> PassageSets:
+        return PassageSets(*self.shingles(texts), self.width, self.min_percent)
 
 
 def find_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -286,7 +295,7 @@ def _verify(candidates: DataFrame, blocks: DataFrame, search: PassageSearch) ->
 def _unsettled_stretches(verified: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
     """Each run of unsettled passages as a numbered ``stretch`` of ``text`` that begins at the word ``origin``.
 
-    ``staying`` marks its words that no span has taken yet, and ``repetitive`` says that it holds a shingle twice.
+    ``staying`` has a byte for each of its words, which is 1 if no span has taken the word yet.
     """
 
     def cut(chunk: pa.RecordBatch) -> dict:
@@ -302,13 +311,10 @@ def _unsettled_stretches(verified: DataFrame, blocks: DataFrame, search: Passage
         first, end = merge_intervals(*(zero[row] + bounds).clip(words.offsets[row], past_starts))
         row, lengths = np.searchsorted(words.offsets, first, "right") - 1, end - first + search.passage_words - 1
         cuts = zip(words.starts[first], words.ends[first + lengths - 1])
-        texts = pa.array([words.data[a:b].tobytes() for a, b in cuts], pa.string())
-        tokens, offsets = search.shingles(texts)
         return {name: chunk[name].take(row) for name in ("doc_id", "row_key")} | {
             "origin": first - zero[row],
-            "text": texts,
-            "staying": as_lists(staying[ranges(first, lengths)], offsets_of(lengths)),
-            "repetitive": row_sums(repeated(tokens + owners(offsets).astype(np.uint64)), offsets) > 0,
+            "text": [words.data[a:b].tobytes() for a, b in cuts],
+            "staying": [staying[a:b].tobytes() for a, b in zip(first, first + lengths)],
         }
 
     def per_block(intervals: DataFrame, name: str) -> DataFrame:
@@ -320,163 +326,229 @@ def _unsettled_stretches(verified: DataFrame, blocks: DataFrame, search: Passage
     unsettled = per_block(verified.select(*place, "unsettled").union(in_sources), "unsettled")
     spans = per_block(verified.select("doc_id", "row_key", nearby, "spans"), "spans")
     rows = blocks.join(unsettled, place).join(spans, place, "left")
-    schema = "doc_id long, row_key long, origin int, text string, staying array<boolean>, repetitive boolean"
+    schema = "doc_id long, row_key long, origin int, text string, staying binary"
     return map_chunks(rows, cut, schema).withColumn("stretch", F.monotonically_increasing_id())
 
 
 def _search_stretches(stretches: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     """The ``spans`` in which stretches repeat those of smaller ids.
 
-    The earliest holders of its shingles settle nearly every passage, so that few need the join with all holders.
+    The earliest holders of its shingles settle most passages. The others are joined on their prefixes, in growing
+    waves until no holder is left, so that a passage with many matches has lost its words before it meets them all.
     """
+    stretches = store(_examined(stretches, search))
+    release_shuffles(stretches.sparkSession)
+    asking = stretches.where("size(open) > 0")
+    pairs = asking.select("stretch", F.explode(F.array_distinct("earliest")).alias("source"))
+    found = latest = store(_verify_stretches(pairs, asking, stretches, search))
 
-    def each_shingle(batch: pa.RecordBatch) -> dict:
-        tokens, offsets = search.shingles(batch["text"])
-        carried = {name: batch[name].take(owners(offsets)) for name in ("doc_id", "stretch", "repetitive")}
-        return carried | {"key": tokens.view(np.int64), "first": ranges(0, np.diff(offsets)).astype(np.int32)}
-
-    def as_windows(batch: pa.RecordBatch) -> pa.Table:
-        found = pa.concat_tables(pa.table(each_shingle(chunk)) for chunk in chunks(batch))
-        # A shingle is its own anchor, so that place is free to carry the stretch's number.
-        return pa.table([found[name] for name in ("key", "doc_id", "first", "first", "stretch")], ["key", *_PLACE])
-
-    earliest = _with_earliest(stretches.drop("staying"), as_windows, parts_needed(stretches, SHARD_TEXT_BYTES), store)
-    sightings = F.collect_list(F.struct("first", "source_id", "source_anchor")).alias("seen")
-    seen = earliest.where("source_id < doc_id").groupBy(F.col("anchor").alias("stretch")).agg(sightings)
-    enough_seen = F.col("repetitive") | (100 * F.size("seen") >= search.min_percent * search.width)
-    asking = stretches.where(F.array_contains("staying", True)).join(seen, "stretch").where(enough_seen)
-    asking = store(_with_open_passages(asking.withColumn("spans", F.array().cast(_SPANS)), search))
-    pairs = asking.select("stretch", F.explode("earliest").alias("source"))
-    nearest = store(_verify_stretches(pairs, asking, stretches, search))
-
-    taken = nearest.groupBy("stretch").agg(F.flatten(F.collect_set("spans")).alias("spans"))
-    asking = store(_with_open_passages(asking.join(taken, "stretch", "left"), search))
+    asking = store(_still_open(asking, latest, search))
     if asking.isEmpty():
-        return nearest
-    probes = asking.select("doc_id", "stretch", F.inline("probes"))
-    originals = stretches.groupBy("text", "repetitive").agg(F.min(F.struct("doc_id", "stretch")).alias("holder"))
-    schema = "doc_id long, stretch long, key long, repetitive boolean"
-    holders = map_chunks(originals.select("text", "repetitive", "holder.*"), each_shingle, schema)
-    on = ["key", "repetitive"]
-    wanted = store(probes.select(on).distinct())
-    holders = store(holders.toDF("source_id", "source", *on).join(wanted, on, "left_semi"))
-    pairs = lookup_join(holders, probes, on, spread_by="source").where("source_id < doc_id")
-    pairs = store(pairs.select("stretch", "source").distinct())
-    return nearest.union(_verify_stretches(pairs, asking, stretches, search))
-
-
-def _with_open_passages(stretches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The stretches that could lose more words than ``spans``, with the starts of the passages that are still ``open``.
-
-    A passage is open if earlier documents hold enough of its shingles and a word between the first and last of
-    those is staying. ``earliest`` names their earliest holders. A match lacks only a few of them, so it
-    must hold one of any few more. These ``probes`` are the ones that came up latest in the corpus, as they tend to
-    be rare. A repetitive source may have fewer different shingles and then needs fewer in common, so more probes.
+        return found
+    holders = store(_holders_in_waves(stretches, asking, store))
+    for wave in sorted(row.wave for row in holders.select("wave").distinct().collect()):
+        if wave:
+            crowded = holders.where(F.col("wave") >= wave).select("key").distinct()
+            waiting = lookup_join(_probes(asking), crowded, ["key"], spread_by="stretch", how="left_semi")
+            asking = store(_still_open(asking.join(waiting.select("stretch"), "stretch", "left_semi"), latest, search))
+            if asking.isEmpty():
+                break
+        pairs = lookup_join(_probes(asking), holders.where(F.col("wave") == wave), ["key"], spread_by="stretch")
+        pairs = pairs.where("source_id < doc_id AND source_size <= room AND size <= source_room")
+        pairs = store(pairs.select("stretch", "source").distinct())
+        latest = store(_verify_stretches(pairs, asking, stretches, search))
+        found = found.union(latest)
+    return found
+
+
+def _probes(asking: DataFrame) -> DataFrame:
+    return asking.select("doc_id", "stretch", F.inline("probes")).drop("fingerprint")
+
+
+def _holders_in_waves(stretches: DataFrame, asking: DataFrame, store: Store) -> DataFrame:
+    """The sources that offer a probed ``key``, each with the ``wave`` in which it is met.
+
+    Of those that offer the same passages the earliest stands for all: it removes every word that a later one would.
+    """
+    offers = stretches.select(F.struct("doc_id", "origin", "stretch").alias("holder"), F.inline("offers"))
+    holders = offers.groupBy("key", "fingerprint", "size", "room").agg(F.min("holder").alias("holder"))
+    holders = holders.select("key", "size", "room", "holder.doc_id", "holder.stretch")
+    holders = holders.toDF("key", "source_size", "source_room", "source_id", "source")
+    holders = store(holders.join(_probes(asking).select("key").distinct(), "key", "left_semi"))
+    crowded = store(holders.groupBy("key").count().where(F.col("count") > WAVE_GROWTH))
+    turn = F.greatest(uniform_draw("source_id") * F.col("count"), F.lit(1))
+    counted = lookup_join(holders, crowded, ["key"], spread_by="source", how="left")
+    return counted.select(*holders.columns, F.floor(F.log(float(WAVE_GROWTH), turn)).alias("wave"))
+
+
+def _tallies(parted: DataFrame, shards: int, search: PassageSearch) -> DataFrame:
+    """For each ``part`` of the stretches, the tallies over all parts of its shingles that several documents hold.
+
+    Tallies cross both shuffles as arrays, and a shingle once for each part however common it is.
+    """
+
+    def deal(part: pa.Table) -> pa.Table:
+        found = []
+        for chunk in _chunks_of(part):
+            tokens, offsets = search.shingles(chunk["text"])
+            doc_id, stretch = (np.repeat(chunk[name].to_numpy(), np.diff(offsets)) for name in ("doc_id", "stretch"))
+            key, first = tokens.view(np.int64), ranges(0, np.diff(offsets)).astype(np.int32)
+            found.append(pa.table([key, np.ones_like(key), doc_id, first, stretch, doc_id], list(_TALLY)))
+        tallies, _ = _added_up(pa.concat_tables(found))
+        packed = _packed(tallies, "shard", tallies["key"].to_numpy() % shards)
+        return packed.append_column("part", pa.repeat(part["part"][0], len(packed)))
+
+    def answer(shard: pa.Table) -> pa.Table:
+        tallies, asked = _added_up(pa.table({name: pc.list_flatten(shard[name]) for name in _TALLY}))
+        part = np.repeat(shard["part"].to_numpy(), pc.list_value_length(shard["key"]).to_numpy())
+        shared = (tallies["doc_id"].to_numpy() < tallies["last_id"].to_numpy())[asked]
+        return _packed(tallies.take(asked[shared]), "part", part[shared])
+
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _TALLY.items())
+    dealt = parted.groupBy("part").applyInArrow(deal, f"shard int, {arrays}, part int")
+    return dealt.groupBy("shard").applyInArrow(answer, f"part int, {arrays}")
+
+
+def _added_up(tallies: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """One tally for each key, and the row that each of the given ones went into."""
+    key, count, doc_id, first, stretch, last_id = (tallies[name].to_numpy() for name in _TALLY)
+    row, keys = pd.factorize(key)
+
+    def fold(operation: np.ufunc, values: np.ndarray, start: int, among: np.ndarray | slice = slice(None)):
+        folded = np.full(len(keys), start, values.dtype)
+        operation.at(folded, row[among], values[among])
+        return folded
+
+    earliest, leading = [], np.arange(len(key))
+    for values in (doc_id, first, stretch):
+        earliest.append(fold(np.minimum, values, np.iinfo(values.dtype).max, leading))
+        leading = leading[values[leading] == earliest[-1][row[leading]]]
+    latest = fold(np.maximum, last_id, np.iinfo(np.int64).min)
+    return pa.table([keys, fold(np.add, count, 0), *earliest, latest], list(_TALLY)), row
+
+
+def _packed(rows: pa.Table, name: str, route: np.ndarray) -> pa.Table:
+    """One row of arrays for each route, which stands in the column ``name``."""
+    order = np.argsort(route.astype(np.min_scalar_type(route.max(initial=0))), kind="stable")
+    offsets = run_offsets(route[order])
+    arrays = {column: as_lists(rows[column].to_numpy()[order], offsets) for column in rows.column_names}
+    return pa.table({name: route[order[offsets[:-1]]].astype(np.int32), **arrays})
+
+
+def _chunks_of(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    return (chunk for batch in rows.to_batches() for chunk in chunks(batch))
+
+
+def _examined(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stretches that have ``open`` passages, or ``offers``: the prefixes of passages that a later one may match.
+
+    ``earliest`` names the earliest holders of the open passages' shingles. ``seen`` has, for each shingle of an open
+    stretch, how often it occurs, or 0 if no earlier document holds it.
+    """
+    added = {"open": "array<int>", "earliest": "array<long>", "seen": "array<long>", "offers": _PREFIXES}
+    schema = ", ".join(map(" ".join, (_STRETCH | added).items()))
+    target = arrow_schema(schema)
+
+    def examine(chunk: pa.RecordBatch, keys: pd.Index, tallies: dict[str, np.ndarray]) -> pa.RecordBatch:
+        sets = search.sets(chunk["text"])
+        at, doc_id = keys.get_indexer(sets.tokens.view(np.int64)), chunk["doc_id"].to_numpy()[sets.row]
+        count = tallies["count"][at]
+        seen, awaited = count * (tallies["doc_id"][at] < doc_id), count * (tallies["last_id"][at] > doc_id)
+        starts, _ = _open_passages(sets, seen > 0, utf8(chunk["staying"])[0], search)
+        begin, finish = merge_intervals(starts, starts + search.width)
+        covered = ranges(begin, finish - begin)
+        covered = covered[seen[covered] > 0]
+        offers = sets.prefixes(sets.mostly(awaited > 0), awaited)
+        is_open, is_offering = (np.bincount(row, minlength=len(chunk)) > 0 for row in (sets.row[starts], offers.row))
+        found = {
+            "open": _listed_starts(sets, starts),
+            "earliest": _by_row(sets.row[covered], tallies["stretch"][at[covered]], len(chunk)),
+            "seen": as_lists(seen[is_open[sets.row]], offsets_of(np.diff(sets.offsets) * is_open)),
+            "offers": _listed_prefixes(offers, len(chunk)),
+        }
+        rows = pa.RecordBatch.from_pydict({name: chunk[name] for name in _STRETCH} | found, target)
+        return rows.filter(is_open | is_offering)
+
+    def examine_part(part: pa.Table, told: pa.Table) -> pa.Table:
+        # The last tally, with a count of 0, stands for every shingle that only one document holds.
+        tallies = {name: np.append(pc.list_flatten(told[name]).to_numpy(), 0) for name in _TALLY}
+        keys = pd.Index(tallies["key"][:-1])
+        return pa.Table.from_batches([examine(chunk, keys, tallies) for chunk in _chunks_of(part)], target)
+
+    parts = parts_needed(stretches, SHARD_TEXT_BYTES)
+    parted = stretches.withColumn("part", F.pmod(F.xxhash64("stretch"), F.lit(parts)).cast("int"))
+    told = _tallies(parted, parts, search)
+    return parted.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(examine_part, schema)
+
+
+def _open_passages(
+    sets: PassageSets, seen: np.ndarray, staying: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The passages that could lose more words, and the places that a match must reach to take any.
+
+    Earlier documents hold enough of their shingles, and a word between the first and last of those is staying.
     """
-    width, percent = search.width, search.min_percent
-    carried = ["doc_id", "row_key", "stretch", "origin", "text", "staying", "seen"]
+    starts, places, seen_before = sets.mostly(seen), np.flatnonzero(seen), offsets_of(seen)
+    shift, staying_before = sets.row[starts] * (search.shingle_words - 1), offsets_of(staying)
+    begin = staying_before[places[seen_before[starts]] + shift]
+    finish = staying_before[places[seen_before[starts + search.width] - 1] + shift + search.shingle_words]
+    is_open, words = begin < finish, np.flatnonzero(staying)
+    reach = np.array([words[begin[is_open]] - search.shingle_words + 1, words[finish[is_open] - 1]])
+    return starts[is_open], reach - shift[is_open]
+
+
+def _still_open(asking: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stretches with ``open`` passages once the spans found are gone, and the prefixes of those as ``probes``."""
 
     def examine(chunk: pa.RecordBatch) -> dict:
-        all_tokens, offsets = search.shingles(chunk["text"])
-        row, place, *sightings = _elements(chunk["seen"])
-        all_seen, all_holders = np.zeros(len(all_tokens), bool), np.zeros((2, len(all_tokens)), np.int64)
-        all_seen[offsets[row] + place], all_holders[:, offsets[row] + place] = True, sightings
-        staying = np.array(chunk["staying"].flatten())
-        first_word = offsets_of(chunk["staying"].value_lengths().to_numpy())
+        sets, seen = search.sets(chunk["text"]), chunk["seen"].flatten().to_numpy()
+        staying, first_word = map(np.array, utf8(chunk["staying"]))
         row, start, end = _elements(chunk["spans"])
-        staying[ranges(first_word[row] + start - chunk["origin"].to_numpy()[row], end - start)] = False
-        staying_before = offsets_of(staying)
-
-        rows, found = [], {"open": [], "earliest": [], "probes": []}
-        for row, (a, b) in enumerate(pairwise(offsets)):
-            tokens, (since, source) = all_tokens[a:b].view(np.int64), all_holders[:, a:b]
-            places = np.arange(b - a - width + 1)[:, None] + np.arange(width)
-            seen, sizes, word = all_seen[a + places], _set_sizes(tokens[places]), first_word[row] + places[:, 0]
-            begin, finish = word + seen.argmax(1), word + search.passage_words - seen[:, ::-1].argmax(1)
-            previous = _previous_places(tokens)
-            enough = 100 * (seen & (previous[places] < places[:, :1])).sum(1) >= percent * sizes
-            is_open = enough & (staying_before[begin] < staying_before[finish])
-            if not is_open.any():
-                continue
-            places, sizes = places[is_open], sizes[is_open]
-            newest_first = np.take_along_axis(places, np.argsort(since[places], kind="stable")[:, ::-1], 1)
-            seen, probes = all_seen[a + newest_first] & (previous[newest_first] < places[:, :1]), []
-            from_here = seen[:, ::-1].cumsum(1)[:, ::-1]
-            least_shared = {False: -(-percent * (sizes + width) // (100 + percent)), True: -(-percent * sizes // 100)}
-            for repetitive, least in least_shared.items():
-                chosen = distinct(tokens[newest_first[seen & (from_here >= least[:, None])]])
-                probes += [(key, repetitive) for key in chosen.tolist()]
-            rows.append(row)
-            found["open"].append(places[:, 0].tolist())
-            found["earliest"].append(distinct(source[newest_first[seen]]).tolist())
-            found["probes"].append(probes)
-        return {name: chunk[name].take(np.array(rows, np.int64)) for name in carried} | found
+        staying[ranges(first_word[row] + start - chunk["origin"].to_numpy()[row], end - start)] = 0
+        starts, reach = _open_passages(sets, seen > 0, staying, search)
+        probes = _listed_prefixes(sets.prefixes(starts, seen, reach), len(chunk))
+        columns = {name: chunk[name] for name in carried} | {"open": _listed_starts(sets, starts), "probes": probes}
+        rows = np.unique(sets.row[starts])
+        left = [staying[a:b].tobytes() for a, b in zip(first_word[rows], first_word[rows + 1])]
+        return {name: values.take(rows) for name, values in columns.items()} | {"staying": left}
 
-    schema = (
-        ", ".join(map(" ".join, stretches.select(carried).dtypes)) + ", open array<int>, "
-        "earliest array<long>, probes array<struct<key: long, repetitive: boolean>>"
-    )
-    return map_chunks(stretches.select(*carried, "spans"), examine, schema)
+    carried = _STRETCH | {"seen": "array<long>"}
+    taken = found.groupBy("stretch").agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    schema = ", ".join(map(" ".join, carried.items())) + f", open array<int>, probes {_PREFIXES}"
+    return map_chunks(asking.select(*carried).join(taken, "stretch", "left"), examine, schema)
 
 
 def _verify_stretches(pairs: DataFrame, asking: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
     """For each ``stretch`` and ``source``, the ``spans`` of the open passages that match any of the source's."""
 
     def check(chunk: pa.RecordBatch) -> dict:
-        own, other = (search.shingles(chunk[name]) for name in ("text", "source_text"))
-        own, other = (np.split(tokens, offsets[1:-1]) for tokens, offsets in (own, other))
-        spans = []
-        for mine, starts, theirs, origin in zip(own, chunk["open"], other, chunk["origin"].to_numpy()):
-            begin, finish = _matching_spans(mine, starts.values.to_numpy(), theirs, search)
-            spans.append(list(zip(origin + begin, origin + finish)))
+        own, starts = search.sets(chunk["text"]), chunk["open"]
+        starts = np.repeat(own.offsets[:-1], starts.value_lengths().to_numpy()) + starts.flatten().to_numpy()
+        begin, finish = own.matches(starts, search.sets(chunk["source_text"]))
+        row = own.row[begin]
+        shift = (chunk["origin"].to_numpy() - own.offsets[:-1])[row]
+        spans = _merged_spans(row, begin + shift, finish + shift + search.shingle_words - 1, len(chunk))
         return {name: chunk[name] for name in ("doc_id", "row_key", "stretch", "source_id")} | {"spans": spans}
 
-    sources = stretches.select("stretch", "doc_id", "text").toDF("source", "source_id", "source_text")
-    sourced = lookup_join(pairs, sources, ["source"], spread_by="stretch")
-    both = sourced.join(asking.select("doc_id", "row_key", "stretch", "origin", "text", "open"), "stretch")
+    sources = stretches.where("size(offers.key) > 0").select("stretch", "doc_id", "text")
+    sourced = lookup_join(pairs, sources.toDF("source", "source_id", "source_text"), ["source"], spread_by="stretch")
+    both = sourced.join(asking.select(*_STRETCH, "open"), "stretch")
     schema = f"doc_id long, row_key long, stretch long, source_id long, spans {_SPANS}"
     return map_chunks(both, check, schema).where("size(spans) > 0")
 
 
-def _matching_spans(
-    own: np.ndarray, starts: np.ndarray, other: np.ndarray, search: PassageSearch
-) -> tuple[np.ndarray, np.ndarray]:
-    """The merged spans that ``_compare_passages`` would give for these starts against all passages of ``other``."""
-    width, percent = search.width, search.min_percent
-    places = starts[:, None] + np.arange(width)
-    different, ordered = _previous_places(own)[places] < starts[:, None], np.sort(other)
-    sizes, held = different.sum(1), ordered.take(np.searchsorted(ordered, own), mode="clip") == own
-    possible = 100 * (different & held[places]).sum(1) >= percent * sizes
-    starts = starts[possible]
-    if not len(starts):
-        return starts, starts
-    skipped = starts[0]
-    own, starts = own[skipped : starts[-1] + width], starts - skipped
-    sizes = sizes[possible, None] + _set_sizes(sliding_window_view(other, width))
-    needed = -(-percent * sizes // (100 + percent))
-    holds = _running_counts(other[:, None] == own, width).T > 0
-    mine, theirs = np.nonzero(_running_counts(holds, width)[starts] >= needed)
-    places = starts[mine, None] + np.arange(width)
-    shared = holds[places, theirs[:, None]]
-    first, last = starts[mine] + shared.argmax(1), places[:, -1] - shared[:, ::-1].argmax(1)
-    # So far a shingle that the passage holds twice has counted twice.
-    similar = _set_sizes(own[np.where(shared, places, first[:, None])]) >= needed[mine, theirs]
-    return merge_intervals(skipped + first[similar], skipped + last[similar] + search.shingle_words)
-
-
-def _previous_places(tokens: np.ndarray) -> np.ndarray:
-    """Where each token last stood before, or -1."""
-    order, previous = np.argsort(tokens, kind="stable"), np.full(len(tokens), -1)
-    again = np.flatnonzero(tokens[order[1:]] == tokens[order[:-1]])
-    previous[order[again + 1]] = order[again]
-    return previous
-
-
-def _running_counts(marks: np.ndarray, width: int) -> np.ndarray:
-    """How many marks each column has in every ``width`` consecutive rows."""
-    totals = marks.cumsum(0, dtype=np.int32)
-    totals[width:] = totals[width:] - totals[:-width]
-    return totals[width - 1 :]
+def _listed_starts(sets: PassageSets, starts: np.ndarray) -> pa.ListArray:
+    row = sets.row[starts]
+    return _by_row(row, (starts - sets.offsets[row]).astype(np.int32), len(sets.offsets) - 1)
+
+
+def _listed_prefixes(prefixes: Prefixes, rows: int) -> pa.ListArray:
+    return _by_row(prefixes.row, pa.StructArray.from_arrays(prefixes[1:], prefixes._fields[1:]), rows)
+
+
+def _by_row(row: np.ndarray, values: np.ndarray | pa.Array, rows: int) -> pa.ListArray:
+    """Values that are in order of their row, as a list for each of so many rows."""
+    return as_lists(values, np.searchsorted(row, np.arange(rows + 1)))
 
 
 def _compare_passages(

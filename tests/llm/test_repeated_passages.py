@@ -120,6 +120,43 @@ def test_look_alikes_inside_the_earliest_document_do_not_hide_its_passage(spark)
     assert [n for n, text in rows if cleaned[n] != (text if n < 100 else "")] == []
 
 
+def search_counting_pairs(spark, monkeypatch, rows) -> tuple[dict[int, set], int]:
+    """The words that go from each document, and how many pairs of stretches were compared for that."""
+    verify, counts = repeated_passages._verify_stretches, []
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(repeated_passages, "_verify_stretches", counting)
+    monkeypatch.setattr(repeated_passages, "SHARD_TEXT_BYTES", 50_000)
+    found = {row.doc_id: removed_words(row) for row in remove_repeated_passages(frame(spark, rows)).collect()}
+    return found, sum(counts)
+
+
+def test_runs_of_one_common_word_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Stuttering texts, made up for the test.
+    rows = [(n, f"a{n % 17} " * 30 + "the " * (50 + n % 23) + f"z{n % 19} " * 30) for n in range(300)]
+    found, pairs = search_counting_pairs(spark, monkeypatch, rows)
+    assert found == near_repeats(rows)
+    assert pairs < 10 * len(rows)
+
+
+def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Each copy of a made-up template has one of its words replaced.
+    words = words_of(prose("template", 52))
+    rows = [(n, " ".join(f"v{n}" if at == 12 + 7 * (n % 5) else w for at, w in enumerate(words))) for n in range(400)]
+    found, pairs = search_counting_pairs(spark, monkeypatch, rows)
+    assert found == near_repeats(rows)
+    assert pairs < 10 * len(rows)
+
+
+def test_holders_that_come_in_many_waves_remove_what_brute_force_does(spark, monkeypatch):
+    rows = list(enumerate(variants(0, 120)))
+    monkeypatch.setattr(repeated_passages, "WAVE_GROWTH", 3)
+    assert search_counting_pairs(spark, monkeypatch, rows)[0] == near_repeats(rows)
+
+
 def test_odd_rows_come_back_unchanged_unless_they_repeat_a_smaller_id(spark):
     copies = [(9013, ODD_ROWS[7][1].upper()), (9012, ODD_ROWS[10][1]), (9014, "echo " * 300)]
     documents = frame(spark, [*ODD_ROWS, *copies, (None, ODD_ROWS[10][1])])
