@@ -23,7 +23,7 @@ WINDOW_MIDDLE, WINDOW_MARGIN = 320, 32
 
 # ASCII characters stand for themselves; then come one symbol for all others, and one for beyond the text's ends.
 _OTHER, _PADDING = 128, 129
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 2_048
 _TRAINING_MARGIN = 1.0
 
 
@@ -140,7 +140,10 @@ class Tagger:
         windows, middles, lengths = _windows(symbols, offsets)
         relative = self.transitions - self.transitions[0, 0]
         arriving, leaving = relative[:, 1:].max(0)[:, None], relative[1:, 0].max()
-        bounds = [((scores[:, 1:] + arriving).max(1) - scores[:, 0]).T for scores in self._middle_emissions(windows)]
+        bounds = [
+            np.array([(scores[1:] + arriving).max(0) - scores[0] for scores in self._middle_emissions(batch)]).T
+            for batch in _batches(windows)
+        ]
         advantage = np.r_[0, np.concatenate(bounds)[np.arange(WINDOW_MIDDLE) < lengths[:, None]]].cumsum(dtype=float)
         best_through = np.maximum.accumulate(advantage[:0:-1])[::-1] - np.minimum.accumulate(advantage[:-1])
         places = np.flatnonzero(best_through + leaving >= 0)
@@ -148,12 +151,37 @@ class Tagger:
         # Scoring these few windows again saves keeping the scores of all of them.
         window = np.searchsorted(middles, places, "right") - 1
         needed, column = np.unique(window, return_inverse=True)
-        scores = np.concatenate(list(self._middle_emissions(windows[needed])), axis=2)
+        scores = np.dstack([np.array(list(self._middle_emissions(batch))) for batch in _batches(windows[needed])])
         return places, scores[places - middles[window], :, column]
 
-    def _middle_emissions(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        for batch in np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1):
-            yield self.emissions(batch.T)[WINDOW_MARGIN:-WINDOW_MARGIN]
+    def _middle_emissions(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """The ``emissions`` of the windows' middles, one time after another."""
+        output = np.hstack(self.output)
+        backward = [hidden.copy() for hidden in self._middle_states(self.lstm[1], symbols[::-1])]
+        for hidden in self._middle_states(self.lstm[0], symbols):
+            yield output @ np.concatenate([hidden, backward.pop()])
+
+    def _middle_states(self, lstm: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """One direction's hidden state at each time of the windows' middles. The next step overwrites it.
+
+        Training needs every step, so ``_steps`` makes new arrays for each. Tagging does the same arithmetic in place,
+        where it stays in the processor's cache, and stops short of the far margin, on which no state here depends.
+        """
+        read = np.ones((EMBEDDING + HIDDEN + 1, symbols.shape[1]), lstm.dtype)
+        gates = np.empty((4 * HIDDEN, symbols.shape[1]), lstm.dtype)
+        hidden, sigmoids = read[EMBEDDING:-1], gates[: 3 * HIDDEN]
+        admit, forget, show, candidate = np.split(gates, 4)
+        hidden[:], cell = 0, np.zeros_like(hidden)
+        for time in range(WINDOW_MARGIN + WINDOW_MIDDLE):
+            read[:EMBEDDING] = self.embedding.take(symbols[time], axis=0).T
+            np.matmul(lstm, read, out=gates)
+            sigmoids.clip(0, 1, out=sigmoids)
+            admit *= _softsign(candidate, out=hidden)
+            cell *= forget
+            cell += admit
+            np.multiply(show, _softsign(cell, out=hidden), out=hidden)
+            if time >= WINDOW_MARGIN:
+                yield hidden
 
 
 def train_tagger(
@@ -217,6 +245,18 @@ def _windows(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return windows, middles, np.minimum(offsets[text + 1] - middles, WINDOW_MIDDLE)
 
 
+def _batches(windows: np.ndarray) -> Iterator[np.ndarray]:
+    """The windows as columns, a bounded number at a time."""
+    return (batch.T for batch in np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1))
+
+
+def _softsign(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``values / (1 + abs(values))``, written to another array ``out``."""
+    np.abs(values, out=out)
+    out += 1
+    return np.divide(values, out, out=out)
+
+
 def _crf_gradients(scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected less observed uses of each score and each transition, by the forward-backward algorithm."""
     emitted, moves = np.exp(scores.astype(float) - scores.max(1, keepdims=True)), np.exp(transitions.astype(float))

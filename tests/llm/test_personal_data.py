@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from tabledoc.llm import jobs
 from tabledoc.llm.personal_data import KINDS, bootstrap_tagger, find_personal_data, pattern_spans, redact_personal_data
 from tabledoc.llm.ragged import offsets_of
-from tabledoc.llm.tagger import EMBEDDING, HIDDEN, WINDOW_MIDDLE, Tagger, viterbi
+from tabledoc.llm.tagger import EMBEDDING, HIDDEN, WINDOW_MARGIN, WINDOW_MIDDLE, Tagger, viterbi
 from tests.helpers import bag, input_rows
 from tests.llm.corpus import CLEAN_ROWS, JUNK_ROWS, ODD_ROWS, frame, prose
 
@@ -120,6 +121,30 @@ def test_a_span_is_whole_wherever_the_windows_meet(tagger):
     assert found == [[("email", start, start + len(value))] for start in starts]
 
 
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_tagging_scores_windows_exactly_as_training_does(tagger, count):
+    symbols = np.random.default_rng(0).integers(130, size=(WINDOW_MIDDLE + 2 * WINDOW_MARGIN, count), dtype=np.uint8)
+    expected = tagger.emissions(symbols)[WINDOW_MARGIN:-WINDOW_MARGIN]
+    assert np.array_equal(list(tagger._middle_emissions(symbols)), expected)
+
+
+def test_tagging_holds_less_than_both_directions_states(tagger):
+    texts = pa.array([prose(0, 200)[:WINDOW_MIDDLE]] * 500)
+    tracemalloc.start()
+    tagger.tag(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(texts) * WINDOW_MIDDLE * 2 * HIDDEN * tagger.lstm.itemsize
+
+
+def test_null_ids_repeated_rows_and_empty_texts_pass_through(spark, tagger):
+    text = "Please call (212) 555-0147 today"
+    found = find_personal_data(frame(spark, [(None, text), (1, text), (1, text), (2, ""), (3, None)]), tagger)
+    spans = [(row.doc_id, list(map(tuple, row.spans))) for row in found.collect()]
+    phone = [("phone", 12, 26)]
+    assert bag(spans) == bag([(None, phone), (1, phone), (1, phone), (2, []), (3, [])])
+
+
 def test_redaction_changes_nothing_else(spark, tagger):
     untouched, long = [*CLEAN_ROWS, *JUNK_ROWS[:3], *ODD_ROWS], prose(1, 30_000)
     before = [(1, "🌵 a@10.0.0.1, +49 30 5550 1234; or (212) 555-0147 then"), (None, f"{long} 4111-1111-1111-1111")]
