schema_diff: shuffle a table's columns together

Symptom: Comparing two databases shuffled about eight times the size of its input.
Evidence: On 7 MB of input it wrote 56 MB of shuffle, 35 MB of it to match columns. That shuffle scattered each table's columns over all partitions and carried a sort hash, so the repeated names hardly compressed, and its partial aggregation sorted every row while merging almost none.
Fix: Both sides are stored once and shuffled by table, and the columns are matched within that partitioning. Tables too large for one task are found by count and still spread by column. Only their names are broadcast, and their number is bounded by the partition count.
Effect: at 1 GB of input CPU 250 -> 256 s, shuffle 0.66 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 194 -> 118 MB; at 6 GB of input CPU 563 -> 584 s, shuffle 3.87 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.06 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 575 -> 369 MB; with hot keys, at 1 GB of input CPU 263 -> 263 s, shuffle 0.69 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 194 -> 118 MB.

@@ -82,6 +82,20 @@ def page_children(parents: DataFrame, children: DataFrame, on: Sequence[str], na
     return childless.unionByName(lookup_join(pages, parents, on, spread_by="page_no"))
 
 
+def gather_keys(rows: DataFrame, on: Sequence[str]) -> list[DataFrame]:
+    """The rows as parts that share no key: first the keys that fit a task, each gathered in one partition.
+
+    Grouping that part by these and any further columns needs no other shuffle. Busy keys, if there are any, make a
+    second part that lies as it did. The rows are read several times, so they should be stored.
+    """
+    key, crowded = [as_column(name) for name in on], busy_keys(rows, on)
+    if crowded is None:
+        return [rows.repartition(*key)]
+    same_key = [column.eqNullSafe(F.col(busy)) for column, busy in zip(key, crowded.columns)]
+    ordinary, busy = (rows.join(F.broadcast(crowded), same_key, how) for how in ("left_anti", "left_semi"))
+    return [ordinary.repartition(*key), busy]
+
+
 def busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The keys with more than one slice's share of the rows, each with its number of ``_salts``; None without any.
 

@@ -5,11 +5,12 @@ Both sides are tables with ``schema_name``, ``table_name``, ``object_id``, ``col
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabledoc.operators.joins import lookup_join
+from tabledoc.operators.joins import gather_keys, lookup_join
 from tabledoc.sources.inputs import literal_rows
 from tabledoc.sources.scratch import materialize
 
@@ -63,38 +64,49 @@ def without_tables(rows: DataFrame, tables: Sequence[tuple[str, str]]) -> DataFr
     return rows.join(lower_names(excluded), TABLE, "left_anti")
 
 
-def match_columns(source: DataFrame, target: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def match_columns(
+    source: DataFrame, target: DataFrame, attributes: Sequence[str], *, by_table: bool = False
+) -> DataFrame:
     """One row per column of either side, by lower-cased names, with its ``source`` and ``target`` attributes.
 
     Where names collide on one side, the lowest object id and then first attribute counts. One aggregation both
     settles those collisions and matches the sides.
+
+    With ``by_table`` a table's columns travel together, so their repeated names compress in the shuffle and a later
+    aggregation by table has little left to shuffle. The sides are then stored first, to find the tables that are too
+    large for one task; those are still spread by column.
     """
 
     def side(definitions: DataFrame, is_source: bool) -> DataFrame:
         definition = f"struct(object_id, {', '.join(attributes)}) AS definition"
         return lower_names(definitions).selectExpr(*COLUMN, definition, f"{is_source} AS is_source")
 
-    # This aggregation sorts by its keys, which is much faster if the first is a hash than if it is the schema.
-    return (
-        side(source, True)
-        .union(side(target, False))
-        .groupBy(F.xxhash64(*TABLE).alias("table_hash"), *COLUMN)
-        .agg(
-            F.expr("min(definition) FILTER (WHERE is_source) AS source"),
-            F.expr("min(definition) FILTER (WHERE NOT is_source) AS target"),
+    def matched(definitions: DataFrame) -> DataFrame:
+        # This aggregation sorts by its keys, which is much faster if the first is a hash than if it is the schema.
+        return (
+            definitions.groupBy(F.xxhash64(*TABLE).alias("table_hash"), *COLUMN)
+            .agg(
+                F.expr("min(definition) FILTER (WHERE is_source) AS source"),
+                F.expr("min(definition) FILTER (WHERE NOT is_source) AS target"),
+            )
+            .drop("table_hash")
         )
-        .drop("table_hash")
-    )
+
+    both = side(source, True).union(side(target, False))
+    parts = gather_keys(materialize(both), TABLE) if by_table else [both]
+    return reduce(DataFrame.union, map(matched, parts))
 
 
-def pair_columns(source: DataFrame, target: DataFrame, options: CompareOptions = COMPARE_EVERYTHING) -> DataFrame:
+def pair_columns(
+    source: DataFrame, target: DataFrame, options: CompareOptions = COMPARE_EVERYTHING, *, by_table: bool = False
+) -> DataFrame:
     """``match_columns`` with each column's unequal attributes as ``differences``, and its ``change_kind``.
 
     That is ``added``, ``dropped``, ``changed`` or null.
     """
     unequal = ", ".join(f"if(source.{name} <=> target.{name}, NULL, '{name}')" for name in options.attributes)
     return (
-        without_tables(match_columns(source, target, ATTRIBUTES), options.excluded_tables)
+        without_tables(match_columns(source, target, ATTRIBUTES, by_table=by_table), options.excluded_tables)
         .selectExpr(
             "*", f"if(source IS NULL OR target IS NULL, NULL, nullif(concat_ws(',', {unequal}), '')) AS differences"
         )
@@ -109,7 +121,7 @@ def pair_columns(source: DataFrame, target: DataFrame, options: CompareOptions =
 def column_differences(source: DataFrame, target: DataFrame, options: CompareOptions = COMPARE_EVERYTHING) -> DataFrame:
     """One row per column that is added, dropped or changed; ``whole_table`` if one side lacks its table."""
     paired = materialize(
-        pair_columns(source, target, options).selectExpr(
+        pair_columns(source, target, options, by_table=True).selectExpr(
             *COLUMN, "change_kind", "differences", "source.type_name AS source_type", "target.type_name AS target_type"
         )
     )
